@@ -1,0 +1,26 @@
+"""The rentals and lines that exist when an increment arrives: stored, or admitted before it.
+
+Both are cut down to the rentals that the increment names before anything else is joined to them.
+With a small increment, the large tables are then only scanned, never shuffled.
+"""
+
+from pyspark.sql import DataFrame
+
+from slopeledger.sources.database import Database
+from slopeledger.sources.outputs import OutputFolder
+from slopeledger.operators.grouping import skew_join
+
+
+def known_rentals(db: Database, output: OutputFolder, rows: DataFrame) -> DataFrame:
+    """The existing rentals that ``rows`` name. Versions add theirs as ``admitted_rentals``."""
+    return _named_by(rows, output.accumulated("admitted_rentals", db["rentals"]))
+
+
+def known_lines(db: Database, output: OutputFolder, rows: DataFrame) -> DataFrame:
+    """The existing lines of the rentals that ``rows`` name. Versions add ``admitted_lines``."""
+    stored = db["rental_lines"].drop("entered_at")
+    return _named_by(rows, output.accumulated("admitted_lines", stored))
+
+
+def _named_by(rows: DataFrame, table: DataFrame) -> DataFrame:
+    return skew_join(table, rows.select("rental_id").distinct(), "rental_id", "left_semi")

@@ -1,0 +1,38 @@
+"""Holding back lines and returns until their rental has arrived."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopeledger.operators import admission
+from slopeledger.operators.changes import append_rows
+from slopeledger.sources.database import Database
+from slopeledger.sources.outputs import OutputFolder, Version
+from slopeledger.sources.scratch import materialize
+from slopeledger.streaming.known import known_rentals
+
+
+class Arrivals(NamedTuple):
+    """What an increment has brought.
+
+    ``matched`` rows have gained the columns of their rental. The job must publish ``waiting``
+    under that name, which is where the next increment looks for it.
+    """
+
+    rentals: DataFrame
+    matched: DataFrame
+    waiting: DataFrame
+
+
+def match_to_rentals(
+    db: Database, output: OutputFolder, version: Version, rows: DataFrame, dependants: DataFrame
+) -> Arrivals:
+    """Admit the new rentals among ``rows``, and match ``dependants`` and earlier waiting rows."""
+    earlier = materialize(known_rentals(db, output, rows))
+    rentals = version.write("admitted_rentals", admission.new_rentals(rows, earlier))
+    existing = append_rows(earlier, rentals)
+    queue = dependants.unionByName(output.current("waiting", dependants.limit(0)))
+    return Arrivals(
+        rentals, queue.join(existing, "rental_id"), queue.join(existing, "rental_id", "left_anti")
+    )
