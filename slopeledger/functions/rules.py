@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from slopeledger.functions.payload import is_number, is_whole_number
 from slopeledger.functions.text import listed_form
@@ -22,7 +21,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def any_null(columns: Iterable[str]) -> Column:
     """Whether at least one of the columns is null."""
-    return any_of(F.col(name).isNull() for name in columns)
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
 def first_match(conditions: Mapping[str, Column], otherwise: str | None = ACCEPTED) -> Column:
@@ -48,17 +47,14 @@ def not_listed(text: Column, values: Iterable[str]) -> Column:
 
 
 def bounds_problem(value: Column, field: Field) -> Column:
-    """``too_long``, ``out_of_range`` or ``overflow`` if a value does not fit its column.
+    """``too_long``, ``out_of_range`` or ``overflow`` if a value does not fit its bounded column.
 
     The value may be typed or still be text. Nulls, and text that is no number where one is
     expected, have no size to judge and give null like a value that fits.
     """
-    text = value.cast("string")
     if field.max_length is not None:
         return F.when(F.length(value) > field.max_length, "too_long")
     if field.bounds is not None:
         fits = value.try_cast(LONG).between(*field.bounds).eqNullSafe(True)
-        return F.when(~fits & is_whole_number(text), "out_of_range")
-    if isinstance(field.type, DecimalType):
-        return F.when(value.try_cast(MONEY).isNull() & is_number(text), "overflow")
-    return F.lit(None).cast("string")
+        return F.when(~fits & is_whole_number(value.cast("string")), "out_of_range")
+    return F.when(F.isnull(value.try_cast(MONEY)) & is_number(value.cast("string")), "overflow")

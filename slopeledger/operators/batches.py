@@ -1,24 +1,29 @@
-"""Applying a batch of till rows to the stored tables, with all that they trigger.
+"""Applying batches of till rows to the stored tables, with all that they trigger.
 
-A batch has the layout of ``desk_feed``. Its effect is a set of *changes*, in which
+Till rows have the layout of ``desk_feed``. Their effect is a set of *changes*, in which
 
 * ``new_<table>`` holds rows to append to a stored table,
 * ``billed_payments`` holds payments that replace those of their rentals, and
 * a stored table's own name holds its whole next version.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopeledger.functions.money import fits_money
-from slopeledger.functions.rules import ACCEPTED, any_of
-from slopeledger.operators import audit, billing, stock
-from slopeledger.operators.changes import append_rows, apply_defaults, replace_by_key
-from slopeledger.operators.grouping import skew_join, union_all
-from slopeledger.operators.integrity import check_primary_key
+from slopeledger.functions.rules import first_match
+from slopeledger.functions.seasons import agreed_days, start_of_rental
+from slopeledger.operators import audit, billing
+from slopeledger.operators.changes import (
+    append_rows,
+    apply_defaults,
+    replace_by_key,
+    update_from_join,
+)
+from slopeledger.operators.grouping import last_per_key, union_all
 from slopeledger.operators.ordering import assign_ids
 from slopeledger.schema import PAYMENTS, RENTAL_LINES, RENTAL_LOG, RENTALS, STORED_TABLES
 from slopeledger.sources.database import Database
@@ -30,7 +35,7 @@ PROBLEMS = ("invalid", "duplicate", "orphan", "overflow", "oversold")
 
 
 class BatchRefused(ValueError):
-    """A batch breaks a rule. ``violations`` holds the ``feed_id`` and ``problem`` of each fault."""
+    """A batch breaks a rule. ``violations`` holds each faulty row with its ``problem``."""
 
     def __init__(self, status: str, violations: DataFrame):
         super().__init__(f"the batch was refused as {status}")
@@ -40,7 +45,7 @@ class BatchRefused(ValueError):
 
 @dataclass(frozen=True)
 class FirstIds:
-    """The log id and payment id that belong to entry number 0."""
+    """The log id and the payment id that belong to entry number 0."""
 
     log_id: int
     payment_id: int
@@ -60,89 +65,161 @@ def number_entries(rows: DataFrame, *leading: str) -> DataFrame:
     return assign_ids(ordered, [*leading, "_step", "feed_id"], "entry_no", start=0).drop("_step")
 
 
-def _split(batch: DataFrame) -> list[DataFrame]:
-    """The batch's well-formed rentals, lines and returns."""
-    return [
-        of_type(batch.where(is_well_formed(row_type)), row_type, "entry_no", "received_at")
-        for row_type in TILL_COLUMNS
-    ]
-
-
-def _with_rows(db: Database, rentals: DataFrame, lines: DataFrame) -> Database:
-    return db.with_tables(
-        rentals=append_rows(db["rentals"], rentals),
-        rental_lines=append_rows(db["rental_lines"], lines),
-        equipment=stock.stock_after_rentals(db["equipment"], lines),
-    )
+def appended_rows(entries: DataFrame, rentals: DataFrame, first_log_id: int) -> dict[str, DataFrame]:
+    """The rentals, lines and log events that valid entries add. ``rentals`` dates their lines."""
+    new_rentals = of_type(entries, "RENTAL", "entry_no")
+    lines = of_type(entries, "LINE", "entry_no", "received_at")
+    events = union_all(
+        [
+            audit.log_rentals(new_rentals, "entry_no"),
+            audit.log_lines(lines, rentals, "entry_no"),
+            audit.log_returns(of_type(entries, "RETURN", "entry_no"), "entry_no"),
+        ]
+    ).withColumn("log_id", F.col("entry_no") + first_log_id)
+    return {
+        "new_rentals": apply_defaults(new_rentals, RENTALS),
+        "new_rental_lines": apply_defaults(lines, RENTAL_LINES, now=F.col("received_at")),
+        "new_rental_log": apply_defaults(events, RENTAL_LOG),
+    }
 
 
-def batch_violations(db: Database, batch: DataFrame) -> DataFrame:
-    """The ``feed_id`` and ``problem`` of every fault of a numbered batch against ``db``.
+class Trial:
+    """What a run of batches would do to ``db`` if each were applied in turn.
 
-    Stock is checked after the batch's lines and before its returns.
+    All batches are tried at once, as running totals per rental and per item over ``batch_no``.
+    Batches with an invalid row can never be applied and are left out of those totals. So the
+    outcome is exact up to and including the first batch that has any other problem.
     """
-    rentals, lines, returns = _split(batch)
-    after = _with_rows(db, rentals, lines)
-
-    def unknown(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        return rows.dropna(subset=key).join(table, key, "left_anti")
-
-    too_dear = billing.bills(billing.only_rentals(after, lines)).where(~fits_money(F.col("amount")))
-    sold_out = after["equipment"].where(F.col("stock") < 0)
-    faults = {
-        "invalid": [batch.where(~any_of(is_well_formed(row_type) for row_type in TILL_COLUMNS))],
-        "duplicate": [
-            check_primary_key(rentals, db["rentals"], RENTALS.key, "feed_id"),
-            check_primary_key(lines, db["rental_lines"], RENTAL_LINES.key, "feed_id"),
-        ],
-        "orphan": [
-            unknown(rentals, db["renters"], "customer_id"),
-            unknown(rentals, db["employees"], "employee_id"),
-            unknown(lines, db["equipment"], "equipment_id"),
-            unknown(union_all([lines, returns]), after["rentals"], "rental_id"),
-        ],
-        "overflow": [skew_join(lines, too_dear, "rental_id", "left_semi")],
-        "oversold": [skew_join(lines, sold_out, "equipment_id", "left_semi")],
-    }
-    return union_all(
-        rows.select("feed_id", F.lit(problem).alias("problem"))
-        for problem, found in faults.items()
-        for rows in found
-    )
 
+    def __init__(self, db: Database, entries: DataFrame):
+        self._equipment = db["equipment"]
+        self._entries = entries
+
+        invalid = entries.where(~is_well_formed(*TILL_COLUMNS))
+        hopeless = [row.batch_no for row in invalid.select("batch_no").distinct().collect()]
+        tried = entries.where(~F.col("batch_no").isin(hopeless))
+        self._history = materialize(_history(db, tried))
+        self._rentals = materialize(_rentals_by_batch(self._history))
+        self._items = materialize(_items_by_batch(self._history, self._rentals, db["equipment"]))
+
+        faults = [invalid.withColumn("problem", F.lit("invalid")), *self._faults(db, tried)]
+        self.violations = materialize(union_all(faults).drop("entry_no"))
+
+    def _faults(self, db: Database, tried: DataFrame) -> list[DataFrame]:
+        rentals, lines = tried.where("row_type = 'RENTAL'"), tried.where("row_type = 'LINE'")
+        keys = self._history.groupBy("row_type", "rental_id", "equipment_id")
+        firsts = keys.agg(F.min("entry_no").alias("entry_no")).where("entry_no >= 0")
+        repeats = tried.where("row_type != 'RETURN'").join(firsts, "entry_no", "left_anti")
+        strangers = union_all(
+            [
+                rentals.join(db["renters"], "customer_id", "left_anti"),
+                rentals.join(db["employees"], "employee_id", "left_anti"),
+                lines.join(db["equipment"], "equipment_id", "left_anti"),
+            ]
+        )
+        problem = first_match(
+            {"orphan": F.isnull("payment_date"), "overflow": ~fits_money(F.col("amount"))}, None
+        )
+        bad_rentals = self._rentals.select("rental_id", "batch_no", problem.alias("problem"))
+        sold_out = self._items.where("lowest_stock < 0")
+        return [
+            repeats.withColumn("problem", F.lit("duplicate")),
+            strangers.withColumn("problem", F.lit("orphan")),
+            tried.join(bad_rentals.dropna(), ["rental_id", "batch_no"]),
+            lines.join(sold_out, ["equipment_id", "batch_no"], "left_semi").withColumn(
+                "problem", F.lit("oversold")
+            ),
+        ]
 
-def batch_status(violations: DataFrame) -> str:
-    """The most fundamental problem among the violations, or ``accepted`` if there are none."""
-    found = {row.problem for row in violations.select("problem").distinct().collect()}
-    return next((problem for problem in PROBLEMS if problem in found), ACCEPTED)
+    def refusals(self) -> dict[int, str]:
+        """The most fundamental problem of each batch that has one."""
+        found = self.violations.groupBy("batch_no").agg(F.collect_set("problem")).collect()
+        return {batch_no: min(problems, key=PROBLEMS.index) for batch_no, problems in found}
+
+    def changes(self, accepted: Collection[int], first_ids: FirstIds) -> dict[str, DataFrame]:
+        """The changes made by the ``accepted`` batches, which must be the first ones tried."""
+        chosen = F.col("batch_no").isin(list(accepted))
+        billed = self._rentals.where(chosen & F.isnotnull("amount"))
+        payments = billed.withColumn("payment_id", F.col("last_line") + first_ids.payment_id)
+        rentals = self._history.where("row_type = 'RENTAL'").where(F.isnull("batch_no") | chosen)
+        moved = self._items.where(chosen)
+        return appended_rows(self._entries.where(chosen), rentals, first_ids.log_id) | {
+            "billed_payments": apply_defaults(payments, PAYMENTS),
+            "equipment": update_from_join(self._equipment, moved, ["equipment_id"], "stock"),
+        }
+
+    def totals(self) -> DataFrame:
+        """Per ``batch_no``, the sum ``billed`` and the ``delta`` of all tracked stock."""
+        per_batch = union_all([self._rentals, self._items]).groupBy("batch_no")
+        return per_batch.agg(F.sum("amount").alias("billed"), F.sum("delta").alias("delta"))
+
+
+def _history(db: Database, entries: DataFrame) -> DataFrame:
+    """The entries, after the stored rows of the rentals that they name, which have no batch."""
+    named = billing.only_rentals(db, entries)
+    stored = union_all(
+        [
+            named["rentals"].withColumn("row_type", F.lit("RENTAL")),
+            named["rental_lines"].withColumn("row_type", F.lit("LINE")),
+        ]
+    )
+    is_rental, is_line = F.expr("row_type = 'RENTAL'"), F.expr("row_type = 'LINE'")
+    return (
+        union_all([entries, stored.withColumn("entry_no", F.lit(-1))])
+        .withColumn("equipment_id", F.when(is_line, F.col("equipment_id")))
+        .join(db["equipment"], "equipment_id", "left")
+        .select(
+            "batch_no",
+            "entry_no",
+            "row_type",
+            "rental_id",
+            "equipment_id",
+            "quantity",
+            "start_date",
+            billing.line_rate().alias("rate"),
+            F.when(is_rental, start_of_rental()).alias("payment_date"),
+            F.when(is_rental, agreed_days()).alias("days"),
+        )
+    )
 
 
-def batch_changes(db: Database, batch: DataFrame, first_ids: FirstIds) -> dict[str, DataFrame]:
-    """The changes that a valid, numbered batch makes to ``db``."""
-    rentals, lines, returns = _split(batch)
-    after = _with_rows(db, rentals, lines)
+def _rentals_by_batch(history: DataFrame) -> DataFrame:
+    """Per rental and batch, its ``returns`` and, if it gained lines, the ``amount`` billed."""
+    so_far = Window.partitionBy("rental_id").orderBy("batch_no")
+    last_line = F.expr("max(entry_no) FILTER (WHERE row_type = 'LINE')")
+    amount = F.sum(F.sum("rate")).over(so_far) * F.max(F.max("days")).over(so_far)
+    return (
+        history.where("rental_id IS NOT NULL")
+        .groupBy("rental_id", "batch_no")
+        .agg(
+            F.expr("count_if(row_type = 'RETURN')").alias("returns"),
+            last_line.alias("last_line"),
+            F.max(F.max("payment_date")).over(so_far).alias("payment_date"),
+            F.when(F.isnotnull(last_line), amount).alias("amount"),
+        )
+        .where("batch_no IS NOT NULL")
+    )
 
-    def id_from(first: int) -> Column:
-        return F.col("entry_no") + first
 
-    events = union_all(
-        [
-            audit.log_rentals(rentals, "entry_no"),
-            audit.log_lines(lines, after["rentals"], "entry_no"),
-            audit.log_returns(returns, "entry_no"),
-        ]
-    ).withColumn("log_id", id_from(first_ids.log_id))
-    last_lines = lines.groupBy("rental_id").agg(
-        F.max(id_from(first_ids.payment_id)).alias("payment_id")
+def _items_by_batch(history: DataFrame, rentals: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Per tracked item and batch, the ``delta`` of its stock and the level that its lines leave."""
+    lines = history.where("row_type = 'LINE'")
+    returns = rentals.where("returns > 0").selectExpr("rental_id", "returns", "batch_no AS back_in")
+    taken = lines.where("batch_no IS NOT NULL").select("equipment_id", "batch_no", "quantity")
+    returned = (
+        lines.join(returns, "rental_id")
+        .where("batch_no IS NULL OR batch_no <= back_in")
+        .selectExpr("equipment_id", "back_in AS batch_no", "quantity * returns AS units_back")
+    )
+    moved = union_all([taken, returned]).groupBy("equipment_id", "batch_no").agg(
+        F.sum("quantity").alias("units_out"),
+        F.sum(F.zeroifnull("units_back") - F.zeroifnull("quantity")).alias("delta"),
+    )
+    so_far = Window.partitionBy("equipment_id").orderBy("batch_no")
+    opening = F.col("stock") + F.sum("delta").over(so_far) - F.col("delta")
+    return moved.join(equipment.where("stock IS NOT NULL"), "equipment_id").select(
+        "equipment_id", "batch_no", "delta", (opening - F.col("units_out")).alias("lowest_stock")
     )
-    billed = billing.bills(billing.only_rentals(after, lines)).join(last_lines, "rental_id")
-    return {
-        "new_rentals": apply_defaults(rentals, RENTALS),
-        "new_rental_lines": apply_defaults(lines, RENTAL_LINES, now=F.col("received_at")),
-        "new_rental_log": apply_defaults(events, RENTAL_LOG),
-        "billed_payments": apply_defaults(billed, PAYMENTS),
-        "equipment": stock.stock_after_returns(after, audit.log_returns(returns)),
-    }
 
 
 def with_changes(db: Database, changes: Mapping[str, DataFrame]) -> Database:
@@ -155,16 +232,18 @@ def with_changes(db: Database, changes: Mapping[str, DataFrame]) -> Database:
             stored = billing.payments(db) if name == "payments" else db[name]
             changed[name] = append_rows(stored, changes[f"new_{name}"])
     if "billed_payments" in changes:
-        billed = changes["billed_payments"]
+        billed = last_per_key(changes["billed_payments"], ["rental_id"], "payment_id")
         changed["payments"] = replace_by_key(billing.payments(db), billed, ["rental_id"])
     return db.with_tables(**changed)
 
 
 def apply_batch(db: Database, rows: DataFrame) -> Database:
-    """Validate, append, bill, log and move stock for one batch; or raise ``BatchRefused``."""
-    batch = number_entries(rows.distinct())
-    violations = materialize(batch_violations(db, batch))
-    status = batch_status(violations)
-    if status != ACCEPTED:
-        raise BatchRefused(status, violations)
-    return with_changes(db, batch_changes(db, batch, FirstIds.after(db)))
+    """Validate, append, bill, log and move stock for till rows as one batch, all or nothing.
+
+    Returns the next tables, or raises ``BatchRefused``.
+    """
+    trial = Trial(db, number_entries(rows.withColumn("batch_no", F.lit(1)).distinct()))
+    refusals = trial.refusals()
+    if refusals:
+        raise BatchRefused(refusals[1], trial.violations)
+    return with_changes(db, trial.changes([1], FirstIds.after(db)))

@@ -1,9 +1,10 @@
 """Inserts, updates and deletes. Each returns the table's next version and leaves its input be."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from slopeledger.schema import Field, Table
 
@@ -20,19 +21,21 @@ def apply_defaults(rows: DataFrame, table: Table, now: Column | None = None) ->
     session's local time.
     """
     now = F.localtimestamp() if now is None else now
-
-    def value(field: Field) -> Column:
-        given = field.name in rows.columns
-        return F.col(field.name).cast(field.type) if given else default_value(field, now)
-
-    return rows.select(*(value(field).alias(field.name) for field in table.fields))
+    omitted = [field for field in table.fields if field.name not in rows.columns]
+    if omitted:
+        rows = rows.withColumns({field.name: default_value(field, now) for field in omitted})
+    return _converted(rows, table.schema)
 
 
 def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     """Insert rows by column name, converted to the table's types. Other columns are ignored."""
     given = [field for field in table.schema if field.name in rows.columns]
-    converted = rows.select(*(F.col(field.name).cast(field.dataType) for field in given))
-    return table.unionByName(converted, allowMissingColumns=True)
+    return table.unionByName(_converted(rows, given), allowMissingColumns=True)
+
+
+def _converted(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields)
+    return rows.selectExpr(*casts)
 
 
 def update_by_key(

@@ -14,14 +14,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     """The row with the lowest ``arrival`` id for each key. Rows sharing that id must be copies."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.min_by(name, arrival).alias(name) for name in others))
+    return _one_per_key(rows, keys, "min_by", arrival)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     """The row with the highest ``arrival`` id for each key. Rows sharing that id must be copies."""
+    return _one_per_key(rows, keys, "max_by", arrival)
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, arrival: str) -> DataFrame:
+    # Unlike a ranking window, this is a hash aggregate that shrinks each key before the shuffle.
     others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max_by(name, arrival).alias(name) for name in others))
+    return rows.groupBy(*keys).agg(*(F.expr(f"{pick}(`{x}`, `{arrival}`) AS `{x}`") for x in others))
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Bulk checks of the declared rules. Each returns the rows that break its rule."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +34,14 @@ def check_type_bounds(rows: DataFrame, table: Table) -> DataFrame:
     Adds ``column_name`` and ``problem``. Only the columns that ``rows`` has are checked, and they
     may be typed or still be text.
     """
-    fields = [field for field in table.fields if field.name in rows.columns]
+    fields = [field for field in table.fields if field.is_bounded and field.name in rows.columns]
     problems = {field.name: bounds_problem(F.col(field.name), field) for field in fields}
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), problem.alias("problem"))
-        for name, problem in problems.items()
-    ]
-    faulty = rows.where(F.coalesce(*problems.values()).isNotNull())
-    return faulty.select("*", F.inline(F.array(*findings))).where(F.col("problem").isNotNull())
+    findings = F.map_from_arrays(F.lit(list(problems)), F.array(*problems.values()))
+    return (
+        rows.where(F.isnotnull(F.coalesce(*problems.values())))
+        .select("*", F.explode(findings).alias("column_name", "problem"))
+        .dropna(subset="problem")
+    )
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,14 +105,9 @@ def check_foreign_keys(db: Database) -> DataFrame:
 def check_database(db: Database) -> DataFrame:
     """Every violation of a declared rule in the stored tables of ``db``.
 
-    ``subject`` is the key of the faulty row, or the value that is repeated or missing, as text.
+    ``subject`` is the key of the faulty row, or the id that orphans refer to, as text.
     """
-    findings = [
-        finding
-        for table in STORED_TABLES
-        if table.name in db
-        for finding in _table_findings(db[table.name], table)
-    ]
+    findings = [_table_findings(db[table.name], table) for table in STORED_TABLES if table.name in db]
     orphans = check_foreign_keys(db).select(
         "table_name",
         F.lit("orphan").alias("problem"),
@@ -122,24 +117,25 @@ def check_database(db: Database) -> DataFrame:
     return union_all([*findings, orphans])
 
 
-def _table_findings(rows: DataFrame, table: Table) -> Iterator[DataFrame]:
-    def report(faulty: DataFrame, subject: Sequence[str] = table.key, **labels: str) -> DataFrame:
-        labelled = faulty.withColumns({name: F.lit(label) for name, label in labels.items()})
-        return labelled.select(
-            F.lit(table.name).alias("table_name"),
-            "problem",
-            "column_name",
-            F.concat_ws(",", *subject).alias("subject"),
-        )
+def _table_findings(rows: DataFrame, table: Table) -> DataFrame:
+    def labelled(faulty: DataFrame, **labels: str) -> DataFrame:
+        return faulty.withColumns({name: F.lit(label) for name, label in labels.items()})
 
-    yield report(check_not_null(rows, table.required), problem="missing")
-    yield report(check_type_bounds(rows, table))
-    key_name = ",".join(table.key)
-    yield report(repeated_keys(rows, table.key), problem="duplicate", column_name=key_name)
+    keys = ",".join(table.key)
+    found = [
+        labelled(check_not_null(rows, table.required), problem="missing"),
+        labelled(repeated_keys(rows, table.key), problem="duplicate", column_name=keys),
+    ]
+    if any(field.is_bounded for field in table.fields):
+        found.append(check_type_bounds(rows, table))
     for field in table.fields:
-        name = field.name
         if field.values:
-            yield report(check_enum(rows, name, field.values), problem="bad_enum", column_name=name)
+            unlisted = check_enum(rows, field.name, field.values)
+            found.append(labelled(unlisted, problem="bad_enum", column_name=field.name))
         if field.unique:
-            repeated = repeated_keys(rows.select(comparison_key(F.col(name)).alias(name)), [name])
-            yield report(repeated, [name], problem="duplicate", column_name=name)
+            texts = rows.select(*table.key, comparison_key(F.col(field.name)).alias("text"))
+            shared = with_group_size(texts, ["text"], *table.key).where("group_size > 1")
+            found.append(labelled(shared, problem="duplicate", column_name=field.name))
+    return labelled(union_all(found), table_name=table.name).select(
+        "table_name", "problem", "column_name", F.concat_ws(",", *table.key).alias("subject")
+    )

@@ -19,6 +19,12 @@ FOUR_WEEKS = 28
 YEAR = 364
 # One season's change says little about the next, so growth is carried on only within these limits.
 GROWTH_LIMITS = (0.5, 1.5)
+# Stock turns over about weekly, so each busy week of a season is a new chance of running out.
+BUSY_WEEKS = 10
+# An item's own quantities are pooled with this many lines typical of its category, because a slow
+# mover may simply not have met a large party yet.
+TYPICAL_LINES = 30
+POWERS = (1, 2, 3)
 
 
 def forecast_category_demand(
@@ -75,7 +81,7 @@ def forecast_category_demand(
 def plan_next_season_stock(
     spark: SparkSession,
     source: Source,
-    service_level: float = 0.99,
+    service_level: float = 0.95,
     season_1: Season = FIRST_SEASON,
     season_2: Season = SECOND_SEASON,
 ) -> DataFrame:
@@ -83,9 +89,10 @@ def plan_next_season_stock(
 
     Units count as out until they really came back, so late returns add to demand. A category's
     next peak is its last one, grown as it grew since ``season_1``, and an item's ``expected_peak``
-    is its share of that by unit-days. Safety stock is added for ``service_level``, taking lines to
-    arrive at random in their usual quantities. An item that has been sold out gets at least its
-    own highest demand. ``units_to_buy`` is negative for a surplus and null if stock is untracked.
+    is its share of that by unit-days. Safety stock makes it last the season with the chance
+    ``service_level``, if lines arrive at random in their usual quantities. An item that has been
+    sold out gets at least its own highest demand. ``units_to_buy`` is negative for a surplus, and
+    null if stock is untracked.
     """
     db = open_database(spark, source)
     spells = materialize(_spells_out(db))
@@ -97,8 +104,7 @@ def plan_next_season_stock(
     planned = skew_join(items, _category_outlook(spells, season_1, season_2), "category", "left")
 
     expected = F.zeroifnull(F.col("next_peak") * F.try_divide("unit_days", "category_unit_days"))
-    spread = F.sqrt(expected * F.zeroifnull("usual_quantity"))
-    covering = F.ceil(expected + NormalDist().inv_cdf(service_level) * spread)
+    covering = F.zeroifnull(F.ceil(expected + _safety_stock(expected, service_level)))
     proven_need = F.when(F.col("sold_out_days") > 0, F.col("peak_units")).otherwise(0)
     proposed = F.greatest(covering, proven_need)
     return planned.select(
@@ -114,6 +120,17 @@ def plan_next_season_stock(
     )
 
 
+def _safety_stock(expected: Column, service_level: float) -> Column:
+    """How far a compound Poisson load may exceed its mean, by the Cornish-Fisher expansion."""
+    z = NormalDist().inv_cdf(service_level ** (1 / BUSY_WEEKS))
+    first, second, third = (
+        F.col(f"sum_of_power_{n}") + TYPICAL_LINES * F.col(f"mean_of_power_{n}") for n in POWERS
+    )
+    # The second term is the uncertainty of a mean that was estimated from this many lines.
+    variance = expected * second / first + expected * expected / F.col("lines")
+    return z * F.sqrt(variance) + (z * z - 1) / 6 * third / second
+
+
 def _spells_out(db: Database) -> DataFrame:
     """Each line with the day on which it was ``back``: as logged, else as agreed.
 
@@ -143,11 +160,11 @@ def _units_out(spells: DataFrame, *keys: str) -> DataFrame:
 
 
 def _item_usage(spells: DataFrame) -> DataFrame:
-    quantity = F.col("quantity")
     volume = spells.groupBy("equipment_id").agg(
         F.sum(_unit_days_since("start_date")).alias("unit_days"),
         F.sum(_unit_days_since("due")).alias("late_unit_days"),
-        (F.sum(F.pow(quantity, 2)) / F.sum(quantity)).alias("usual_quantity"),
+        F.count("*").alias("lines"),
+        *(F.sum(F.pow("quantity", n)).alias(f"sum_of_power_{n}") for n in POWERS),
     )
     sold_out = (F.col("units") > 0) & (F.col("units") >= F.col("stock"))
     pressure = (
@@ -170,6 +187,9 @@ def _category_outlook(spells: DataFrame, season_1: Season, season_2: Season) ->
     growth = F.try_divide(F.sum(units * days_in(season_2)), F.sum(units * days_in(season_1)))
     least, most = (F.lit(limit) for limit in GROWTH_LIMITS)
     carried_on = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), least), most)
+    quantities = spells.groupBy("category").agg(
+        *(F.avg(F.pow("quantity", n)).alias(f"mean_of_power_{n}") for n in POWERS)
+    )
     return (
         _units_out(spells, "category")
         .groupBy("category")
@@ -177,4 +197,5 @@ def _category_outlook(spells: DataFrame, season_1: Season, season_2: Season) ->
             F.sum(units * F.datediff("next_day", "day")).alias("category_unit_days"),
             (F.max(F.when(days_in(season_2) > 0, units)) * carried_on).alias("next_peak"),
         )
+        .join(quantities, "category")
     )

@@ -94,7 +94,8 @@ def load_manual_payments(
 
 
 def _out_of_bounds(fields: Sequence[Field]) -> Column:
-    return any_of(bounds_problem(F.col(field.name), field).isNotNull() for field in fields)
+    problems = [bounds_problem(F.col(field.name), field) for field in fields if field.is_bounded]
+    return F.isnotnull(F.coalesce(*problems))
 
 
 def _first_claims(

@@ -62,12 +62,16 @@ def _standardised(rows: DataFrame, *measures: Column) -> list[Column]:
 def _centres(rows: DataFrame, axes: list[Column], k: int) -> list[list[float]]:
     names = [f"axis_{number}" for number in range(len(axes))]
     on_grid = rows.select(*(F.rint(axis / CELL_WIDTH) * CELL_WIDTH for axis in axes)).toDF(*names)
+    cells = materialize(on_grid.groupBy(*names).count())
+    first_cells = cells.select(*names).take(k + 1)
+    if len(first_cells) <= k:
+        return sorted(map(list, first_cells)) or [[0.0] * len(axes)]
+
     # Seeding samples by position, so the cells get a layout that depends on nothing but them.
-    cells = on_grid.groupBy(*names).count().repartition(4, *names).sortWithinPartitions(*names)
-    if rows.isEmpty():
-        return [[0.0] * len(axes)]
-    points = VectorAssembler(inputCols=names, outputCol="features").transform(cells)
-    model = KMeans(k=k, weightCol="count", seed=1, maxIter=40, tol=5e-3).fit(points)
+    # Their number is bounded by the grid, not by the customers, so a few partitions will do.
+    ordered = cells.repartition(4, *names).sortWithinPartitions(*names)
+    points = VectorAssembler(inputCols=names, outputCol="features").transform(ordered)
+    model = KMeans(k=k, weightCol="count", seed=1, tol=1e-2, solver="row").fit(points)
     return sorted(centre.round(4).tolist() for centre in model.clusterCenters())
 
 

@@ -1,102 +1,100 @@
 """Taking in what the tills send: whole uploads, single checkouts, and returns."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopeledger.functions.money import fits_money
 from slopeledger.functions.rules import ACCEPTED, any_null, first_match, is_accepted
-from slopeledger.functions.seasons import agreed_days
+from slopeledger.functions.seasons import agreed_days, start_of_rental
 from slopeledger.operators import admission, audit, batches, billing, stock
 from slopeledger.operators.changes import apply_defaults
-from slopeledger.operators.grouping import last_per_key, skew_join, union_all, with_known
+from slopeledger.operators.grouping import skew_join, union_all, with_known
 from slopeledger.operators.ordering import assign_ids
-from slopeledger.schema import MONEY, RENTAL_LOG, TABLES, TOTAL, UNSIGNED
+from slopeledger.schema import MONEY, PAYMENTS, RENTAL_LOG, TABLES, UNSIGNED
 from slopeledger.sources.database import Database, Source, no_rows, open_database
-from slopeledger.sources.incoming import TILL_REQUIRED, of_type, till_rows
-from slopeledger.sources.outputs import OutputFolder, Version, publishing
-from slopeledger.sources.scratch import materialize, materialize_all
+from slopeledger.sources.incoming import TILL_REQUIRED, TILL_TARGETS, of_type, till_rows
+from slopeledger.sources.outputs import OutputFolder, publishing
+from slopeledger.sources.scratch import materialize, temporary_steps
 
-RECEIPT = "batch_no int, status string, billed decimal(20,2), stock_after bigint"
+RECEIPTS = "batch_no int, status string, billed decimal(20,2), stock_after bigint"
 
 
 def apply_batches(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Apply the weekly uploads in order, each all or nothing, and give a receipt for each.
 
     An accepted batch appends its rentals, lines and log events, replaces the payments of the
-    rentals that gained lines, and moves stock. A refused one leaves only its ``violations``. Each
-    batch is published as one version together with its receipt, and a later run skips the batches
-    that have one. ``tables_after_batches`` reads the resulting tables.
+    rentals that gained lines, and moves stock. A refused one leaves only its ``violations``. A
+    batch's changes and its receipt are published together, and a later run skips the batches that
+    have a receipt. ``tables_after_batches`` reads the resulting tables.
+
+    All pending batches are tried in one pass, and only those after a refusal are tried again.
     """
     db = open_database(spark, source)
     output = OutputFolder(spark, output_dir)
-    no_receipts = no_rows(spark, RECEIPT)
+    no_receipts = no_rows(spark, RECEIPTS)
 
-    done = {row.batch_no for row in output.accumulated("receipt", no_receipts).collect()}
-    feed = batches.number_entries(db["desk_feed"].distinct(), "batch_no")
-    uploaded = {row.batch_no for row in feed.select("batch_no").distinct().collect()}
+    entries = batches.number_entries(db["desk_feed"].distinct(), "batch_no")
     first_ids = batches.FirstIds.after(db)
-    opening = _rows_named_by(db, feed)
-
-    for batch_no in sorted(uploaded - done):
-        changes = _changes_so_far(opening, output)
-        del changes["billed_payments"], changes["new_rental_log"]
-        with output.new_version() as out:
-            _settle_batch(batches.with_changes(opening, changes), feed, batch_no, first_ids, out)
-    return output.accumulated("receipt", no_receipts)
+    uploaded = {row.batch_no for row in entries.select("batch_no").distinct().collect()}
+    done = {row.batch_no for row in output.accumulated("receipts", no_receipts).collect()}
+
+    pending = sorted(uploaded - done)
+    while pending:
+        state = db.with_tables(
+            rentals=output.accumulated("new_rentals", db["rentals"]),
+            rental_lines=output.accumulated("new_rental_lines", db["rental_lines"]),
+            equipment=output.current("equipment", db["equipment"]),
+        )
+        with temporary_steps(spark), output.new_version() as out:
+            trial = batches.Trial(state, entries.where(F.col("batch_no").isin(pending)))
+            statuses = _settled(pending, trial.refusals())
+            accepted = [batch_no for batch_no, status in statuses.items() if status == ACCEPTED]
+            out.write_all(
+                receipts=_receipts(statuses, trial.totals(), state["equipment"]),
+                violations=trial.violations.where(F.col("batch_no").isin(list(statuses))).distinct(),
+                **trial.changes(accepted, first_ids),
+            )
+        pending = pending[len(statuses) :]
+    return output.accumulated("receipts", no_receipts)
+
+
+def _settled(pending: list[int], refusals: dict[int, str]) -> dict[int, str]:
+    """The statuses that a trial has proved. Later batches were tried on top of a refused one."""
+    statuses = {}
+    for batch_no in pending:
+        statuses[batch_no] = refusals.get(batch_no, ACCEPTED)
+        if statuses[batch_no] not in (ACCEPTED, "invalid"):
+            break
+    return statuses
+
+
+def _receipts(statuses: dict[int, str], totals: DataFrame, equipment: DataFrame) -> DataFrame:
+    figures = {row.batch_no: row for row in totals.fillna(0).collect()}
+    stock_level = equipment.agg(F.zeroifnull(F.sum("stock"))).first()[0]
+    receipts = []
+    for batch_no, status in statuses.items():
+        billed = Decimal(0)
+        if status == ACCEPTED and batch_no in figures:
+            billed = figures[batch_no].billed
+            stock_level += figures[batch_no].delta
+        receipts.append((batch_no, status, billed, stock_level))
+    return equipment.sparkSession.createDataFrame(receipts, RECEIPTS)
 
 
 def tables_after_batches(spark: SparkSession, source: Source, output_dir: str) -> Database:
     """The source with every batch that ``apply_batches`` has accepted in ``output_dir``."""
     db = open_database(spark, source)
-    return batches.with_changes(db, _changes_so_far(db, OutputFolder(spark, output_dir)))
-
-
-def _rows_named_by(db: Database, feed: DataFrame) -> Database:
-    """Cut the large tables down to what the feed refers to, so that they are scanned only once."""
-    named = billing.only_rentals(db, feed)
-    customers = feed.select("customer_id").distinct()
-    return db.with_tables(
-        **materialize_all(
-            rentals=named["rentals"],
-            rental_lines=named["rental_lines"],
-            renters=db["renters"].select("customer_id").join(customers, "customer_id", "left_semi"),
-        )
-    )
-
+    output = OutputFolder(spark, output_dir)
 
-def _changes_so_far(db: Database, output: OutputFolder) -> dict[str, DataFrame]:
     def gathered(name: str, table: str) -> DataFrame:
-        return output.accumulated(name, no_rows(output.spark, TABLES[table].schema))
-
-    billed = gathered("billed_payments", "payments")
-    return {
-        "new_rentals": gathered("new_rentals", "rentals"),
-        "new_rental_lines": gathered("new_rental_lines", "rental_lines"),
-        "new_rental_log": gathered("new_rental_log", "rental_log"),
-        "billed_payments": last_per_key(billed, ["rental_id"], "payment_id"),
-        "equipment": output.current("equipment", db["equipment"]),
-    }
-
-
-def _settle_batch(
-    db: Database, feed: DataFrame, batch_no: int, first_ids: batches.FirstIds, out: Version
-) -> None:
-    batch = feed.where(F.col("batch_no") == batch_no)
-    violations = materialize(batches.batch_violations(db, batch))
-    status = batches.batch_status(violations)
-    if status == ACCEPTED:
-        written = out.write_all(**batches.batch_changes(db, batch, first_ids))
-        figures = union_all([written["equipment"], written["billed_payments"]])
-    else:
-        out.write("violations", batch.drop("entry_no").join(violations.distinct(), "feed_id"))
-        figures = db["equipment"].withColumn("amount", F.lit(0))
-    receipt = figures.agg(
-        F.lit(batch_no).alias("batch_no"),
-        F.lit(status).alias("status"),
-        F.zeroifnull(F.sum("amount")).cast(TOTAL).alias("billed"),
-        F.zeroifnull(F.sum("stock")).alias("stock_after"),
-    )
-    out.write("receipt", receipt)
+        return output.accumulated(name, no_rows(spark, TABLES[table].schema))
+
+    changes = {f"new_{table}": gathered(f"new_{table}", table) for table in TILL_TARGETS.values()}
+    changes["billed_payments"] = gathered("billed_payments", "payments")
+    changes["equipment"] = output.current("equipment", db["equipment"])
+    return batches.with_changes(db, changes)
 
 
 def checkout_rentals(
@@ -114,19 +112,22 @@ def checkout_rentals(
 
     def rows_of(checkouts: DataFrame) -> DataFrame:
         first = checkouts.groupBy("rental_id").agg(F.min_by("status", "feed_id").alias("status"))
-        heads = feed.join(checkouts.select("feed_id", "status"), "feed_id")
-        return heads.unionByName(skew_join(lines, first, "rental_id"))
+        heads = feed.join(checkouts.select("feed_id", "status", "amount"), "feed_id")
+        return union_all([heads, skew_join(lines, first, "rental_id")])
 
     with publishing(spark, output_dir) as out:
         verdicts = out.write("verdicts", _judge_checkouts(db, feed))
         accepted = batches.number_entries(rows_of(verdicts.where(is_accepted())))
-        # A checkout is billed for its own lines alone, so no stored rental or line is read.
-        alone = db.with_tables(
-            **{name: no_rows(spark, TABLES[name].schema) for name in ("rentals", "rental_lines")}
+        rentals = accepted.where(F.col("row_type") == "RENTAL")
+        first_ids = batches.FirstIds.after(db)
+        payments = rentals.where(F.col("amount").isNotNull()).withColumns(
+            {"payment_id": F.col("entry_no") + first_ids.payment_id, "payment_date": start_of_rental()}
         )
         out.write_all(
-            quarantine=rows_of(verdicts.where(~is_accepted())),
-            **batches.batch_changes(alone, accepted, batches.FirstIds.after(db)),
+            **batches.appended_rows(accepted, rentals, first_ids.log_id),
+            billed_payments=apply_defaults(payments, PAYMENTS),
+            equipment=stock.stock_after_rentals(db["equipment"], of_type(accepted, "LINE")),
+            quarantine=rows_of(verdicts.where(~is_accepted())).drop("amount"),
         )
     return verdicts
 

@@ -46,6 +46,11 @@ class Field:
     default: int | None = None
     defaults_to_now: bool = False
 
+    @property
+    def is_bounded(self) -> bool:
+        """Whether a value can be too long or too large for this column."""
+        return bool(self.max_length or self.bounds) or isinstance(self.type, DecimalType)
+
 
 @dataclass(frozen=True)
 class Table:

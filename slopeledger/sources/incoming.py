@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopeledger.functions.payload import parse_object
-from slopeledger.functions.rules import any_null
 from slopeledger.schema import TABLES, UNSIGNED, Field
 from slopeledger.sources.database import Database
 
@@ -28,10 +27,16 @@ UPLOAD_IDS = {
 }
 
 
-def is_well_formed(row_type: str) -> Column:
-    """Whether a till row is of the given type and complete, with any quantity in range."""
-    complete = (F.col("row_type") == row_type) & ~any_null(TILL_REQUIRED[row_type])
-    return complete & F.col("quantity").between(*UNSIGNED) if row_type == "LINE" else complete
+def is_well_formed(*row_types: str) -> Column:
+    """Whether a till row is of one of the types and complete, with any quantity in range."""
+
+    def rule(row_type: str) -> str:
+        parts = [f"{name} IS NOT NULL" for name in TILL_REQUIRED[row_type]]
+        if "quantity" in TILL_COLUMNS[row_type]:
+            parts.append("quantity BETWEEN {} AND {}".format(*UNSIGNED))
+        return " AND ".join([f"row_type = '{row_type}'", *parts])
+
+    return F.expr(" OR ".join(map(rule, row_types)))
 
 
 def of_type(feed: DataFrame, row_type: str, *also: str) -> DataFrame:

@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from slopeledger.sources import files
-from slopeledger.sources.scratch import concurrently, scratch_path, write_and_read
+from slopeledger.sources.scratch import concurrently, scratch_path
 
 
 class Version:
@@ -43,7 +43,8 @@ class Version:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write one table and return it as written."""
-        return write_and_read(rows, self.table_path(table))
+        rows.write.parquet(self.table_path(table))
+        return self.spark.read.schema(rows.schema).parquet(self.table_path(table))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several tables as concurrent Spark jobs and return them as written."""

@@ -40,12 +40,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to a path that must not exist yet, and return them as written."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def concurrently(spark: SparkSession, **actions: Callable[[], Result]) -> dict[str, Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -56,16 +50,18 @@ def concurrently(spark: SparkSession, **actions: Callable[[], Result]) -> dict[s
     return {name: action.result() for name, action in running.items()}
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     Unlike a checkpoint, a written table can be read by column and has a known size, which is
-    what Spark checks before it broadcasts a join side.
+    what Spark checks before it broadcasts a join side. It is read back in the session ``spark``,
+    by default that of ``rows``.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    written = write_and_read(rows, path)
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.parquet(path)
     _temporary_paths.get([]).append(path)
-    return written
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:

@@ -38,7 +38,7 @@ def publish_increments(
     def publish_once(increment: DataFrame, batch_id: int) -> None:
         with temporary_steps(output.spark):
             # The increment is consumed in any case, since that is what advances the query's state.
-            rows = materialize(increment)
+            rows = materialize(increment, output.spark)
             if batch_id >= output.last_number():
                 with output.new_version(batch_id + 1) as version:
                     handle(rows, version)
