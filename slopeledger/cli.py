@@ -34,7 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder of <table>.parquet inputs")
         command.add_argument("output_dir", nargs="?", help="the folder to publish the output in")

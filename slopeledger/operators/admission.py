@@ -14,7 +14,7 @@ def new_rentals(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return delete_by_key(first, stored, RENTALS.key)
 
 
-def new_lines(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines that ``feed`` adds to the ``stored`` ones, each with its ``feed_id``."""
-    first = first_per_key(well_formed(feed, "LINE"), RENTAL_LINES.key, "feed_id")
+def new_lines(feed: DataFrame, stored: DataFrame, *also: str) -> DataFrame:
+    """The lines that ``feed`` adds to the ``stored`` ones, with ``feed_id`` and ``also``."""
+    first = first_per_key(well_formed(feed, "LINE", *also), RENTAL_LINES.key, "feed_id")
     return delete_by_key(first, stored, RENTAL_LINES.key)

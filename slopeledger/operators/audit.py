@@ -47,8 +47,8 @@ def full_log(db: Database) -> DataFrame:
 
     The added events are numbered by rental, each RENTAL event ahead of its PAYMENT events.
     """
-    rentals = db["rentals"]
-    added = union_all([log_rentals(rentals), log_lines(db["rental_lines"], rentals, "equipment_id")])
+    rentals, lines = db["rentals"], db["rental_lines"]
+    added = union_all([log_rentals(rentals), log_lines(lines, rentals, "equipment_id")])
     numbered = assign_ids(added, ["rental_id", "equipment_id"], "log_id", next_log_id(db))
     return append_rows(db["rental_log"], numbered)
 

@@ -65,7 +65,9 @@ def number_entries(rows: DataFrame, *leading: str) -> DataFrame:
     return assign_ids(ordered, [*leading, "_step", "feed_id"], "entry_no", start=0).drop("_step")
 
 
-def appended_rows(entries: DataFrame, rentals: DataFrame, first_log_id: int) -> dict[str, DataFrame]:
+def appended_rows(
+    entries: DataFrame, rentals: DataFrame, first_log_id: int
+) -> dict[str, DataFrame]:
     """The rentals, lines and log events that valid entries add. ``rentals`` dates their lines."""
     new_rentals = of_type(entries, "RENTAL", "entry_no")
     lines = of_type(entries, "LINE", "entry_no", "received_at")

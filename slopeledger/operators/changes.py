@@ -58,7 +58,7 @@ def update_by_key(
 def update_from_join(
     table: DataFrame, deltas: DataFrame, keys: Sequence[str], column: str
 ) -> DataFrame:
-    """Add to ``column`` every ``delta`` that ``deltas`` holds for the row's key; null stays null."""
+    """Add to ``column`` every ``delta`` in ``deltas`` with the row's key; null stays null."""
     totals = deltas.groupBy(*keys).agg(F.sum("delta").alias("_delta"))
     joined = table.join(totals, list(keys), "left")
     return joined.withColumn(column, F.col(column) + F.zeroifnull("_delta")).select(*table.columns)

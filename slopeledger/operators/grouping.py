@@ -25,7 +25,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFram
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, arrival: str) -> DataFrame:
     # Unlike a ranking window, this is a hash aggregate that shrinks each key before the shuffle.
     others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.expr(f"{pick}(`{x}`, `{arrival}`) AS `{x}`") for x in others))
+    picked = [F.expr(f"{pick}(`{name}`, `{arrival}`) AS `{name}`") for name in others]
+    return rows.groupBy(*keys).agg(*picked)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

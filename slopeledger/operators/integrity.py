@@ -11,6 +11,9 @@ from slopeledger.operators.grouping import skew_join, union_all, with_group_size
 from slopeledger.schema import FOREIGN_KEYS, STORED_TABLES, TABLES, Table
 from slopeledger.sources.database import Database
 
+# What ``check_database`` can find.
+PROBLEMS = ("missing", "duplicate", "orphan", "bad_enum", "too_long", "out_of_range", "overflow")
+
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for each of ``columns`` that is null in it, named in ``column_name``."""
@@ -107,7 +110,8 @@ def check_database(db: Database) -> DataFrame:
 
     ``subject`` is the key of the faulty row, or the id that orphans refer to, as text.
     """
-    findings = [_table_findings(db[table.name], table) for table in STORED_TABLES if table.name in db]
+    present = [table for table in STORED_TABLES if table.name in db]
+    findings = [_table_findings(db[table.name], table) for table in present]
     orphans = check_foreign_keys(db).select(
         "table_name",
         F.lit("orphan").alias("problem"),

@@ -16,8 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopeledger.operators.grouping import union_all
-from slopeledger.sources.scratch import materialize
+from slopeledger.operators.grouping import skew_join, union_all, with_group_size
+from slopeledger.operators.ordering import Previous, Total, with_running
+from slopeledger.sources.scratch import materialize, materialize_all
+
+# Up to this many returns of one rental are simply paired with its lines. It affects only the cost.
+MANY_RETURNS = 16
+
+IN_ORDER = ("equipment_id", "feed_id", "is_taking")
 
 
 def serve_in_order(
@@ -35,11 +41,13 @@ def serve_in_order(
         {
             "tracked": F.col("opening").isNotNull(),
             "opening": F.zeroifnull("opening"),
+            "is_stored": F.col("line_id").isNull(),
+            "line_id": F.coalesce("line_id", "feed_id"),
             "applied": F.lit(True),
             "level": F.lit(0).cast("long"),
         }
     )
-    sliced = first_guess.repartitionByRange("equipment_id", "feed_id")
+    sliced = first_guess.repartitionByRange(*IN_ORDER)
     replayed = _replay(sliced.withColumn("slice", F.spark_partition_id()))
 
     settled = []
@@ -65,55 +73,72 @@ def serve_in_order(
 
 
 def _movements(new_lines: DataFrame, returns: DataFrame, stored_lines: DataFrame) -> DataFrame:
-    """A row for each line that takes units, and for each line that a return may give back.
+    """A row for each line that takes units, and rows for the units that returns may give back.
 
-    ``line_id`` is the ``feed_id`` of the new line concerned. Stored lines always come back, so
-    their movements carry the id of the return instead, which is never refused.
+    ``line_id`` is the ``feed_id`` of the new line concerned, and null for a stored line.
     """
     columns = ["rental_id", "equipment_id", "quantity"]
-    takings = new_lines.select("feed_id", *columns, F.col("feed_id").alias("line_id"))
-    lines = union_all([takings.drop("feed_id"), stored_lines.select(*columns)])
-    given_back = (
-        lines.join(returns.select("feed_id", "rental_id"), "rental_id")
-        .withColumn("line_id", F.coalesce("line_id", "feed_id"))
-        .where(F.col("line_id") <= F.col("feed_id"))
+    prepared = materialize_all(
+        takings=new_lines.select("feed_id", *columns, F.col("feed_id").alias("line_id")),
+        returns=with_group_size(returns.select("feed_id", "rental_id"), ["rental_id"], "feed_id"),
     )
+    takings, returns = prepared["takings"], prepared["returns"]
+    lines = union_all([takings.drop("feed_id"), stored_lines.select(*columns)])
+
+    given_back = []
+    often = returns.where(F.col("group_size") > MANY_RETURNS)
+    if not often.isEmpty():
+        # Pair each line with its rental's returns or with its item's takings, whichever are fewer.
+        sizes = often.where("feed_id = group_first").select("rental_id", "group_size")
+        queues = takings.groupBy("equipment_id").count()
+        sized = skew_join(lines.join(sizes, "rental_id", "left"), queues, "equipment_id")
+        by_takings = F.zeroifnull("group_size") > F.col("count")
+        given_back.append(_returned_per_taking(sized.where(by_takings), often, takings))
+        lines = sized.where(~by_takings)
+    pairs = lines.join(returns.select("feed_id", "rental_id"), "rental_id")
+    given_back.append(pairs.where("line_id IS NULL OR line_id < feed_id"))
+
     return takings.withColumn("is_taking", F.lit(True)).unionByName(
-        given_back.withColumn("is_taking", F.lit(False))
+        union_all(given_back).select(*takings.columns, F.lit(False).alias("is_taking"))
     )
 
 
+def _returned_per_taking(lines: DataFrame, returns: DataFrame, takings: DataFrame) -> DataFrame:
+    """For each line and each later taking of its item, all it gave back since the taking before."""
+    readings = lines.join(takings.select("equipment_id", "feed_id"), "equipment_id").where(
+        "line_id IS NULL OR line_id <= feed_id"
+    )
+    sequence = union_all([readings, returns.selectExpr("feed_id", "rental_id", "1 AS is_return")])
+    counted = with_running(sequence, "rental_id", ["feed_id"], so_far=Total("is_return"))
+    per_line = counted.where("is_return IS NULL").withColumn(
+        "line", F.struct("rental_id", "equipment_id")
+    )
+    compared = with_running(per_line, "line", ["feed_id"], before=Previous("so_far"))
+    times = F.col("so_far") - F.zeroifnull("before")
+    later = compared.where("line_id IS NULL OR line_id < feed_id")
+    return later.withColumn("quantity", F.col("quantity") * times)
+
+
 def _replay(movements: DataFrame) -> DataFrame:
     """Fill ``applied`` and ``level`` for each item and slice, which must not span partitions."""
-    inputs = [
-        "equipment_id",
-        "slice",
-        "opening",
-        "tracked",
-        "is_taking",
-        "line_id",
-        "quantity",
-        "applied",
-    ]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        piece, level, decided = None, 0, {}
+        piece, level, served = None, 0, {}
         for batch in batches:
             outcomes, levels = [], []
-            rows = zip(*(batch[name].tolist() for name in inputs))
-            for item, number, opening, tracked, is_taking, line, units, guess in rows:
-                if (item, number) != piece:
-                    piece, level, decided = (item, number), opening, {}
-                if is_taking:
-                    decided[line] = not tracked or level >= units
-                applied = decided.get(line, guess)
+            for move in batch.itertuples(index=False):
+                if (move.equipment_id, move.slice) != piece:
+                    piece, level, served = (move.equipment_id, move.slice), move.opening, {}
+                if move.is_taking:
+                    served[move.line_id] = not move.tracked or level >= move.quantity
+                applied = move.is_stored or served.get(move.line_id, move.applied)
                 if applied:
-                    level += -units if is_taking else units
+                    level += -move.quantity if move.is_taking else move.quantity
                 outcomes.append(applied)
                 levels.append(level)
             yield batch.assign(applied=outcomes, level=levels)
 
-    ordered = movements.sortWithinPartitions("equipment_id", "feed_id")
+    ordered = movements.sortWithinPartitions(*IN_ORDER)
     return materialize(ordered.mapInPandas(walk, ordered.schema))
 
 
@@ -148,7 +173,7 @@ def _corrected_guesses(replayed: DataFrame) -> DataFrame:
     spanning = replayed.join(F.broadcast(openings), ["equipment_id", "slice"])
 
     decisions = spanning.where("is_taking").select("line_id", F.col("applied").alias("was_served"))
-    applied = F.coalesce("was_served", "applied")
+    applied = F.col("is_stored") | F.col("was_served")
     changed = (applied != F.col("applied")) | (F.col("new_opening") != F.col("opening"))
     return (
         spanning.join(decisions, "line_id", "left")

@@ -78,13 +78,15 @@ def match_returns(lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, Data
     )
 
 
-def stock_timeline(db: Database) -> DataFrame:
+def stock_timeline(db: Database, opening_stock: DataFrame | None = None) -> DataFrame:
     """Each item's ``net_change`` and closing ``stock`` on every day on which it moved.
 
     Lines leave on their rental's start date and come back on the date of each RETURN event.
+    Levels start from the ``stock`` in ``opening_stock``, by default the equipment table.
     """
+    opening_stock = db["equipment"] if opening_stock is None else opening_stock
     rentals = db["rentals"]
-    leaving = rentals.select("rental_id", F.col("start_date").alias("day"), F.lit(-1).alias("times"))
+    leaving = rentals.selectExpr("rental_id", "start_date AS day", "-1 AS times")
     coming_back = (
         return_events(db["rental_log"])
         .groupBy("rental_id", F.to_date("time_stamp").alias("day"))
@@ -98,6 +100,6 @@ def stock_timeline(db: Database) -> DataFrame:
     )
     # An item has one row per day here, however often it is rented.
     to_date = F.sum("net_change").over(Window.partitionBy("equipment_id").orderBy("day"))
-    return daily.join(db["equipment"], "equipment_id").select(
+    return daily.join(opening_stock, "equipment_id").select(
         "equipment_id", "day", "net_change", (F.col("stock") + to_date).alias("stock")
     )

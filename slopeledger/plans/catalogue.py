@@ -9,6 +9,7 @@ from slopeledger.functions.seasons import FIRST_SEASON, SEASONS, SECOND_SEASON,
 from slopeledger.functions.text import size_label
 from slopeledger.operators.baskets import frequent_pairs
 from slopeledger.operators.billing import item_lines
+from slopeledger.operators.grouping import skew_join
 from slopeledger.operators.intervals import levels_over_time
 from slopeledger.sources.database import Source, open_database
 from slopeledger.sources.scratch import materialize
@@ -92,12 +93,13 @@ def size_demand_mix(spark: SparkSession, source: Source) -> DataFrame:
             F.zeroifnull(F.sum("units")).alias("units_rented"),
         )
     )
-    category = Window.partitionBy("category")
-    return sizes.withColumns(
-        {
-            "stock_share": F.try_divide("stock_units", F.sum("stock_units").over(category)),
-            "demand_share": F.try_divide("units_rented", F.sum("units_rented").over(category)),
-        }
+    totals = sizes.groupBy("category").agg(
+        F.sum("stock_units").alias("all_stock"), F.sum("units_rented").alias("all_rented")
+    )
+    return skew_join(sizes, totals, "category").select(
+        *sizes.columns,
+        F.try_divide("stock_units", "all_stock").alias("stock_share"),
+        F.try_divide("units_rented", "all_rented").alias("demand_share"),
     )
 
 

@@ -19,10 +19,12 @@ from slopeledger.operators.changes import delete_by_key, update_by_key
 from slopeledger.operators.grouping import last_per_key, union_all, with_known
 from slopeledger.schema import RENTAL_LINES, TABLES
 from slopeledger.sources.database import Database, Source, open_database
-from slopeledger.sources.incoming import requests
+from slopeledger.sources.incoming import DELETE_TARGETS, requests
 from slopeledger.sources.outputs import publishing
 from slopeledger.sources.scratch import materialize
 
+DELETION_REPORT = ("table_name", "target_id", "status", "blocking_rows")
+
 # The column that, next to the rental's id, identifies a row in the report on changed rental ids.
 OTHER_IDS = {
     "rentals": "customer_id",
@@ -64,10 +66,10 @@ def delete_rental_lines(
 def _with_row_counts(owners: DataFrame, key: str, **tables: DataFrame) -> DataFrame:
     """Add a column per entry of ``tables`` that counts its rows with the owner's ``key``."""
     tagged = union_all(
-        rows.select(key, F.lit(number).alias("table")) for number, rows in enumerate(tables.values())
+        rows.select(key, F.lit(name).alias("table")) for name, rows in tables.items()
     )
     counts = tagged.groupBy(key).agg(
-        *(F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(tables))
+        *(F.count_if(F.col("table") == name).alias(name) for name in tables)
     )
     return owners.join(counts, key, "left").fillna(0, list(tables))
 
@@ -97,6 +99,26 @@ def delete_rentals_cascade(
     )
 
 
+def delete_unused_records(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Delete the requested customers, items, employees and stores that no row refers to.
+
+    Each target is reported as ``deleted``, ``not_found``, or ``blocked`` by so many rows. Employees
+    go before stores, so a store can close together with its last staff.
+    """
+    db = open_database(spark, source)
+    tables, reports = [], []
+    for change_type in ("DELETE_CUSTOMER", "DELETE_EQUIPMENT", "DELETE_EMPLOYEE", "DELETE_STORE"):
+        table = TABLES[DELETE_TARGETS[change_type]]
+        db, verdicts = delete_cascade(db, table.name, requests(db, change_type, *table.key))
+        tables.append(table.name)
+        reports.append(verdicts.select(F.lit(table.name), "*").toDF(*DELETION_REPORT))
+    with publishing(spark, output_dir) as out:
+        out.write_all(**{name: db[name] for name in tables})
+    return union_all(reports).replace("allowed", "deleted", "status")
+
+
 def erase_customers(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

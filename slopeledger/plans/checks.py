@@ -8,25 +8,23 @@ from slopeledger.functions.rules import all_matches, not_listed
 from slopeledger.operators import audit, cascades, integrity
 from slopeledger.operators.changes import append_rows
 from slopeledger.operators.grouping import union_all, with_known
-from slopeledger.schema import ENTERED_TABLES, PAYMENTS, RENTAL_LINES, RENTERS, SCORES, TABLES
+from slopeledger.schema import PAYMENTS, RENTAL_LINES, RENTERS, SCORES, STORED_TABLES, TABLES
 from slopeledger.sources import incoming
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 
-# The table from which each type of request deletes a row by its id.
-DELETE_TARGETS = {
-    "DELETE_CUSTOMER": "renters",
-    "DELETE_EQUIPMENT": "equipment",
-    "DELETE_STORE": "shops",
-    "DELETE_EMPLOYEE": "employees",
-    "DELETE_RENTAL": "rentals",
-}
-
 
 def _findings(faulty: DataFrame, table: str, *columns: str) -> DataFrame:
     (row_id,) = TABLES[table].key
     return faulty.select(F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), *columns)
 
 
+def _payload_texts(db: Database, row_type: str) -> DataFrame:
+    """Each upload's ``import_id``, and a column with the text of each field of its payload."""
+    names = [field.name for field in incoming.payload_fields(row_type)]
+    texts = [F.col("fields")[name].alias(name) for name in names]
+    return incoming.parsed_uploads(db, row_type).select("import_id", *texts)
+
+
 def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
     """Each required value that a till row or a sign-up lacks. Blank text counts as a value."""
     db = open_database(spark, source)
@@ -88,9 +86,8 @@ def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     value = F.col("bad_value")
 
     def values_of(row_type: str, *names: str) -> DataFrame:
-        texts = [F.col("fields")[name].alias(name) for name in names]
-        rows = incoming.parsed_uploads(db, row_type).select("import_id", *texts)
-        return rows.unpivot("import_id", names, "field_name", "bad_value").where(value.isNotNull())
+        texts = _payload_texts(db, row_type)
+        return texts.unpivot("import_id", names, "field_name", "bad_value").where(value.isNotNull())
 
     listed = [field for field in incoming.payload_fields("EQUIPMENT") if field.values]
     unlisted = F.coalesce(
@@ -113,10 +110,8 @@ def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
 
     def in_payloads(row_type: str, table: str) -> DataFrame:
-        names = [field.name for field in incoming.payload_fields(row_type) if field.name != "rating"]
-        texts = [F.col("fields")[name].alias(name) for name in names]
-        rows = incoming.parsed_uploads(db, row_type).select("import_id", *texts)
-        return integrity.check_type_bounds(rows, TABLES[table])
+        texts = _payload_texts(db, row_type).drop("rating")
+        return integrity.check_type_bounds(texts, TABLES[table])
 
     lines = incoming.of_type(db["desk_feed"], "LINE")
     faulty = {
@@ -132,8 +127,8 @@ def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that would be orphaned if every incoming row, valid or not, joined its table."""
     db = open_database(spark, source)
-    pooled = {table.name: db[table.name] for table in ENTERED_TABLES}
-    pooled["payments"] = db.get("payments", no_rows(spark, PAYMENTS.schema))
+    pooled = {table.name: db[table.name] for table in STORED_TABLES if table.name in db}
+    pooled.setdefault("payments", no_rows(spark, PAYMENTS.schema))
     for row_type, table in incoming.TILL_TARGETS.items():
         pooled[table] = append_rows(pooled[table], incoming.till_rows(db, row_type))
     for row_type, table in incoming.UPLOAD_TARGETS.items():
@@ -158,14 +153,34 @@ def check_delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
             "blocking_rows",
         )
 
-    return union_all(judged(change_type, table) for change_type, table in DELETE_TARGETS.items())
+    return union_all(judged(*pair) for pair in incoming.DELETE_TARGETS.items())
+
+
+def check_stored_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """Audit the stored tables against every declared rule, counting violations per table and kind.
+
+    Parquet enforces none of the rules, so this is the test to run after an export or a change.
+    Orphans count once per missing id, and a table without rows is not listed.
+    """
+    db = open_database(spark, source)
+    stored = [table.name for table in STORED_TABLES if table.name in db]
+    rows = (db[name].select(F.lit(name).alias("table_name")) for name in stored)
+    problem = F.col("problem")
+    return (
+        union_all([*rows, integrity.check_database(db)])
+        .groupBy("table_name")
+        .agg(
+            F.count_if(problem.isNull()).alias("row_count"),
+            *(F.count_if(problem == name).alias(name) for name in integrity.PROBLEMS),
+        )
+    )
 
 
 def check_undeclared_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Stored mistakes that no declared rule forbids, but that distort bills, stock or reports."""
     db = open_database(spark, source)
     rated = db["ratings"].groupBy("rental_id").agg(
-        F.min("employee_id").alias("lowest_rated"), F.max("employee_id").alias("highest_rated")
+        F.min("employee_id").alias("min_rated"), F.max("employee_id").alias("max_rated")
     )
     rentals = audit.rentals_with_returns(db).join(rated, "rental_id", "left")
     with_lines = db["rental_lines"].select("rental_id").distinct()
@@ -174,7 +189,7 @@ def check_undeclared_rules(spark: SparkSession, source: Source) -> DataFrame:
         {
             "reversed_dates": F.col("return_date") < F.col("start_date"),
             "no_lines": ~F.col("has_lines"),
-            "other_employee_rated": (own != F.col("lowest_rated")) | (own != F.col("highest_rated")),
+            "other_employee_rated": (own != F.col("min_rated")) | (own != F.col("max_rated")),
             "returned_twice": F.col("return_count") > 1,
             "returned_before_start": F.to_date("returned_at") < F.col("start_date"),
         }
@@ -185,8 +200,8 @@ def check_undeclared_rules(spark: SparkSession, source: Source) -> DataFrame:
 
     def unknown_managers(table: str, rule: str) -> DataFrame:
         staff = db["employees"].select(F.col("employee_id").alias("manager_id"))
-        managed = db[table].dropna(subset="manager_id")
-        return managed.join(staff, "manager_id", "left_anti").select(F.lit(rule), *TABLES[table].key)
+        faulty = db[table].dropna(subset="manager_id").join(staff, "manager_id", "left_anti")
+        return faulty.select(F.lit(rule), *TABLES[table].key)
 
     return of_rentals.union(unknown_managers("employees", "unknown_manager")).union(
         unknown_managers("shops", "unknown_store_manager")

@@ -1,5 +1,7 @@
 """Setting up the database, and reading it as earlier jobs have left it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from slopeledger.operators.changes import apply_defaults
 from slopeledger.operators.grouping import union_all
 from slopeledger.operators.integrity import check_database
 from slopeledger.operators.invoices import register_views
-from slopeledger.schema import STORED_TABLES
-from slopeledger.sources.catalog import create_tables, open_catalog
+from slopeledger.schema import STORED_TABLES, TABLES, Table
+from slopeledger.sources import catalog
 from slopeledger.sources.database import Database, Source, open_database
-from slopeledger.sources.outputs import OutputFolder, publishing
+from slopeledger.sources.outputs import OutputFolder, Version, publishing
+from slopeledger.sources.scratch import concurrently, temporary_steps
 
 # The column whose sum lets a load be reconciled with its source.
 CONTROL_COLUMNS = {"rental_lines": "quantity", "payments": "amount", "equipment": "stock"}
@@ -23,27 +26,40 @@ def build_database(
     source: Source,
     output_dir: str | None = None,
     database: str = "slopeledger",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Build the nine tables from the eight entered ones, and give a row count and total for each.
 
     Payments, automatic log events and stock levels are derived from the entered rows. The tables
     are registered in the catalog namespace ``database``, with the two invoice views over them.
     Rows that break a declared rule are loaded all the same, and listed in ``violations``.
+
+    With ``buckets``, every table that has a ``rental_id`` is bucketed by it. That costs a shuffle
+    now, and saves later jobs on the catalog tables those that billing needs.
     """
     db = open_database(spark, source)
-    moved = stock.units_moved(db["rental_lines"], db["rental_log"])
     billable = db["rental_lines"].join(db["equipment"], "equipment_id", "left_semi")
-    built = db.with_tables(
-        equipment=stock.stock_balance(db["equipment"], moved),
-        rental_log=audit.full_log(db.with_tables(rental_lines=billable)),
-        payments=billing.as_payments(billing.bills(db)),
-    )
-    tables = {table.name: apply_defaults(built[table.name], table) for table in STORED_TABLES}
-    with publishing(spark, output_dir) as out:
-        out.write_all(violations=check_database(db), **tables)
+    moved = stock.units_moved(db["rental_lines"], db["rental_log"])
+    derived = {
+        "equipment": lambda: stock.stock_balance(db["equipment"], moved),
+        "rental_log": lambda: audit.full_log(db.with_tables(rental_lines=billable)),
+        "payments": lambda: billing.as_payments(billing.bills(db)),
+    }
+
+    def build(table: Table, out: Version) -> None:
+        rows = derived[table.name]() if table.name in derived else db[table.name]
+        catalog.write_files(apply_defaults(rows, table), out.table_path(table.name), buckets)
+
+    with temporary_steps(spark), publishing(spark, output_dir) as out:
+        concurrently(
+            spark,
+            violations=lambda: out.write("violations", check_database(db)),
+            **{table.name: partial(build, table, out) for table in STORED_TABLES},
+        )
 
-    create_tables(spark, database, {name: out.table_path(name) for name in tables})
-    written = open_catalog(spark, database)
+    locations = {table.name: out.table_path(table.name) for table in STORED_TABLES}
+    catalog.create_tables(spark, database, locations, buckets)
+    written = catalog.open_catalog(spark, database)
     register_views(written)
     return union_all(_control_row(name, rows) for name, rows in written.items())
 
@@ -58,7 +74,12 @@ def _control_row(name: str, rows: DataFrame) -> DataFrame:
 
 
 def tables_after(spark: SparkSession, source: Source, output_dir: str) -> Database:
-    """The source with the changes that a job last published in ``output_dir``, for the next job."""
-    version = OutputFolder(spark, output_dir).latest()
-    changes = {name: version.read(name) for name in version.tables()}
+    """The source with the changes that a job has published in ``output_dir``, for the next job."""
+    output = OutputFolder(spark, output_dir)
+    latest = output.latest()
+    changes = {name: latest.read(name) for name in latest.tables()}
+    # A version with batch receipts builds on the earlier ones. Any other replaces them.
+    if "receipts" in changes:
+        for name in changes.keys() - TABLES.keys():
+            changes[name] = output.accumulated(name, changes[name].limit(0))
     return with_changes(open_database(spark, source), changes)

@@ -58,7 +58,8 @@ def forecast_category_demand(
     category = Window.partitionBy("category")
 
     def mean_before(column: str, end: int) -> Column:
-        return F.avg(F.when(offset.between(end - FOUR_WEEKS, end - 1), F.col(column))).over(category)
+        in_the_four_weeks = offset.between(end - FOUR_WEEKS, end - 1)
+        return F.avg(F.when(in_the_four_weeks, F.col(column))).over(category)
 
     def factor(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(1.0))

@@ -64,7 +64,7 @@ def load_equipment(spark: SparkSession, source: Source, output_dir: str | None =
 
 
 def load_ratings(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Add uploaded ratings, checking the score, the review, the rental, the employee and the key."""
+    """Add uploaded ratings, checking their score, review, rental, employee and key."""
     return _load_keyed(open_database(spark, source), "RATING", output_dir)
 
 
@@ -128,7 +128,8 @@ def _check_uploads(db: Database, row_type: str) -> DataFrame:
     for link in links:
         rows = with_known(rows, db[link.parent], [link.column], f"in_{link.parent}")
 
-    left_empty = (F.isnull(text(field)) & F.isnull(field.name) for field in fields if field.required)
+    required = [field for field in fields if field.required]
+    left_empty = (F.isnull(text(field)) & F.isnull(field.name) for field in required)
     unreadable = (F.isnotnull(text(field)) & F.isnull(field.name) for field in fields)
     unlisted = (not_listed(text(field), field.values) for field in fields if field.values)
     status = first_match(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from slopeledger.functions.money import fits_money
 from slopeledger.functions.seasons import agreed_days
 from slopeledger.operators import admission, billing, pricing
-from slopeledger.operators.changes import append_rows
+from slopeledger.operators.changes import append_rows, apply_defaults
 from slopeledger.operators.grouping import skew_join
-from slopeledger.schema import MONEY, TOTAL
+from slopeledger.schema import MONEY, RENTAL_LINES, TOTAL
 from slopeledger.sources.database import Source, open_database
 from slopeledger.sources.outputs import publishing
 from slopeledger.sources.scratch import materialize
@@ -34,20 +34,25 @@ def rebill_touched_rentals(
 ) -> DataFrame:
     """Bill again, at the newly requested prices, the stored rentals that the tills add lines to.
 
-    Publishes ``payments_before`` and ``payments``, and gives each rental's amount in both. All
-    other rentals keep their payment, id included.
+    Publishes the new prices and lines, ``payments_before`` and ``payments``, and gives each
+    rental's amount in both. All other rentals keep their payment, id included.
     """
     db = open_database(spark, source)
     gained = materialize(
-        admission.new_lines(db["desk_feed"], db["rental_lines"])
+        admission.new_lines(db["desk_feed"], db["rental_lines"], "received_at")
         .join(db["equipment"], "equipment_id", "left_semi")
         .join(db["rentals"], "rental_id", "left_semi")
     )
     with publishing(spark, output_dir) as out:
-        before = out.write("payments_before", billing.payments(db))
+        written = out.write_all(
+            payments_before=billing.payments(db),
+            equipment=pricing.repriced(db["equipment"], pricing.price_changes(db)),
+            new_rental_lines=apply_defaults(gained, RENTAL_LINES, now=F.col("received_at")),
+        )
+        before = written["payments_before"]
         changed = db.with_tables(
             payments=before,
-            equipment=pricing.repriced(db["equipment"], pricing.price_changes(db)),
+            equipment=written["equipment"],
             rental_lines=append_rows(db["rental_lines"], gained),
         )
         after = out.write("payments", billing.derive_payments(changed, gained))

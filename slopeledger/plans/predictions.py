@@ -81,7 +81,7 @@ def _with_track_record(rentals: DataFrame, key: str, usual_rate: float, prior: i
 
     Leaving a rental's own outcome out keeps the model from learning to read it off this column.
     """
-    records = rentals.groupBy(key).agg(F.count("label").alias("known"), F.sum("label").alias("late"))
+    records = rentals.groupBy(key).agg(F.count("label"), F.sum("label")).toDF(key, "known", "late")
     others = F.zeroifnull("known") - F.col("label").isNotNull().cast("int")
     others_late = F.zeroifnull("late") - F.zeroifnull("label")
     excess = (others_late - usual_rate * others) / (others + prior)
@@ -129,7 +129,8 @@ def predict_rating_from_review(
 
     lowest, highest = SCORES
     if vocabulary:
-        counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "used").transform(reviews)
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "used")
+        counted = counter.transform(reviews)
         vectors = Normalizer(inputCol="used", outputCol="features").transform(counted)
         model = LinearRegression(labelCol="rating", regParam=0.02).fit(vectors.where("is_example"))
         scored = model.transform(vectors)

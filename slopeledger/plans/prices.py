@@ -31,7 +31,8 @@ def apply_price_changes(
         .select("equipment_id", F.col("price_per_day").alias("old_price"))
         .join(written["equipment"], "equipment_id")
         .join(changes.groupBy("equipment_id").count(), "equipment_id", "left")
-        .select("equipment_id", "old_price", "price_per_day", F.zeroifnull("count").alias("updates"))
+        .withColumn("updates", F.zeroifnull("count"))
+        .select("equipment_id", "old_price", "price_per_day", "updates")
     )
 
 

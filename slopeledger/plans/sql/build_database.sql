@@ -11,7 +11,8 @@ stock AS (
     SELECT stock
            - (SELECT coalesce(sum(quantity), 0) FROM rental_lines l
               WHERE l.equipment_id = e.equipment_id)
-           + (SELECT coalesce(sum(quantity), 0) FROM rental_lines l JOIN rental_log USING (rental_id)
+           + (SELECT coalesce(sum(quantity), 0)
+               FROM rental_lines l JOIN rental_log USING (rental_id)
               WHERE l.equipment_id = e.equipment_id AND event_type = 'RETURN') AS units
     FROM equipment e
 ),
@@ -21,12 +22,14 @@ events AS (
     UNION ALL SELECT rental_id
     FROM rental_lines JOIN rentals USING (rental_id) JOIN equipment USING (equipment_id)
 )
-SELECT 'shops' AS table_name, count(*) AS row_count, NULL::DECIMAL(24, 2) AS control_total FROM shops
+SELECT 'shops' AS table_name, count(*) AS row_count, NULL::DECIMAL(24, 2) AS control_total
+FROM shops
 UNION ALL SELECT 'employees', count(*), NULL FROM employees
 UNION ALL SELECT 'renters', count(*), NULL FROM renters
 UNION ALL SELECT 'equipment', count(*), coalesce(sum(units), 0)::DECIMAL(24, 2) FROM stock
 UNION ALL SELECT 'rentals', count(*), NULL FROM rentals
-UNION ALL SELECT 'rental_lines', count(*), coalesce(sum(quantity), 0)::DECIMAL(24, 2) FROM rental_lines
+UNION ALL SELECT 'rental_lines', count(*), coalesce(sum(quantity), 0)::DECIMAL(24, 2)
+FROM rental_lines
 UNION ALL SELECT 'ratings', count(*), NULL FROM ratings
 UNION ALL SELECT 'rental_log', count(*), NULL FROM events
 UNION ALL SELECT 'payments', count(*), coalesce(sum(amount), 0)::DECIMAL(24, 2) FROM bills

@@ -3,7 +3,8 @@ WITH arriving(row_type, row_id, part_1, part_2) AS (
     SELECT row_type, feed_id, rental_id, 0 FROM desk_feed WHERE row_type = 'RENTAL'
     UNION SELECT row_type, feed_id, rental_id, equipment_id FROM desk_feed WHERE row_type = 'LINE'
     UNION SELECT row_type, import_id, equipment_id, 0 FROM import_rows WHERE row_type = 'EQUIPMENT'
-    UNION SELECT row_type, import_id, rental_id, employee_id FROM import_rows WHERE row_type = 'RATING'
+    UNION SELECT row_type, import_id, rental_id, employee_id FROM import_rows
+    WHERE row_type = 'RATING'
 ),
 kept(row_type, part_1, part_2) AS (
     SELECT 'RENTAL', rental_id, 0 FROM rentals

@@ -1,7 +1,8 @@
 -- The incoming values that do not fit their column.
 WITH uploads AS (
     SELECT DISTINCT *,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+               THEN payload END AS doc
     FROM import_rows
 ),
 payload_rules(row_type, column_name, problem, most) AS (

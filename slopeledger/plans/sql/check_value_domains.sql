@@ -1,7 +1,8 @@
 -- The uploaded categories, brands and scores that are not allowed.
 WITH uploads AS (
     SELECT DISTINCT *,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+               THEN payload END AS doc
     FROM import_rows
 )
 SELECT import_id, 'category' AS field_name, doc ->> 'category' AS bad_value

@@ -9,5 +9,6 @@ runs AS (
     FROM covered
 )
 SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY run) AS stay_no,
-       min(day) AS first_day, max(day) AS last_day, count(*) FILTER (day = start_date) AS rental_count
+       min(day) AS first_day, max(day) AS last_day,
+       count(*) FILTER (day = start_date) AS rental_count
 FROM runs GROUP BY customer_id, run

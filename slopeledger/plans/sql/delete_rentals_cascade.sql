@@ -1,7 +1,8 @@
 -- What becomes of each rental that is to be deleted.
 WITH lines_left AS (
     FROM rental_lines
-    ANTI JOIN (FROM change_requests WHERE change_type = 'DELETE_LINE') USING (rental_id, equipment_id)
+    ANTI JOIN (FROM change_requests WHERE change_type = 'DELETE_LINE')
+        USING (rental_id, equipment_id)
 ),
 judged AS (
     SELECT DISTINCT rental_id,

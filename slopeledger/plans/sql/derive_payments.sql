@@ -8,5 +8,6 @@ WITH bills AS (
     GROUP BY r.rental_id, r.customer_id, r.employee_id, r.start_date, r.return_date
 ),
 numbered AS (SELECT *, row_number() OVER (ORDER BY rental_id) AS payment_id FROM bills)
-SELECT rental_id, payment_id, start_date::TIMESTAMP AS payment_date, amount::DECIMAL(10, 2) AS amount
+SELECT rental_id, payment_id, start_date::TIMESTAMP AS payment_date,
+       amount::DECIMAL(10, 2) AS amount
 FROM numbered WHERE abs(amount) < 100000000

@@ -12,4 +12,5 @@ reached(customer_id, member) AS (
     SELECT r.customer_id, b.customer_id
     FROM reached r JOIN contacts a ON a.customer_id = r.member JOIN contacts b USING (kind, contact)
 )
-SELECT customer_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY customer_id
+SELECT customer_id, min(member) AS group_id, count(*) AS group_size
+FROM reached GROUP BY customer_id

@@ -1,9 +1,11 @@
 -- How much of each item was booked in each season.
 WITH seasons(season, first_day, last_day) AS (
-    VALUES (2022, DATE '2022-12-01', DATE '2023-05-31'), (2023, DATE '2023-12-01', DATE '2024-05-31')
+    VALUES (2022, DATE '2022-12-01', DATE '2023-05-31'),
+           (2023, DATE '2023-12-01', DATE '2024-05-31')
 ),
 line_days AS (
-    SELECT equipment_id, quantity, unnest(range(start_date, return_date, INTERVAL 1 DAY))::DATE AS day
+    SELECT equipment_id, quantity,
+           unnest(range(start_date, return_date, INTERVAL 1 DAY))::DATE AS day
     FROM rental_lines JOIN rentals USING (rental_id) WHERE return_date > start_date
 ),
 daily AS (

@@ -8,5 +8,6 @@ WITH bills AS (
     GROUP BY r.rental_id, r.customer_id, r.employee_id, r.start_date, r.return_date
 )
 SELECT rental_id, first_name || ' ' || last_name AS customer_name, email AS customer_email,
-       phone_number AS customer_phone, start_date, return_date, amount::VARCHAR || '€' AS total_amount
+       phone_number AS customer_phone, start_date, return_date,
+       amount::VARCHAR || '€' AS total_amount
 FROM bills JOIN renters USING (customer_id)

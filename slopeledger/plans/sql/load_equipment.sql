@@ -1,7 +1,8 @@
 -- The status of every uploaded item, and the values of those loaded.
 WITH uploads AS (
     SELECT DISTINCT *,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+               THEN payload END AS doc
     FROM import_rows
 ),
 texts AS (
@@ -27,7 +28,8 @@ checked AS (
     FROM texts
 ),
 loaded AS (
-    SELECT import_id, category, brand, size, try_cast(cents AS DECIMAL(10, 2)) AS price_per_day, stock
+    SELECT import_id, category, brand, size, try_cast(cents AS DECIMAL(10, 2)) AS price_per_day,
+           stock
     FROM checked ANTI JOIN equipment USING (equipment_id)
     WHERE fault IS NULL
     QUALIFY import_id = min(import_id) OVER (PARTITION BY equipment_id)

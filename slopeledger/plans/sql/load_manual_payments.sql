@@ -1,7 +1,8 @@
 -- The status of every payment entered by hand, and the values of those loaded.
 WITH uploads AS (
     SELECT DISTINCT *,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+               THEN payload END AS doc
     FROM import_rows
 ),
 texts AS (
@@ -17,7 +18,8 @@ judged AS (
                 WHEN rental_id IS NULL OR sum_text IS NULL OR is_dated AND date_text IS NULL
                      THEN 'missing'
                 WHEN paid_at IS NULL
-                     OR NOT regexp_full_match(date_text, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
+                     OR NOT regexp_full_match(date_text,
+                            '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
                      OR NOT regexp_full_match(sum_text, '-?[0-9]+(\.[0-9]+)?')
                      OR paid IS NULL OR abs(paid) >= 100000000 THEN 'bad_value'
                 WHEN rental_id NOT IN (SELECT rental_id FROM rentals) THEN 'orphan'

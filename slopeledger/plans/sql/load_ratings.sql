@@ -1,7 +1,8 @@
 -- The status of every uploaded rating, and the values of those loaded.
 WITH uploads AS (
     SELECT DISTINCT *,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+               THEN payload END AS doc
     FROM import_rows
 ),
 checked AS (

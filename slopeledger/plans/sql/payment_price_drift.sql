@@ -3,9 +3,11 @@ WITH changes AS (
     SELECT equipment_id, requested_at, arg_max(new_price, change_id) AS new_price
     FROM change_requests WHERE change_type = 'SET_PRICE' AND new_price IS NOT NULL GROUP BY ALL
 ),
-latest AS (SELECT equipment_id, arg_max(new_price, requested_at) AS price FROM changes GROUP BY ALL),
+latest AS (SELECT equipment_id, arg_max(new_price, requested_at) AS price
+    FROM changes GROUP BY ALL),
 lines AS (
-    SELECT rental_id, equipment_id, price_per_day, quantity * (return_date - start_date) AS unit_days,
+    SELECT rental_id, equipment_id, price_per_day,
+           quantity * (return_date - start_date) AS unit_days,
            max(entered_at) OVER (PARTITION BY rental_id) AS billed_at
     FROM rental_lines JOIN rentals USING (rental_id) JOIN equipment USING (equipment_id)
 ),

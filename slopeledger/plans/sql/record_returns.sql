@@ -22,7 +22,8 @@ judged AS (
     FROM feed r WHERE row_type = 'RETURN'
 )
 SELECT j.feed_id, j.rental_id, j.status,
-       coalesce(sum(l.quantity) FILTER (j.status = 'accepted' AND coalesce(l.feed_id < j.feed_id, true)),
+       coalesce(sum(l.quantity) FILTER (j.status = 'accepted'
+           AND coalesce(l.feed_id < j.feed_id, true)),
                 0)::BIGINT AS units_restocked
 FROM judged j LEFT JOIN lines l USING (rental_id)
 GROUP BY j.feed_id, j.rental_id, j.status

@@ -14,7 +14,8 @@ timeline AS (
     GROUP BY equipment_id, stock, day
 ),
 marked AS (
-    SELECT *, min(day) FILTER (level > 0) OVER (PARTITION BY equipment_id ORDER BY day DESC) AS back_on
+    SELECT *, min(day) FILTER (level > 0) OVER (PARTITION BY equipment_id ORDER BY day DESC)
+        AS back_on
     FROM timeline
 )
 SELECT equipment_id, min(day) AS out_from, back_on, min(level) AS lowest_stock

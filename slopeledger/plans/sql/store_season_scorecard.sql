@@ -8,7 +8,8 @@ WITH bills AS (
     GROUP BY r.rental_id, r.customer_id, r.employee_id, r.start_date, r.return_date
 ),
 seasons(season, first_day, last_day) AS (
-    VALUES (2022, DATE '2022-12-01', DATE '2023-05-31'), (2023, DATE '2023-12-01', DATE '2024-05-31')
+    VALUES (2022, DATE '2022-12-01', DATE '2023-05-31'),
+           (2023, DATE '2023-12-01', DATE '2024-05-31')
 ),
 dated AS (FROM rentals JOIN seasons ON start_date BETWEEN first_day AND last_day),
 trade AS (

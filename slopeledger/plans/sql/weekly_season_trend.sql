@@ -1,6 +1,7 @@
 -- Units per category and week in both seasons.
 WITH seasons(season, first_day, last_day) AS (
-    VALUES (2022, DATE '2022-12-01', DATE '2023-05-31'), (2023, DATE '2023-12-01', DATE '2024-05-31')
+    VALUES (2022, DATE '2022-12-01', DATE '2023-05-31'),
+           (2023, DATE '2023-12-01', DATE '2024-05-31')
 ),
 lines AS (
     SELECT category, season, (start_date - first_day) // 7 + 1 AS week_no, quantity
@@ -8,7 +9,8 @@ lines AS (
     JOIN seasons ON start_date BETWEEN first_day AND last_day
 ),
 weeks AS (
-    SELECT category, week_no::INTEGER AS week_no, sum(if(season = 2022, quantity, 0))::BIGINT AS units_1,
+    SELECT category, week_no::INTEGER AS week_no,
+           sum(if(season = 2022, quantity, 0))::BIGINT AS units_1,
            sum(if(season = 2023, quantity, 0))::BIGINT AS units_2
     FROM (SELECT DISTINCT category, unnest(range(1, 28)) AS week_no FROM equipment)
     LEFT JOIN lines USING (category, week_no) GROUP BY ALL

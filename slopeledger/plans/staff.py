@@ -29,6 +29,7 @@ def employee_performance(spark: SparkSession, source: Source) -> DataFrame:
     scores = db["ratings"].groupBy("employee_id").agg(
         F.count("rating").alias("rating_count"), F.avg("rating").alias("average_rating")
     )
+    # The window sees one row per employee, and a store's staff does not grow with its trade.
     store = Window.partitionBy("store_id")
     return (
         _with_takings(store_staff(db), db)

@@ -88,7 +88,8 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     letters = F.concat_ws(
         "", *(F.when(F.grouping(name) == 0, letter) for letter, name in CUBE_DIMENSIONS.items())
     )
-    rentals = F.when(F.grouping("category") == 0, F.sum("rentals")).otherwise(F.sum("first_rentals"))
+    by_category = F.grouping("category") == 0
+    rentals = F.when(by_category, F.sum("rentals")).otherwise(F.sum("first_rentals"))
     cube = cells.cube(*CUBE_DIMENSIONS.values()).agg(
         F.when(letters != "", letters).otherwise("all").alias("grouped_by"),
         F.sum("units").alias("units"),

@@ -12,9 +12,9 @@ from slopeledger.operators import admission, audit, batches, billing, stock
 from slopeledger.operators.changes import apply_defaults
 from slopeledger.operators.grouping import skew_join, union_all, with_known
 from slopeledger.operators.ordering import assign_ids
-from slopeledger.schema import MONEY, PAYMENTS, RENTAL_LOG, TABLES, UNSIGNED
+from slopeledger.schema import MONEY, PAYMENTS, RENTAL_LOG, UNSIGNED
 from slopeledger.sources.database import Database, Source, no_rows, open_database
-from slopeledger.sources.incoming import TILL_REQUIRED, TILL_TARGETS, of_type, till_rows
+from slopeledger.sources.incoming import TILL_REQUIRED, of_type, till_rows
 from slopeledger.sources.outputs import OutputFolder, publishing
 from slopeledger.sources.scratch import materialize, temporary_steps
 
@@ -27,7 +27,7 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
     An accepted batch appends its rentals, lines and log events, replaces the payments of the
     rentals that gained lines, and moves stock. A refused one leaves only its ``violations``. A
     batch's changes and its receipt are published together, and a later run skips the batches that
-    have a receipt. ``tables_after_batches`` reads the resulting tables.
+    have a receipt. ``database.tables_after`` reads the resulting tables.
 
     All pending batches are tried in one pass, and only those after a refusal are tried again.
     """
@@ -51,9 +51,10 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
             trial = batches.Trial(state, entries.where(F.col("batch_no").isin(pending)))
             statuses = _settled(pending, trial.refusals())
             accepted = [batch_no for batch_no, status in statuses.items() if status == ACCEPTED]
+            proved = trial.violations.where(F.col("batch_no").isin(list(statuses)))
             out.write_all(
                 receipts=_receipts(statuses, trial.totals(), state["equipment"]),
-                violations=trial.violations.where(F.col("batch_no").isin(list(statuses))).distinct(),
+                violations=proved.distinct(),
                 **trial.changes(accepted, first_ids),
             )
         pending = pending[len(statuses) :]
@@ -83,20 +84,6 @@ def _receipts(statuses: dict[int, str], totals: DataFrame, equipment: DataFrame)
     return equipment.sparkSession.createDataFrame(receipts, RECEIPTS)
 
 
-def tables_after_batches(spark: SparkSession, source: Source, output_dir: str) -> Database:
-    """The source with every batch that ``apply_batches`` has accepted in ``output_dir``."""
-    db = open_database(spark, source)
-    output = OutputFolder(spark, output_dir)
-
-    def gathered(name: str, table: str) -> DataFrame:
-        return output.accumulated(name, no_rows(spark, TABLES[table].schema))
-
-    changes = {f"new_{table}": gathered(f"new_{table}", table) for table in TILL_TARGETS.values()}
-    changes["billed_payments"] = gathered("billed_payments", "payments")
-    changes["equipment"] = output.current("equipment", db["equipment"])
-    return batches.with_changes(db, changes)
-
-
 def checkout_rentals(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -120,8 +107,10 @@ def checkout_rentals(
         accepted = batches.number_entries(rows_of(verdicts.where(is_accepted())))
         rentals = accepted.where(F.col("row_type") == "RENTAL")
         first_ids = batches.FirstIds.after(db)
-        payments = rentals.where(F.col("amount").isNotNull()).withColumns(
-            {"payment_id": F.col("entry_no") + first_ids.payment_id, "payment_date": start_of_rental()}
+        payments = (
+            rentals.where(F.col("amount").isNotNull())
+            .withColumn("payment_id", F.col("entry_no") + first_ids.payment_id)
+            .withColumn("payment_date", start_of_rental())
         )
         out.write_all(
             **batches.appended_rows(accepted, rentals, first_ids.log_id),

@@ -1,5 +1,6 @@
 """The nine stored tables as named tables in Spark's catalog."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,26 +10,59 @@ from slopeledger.schema import STORED_TABLES
 from slopeledger.sources import files
 from slopeledger.sources.database import Database
 
+BUCKET_KEY = "rental_id"
+
 
 def create_tables(
-    spark: SparkSession, database: str, locations: Mapping[str, str] | None = None
+    spark: SparkSession,
+    database: str,
+    locations: Mapping[str, str] | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Create the namespace and its nine typed tables where they are absent.
 
-    With ``locations``, each table is external and is pointed at the Parquet folder given for it.
-    That swaps in new contents without touching the files of the old ones.
+    With ``locations``, each table is external and is pointed at the folder given for it, which
+    ``write_files`` has filled with the same ``buckets``. That swaps in new contents without
+    touching the files of the old ones. The tables of a namespace keep their number of buckets.
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    rentals = f"{database}.rentals"
+    if locations and spark.catalog.tableExists(rentals) and _buckets_of(spark, rentals) != buckets:
+        raise ValueError(f"the tables in {database} have another number of buckets")
+
     for table in STORED_TABLES:
-        name = f"{database}.{table.name}"
-        path = files.qualified(spark, locations[table.name]) if locations else None
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, path, "parquet", table.schema)
-        elif path is not None:
-            arguments = {"name": name, "path": path}
+        arguments = {"name": f"{database}.{table.name}"}
+        create = f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet"
+        if buckets and BUCKET_KEY in table.columns:
+            create += f" CLUSTERED BY ({BUCKET_KEY}) INTO {buckets:d} BUCKETS"
+        if locations:
+            create += " LOCATION :path"
+            arguments["path"] = files.qualified(spark, locations[table.name])
+
+        if not spark.catalog.tableExists(arguments["name"]):
+            spark.sql(create, arguments)
+        elif locations:
             spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
 
 
+def _buckets_of(spark: SparkSession, name: str) -> int | None:
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name})
+    entry = description.where("col_name = 'Num Buckets'").first()
+    return None if entry is None else int(entry.data_type)
+
+
+def write_files(rows: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Write a table's files to a new folder, bucketed by rental if asked and if it has that key."""
+    if not buckets or BUCKET_KEY not in rows.columns:
+        rows.write.parquet(path)
+        return
+    # Spark writes buckets only through a table. Dropping an external one leaves its files.
+    spark, name = rows.sparkSession, f"slopeledger_staging_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY)
+    writer.sortBy(BUCKET_KEY).saveAsTable(name, "parquet", path=files.qualified(spark, path))
+    spark.sql(f"DROP TABLE {name}")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Every row and column of a catalog table, including rows that other sessions added."""
     spark.catalog.refreshTable(name)

@@ -29,6 +29,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder to a path that is not taken, creating the parents of that path."""
+    file_system, location = locate(spark, path)
+    _, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
     file_system, location = locate(spark, path)

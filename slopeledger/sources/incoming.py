@@ -19,6 +19,15 @@ TILL_REQUIRED = {**TILL_COLUMNS, "RETURN": ("time_stamp",)}
 TILL_TARGETS = {"RENTAL": "rentals", "LINE": "rental_lines", "RETURN": "rental_log"}
 UPLOAD_TARGETS = {"EQUIPMENT": "equipment", "RATING": "ratings", "PAYMENT": "payments"}
 
+# The table from which each type of request deletes a row by its id.
+DELETE_TARGETS = {
+    "DELETE_CUSTOMER": "renters",
+    "DELETE_EQUIPMENT": "equipment",
+    "DELETE_STORE": "shops",
+    "DELETE_EMPLOYEE": "employees",
+    "DELETE_RENTAL": "rentals",
+}
+
 # The ids that each type of upload carries beside its payload.
 UPLOAD_IDS = {
     "EQUIPMENT": ("equipment_id",),
@@ -45,9 +54,9 @@ def of_type(feed: DataFrame, row_type: str, *also: str) -> DataFrame:
     return rows.select("feed_id", *TILL_COLUMNS[row_type], *also)
 
 
-def well_formed(feed: DataFrame, row_type: str) -> DataFrame:
+def well_formed(feed: DataFrame, row_type: str, *also: str) -> DataFrame:
     """The well-formed till rows of one type. Repeated deliveries are still among them."""
-    return of_type(feed.where(is_well_formed(row_type)), row_type)
+    return of_type(feed.where(is_well_formed(row_type)), row_type, *also)
 
 
 def till_rows(db: Database, row_type: str) -> DataFrame:

@@ -55,12 +55,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     Unlike a checkpoint, a written table can be read by column and has a known size, which is
     what Spark checks before it broadcasts a join side. It is read back in the session ``spark``,
-    by default that of ``rows``.
+    by default that of ``rows``, and is removed when the application ends.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    _temporary_paths.get([]).append(path)
+    if (temporary := _temporary_paths.get(None)) is not None:
+        temporary.append(path)
+    else:
+        file_system, location = locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 """The tills' feed as a stream, and exactly-once publishing of what is derived from it."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopeledger.schema import DESK_FEED
-from slopeledger.sources.database import no_rows
+from slopeledger.sources import files
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize, temporary_steps
 
@@ -38,6 +39,7 @@ def publish_increments(
     def publish_once(increment: DataFrame, batch_id: int) -> None:
         with temporary_steps(output.spark):
             # The increment is consumed in any case, since that is what advances the query's state.
+            # It is read back in the caller's session, where adaptive execution is not switched off.
             rows = materialize(increment, output.spark)
             if batch_id >= output.last_number():
                 with output.new_version(batch_id + 1) as version:
@@ -62,25 +64,34 @@ def replay(
     ``start`` takes the stream and the output path. Rows that an earlier call delivered to the same
     output are not sent again, so this resumes after a stop and catches up with a grown feed.
     """
-    spark = output.spark
-    inbox = OutputFolder(spark, f"{output.path}/inbox")
-    delivered = inbox.accumulated("desk_feed", no_rows(spark, DESK_FEED.schema))
-    waiting = feed.join(delivered.select("feed_id").distinct(), "feed_id", "left_anti")
-    shares = [(number + 1) / increments for number in range(increments)]
-    cuts, last_id = waiting.agg(F.percentile_approx("feed_id", shares), F.max("feed_id")).first()
+    spark, inbox = output.spark, f"{output.path}/inbox"
 
     def catch_up() -> None:
-        query = start(read_feed(spark, f"{inbox.path}/v*/desk_feed.parquet"), output.path)
+        query = start(read_feed(spark, f"{inbox}/*"), output.path)
         try:
             query.processAllAvailable()
         finally:
             query.stop()
 
-    # The job is stopped while an increment is written, so it never sees part of one.
-    if inbox.versions():
+    earlier = len(files.names_in(spark, inbox))
+    if earlier:
         catch_up()
-    for cut in [] if last_id is None else sorted({*cuts[:-1], last_id}):
-        with inbox.new_version() as delivery:
-            delivery.write("desk_feed", waiting.where(F.col("feed_id") <= cut))
-        waiting = waiting.where(F.col("feed_id") > cut)
+        delivered = spark.read.schema(DESK_FEED.schema).parquet(f"{inbox}/*")
+        feed = feed.join(delivered.select("feed_id").distinct(), "feed_id", "left_anti")
+    # The job is stopped while an increment moves in, so it never sees part of one.
+    for number, folder in enumerate(_stage(feed, output, increments), earlier + 1):
+        files.move(spark, folder, f"{inbox}/{number:06d}")
         catch_up()
+
+
+def _stage(feed: DataFrame, output: OutputFolder, increments: int) -> list[str]:
+    """Write the feed as folders that hold about equal ranges of ``feed_id``, lowest first."""
+    shares = [number / increments for number in range(increments)]
+    cuts = feed.agg(F.percentile_approx("feed_id", shares)).first()[0]
+    if cuts is None:
+        return []
+    position = sum(((F.col("feed_id") > cut).cast("int") for cut in cuts[1:]), F.lit(0))
+    staging = f"{output.path}/_staging/{uuid.uuid4().hex}"
+    feed.withColumn("part", position).write.partitionBy("part").parquet(staging)
+    folders = (f"{staging}/part={number}" for number in range(increments))
+    return [folder for folder in folders if files.exists(output.spark, folder)]

@@ -60,7 +60,8 @@ def _with_status(rentals: DataFrame, clock: DataFrame) -> DataFrame:
     overdue = F.col("return_date") < today
     status = first_match({"RETURNED": F.col("returned_at").isNotNull(), "OVERDUE": overdue}, "OUT")
     counted_to = F.coalesce(F.to_date("returned_at"), F.when(overdue, today))
-    return rentals.withColumns({"status": status, "days_late": F.datediff(counted_to, "return_date")})
+    days_late = F.datediff(counted_to, "return_date")
+    return rentals.withColumns({"status": status, "days_late": days_late})
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ taken AS (SELECT equipment_id, sum(quantity) AS units FROM new_lines GROUP BY AL
 returned AS (
     SELECT l.equipment_id, sum(l.quantity) AS units
     FROM (FROM rental_lines UNION ALL BY NAME FROM new_lines) l JOIN feed r USING (rental_id)
-    WHERE r.row_type = 'RETURN' AND r.time_stamp IS NOT NULL AND coalesce(l.feed_id < r.feed_id, true)
+    WHERE r.row_type = 'RETURN' AND r.time_stamp IS NOT NULL
+        AND coalesce(l.feed_id < r.feed_id, true)
     GROUP BY ALL
 )
 SELECT equipment_id, coalesce(t.units, 0)::BIGINT AS units_out,

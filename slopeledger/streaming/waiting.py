@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slopeledger.operators import admission
 from slopeledger.operators.changes import append_rows

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from slopeledger.schema import INCOMING_TABLES, ENTERED_TABLES, TABLES
+from slopeledger.schema import ENTERED_TABLES, INCOMING_TABLES, TABLES
 
 NOON = datetime(2024, 12, 2, 12)
 START = date(2023, 1, 10)
@@ -136,7 +136,7 @@ def till_return(rental_id, at=NOON) -> dict:
 
 def feed(*batches: list[dict]) -> list[dict]:
     """Number till rows from 1 in the order given, and their batches likewise."""
-    rows = [dict(batch_no=number, **row) for number, batch in enumerate(batches, 1) for row in batch]
+    rows = [dict(batch_no=n, **row) for n, batch in enumerate(batches, 1) for row in batch]
     return [dict(feed_id=number, received_at=NOON) | row for number, row in enumerate(rows, 1)]
 
 

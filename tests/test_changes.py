@@ -102,6 +102,20 @@ def test_a_rental_goes_with_its_log_and_payment_once_nothing_blocks_it(run):
     assert column(after["rental_log"], "rental_id") == [None, 2]
 
 
+def test_a_store_closes_with_its_last_employee_but_records_in_use_stay(run, stored):
+    stored["employees"].append(t.employee(3, store_id=2))
+
+    after = run(
+        changes.delete_unused_records,
+        *(("DELETE_STORE", dict(store_id=n)) for n in (1, 2)),
+        *(("DELETE_EMPLOYEE", dict(employee_id=n)) for n in (2, 3)),
+        ("DELETE_EQUIPMENT", dict(equipment_id=1)),
+    )
+
+    assert column(after["shops"], "store_id") == column(after["equipment"], "equipment_id") == [1]
+    assert column(after["employees"], "employee_id") == [1, 2]
+
+
 def test_an_erased_customer_leaves_no_row_behind(run):
     after = run(changes.erase_customers, ("DELETE_CUSTOMER", dict(customer_id=1)))
 

@@ -1,3 +1,6 @@
+import pytest
+
+from slopeledger.operators.billing import bills
 from slopeledger.plans import reports
 from slopeledger.plans.database import build_database
 from slopeledger.schema import STORED_TABLES
@@ -17,6 +20,20 @@ def test_tables_are_created_once_and_take_rows_by_column_name(spark):
         assert scan_table(spark, f"created.{table.name}").schema == table.schema
 
 
+def test_bucketed_tables_are_billed_without_a_shuffle(spark, sample, capsys):
+    build_database(spark, sample, database="bucketed", buckets=4)
+    built = open_catalog(spark, "bucketed")
+
+    billed = bills(built.with_tables(rentals=built["rentals"].hint("merge")))
+    billed.explain()
+
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    columns = ["rental_id", "payment_date", "amount"]
+    assert rows_of(billed, *columns) == rows_of(built["payments"], *columns) != []
+    with pytest.raises(ValueError, match="another number of buckets"):
+        create_tables(spark, "bucketed", {"rentals": sample}, buckets=8)
+
+
 def test_a_rebuild_replaces_the_tables_and_violations_are_reported(spark, source_of, output):
     sound = dict(
         shops=[t.shop(1)],

@@ -25,7 +25,8 @@ def test_only_one_complete_object_is_a_payload(spark):
     broken = [
         *(None, "", " ", "null", "7", '"a"', "[]", '[{"a": 1}]', "see attachment"),
         *('{"a": 1', '{"a": 1,}', "{'a': 1}", "{1: 2}", '{"a": 007}', '{"a": NaN}', '{"a": 1.}'),
-        *('{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', '{},{"seal": "1"}]', '{"a": "\n"}'),
+        *('{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', '{},{"seal": "1"}]'),
+        '{"a": "\n"}',
     ]
 
     assert applied(spark, payload.parse_object, broken) == dict.fromkeys(broken)

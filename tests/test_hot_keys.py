@@ -71,7 +71,8 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(0, 50_000, 1, 8).selectExpr("if(id % 9 > 0, 0, id) AS key", "hash(id) AS x")
+    numbers = session.range(0, 50_000, 1, 8)
+    rows = numbers.selectExpr("if(id % 9 > 0, 0, id) AS key", "hash(id) AS x")
 
     joined = skew_join(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("x", "count")
     joined.collect()

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from slopeledger.plans import invoices, payments
+from slopeledger.plans.database import tables_after
 from tests.support import tables as t
 from tests.support.tables import END, START, rows_of
 
@@ -61,10 +62,11 @@ def test_documents_keep_text_nulls_and_cents_and_a_rerun_doubles_none(
 
 
 def test_a_bill_too_large_for_a_payment_is_quarantined(spark, source_of, output):
+    too_many = 2 * 10**9
     source = source_of(
         equipment=[t.item(1, "0.01")],
         rentals=[t.rental(1), t.rental(2), t.rental(3, END, START)],
-        rental_lines=[t.line(1, 1, 2 * 10**9 - 1), t.line(2, 1, 2 * 10**9), t.line(3, 1, 2 * 10**9)],
+        rental_lines=[t.line(1, 1, too_many - 1), t.line(2, 1, too_many), t.line(3, 1, too_many)],
     )
 
     paid = payments.derive_payments(spark, source, output.path)
@@ -89,3 +91,5 @@ def test_only_a_rental_that_gains_a_line_is_billed_at_the_new_prices(
         for name in ("payments_before", "payments")
     )
     assert after == [*before[:2], (3, 4, Decimal("-107.50"))]
+    again = payments.rebill_touched_rentals(spark, tables_after(spark, source, output.path))
+    assert again.where("rebilled OR amount != old_amount").isEmpty()

@@ -101,4 +101,5 @@ def test_manual_payments_are_numbered_after_the_stored_ones_and_logged(spark, so
         (41, 1, NOON, Decimal("-40.01")),
         (42, 1, leap_day, Decimal("12345678.90")),
     ]
-    assert rows_of(after["rental_log"])[1:] == [(71, NOON, 1, "PAYMENT"), (72, leap_day, 1, "PAYMENT")]
+    logged = rows_of(after["rental_log"])[1:]
+    assert logged == [(71, NOON, 1, "PAYMENT"), (72, leap_day, 1, "PAYMENT")]

@@ -91,7 +91,8 @@ def test_late_returns_are_ranked_well_without_seeing_later_events(spark, db):
 
 
 def test_scores_are_predicted_better_than_by_their_mean(spark, db):
-    examples = db["ratings"].dropna().join(starting_before(db, "2023-12-01")["rentals"], "rental_id")
+    earlier = starting_before(db, "2023-12-01")["rentals"]
+    examples = db["ratings"].dropna().join(earlier, "rental_id")
     (mean,) = examples.agg(F.avg("rating")).first()
 
     rated = predictions.predict_rating_from_review(spark, db).dropna(subset="rating").toPandas()
@@ -144,7 +145,7 @@ def test_suggestions_beat_the_bestsellers_without_seeing_later_rentals(spark, db
     assert [row[:3] for row in suggested] == [row[:3] for row in blind]
 
 
-def test_five_compact_segments_are_found_however_the_data_is_split(spark, spread_out, larger_sample):
+def test_five_compact_segments_are_found_on_any_partitioning(spark, spread_out, larger_sample):
     segmented = patterns.segment_customers(spark, larger_sample)
 
     customers = segmented.toPandas()

@@ -56,6 +56,22 @@ def test_a_refused_line_takes_nothing_and_is_not_given_back(spark, source_of):
     ]
 
 
+def test_rentals_with_many_lines_and_many_returns_are_served_exactly(spark, source_of):
+    draw = Random(4)
+    rows = []
+    for n in range(400):
+        rental = draw.choice([-1, -2, n])
+        rows.append(till_line(rental, draw.choice([0, draw.randrange(50)]), draw.randint(0, 6)))
+        rows.append(till_return(draw.choice([-1, -2, n - 9, n - 20])))
+    source = source_of(
+        equipment=[t.item(n, stock=n % 7) for n in range(50)],
+        rental_lines=[t.line(-1, n) for n in range(1, 50, 5)],
+        desk_feed=t.feed(rows),
+    )
+
+    assert rows_of(stock.refuse_oversold_lines(spark, source)) == by_hand.served_lines(source)
+
+
 @pytest.mark.parametrize("opening_stock", [12, 10_000, None])
 def test_an_item_that_spans_many_slices_is_served_as_if_in_one_queue(
     spread_out, source_of, opening_stock

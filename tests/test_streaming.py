@@ -24,7 +24,7 @@ LONG_AGO = datetime(2023, 1, 17, 9)
 FEED = t.feed(
     [till_line(2, 1, 3), till_return(2, LONG_AGO), till_rental(3), till_line(3, 1, 1)],
     [till_rental(2), till_line(2, 1, 7), till_line(2, 2, 20), till_line(1, 2, 1)],
-    [till_return(2), till_rental(3, START, START), till_line(3, 2, 10**9), till_return(1, LONG_AGO)],
+    [till_return(2), till_rental(3, END, END), till_line(3, 2, 10**9), till_return(1, LONG_AGO)],
 )
 FINAL_RESULTS = {
     stock_levels.stream_stock_levels: [(1, 4, 8, 14), (2, 10**9 + 21, 21, 10 - 10**9)],

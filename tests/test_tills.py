@@ -91,7 +91,7 @@ def test_each_problem_refuses_its_whole_batch_and_later_ones_see_only_what_was_a
         (5, "overflow", 0, 45),
         (6, "accepted", 2090 + 290, 85),
     ]
-    after = tills.tables_after_batches(spark, source, output.path)
+    after = tables_after(spark, source, output.path)
     assert rows_of(after["rentals"], "rental_id") == [(1,), (2,), (4,)]
     assert rows_of(after["payments"], "rental_id", "amount") == [(1, 290), (2, 2090)]
     assert after["rental_log"].count() == 1 + 8
@@ -135,11 +135,11 @@ def test_random_batches_resume_after_a_stop_and_none_is_applied_twice(
 
     assert resumed == again == by_hand.batch_receipts(source)
     assert [status for _, status, _, _ in resumed].count("accepted") == 9
-    log_ids = rows_of(tills.tables_after_batches(spark, source, output.path)["rental_log"], "log_id")
+    log_ids = rows_of(tables_after(spark, source, output.path)["rental_log"], "log_id")
     assert len(log_ids) == len(set(log_ids)) == sum(map(len, uploads))
 
 
-def test_accepted_checkouts_are_written_and_refused_ones_quarantined(spark, source_of, shop, output):
+def test_checkouts_are_either_written_or_quarantined(spark, source_of, shop, output):
     rows = [
         *(till_line(2, 11, 2), till_rental(2), till_line(2, 43), till_rental(5)),
         *(till_rental(3), till_line(3, 11), till_line(3, 22, 16), till_line(4, 11)),
@@ -164,7 +164,8 @@ def test_accepted_checkouts_are_written_and_refused_ones_quarantined(spark, sour
 def test_returns_are_logged_and_restocked_once_however_often_the_job_runs(
     spark, source_of, shop, output
 ):
-    rows = [till_return(1), till_line(1, 22, 4), till_return(1), till_return(7), till_return(1, None)]
+    refused = [till_return(7), till_return(1, None)]
+    rows = [till_return(1), till_line(1, 22, 4), till_return(1), *refused]
     source = source_of(desk_feed=t.feed(rows) * 2, **shop)
 
     for _ in range(2):
