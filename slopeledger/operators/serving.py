@@ -43,7 +43,7 @@ def serve_in_order(
             "opening": F.zeroifnull("opening"),
             "is_stored": F.col("line_id").isNull(),
             "line_id": F.coalesce("line_id", "feed_id"),
-            "applied": F.lit(True),
+            "applied": F.expr("opening IS NULL OR quantity <= opening"),
             "level": F.lit(0).cast("long"),
         }
     )

@@ -83,7 +83,7 @@ def payment_price_drift(spark: SparkSession, source: Source) -> DataFrame:
         F.max_by("new_price", F.struct("requested_at", "change_id")).alias("last_price"),
     )
     catalogue = db["equipment"].join(latest, "equipment_id", "left")
-    lines = db["rental_lines"].join(catalogue, "equipment_id")
+    lines = skew_join(db["rental_lines"], catalogue, "equipment_id")
     per_rental = lines.groupBy("rental_id").agg(
         F.max("entered_at").alias("billed_at"),
         F.sum(F.col("quantity") * F.coalesce("last_price", "price_per_day")).alias("rate_now"),

@@ -4,9 +4,8 @@ WITH lines AS (
     FROM rental_lines JOIN rentals USING (rental_id) JOIN equipment USING (equipment_id)
     LEFT JOIN employees USING (employee_id)
 )
-SELECT ['msc', 'ms', 'mc', 'm', 'sc', 's', 'c',
-       'all'][grouping(start_month, store_id, category) + 1]
-           AS grouped_by,
+SELECT ['msc', 'ms', 'mc', 'm', 'sc', 's', 'c', 'all']
+           [grouping(start_month, store_id, category) + 1] AS grouped_by,
        start_month, store_id, category, sum(quantity)::BIGINT AS units,
        sum(quantity * price_per_day * (return_date - start_date))::DECIMAL(20, 2) AS revenue,
        count(DISTINCT rental_id) AS rental_count
