@@ -25,7 +25,7 @@ from slopeledger.operators.changes import (
 )
 from slopeledger.operators.grouping import last_per_key, union_all
 from slopeledger.operators.ordering import assign_ids
-from slopeledger.schema import PAYMENTS, RENTAL_LINES, RENTAL_LOG, RENTALS, STORED_TABLES
+from slopeledger.schema import DESK_FEED, PAYMENTS, RENTAL_LINES, RENTAL_LOG, RENTALS, STORED_TABLES
 from slopeledger.sources.database import Database
 from slopeledger.sources.incoming import TILL_COLUMNS, is_well_formed, of_type
 from slopeledger.sources.scratch import materialize
@@ -61,8 +61,8 @@ def number_entries(rows: DataFrame, *leading: str) -> DataFrame:
     Every row logs one event and can insert one payment, so both take their id from this number.
     """
     step = F.array_position(F.lit(list(TILL_COLUMNS)), F.col("row_type"))
-    ordered = rows.withColumn("_step", step)
-    return assign_ids(ordered, [*leading, "_step", "feed_id"], "entry_no", start=0).drop("_step")
+    order = [*leading, "_step", "feed_id", "rental_id", "equipment_id"]
+    return assign_ids(rows.withColumn("_step", step), order, "entry_no", start=0).drop("_step")
 
 
 def appended_rows(
@@ -239,12 +239,26 @@ def with_changes(db: Database, changes: Mapping[str, DataFrame]) -> Database:
     return db.with_tables(**changed)
 
 
-def apply_batch(db: Database, rows: DataFrame) -> Database:
-    """Validate, append, bill, log and move stock for till rows as one batch, all or nothing.
+def apply_batch(
+    db: Database,
+    rentals: DataFrame | None = None,
+    lines: DataFrame | None = None,
+    returns: DataFrame | None = None,
+) -> Database:
+    """Validate, append, bill, log and move stock for new rows as one batch, all or nothing.
 
+    Each input has the columns of its type of till row. Lines are entered at the current time.
     Returns the next tables, or raises ``BatchRefused``.
     """
-    trial = Trial(db, number_entries(rows.withColumn("batch_no", F.lit(1)).distinct()))
+    given = [
+        rows.select(*columns, F.lit(row_type).alias("row_type"))
+        for (row_type, columns), rows in zip(TILL_COLUMNS.items(), (rentals, lines, returns))
+        if rows is not None
+    ]
+    if not given:
+        return db
+    batch = union_all(given).withColumns({"batch_no": F.lit(1), "received_at": F.localtimestamp()})
+    trial = Trial(db, number_entries(apply_defaults(batch, DESK_FEED)))
     refusals = trial.refusals()
     if refusals:
         raise BatchRefused(refusals[1], trial.violations)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slopeledger.functions.seasons import agreed_days, start_of_rental
 from slopeledger.operators.changes import apply_defaults, replace_by_key
-from slopeledger.operators.grouping import skew_join
+from slopeledger.operators.grouping import only_keys
 from slopeledger.operators.ordering import assign_ids, next_id
 from slopeledger.schema import PAYMENTS, TOTAL
 from slopeledger.sources.database import Database
@@ -55,11 +55,8 @@ def customer_spending(db: Database) -> DataFrame:
 
 def only_rentals(db: Database, named_by: DataFrame) -> Database:
     """Narrow ``rentals`` and ``rental_lines`` to the rental ids that occur in ``named_by``."""
-    ids = named_by.select("rental_id").distinct()
-    return db.with_tables(
-        rentals=db["rentals"].join(ids, "rental_id", "left_semi"),
-        rental_lines=skew_join(db["rental_lines"], ids, "rental_id", "left_semi"),
-    )
+    names = ("rentals", "rental_lines")
+    return db.with_tables(**{name: only_keys(db[name], named_by, "rental_id") for name in names})
 
 
 def as_payments(billed: DataFrame, first_id: int = 1) -> DataFrame:

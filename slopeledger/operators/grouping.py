@@ -60,6 +60,11 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
     return hide_partitioning(hide_partitioning(rows).join(hide_partitioning(lookup), key, how))
 
 
+def only_keys(table: DataFrame, named_by: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``named_by``. A key may be hot on either side."""
+    return skew_join(table, named_by.select(key).distinct(), key, "left_semi")
+
+
 def with_known(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether ``table``, which is unique on ``keys``, has the row's key."""
     marked = rows.join(table.select(*keys, F.lit(True).alias(flag)), list(keys), "left")

@@ -1,6 +1,6 @@
 """The two invoice views."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopeledger.functions.money import in_euros
@@ -9,11 +9,11 @@ from slopeledger.operators.billing import item_lines, line_rate, paid_rentals
 from slopeledger.schema import TOTAL
 from slopeledger.sources.database import Database
 
+LINE_COLUMNS = ("equipment_id", "category", "brand", "size", "quantity", "price_per_day")
 
-def invoice_header(db: Database) -> DataFrame:
-    """The customer, dates and printed total of every payment."""
-    paid = paid_rentals(db).join(db["renters"], "customer_id")
-    return paid.select(
+
+def _as_headers(rentals: DataFrame, *also: Column) -> DataFrame:
+    return rentals.select(
         "rental_id",
         F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"),
         F.col("email").alias("customer_email"),
@@ -21,23 +21,41 @@ def invoice_header(db: Database) -> DataFrame:
         "start_date",
         "return_date",
         in_euros(F.col("amount")).alias("total_amount"),
+        *also,
     )
 
 
+def _total_price(daily_rate: Column) -> Column:
+    return (daily_rate * agreed_days()).cast(TOTAL)
+
+
+def invoice_header(db: Database) -> DataFrame:
+    """The customer, dates and printed total of every payment."""
+    return _as_headers(paid_rentals(db).join(db["renters"], "customer_id"))
+
+
 def invoice_details(db: Database) -> DataFrame:
     """Every line with its item, priced for the agreed days at the item's current price."""
     lines = item_lines(db).join(db["rentals"], "rental_id")
-    return lines.select(
-        "rental_id",
-        "equipment_id",
-        "category",
-        "brand",
-        "size",
-        "quantity",
-        "price_per_day",
-        (line_rate() * agreed_days()).cast(TOTAL).alias("total_price"),
+    return lines.select("rental_id", *LINE_COLUMNS, _total_price(line_rate()).alias("total_price"))
+
+
+def invoice_documents(db: Database) -> DataFrame:
+    """One row per billed rental: its header, and the ``invoice_lines`` that add up to its total."""
+    # Lists do not shrink when they are built before the shuffle, so the lines are moved first.
+    per_rental = item_lines(db).repartition("rental_id").groupBy("rental_id")
+    contents = per_rental.agg(
+        F.sort_array(F.collect_list(F.struct(*LINE_COLUMNS))).alias("lines"),
+        F.sum(line_rate()).alias("daily_rate"),
     )
 
+    def priced(line: Column) -> Column:
+        return line.withField("total_price", _total_price(line.quantity * line.price_per_day))
+
+    rentals = db["rentals"].join(db["renters"], "customer_id").join(contents, "rental_id")
+    billed = rentals.withColumn("amount", _total_price(F.col("daily_rate")))
+    return _as_headers(billed, F.transform("lines", priced).alias("invoice_lines"))
+
 
 def register_views(db: Database) -> None:
     """Make ``invoice_header`` and ``invoice_details`` available by name in the session's SQL."""

@@ -48,13 +48,9 @@ def publish_invoices(
     The documents are the lines of the files in ``invoices.jsonl``: a file for each would swamp
     the file system.
     """
-    invoices.register_views(open_database(spark, source))
-    details = spark.table("invoice_details")
-    line = F.struct(*details.drop("rental_id").columns)
-    lines = details.groupBy("rental_id").agg(
-        F.sort_array(F.collect_list(line)).alias("invoice_lines")
-    )
-    documents = spark.table("invoice_header").join(lines, "rental_id")
+    db = open_database(spark, source)
+    invoices.register_views(db)
+    documents = invoices.invoice_documents(db)
     with publishing(spark, output_dir) as out:
         path = f"{out.path}/invoices.jsonl"
         documents.write.json(path, ignoreNullFields=False)

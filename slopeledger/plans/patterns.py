@@ -111,7 +111,7 @@ def unusual_rentals(spark: SparkSession, source: Source) -> DataFrame:
 
 def _doubling_bin(value: Column) -> Column:
     """Bins for 0, 1, 2 to 3, 4 to 7 and so on, mirrored below zero, with one more for null."""
-    number = F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 1) - 1e-9)
+    number = F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 1))
     return F.coalesce(number.cast("int"), F.lit(-1_000))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopeledger.operators import pricing
-from slopeledger.operators.grouping import skew_join, union_all
+from slopeledger.operators.grouping import only_keys, union_all
 from slopeledger.operators.ordering import Previous, Total, with_running
 from slopeledger.sources.database import Source, open_database
 from slopeledger.sources.outputs import publishing
@@ -55,8 +55,7 @@ def price_change_effect(spark: SparkSession, source: Source, days: int = 28) ->
         (F.col("requested_at") + F.col("edge") * F.lit(timedelta(days=days))).alias("moment"),
         F.when(F.col("edge") == 0, F.col("new_price")).alias("new_price"),
     )
-    repriced_items = changes.select("equipment_id").distinct()
-    lines = skew_join(db["rental_lines"], repriced_items, "equipment_id", "left_semi")
+    lines = only_keys(db["rental_lines"], changes, "equipment_id")
     # Readings have no rental_id, so they sort ahead of the lines entered at the same moment.
     sequence = with_running(
         union_all([readings, lines.withColumnRenamed("entered_at", "moment")]),

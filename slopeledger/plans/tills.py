@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
     uploaded = {row.batch_no for row in entries.select("batch_no").distinct().collect()}
     done = {row.batch_no for row in output.accumulated("receipts", no_receipts).collect()}
 
-    pending = sorted(uploaded - done)
+    pending = ahead = sorted(uploaded - done)
     while pending:
         state = db.with_tables(
             rentals=output.accumulated("new_rentals", db["rentals"]),
@@ -48,8 +49,8 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
             equipment=output.current("equipment", db["equipment"]),
         )
         with temporary_steps(spark), output.new_version() as out:
-            trial = batches.Trial(state, entries.where(F.col("batch_no").isin(pending)))
-            statuses = _settled(pending, trial.refusals())
+            trial = batches.Trial(state, entries.where(F.col("batch_no").isin(ahead)))
+            statuses = _settled(ahead, trial.refusals())
             accepted = [batch_no for batch_no, status in statuses.items() if status == ACCEPTED]
             proved = trial.violations.where(F.col("batch_no").isin(list(statuses)))
             out.write_all(
@@ -58,13 +59,15 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
                 **trial.changes(accepted, first_ids),
             )
         pending = pending[len(statuses) :]
+        # Trying at most twice as many as were just settled keeps a string of refusals linear.
+        ahead = pending[: 2 * len(statuses)]
     return output.accumulated("receipts", no_receipts)
 
 
-def _settled(pending: list[int], refusals: dict[int, str]) -> dict[int, str]:
+def _settled(tried: list[int], refusals: dict[int, str]) -> dict[int, str]:
     """The statuses that a trial has proved. Later batches were tried on top of a refused one."""
     statuses = {}
-    for batch_no in pending:
+    for batch_no in tried:
         statuses[batch_no] = refusals.get(batch_no, ACCEPTED)
         if statuses[batch_no] not in (ACCEPTED, "invalid"):
             break
@@ -73,15 +76,15 @@ def _settled(pending: list[int], refusals: dict[int, str]) -> dict[int, str]:
 
 def _receipts(statuses: dict[int, str], totals: DataFrame, equipment: DataFrame) -> DataFrame:
     figures = {row.batch_no: row for row in totals.fillna(0).collect()}
-    stock_level = equipment.agg(F.zeroifnull(F.sum("stock"))).first()[0]
+    level = equipment.agg(F.zeroifnull(F.sum("stock"))).first()[0]
     receipts = []
     for batch_no, status in statuses.items():
         billed = Decimal(0)
         if status == ACCEPTED and batch_no in figures:
             billed = figures[batch_no].billed
-            stock_level += figures[batch_no].delta
-        receipts.append((batch_no, status, billed, stock_level))
-    return equipment.sparkSession.createDataFrame(receipts, RECEIPTS)
+            level += figures[batch_no].delta
+        receipts.append(dict(batch_no=batch_no, status=status, billed=billed, stock_after=level))
+    return equipment.sparkSession.createDataFrame(pa.Table.from_pylist(receipts), RECEIPTS)
 
 
 def checkout_rentals(

@@ -1,4 +1,8 @@
-"""Holding back lines and returns until their rental has arrived."""
+"""Relating an increment to the rentals and lines that exist: stored, or admitted before it.
+
+Both are cut down to the rentals that the increment names before anything else is joined to them.
+With a small increment, the large tables are then only scanned, never shuffled.
+"""
 
 from typing import NamedTuple
 
@@ -6,17 +10,17 @@ from pyspark.sql import DataFrame
 
 from slopeledger.operators import admission
 from slopeledger.operators.changes import append_rows
+from slopeledger.operators.grouping import only_keys
 from slopeledger.sources.database import Database
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize
-from slopeledger.streaming.known import known_rentals
 
 
 class Arrivals(NamedTuple):
-    """What an increment has brought.
+    """An increment's new ``rentals``, and the rows that depend on a rental.
 
-    ``matched`` rows have gained the columns of their rental. The job must publish ``waiting``
-    under that name, which is where the next increment looks for it.
+    ``matched`` rows have gained the columns of their rental. The others are ``waiting`` for it, and
+    the job must publish them under that name, which is where the next increment looks.
     """
 
     rentals: DataFrame
@@ -24,6 +28,17 @@ class Arrivals(NamedTuple):
     waiting: DataFrame
 
 
+def known_rentals(db: Database, output: OutputFolder, rows: DataFrame) -> DataFrame:
+    """The existing rentals that ``rows`` name. Versions add theirs as ``admitted_rentals``."""
+    return only_keys(output.accumulated("admitted_rentals", db["rentals"]), rows, "rental_id")
+
+
+def known_lines(db: Database, output: OutputFolder, rows: DataFrame) -> DataFrame:
+    """The existing lines of the rentals that ``rows`` name. Versions add ``admitted_lines``."""
+    stored = db["rental_lines"].drop("entered_at")
+    return only_keys(output.accumulated("admitted_lines", stored), rows, "rental_id")
+
+
 def match_to_rentals(
     db: Database, output: OutputFolder, version: Version, rows: DataFrame, dependants: DataFrame
 ) -> Arrivals:

@@ -12,9 +12,8 @@ from slopeledger.operators.grouping import union_all
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.incoming import well_formed
 from slopeledger.sources.outputs import OutputFolder, Version
+from slopeledger.streaming.arrivals import known_lines, match_to_rentals
 from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
-from slopeledger.streaming.known import known_lines
-from slopeledger.streaming.waiting import match_to_rentals
 
 EVENTS = "feed_id bigint, rental_id bigint, event_type string, time_stamp timestamp_ntz"
 

@@ -13,8 +13,8 @@ from slopeledger.schema import MONEY
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize_all
+from slopeledger.streaming.arrivals import known_lines, known_rentals
 from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
-from slopeledger.streaming.known import known_lines, known_rentals
 
 # A null amount withdraws the rental's payment, because its bill has grown too large for one.
 PAYMENT_UPDATES = (

@@ -12,8 +12,8 @@ from slopeledger.sources.database import Database, Source, open_database
 from slopeledger.sources.incoming import well_formed
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize
+from slopeledger.streaming.arrivals import known_lines
 from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
-from slopeledger.streaming.known import known_lines
 
 
 def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:

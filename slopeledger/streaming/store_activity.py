@@ -11,8 +11,8 @@ from slopeledger.operators.staffing import with_store
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.incoming import well_formed
 from slopeledger.sources.outputs import OutputFolder, Version
+from slopeledger.streaming.arrivals import match_to_rentals
 from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
-from slopeledger.streaming.waiting import match_to_rentals
 
 ACTIVITY = "store_id bigint, day date, checkouts bigint, return_count bigint"
 

@@ -42,11 +42,11 @@ def stock_of(db) -> list[int | None]:
 def test_a_checkout_bills_logs_and_takes_stock_and_its_return_gives_that_back(
     spark, source_of, shop
 ):
-    checkout = [till_rental(31), *(till_line(31, item) for item in (11, 22, 31, 43))]
-    db = open_database(spark, source_of(desk_feed=t.feed(checkout, [till_return(31)]), **shop))
+    db = open_database(spark, source_of(**shop))
+    lines = [t.line(31, item) for item in (11, 22, 31, 43)]
 
-    rented = apply_batch(db, db["desk_feed"].where("batch_no = 1"))
-    returned = apply_batch(rented, db["desk_feed"].where("batch_no = 2"))
+    rented = apply_batch(db, spark.createDataFrame([t.rental(31)]), spark.createDataFrame(lines))
+    returned = apply_batch(rented, returns=spark.createDataFrame([t.event(0, 31)]))
 
     assert stock_of(rented) == [19, 14, 29, None]
     assert stock_of(returned) == [20, 15, 30, None]
@@ -59,13 +59,13 @@ def test_a_checkout_bills_logs_and_takes_stock_and_its_return_gives_that_back(
 
 
 def test_a_return_in_the_same_batch_does_not_make_up_for_an_oversell(spark, source_of, shop):
-    rows = [till_return(1), till_rental(2), till_line(2, 11, 21), till_line(2, 22)]
-    db = open_database(spark, source_of(desk_feed=t.feed(rows), **shop))
+    db = open_database(spark, source_of(**shop))
+    batch = ([t.rental(2)], [t.line(2, 11, 21), t.line(2, 22)], [t.event(0, 1)])
 
     with pytest.raises(BatchRefused, match="oversold") as refusal:
-        apply_batch(db, db["desk_feed"])
+        apply_batch(db, *map(spark.createDataFrame, batch))
 
-    assert rows_of(refusal.value.violations, "feed_id", "problem") == [(3, "oversold")]
+    assert rows_of(refusal.value.violations, "equipment_id", "problem") == [(11, "oversold")]
 
 
 def test_each_problem_refuses_its_whole_batch_and_later_ones_see_only_what_was_accepted(
