@@ -8,6 +8,10 @@ are then corrected from the slices before it, and the item is replayed until non
 
 Guesses that agree with their outcome are the exact sequential answer. Every pass makes at least
 one more slice exact, and a few passes do unless the item is sold out for long.
+
+A movement either takes units (``is_taking``) or gives those of a line back. ``opening`` is the
+guessed level at the start of its slice, ``applied`` whether its line was served, and ``level`` the
+stock after it.
 """
 
 from collections.abc import Iterator
@@ -18,11 +22,9 @@ from pyspark.sql import functions as F
 
 from slopeledger.operators.grouping import skew_join, union_all, with_group_size
 from slopeledger.operators.ordering import Previous, Total, with_running
+from slopeledger.operators.stock import MANY_RETURNS
 from slopeledger.sources.scratch import materialize, materialize_all
 
-# Up to this many returns of one rental are simply paired with its lines. It affects only the cost.
-MANY_RETURNS = 16
-
 IN_ORDER = ("equipment_id", "feed_id", "is_taking")
 
 

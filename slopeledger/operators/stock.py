@@ -13,6 +13,9 @@ from slopeledger.operators.grouping import skew_join, union_all
 from slopeledger.operators.ordering import Total, with_running
 from slopeledger.sources.database import Database
 
+# Up to this many returns of one rental are simply paired with its lines. It affects only the cost.
+MANY_RETURNS = 16
+
 
 def units_moved(lines: DataFrame, log: DataFrame) -> DataFrame:
     """Per item, the ``units_out`` of ``lines`` and the ``units_back`` that ``log`` brings."""
@@ -57,14 +60,27 @@ def match_returns(lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, Data
     """Work out what returns bring back when each covers only the lines that arrived before it.
 
     Both inputs have a ``feed_id``, which is null for lines that were there from the start. Gives
-    the ``units_back`` of each return (by ``feed_id``) and of each line (by ``equipment_id``).
-    Running totals along each rental avoid pairing every return with every line.
+    the ``units_back`` twice: once per ``feed_id`` of a return, and in rows by ``equipment_id``.
     """
-    returns = returns.select("feed_id", "rental_id", F.lit(1).alias("is_return")).dropna()
-    counts = returns.groupBy("rental_id").agg(F.count("*").alias("returns_in_all"))
+    returns = returns.select("feed_id", "rental_id").dropna()
     lines = lines.select("feed_id", "rental_id", "equipment_id", "quantity")
+    counts = returns.groupBy("rental_id").agg(F.count("*").alias("returns_in_all"))
+    if not counts.where(F.col("returns_in_all") > MANY_RETURNS).isEmpty():
+        return _match_by_running_totals(skew_join(lines, counts, "rental_id"), returns)
+
+    pairs = (
+        lines.withColumnsRenamed({"feed_id": "line_id", "quantity": "units_back"})
+        .join(returns, "rental_id")
+        .where("line_id IS NULL OR line_id < feed_id")
+    )
+    per_return = pairs.groupBy("feed_id").agg(F.sum("units_back").alias("units_back"))
+    return per_return, pairs.select("equipment_id", "units_back")
+
+
+def _match_by_running_totals(lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count the units before each return and the returns after each line, without pairing them."""
     history = with_running(
-        union_all([skew_join(lines, counts, "rental_id"), returns]),
+        union_all([lines, returns.withColumn("is_return", F.lit(1))]),
         "rental_id",
         ["feed_id", "equipment_id"],
         units_so_far=Total("quantity"),

@@ -8,7 +8,16 @@ from slopeledger.functions.rules import all_matches, not_listed
 from slopeledger.operators import audit, cascades, integrity
 from slopeledger.operators.changes import append_rows
 from slopeledger.operators.grouping import union_all, with_known
-from slopeledger.schema import PAYMENTS, RENTAL_LINES, RENTERS, SCORES, STORED_TABLES, TABLES
+from slopeledger.schema import (
+    EQUIPMENT,
+    PAYMENTS,
+    RATINGS,
+    RENTAL_LINES,
+    RENTERS,
+    SCORES,
+    STORED_TABLES,
+    TABLES,
+)
 from slopeledger.sources import incoming
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 
@@ -19,10 +28,15 @@ def _findings(faulty: DataFrame, table: str, *columns: str) -> DataFrame:
 
 
 def _payload_texts(db: Database, row_type: str) -> DataFrame:
-    """Each upload's ``import_id``, and a column with the text of each field of its payload."""
+    """Each upload's ``import_id``, and a column with the text of each field of its payload.
+
+    Repeated deliveries are kept: it is cheaper to drop them from the findings than to shuffle
+    every payload.
+    """
     names = [field.name for field in incoming.payload_fields(row_type)]
     texts = [F.col("fields")[name].alias(name) for name in names]
-    return incoming.parsed_uploads(db, row_type).select("import_id", *texts)
+    rows = db["import_rows"].where(F.col("row_type") == row_type)
+    return incoming.with_fields(rows).select("import_id", *texts)
 
 
 def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,23 +97,19 @@ def check_unique_emails(spark: SparkSession, source: Source) -> DataFrame:
 def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Each uploaded category or brand that is not listed, and each score that is not 0 to 5."""
     db = open_database(spark, source)
-    value = F.col("bad_value")
-
-    def values_of(row_type: str, *names: str) -> DataFrame:
-        texts = _payload_texts(db, row_type)
-        return texts.unpivot("import_id", names, "field_name", "bad_value").where(value.isNotNull())
-
-    listed = [field for field in incoming.payload_fields("EQUIPMENT") if field.values]
-    unlisted = F.coalesce(
-        *(F.when(F.col("field_name") == f.name, not_listed(value, f.values)) for f in listed)
-    )
-    score = parse_value(value, TABLES["ratings"].field("rating"))
-    is_score = score.isNotNull() & score.between(*SCORES)
-    return (
-        values_of("EQUIPMENT", *(field.name for field in listed))
-        .where(unlisted)
-        .union(integrity.check_predicate(values_of("RATING", "rating"), is_score))
+    items = _payload_texts(db, "EQUIPMENT").select(
+        "import_id",
+        *(
+            F.when(not_listed(F.col(field.name), field.values), F.col(field.name)).alias(field.name)
+            for field in EQUIPMENT.fields
+            if field.values
+        ),
     )
+    score = parse_value(F.col("rating"), RATINGS.field("rating"))
+    is_score = score.between(*SCORES).eqNullSafe(True)
+    scores = integrity.check_predicate(_payload_texts(db, "RATING").drop("review"), is_score)
+    bad_values = union_all([items, scores]).unpivot("import_id", None, "field_name", "bad_value")
+    return bad_values.dropna().distinct()
 
 
 def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:

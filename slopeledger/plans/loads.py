@@ -123,7 +123,7 @@ def _check_uploads(db: Database, row_type: str) -> DataFrame:
         given = F.when(F.map_contains_key("fields", field.name), parse_value(text(field), field))
         return given.otherwise(default_value(field, now=F.col("received_at")))
 
-    rows = incoming.parsed_uploads(db, row_type)
+    rows = incoming.with_fields(incoming.uploads(db, row_type, "received_at", "payload"))
     rows = rows.withColumns({field.name: value(field) for field in fields})
     for link in links:
         rows = with_known(rows, db[link.parent], [link.column], f"in_{link.parent}")

@@ -82,9 +82,8 @@ def uploads(db: Database, row_type: str, *also: str) -> DataFrame:
     return rows.select("import_id", *UPLOAD_IDS[row_type], *also).distinct()
 
 
-def parsed_uploads(db: Database, row_type: str) -> DataFrame:
-    """Each upload of one type once, with its payload parsed into the map ``fields``."""
-    rows = uploads(db, row_type, "received_at", "payload")
+def with_fields(rows: DataFrame) -> DataFrame:
+    """Add ``fields``: each upload's payload as a map of texts, or null if it is malformed."""
     # Behind a generator, the parsing is not copied into every later filter on a field.
     return rows.withColumn("fields", F.explode(F.array(parse_object(F.col("payload")))))
 

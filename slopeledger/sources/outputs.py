@@ -76,29 +76,27 @@ class OutputFolder:
         return max((version.number for version in self.versions()), default=0)
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[Version]:
+    def new_version(self) -> Iterator[Version]:
         """Open a version for writing, and publish it if the block ends without an error."""
-        name = f"v{number or self.last_number() + 1:06d}-{uuid.uuid4().hex[:8]}"
+        name = f"v{self.last_number() + 1:06d}-{uuid.uuid4().hex[:8]}"
         yield Version(self.spark, self.path, name)
         files.create_marker(self.spark, f"{self.path}/_published/{name}")
 
     def current(self, table: str, initial: DataFrame) -> DataFrame:
         """A table that versions replace: its latest copy, or ``initial`` if there is none."""
-        paths = self._paths(table)
-        return self._read_like(initial, paths[-1:]) if paths else initial
+        path = next(self._paths_from_latest(table), None)
+        return initial if path is None else self.spark.read.schema(initial.schema).parquet(path)
 
     def accumulated(self, table: str, initial: DataFrame) -> DataFrame:
-        """A table that versions append to: ``initial`` and the rows of all of them."""
-        paths = self._paths(table)
-        return initial.unionByName(self._read_like(initial, paths)) if paths else initial
-
-    def _paths(self, table: str) -> list[str]:
-        paths = (version.table_path(table) for version in self.versions())
-        return [path for path in paths if files.exists(self.spark, path)]
-
-    @staticmethod
-    def _read_like(model: DataFrame, paths: list[str]) -> DataFrame:
-        return model.sparkSession.read.schema(model.schema).parquet(*paths)
+        """A table that versions append to: ``initial``, and its columns of all their rows."""
+        paths = list(self._paths_from_latest(table))
+        if not paths:
+            return initial
+        return initial.unionByName(self.spark.read.schema(initial.schema).parquet(*paths))
+
+    def _paths_from_latest(self, table: str) -> Iterator[str]:
+        paths = (version.table_path(table) for version in reversed(self.versions()))
+        return (path for path in paths if files.exists(self.spark, path))
 
 
 def publishing(spark: SparkSession, output_dir: str | None) -> AbstractContextManager[Version]:

@@ -37,12 +37,15 @@ def publish_increments(
     """
 
     def publish_once(increment: DataFrame, batch_id: int) -> None:
+        published = output.last_number()
+        if published not in (batch_id, batch_id + 1):
+            raise RuntimeError(f"the checkpoint in {output.path} does not match its versions")
         with temporary_steps(output.spark):
             # The increment is consumed in any case, since that is what advances the query's state.
             # It is read back in the caller's session, where adaptive execution is not switched off.
             rows = materialize(increment, output.spark)
-            if batch_id >= output.last_number():
-                with output.new_version(batch_id + 1) as version:
+            if published == batch_id:
+                with output.new_version() as version:
                     handle(rows, version)
 
     return (

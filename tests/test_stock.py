@@ -3,8 +3,10 @@ from random import Random
 import pytest
 
 from slopeledger import open_database
-from slopeledger.operators.stock import stock_after_rentals, stock_after_returns
+from slopeledger.operators.grouping import union_all
+from slopeledger.operators.stock import match_returns, stock_after_rentals, stock_after_returns
 from slopeledger.plans import stock
+from slopeledger.sources.incoming import of_type
 from tests.support import by_hand
 from tests.support import tables as t
 from tests.support.tables import rows_of, till_line, till_return
@@ -56,20 +58,38 @@ def test_a_refused_line_takes_nothing_and_is_not_given_back(spark, source_of):
     ]
 
 
-def test_rentals_with_many_lines_and_many_returns_are_served_exactly(spark, source_of):
+@pytest.fixture
+def busy_rentals(source_of):
+    """Two rentals that each have dozens of lines and a hundred returns, in no order."""
     draw = Random(4)
     rows = []
     for n in range(400):
         rental = draw.choice([-1, -2, n])
         rows.append(till_line(rental, draw.choice([0, draw.randrange(50)]), draw.randint(0, 6)))
         rows.append(till_return(draw.choice([-1, -2, n - 9, n - 20])))
-    source = source_of(
+    return source_of(
         equipment=[t.item(n, stock=n % 7) for n in range(50)],
         rental_lines=[t.line(-1, n) for n in range(1, 50, 5)],
         desk_feed=t.feed(rows),
     )
 
-    assert rows_of(stock.refuse_oversold_lines(spark, source)) == by_hand.served_lines(source)
+
+def test_busy_rentals_are_served_exactly(spark, busy_rentals):
+    decided = stock.refuse_oversold_lines(spark, busy_rentals)
+
+    assert rows_of(decided) == by_hand.served_lines(busy_rentals)
+
+
+def test_each_return_of_a_busy_rental_brings_back_the_lines_before_it(spread_out, busy_rentals):
+    db = open_database(spread_out, busy_rentals)
+    returns = of_type(db["desk_feed"], "RETURN")
+    lines = union_all([of_type(db["desk_feed"], "LINE"), db["rental_lines"]])
+    pairs = lines.withColumnRenamed("feed_id", "entered").join(returns, "rental_id")
+    covered = pairs.where("entered IS NULL OR entered < feed_id")
+
+    for matched, key in zip(match_returns(lines, returns), ["feed_id", "equipment_id"]):
+        units = matched.where("units_back > 0").groupBy(key).sum("units_back")
+        assert rows_of(units) == rows_of(covered.where("quantity > 0").groupBy(key).sum("quantity"))
 
 
 @pytest.mark.parametrize("opening_stock", [12, 10_000, None])

@@ -108,6 +108,15 @@ def test_levels_are_current_after_each_increment_and_late_repeats_change_nothing
     assert seen == [(1, 3, 0, 7), (1, 4, 3, 9), (1, 4, 3, 9)]
 
 
+def test_versions_without_their_checkpoint_stop_the_job(spark, source, output):
+    for _ in range(2):
+        with output.new_version():
+            pass
+
+    with pytest.raises(StreamingQueryException, match="does not match its versions"):
+        payments.stream_payments(spark, source, output.path)
+
+
 def test_intake_takes_rows_in_any_order_and_writes_each_once(spark, source_of, output, tmp_path):
     rows = t.feed([till_rental(1), till_line(1, 1), till_line(1, 1, -1), till_return(None)])
     feed = open_database(spark, source_of(desk_feed=rows * 2))["desk_feed"]
