@@ -19,6 +19,9 @@ class Season:
         """The regular season from 1 December of ``year`` to the next 31 May."""
         return cls(date(year, 12, 1), date(year + 1, 5, 31))
 
+    def __str__(self) -> str:
+        return f"{self.first_day} to {self.last_day}"
+
     @property
     def year(self) -> int:
         return self.first_day.year

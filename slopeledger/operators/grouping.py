@@ -46,18 +46,23 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows that may have a hot key to a table that was aggregated or joined on that key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. Hiding the partitioning on either
     side of the join ensures that. A small ``lookup`` is still broadcast.
     """
+    keys = [on] if isinstance(on, str) else list(on)
+    # The same values, but under an expression that the planner does not see through.
+    same_keys = {key: F.greatest(key, key) for key in keys}
 
     def hide_partitioning(table: DataFrame) -> DataFrame:
-        return table.withColumn(key, F.greatest(key, key))
+        return table.withColumns(same_keys)
 
-    return hide_partitioning(hide_partitioning(rows).join(hide_partitioning(lookup), key, how))
+    return hide_partitioning(hide_partitioning(rows).join(hide_partitioning(lookup), keys, how))
 
 
 def only_keys(table: DataFrame, named_by: DataFrame, key: str) -> DataFrame:

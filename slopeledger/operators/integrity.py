@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slopeledger.functions.rules import all_matches, any_null, bounds_problem, not_listed
 from slopeledger.functions.text import comparison_key
 from slopeledger.operators.grouping import skew_join, union_all, with_group_size, with_known
-from slopeledger.schema import FOREIGN_KEYS, STORED_TABLES, TABLES, Table
+from slopeledger.schema import FOREIGN_KEYS, STORED_TABLES, TABLES, ForeignKey, Table
 from slopeledger.sources.database import Database
 
 # What ``check_database`` can find.
@@ -53,17 +53,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("occurrences") > 1)
 
 
-def check_primary_key(
-    rows: DataFrame, existing: DataFrame, keys: Sequence[str], row_id: str
-) -> DataFrame:
+def check_primary_key(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new rows whose key is in ``existing`` or on another new row.
 
     Adds ``incoming_rows``, the number of new rows with that key, and ``already_stored``. Rows
     with a null in their key are left to ``check_not_null``.
     """
-    sized = with_group_size(rows, keys, row_id).withColumnRenamed("group_size", "incoming_rows")
-    marked = with_known(sized.drop("group_first"), existing, keys, "already_stored")
-    return marked.where(F.col("already_stored") | (F.col("incoming_rows") > 1))
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("incoming_rows"))
+    marked = with_known(counted, existing, keys, "already_stored")
+    return skew_join(rows, marked.where("already_stored OR incoming_rows > 1"), keys)
 
 
 def check_unique(
@@ -87,22 +85,27 @@ def check_foreign_keys(db: Database) -> DataFrame:
     Covers every foreign key whose two tables are in ``db``. A null passes.
     """
     links = [link for link in FOREIGN_KEYS if link.child in db and link.parent in db]
+    parents = sorted({link.parent for link in links})
+    return union_all(
+        _orphans(db, name, [link for link in links if link.parent == name]) for name in parents
+    )
+
 
-    def orphans_of(parent: str) -> DataFrame:
-        wanted = union_all(
-            db[link.child].select(
-                F.lit(link.child).alias("table_name"),
-                F.lit(link.column).alias("column_name"),
-                F.col(link.column).alias("missing_id"),
-            )
-            for link in links
-            if link.parent == parent
-        )
-        counted = wanted.dropna().groupBy(*wanted.columns).agg(F.count("*").alias("orphan_rows"))
-        known = db[parent].select(*TABLES[parent].key).toDF("missing_id").distinct()
-        return counted.join(known, "missing_id", "left_anti").select(*counted.columns)
-
-    return union_all(orphans_of(parent) for parent in sorted({link.parent for link in links}))
+def _orphans(db: Database, parent: str, links: Sequence[ForeignKey]) -> DataFrame:
+    """Count each id in the parent and in all its children at once: one shuffle and no join."""
+    (key,) = TABLES[parent].key
+    places = [(parent, key), *((link.child, link.column) for link in links)]
+    ids = union_all(
+        db[table].selectExpr(f"{column} AS missing_id", f"{number} AS place")
+        for number, (table, column) in enumerate(places)
+    )
+    counts = [F.expr(f"count_if(place = {n}) AS {table}") for n, (table, _) in enumerate(places)]
+    missing = ids.dropna().groupBy("missing_id").agg(*counts).where(f"{parent} = 0")
+    per_child = missing.drop(parent).unpivot("missing_id", None, "table_name", "orphan_rows")
+    column = F.create_map(*(F.lit(name) for place in places for name in place))[F.col("table_name")]
+    return per_child.where("orphan_rows > 0").select(
+        "table_name", column.alias("column_name"), "missing_id", "orphan_rows"
+    )
 
 
 def check_database(db: Database) -> DataFrame:

@@ -70,7 +70,7 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     def clashes(row_type: str, rows: DataFrame) -> DataFrame:
         table = TABLES[targets[row_type]]
         rows = rows.withColumnsRenamed({"feed_id": "row_id", "import_id": "row_id"})
-        return integrity.check_primary_key(rows, db[table.name], table.key, "row_id").select(
+        return integrity.check_primary_key(rows, db[table.name], table.key).select(
             F.lit(row_type).alias("row_type"), "row_id", "incoming_rows", "already_stored"
         )
 

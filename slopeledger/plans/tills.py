@@ -61,7 +61,7 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
         pending = pending[len(statuses) :]
         # Trying at most twice as many as were just settled keeps a string of refusals linear.
         ahead = pending[: 2 * len(statuses)]
-    return output.accumulated("receipts", no_receipts)
+    return output.accumulated("receipts", no_receipts).orderBy("batch_no")
 
 
 def _settled(tried: list[int], refusals: dict[int, str]) -> dict[int, str]:

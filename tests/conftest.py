@@ -66,4 +66,4 @@ def source_of(tmp_path_factory):
 
 @pytest.fixture
 def output(spark, tmp_path) -> OutputFolder:
-    return OutputFolder(spark, tmp_path / "output")
+    return OutputFolder(spark, tmp_path / "job output")

@@ -32,12 +32,12 @@ def read_table(source: str, name: str) -> list[dict]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
-def query(source: str, sql: str) -> duckdb.DuckDBPyConnection:
+def query(source: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables of a source folder."""
     connection = duckdb.connect()
     for path in Path(source).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
-    return connection.execute(sql)
+    return connection.sql(sql)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

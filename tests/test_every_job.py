@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from slopeledger.jobs import all_jobs
 from tests.support import by_hand
@@ -32,11 +33,11 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
-    """The rows and plan of each selected case. Jobs this small mostly wait, so they overlap."""
+    """The result and rows of each selected case. Jobs this small mostly wait, so they overlap."""
 
     def run(name: str, source: str):
         result = JOBS[name](spark.newSession(), source, **options(name, source))
-        return result.collect(), result._jdf.queryExecution().executedPlan().toString()
+        return result, result.collect()
 
     def options(name: str, source: str) -> dict:
         namespace = f"built_from_{Path(source).name.replace('.', '_')}"
@@ -53,22 +54,27 @@ def runs(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-def expected_rows(name: str, source: str) -> list[tuple]:
-    if name in BY_HAND:
-        return BY_HAND[name](source)
-    statement = Path(inspect.getfile(JOBS[name])).parent / "sql" / f"{name}.sql"
-    return query(source, statement.read_text(encoding="utf-8")).fetchall()
+def statement_of(name: str) -> str:
+    path = Path(inspect.getfile(JOBS[name])).parent / "sql" / f"{name}.sql"
+    return path.read_text(encoding="utf-8")
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 def test_job_gives_the_expected_rows(request, runs, name, tables):
-    rows, plan = runs[name, tables].result()
+    source = request.getfixturevalue(tables)
+    result, rows = runs[name, tables].result()
 
+    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if name in KEYS_OF_OPEN_RESULTS:
         keys = {tuple(row[column] for column in KEYS_OF_OPEN_RESULTS[name]) for row in rows}
         assert len(keys) == len(rows)
         assert bool(rows) == (tables != "empty")
+    elif name in BY_HAND:
+        assert bag(rows) == bag(BY_HAND[name](source))
     else:
-        assert bag(rows) == bag(expected_rows(name, request.getfixturevalue(tables)))
+        expected = query(source, statement_of(name)).to_arrow_table()
+        schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        assert result.schema.simpleString() == schema.simpleString()
+        assert bag(rows) == bag(expected.to_pylist())

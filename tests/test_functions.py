@@ -73,8 +73,8 @@ def test_numbers_and_times_must_be_spelled_strictly(spark):
 
 
 def test_comparison_ignores_case_accents_and_trailing_spaces_and_nothing_else(spark):
-    alike = [["rene", "RENÉ  ", "rené"], ["еж", "ЁЖ"], ["οδος", "ΟΔΌΣ", "οδοσ"], ["i", "İ"]]
-    different = [" rene", "re.ne", "rene\t", "re​ne", "strasse", "straße"]
+    alike = [["rene", "RENÉ  ", "rene\u0301"], ["еж", "ЁЖ"], ["οδος", "ΟΔΌΣ", "οδοσ"], ["i", "İ"]]
+    different = [" rene", "re.ne", "rene\t", "re\u200bne", "strasse", "straße"]
 
     keys = applied(spark, text.comparison_key, sum(alike, different))
 
