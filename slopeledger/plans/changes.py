@@ -141,14 +141,17 @@ def erase_customers(
             **{name: delete_by_key(db[name], rentals, ["rental_id"]) for name in by_rental},
         )
 
-    return _with_row_counts(
-        erased,
-        "customer_id",
-        rentals_deleted=rentals,
-        lines_deleted=db["rental_lines"].join(rentals, "rental_id"),
-        ratings_deleted=db["ratings"].join(rentals, "rental_id"),
-        log_rows_deleted=db["rental_log"].join(rentals, "rental_id"),
+    # Counting per rental first shrinks the tables before they meet the customer.
+    per_rental = _with_row_counts(
+        rentals.withColumn("rentals_deleted", F.lit(1)),
+        "rental_id",
+        lines_deleted=db["rental_lines"],
+        ratings_deleted=db["ratings"],
+        log_rows_deleted=db["rental_log"],
     )
+    counts = per_rental.drop(*rentals.columns).columns
+    per_customer = union_all([erased, per_rental]).groupBy("customer_id")
+    return per_customer.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
 
 def _rekey(db: Database, table: str, change_type: str, output_dir: str | None) -> DataFrame:
