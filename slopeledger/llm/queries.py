@@ -6,7 +6,22 @@ These jobs report digests in place of texts and tokens, so that two runs are che
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopeledger.llm import exact_dedup, line_dedup, quality, sharding, url_filter
+from slopeledger.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    token_counts,
+    url_filter,
+)
+from slopeledger.llm.chunks import tokenizer_path
+
+SEQUENCE_LENGTH = 2048
+TOKEN_LIMIT = 4096
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -47,6 +62,56 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", *counts, "base_failed", "kept", "p_good")
 
 
+def encoded_and_decoded(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of them and of their text."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
+    return bpe.encode(read_documents(spark, folder), tokenizer, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of ``SEQUENCE_LENGTH`` tokens."""
+    return sequence_layout(read_documents(spark, folder), tokenizer_dir)
+
+
+def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of the documents, with a checksum in place of their tokens."""
+    tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_LENGTH)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def document_token_counts(
+    spark: SparkSession,
+    folder: str,
+    tokenizer_dir: str | None = None,
+    cache_dir: str | None = None,
+) -> DataFrame:
+    """Each document's bytes and sentencepiece tokens, and whether it exceeds ``TOKEN_LIMIT``."""
+    tokenizer = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
+    counts = token_counts.count_tokens(read_documents(spark, folder), tokenizer, cache_dir)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and links, at 75% similarity of five-word shingles."""
+    return jaccard.similar_documents(read_documents(spark, folder))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    cut = substring_dedup.remove_repeats(read_documents(spark, folder))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
     """Each document's shard and slot, for shards of nearly equal bytes.
 

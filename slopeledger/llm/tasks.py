@@ -34,7 +34,13 @@ def batched(
 
 def row_bytes(row: tuple) -> int:
     """Roughly the memory that a row takes, if most of that is in binary values."""
-    return 100 + sum(len(value) for value in row if isinstance(value, bytes))
+    size = 100
+    for value in row:
+        if isinstance(value, bytes):
+            size += len(value)
+        elif isinstance(value, tuple):
+            size += row_bytes(value)
+    return size
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
