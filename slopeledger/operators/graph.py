@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopeledger.operators.grouping import skew_join, with_known
-from slopeledger.sources.scratch import materialize
+from slopeledger.sources.scratch import materialize, release, supersede
 
 
 def _with_known_parent(nodes: DataFrame) -> DataFrame:
@@ -41,14 +41,13 @@ def chain_tops(nodes: DataFrame) -> DataFrame:
     )
     climbing_before = None
     while True:
-        state = materialize(
-            _look_ahead(state).select(
-                "node",
-                "next.ahead",
-                F.coalesce("top", "next.top").alias("top"),
-                (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
-            )
+        further = _look_ahead(state).select(
+            "node",
+            "next.ahead",
+            F.coalesce("top", "next.top").alias("top"),
+            (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
         )
+        state = supersede(state, further)
         climbing = state.where(~at_top).count()
         if climbing in (0, climbing_before):
             return state.select("node", "top", F.when(at_top, F.col("depth")).alias("depth"))
@@ -69,7 +68,7 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     progress_before = None
     while True:
         handed = state.groupBy(F.col("ahead").alias("node")).agg(F.struct(*sums).alias("below"))
-        state = materialize(
+        further = (
             _look_ahead(state)
             .join(handed, "node", "left")
             .select(
@@ -79,6 +78,7 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
                 *((F.col(name) + F.zeroifnull(f"below.{name}")).alias(name) for name in measures),
             )
         )
+        state = supersede(state, further)
         # Once the set of nodes pointed at stops shrinking, it is exactly the circles' members.
         # Once the lowest ids seen stop falling, each member knows the lowest id of its circle.
         progress = state.agg(
@@ -121,14 +121,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(merge)
         relabelled = links.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b")
         between = relabelled.where(F.col("x") != F.col("y"))
-        links = materialize(
-            between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        )
+        shrunk = between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        links = supersede(links, shrunk.distinct())
         if links.isEmpty():
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
         followed = merge.join(labels.toDF("component", "final"), "component", "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return materialize(labels)
+    labels = supersede(links, labels)
+    for merge in merges:
+        release(merge)
+    return labels

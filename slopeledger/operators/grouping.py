@@ -1,9 +1,11 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,6 +72,24 @@ def only_keys(table: DataFrame, named_by: DataFrame, key: str) -> DataFrame:
     return skew_join(table, named_by.select(key).distinct(), key, "left_semi")
 
 
+def within_key_ranges(rows: DataFrame, key: str, ranges: int = 8) -> Column:
+    """A filter that a scan can use: a few ranges that cover every integer ``key`` of ``rows``.
+
+    Keys are gathered in cells a hundredth of their size wide, of which there are under 9,000, and
+    the ranges part at the widest gaps between cells.
+    """
+    value = F.col(key).cast("double")
+    cell = F.floor(100 * F.signum(value) * F.log1p(F.abs(value)))
+    extents = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key))
+    cells = sorted(row[1:] for row in extents.collect())
+    if not cells:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    edges = pairwise([0, *sorted(by_gap[: ranges - 1]), len(cells)])
+    covered = (F.col(key).between(cells[start][0], cells[end - 1][1]) for start, end in edges)
+    return reduce(operator.or_, covered)
+
+
 def with_known(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether ``table``, which is unique on ``keys``, has the row's key."""
     marked = rows.join(table.select(*keys, F.lit(True).alias(flag)), list(keys), "left")

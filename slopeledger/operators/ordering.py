@@ -1,19 +1,22 @@
 """Numbering and running values over sequences that are too long for one task.
 
-Rows are range-partitioned into slices, each slice is processed on its own, and a table with one
-row per slice carries the result across slice boundaries. Spark samples those boundaries anew for
-every job, so the sliced rows are written down before anything is derived from them.
+A long sequence is cut into slices, each slice is processed on its own, and a table with one row per
+slice carries the result across the cuts. A sample places the cuts, which affects only the balance.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from slopeledger.sources.scratch import materialize
 
+_SAMPLED_PER_SLICE = 24
+
 
 @dataclass(frozen=True)
 class Total:
@@ -49,49 +52,88 @@ class Previous:
         return F.coalesce(F.last(self.column, ignorenulls=True).over(before), carried)
 
 
+def with_slices(
+    rows: DataFrame, key: str, order_by: Sequence[str], slice_rows: int | None = None
+) -> tuple[DataFrame, int]:
+    """Add ``_slice``, which counts from 0 along each key's rows, and give the most that a key has.
+
+    Only keys with more than about ``slice_rows`` rows are cut, and ``_is_cut`` marks their rows.
+    The default is a shuffle partition's fair share. Rows are written down, but not shuffled.
+    """
+    rows = materialize(rows)
+    total = rows.count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(slice_rows or math.ceil(total / partitions), _SAMPLED_PER_SLICE)
+    uncut = rows.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)}), 1
+    if total <= slice_rows:
+        return uncut
+
+    place = F.struct(F.col(key).alias("key"), F.struct(*order_by).alias("order"))
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order_by))
+    cuts = (
+        rows.sample(_SAMPLED_PER_SLICE / slice_rows, seed=0)
+        .select(place.alias("place"), rank.alias("rank"))
+        .where(F.col("rank") % _SAMPLED_PER_SLICE == 0)
+        .select("place", (F.col("rank") / _SAMPLED_PER_SLICE).cast("int").alias("number"))
+    )
+    listed = F.to_json(F.collect_list(F.struct("*")))
+    text, count, most = cuts.agg(listed, F.count("*"), F.max("number")).first()
+    if not count:
+        return uncut
+
+    # A binary search in the constant array of all cuts counts those below each row.
+    ordered = F.sort_array(F.from_json(F.lit(text), ArrayType(cuts.schema)))
+    below, searched = F.col("_below"), rows.withColumn("_below", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+        passed = F.get(ordered, below + step - 1)["place"] < place
+        searched = searched.withColumn("_below", F.when(passed, below + step).otherwise(below))
+    behind, ahead = (
+        F.when(cut["place"]["key"].eqNullSafe(F.col(key)), cut["number"])
+        for cut in (F.get(ordered, below - 1), F.get(ordered, below))
+    )
+    marks = {"_slice": F.zeroifnull(behind), "_is_cut": F.coalesce(behind, ahead).isNotNull()}
+    # Behind a generator, the search is not copied into every later filter on its outcome.
+    outcome = F.struct(*(mark.alias(name) for name, mark in marks.items()))
+    return searched.select(*rows.columns, F.inline(F.array(outcome))), most + 1
+
+
 def with_running(
     rows: DataFrame, key: str | None, order_by: Sequence[str], **values: Total | Previous
 ) -> DataFrame:
     """Add running values per ``key`` (over all rows if None), in ascending ``order_by`` order.
 
-    The result is that of a window function, but a hot key is spread over many tasks. ``order_by``
-    should tell the rows of a key apart: tied rows stay in one slice and are folded in any order.
+    The result is that of a window function, with its one shuffle, but a hot key is spread over many
+    tasks. ``order_by`` should tell the rows of a key apart: tied rows are folded in any order.
     """
-    sliced = materialize(
-        rows.withColumn("_group", F.col(key) if key else F.lit(0))
-        .repartitionByRange("_group", *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    grouped = rows.withColumn("_group", F.col(key) if key else F.lit(0))
+    sliced, slices = with_slices(grouped, "_group", order_by)
+    carried = dict.fromkeys(values, F.lit(None))
+    if slices > 1:
+        sliced = _with_carried(sliced, order_by, values)
+        carried = {name: F.col("_carried")[name] for name in values}
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
+    results = [
+        value.continued(carried[name], in_slice).alias(name) for name, value in values.items()
+    ]
+    return sliced.select(*rows.columns, *results)
+
 
+def _with_carried(
+    sliced: DataFrame, order_by: Sequence[str], values: dict[str, Total | Previous]
+) -> DataFrame:
+    """Add ``_carried``: the values at the end of the slice before. Only cut keys are broadcast."""
     earlier = (
         Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     so_far = [value.across(name).over(earlier).alias(name) for name, value in values.items()]
+    slice_key = F.struct("_group", "_slice")
     carried = (
-        sliced.groupBy("_group", "_slice")
+        sliced.where("_is_cut")
+        .groupBy("_group", "_slice")
         .agg(*(value.of_slice(order_by).alias(name) for name, value in values.items()))
-        .select(
-            F.col("_group").alias("_carried_group"),
-            F.col("_slice").alias("_carried_slice"),
-            F.count("*").over(earlier).alias("_slices_before"),
-            F.struct(*so_far).alias("_carried"),
-        )
-        .where(F.col("_slices_before") > 0)
+        .select(slice_key.alias("_carried_into"), F.struct(*so_far).alias("_carried"))
     )
-
-    # Only one key can straddle each slice boundary, so there are fewer carried rows than slices.
-    joined = sliced.join(
-        F.broadcast(carried),
-        F.col("_group").eqNullSafe(F.col("_carried_group"))
-        & (F.col("_slice") == F.col("_carried_slice")),
-        "left",
-    )
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
-    results = [
-        value.continued(F.col("_carried")[name], in_slice).alias(name)
-        for name, value in values.items()
-    ]
-    return joined.select(*rows.columns, *results)
+    return sliced.join(F.broadcast(carried), slice_key == F.col("_carried_into"), "left")
 
 
 def assign_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:

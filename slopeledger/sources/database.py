@@ -26,7 +26,11 @@ class Database(Mapping[str, DataFrame]):
 
     def with_tables(self, **tables: DataFrame) -> "Database":
         """A copy in which the given tables are added or replaced."""
-        return Database({**self._openers, **{name: partial(tables.get, name) for name in tables}})
+        return self.with_deferred(**{name: partial(tables.get, name) for name in tables})
+
+    def with_deferred(self, **openers: Callable[[], DataFrame]) -> "Database":
+        """Like ``with_tables``, for tables that are worked out only if a job asks for them."""
+        return Database(self._openers | {name: cache(opener) for name, opener in openers.items()})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:

@@ -29,6 +29,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def names_starting(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Like ``names_in``, for a prefix without wildcards. The other names never leave the JVM."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Move a folder to a path that is not taken, creating the parents of that path."""
     file_system, location = locate(spark, path)

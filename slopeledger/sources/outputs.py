@@ -9,11 +9,15 @@ version by creating an empty marker file::
 
 Readers follow the markers, so a run that stops halfway changes nothing for them. An output folder
 belongs to one job, which must not run twice at the same time.
+
+A table that versions append to can be merged as it grows: every fourth version then also holds the
+rows of the last four, every sixteenth those of the last sixteen, and so on. After a million
+versions, a reader opens at most thirty folders and a row has been copied at most nine times.
 """
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
@@ -22,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from slopeledger.sources import files
 from slopeledger.sources.scratch import concurrently, scratch_path
 
+_MERGE_FACTOR = 4
+
 
 class Version:
     """One set of tables, laid out like a source folder."""
@@ -34,6 +40,14 @@ class Version:
     def table_path(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 
+    @property
+    def span(self) -> int:
+        """How many versions, up to this one, its merged tables cover."""
+        span = 1
+        while self.number % (span * _MERGE_FACTOR) == 0:
+            span *= _MERGE_FACTOR
+        return span
+
     def tables(self) -> list[str]:
         names = files.names_in(self.spark, self.path)
         return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
@@ -58,12 +72,20 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | os.PathLike | None = None):
         self.spark = spark
         self.path = scratch_path(spark, "output") if path is None else os.fspath(path)
+        self._versions: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        markers = files.names_in(self.spark, f"{self.path}/_published")
-        versions = [Version(self.spark, self.path, name) for name in markers]
-        return sorted(versions, key=lambda version: version.number)
+        markers = f"{self.path}/_published"
+        if not self._versions:
+            found = (Version(self.spark, self.path, n) for n in files.names_in(self.spark, markers))
+            self._versions = sorted(found, key=lambda version: version.number)
+            return list(self._versions)
+        known = list(self._versions)
+        while names := files.names_starting(self.spark, markers, f"v{known[-1].number + 1:06d}-"):
+            known.append(Version(self.spark, self.path, names[0]))
+        self._versions = known
+        return list(known)
 
     def latest(self) -> Version:
         versions = self.versions()
@@ -84,19 +106,39 @@ class OutputFolder:
 
     def current(self, table: str, initial: DataFrame) -> DataFrame:
         """A table that versions replace: its latest copy, or ``initial`` if there is none."""
-        path = next(self._paths_from_latest(table), None)
+        paths = (version.table_path(table) for version in reversed(self.versions()))
+        path = next((path for path in paths if files.exists(self.spark, path)), None)
         return initial if path is None else self.spark.read.schema(initial.schema).parquet(path)
 
     def accumulated(self, table: str, initial: DataFrame) -> DataFrame:
         """A table that versions append to: ``initial``, and its columns of all their rows."""
-        paths = list(self._paths_from_latest(table))
+        paths = list(self._parts(table))
         if not paths:
             return initial
         return initial.unionByName(self.spark.read.schema(initial.schema).parquet(*paths))
 
-    def _paths_from_latest(self, table: str) -> Iterator[str]:
-        paths = (version.table_path(table) for version in reversed(self.versions()))
-        return (path for path in paths if files.exists(self.spark, path))
+    def merge(self, version: Version, table: str, tidy: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a merged copy of an appended table to the open ``version``, if one is due.
+
+        ``tidy`` may sort the rows, or drop those that later ones have replaced.
+        """
+        if version.span > 1:
+            paths = [version.table_path(table), *self._parts(table, version.number - version.span)]
+            version.write(f"merged/{table}", tidy(self.spark.read.parquet(*paths)))
+
+    def _parts(self, table: str, after: int = 0) -> Iterator[str]:
+        """The fewest folders that hold what the versions beyond ``after`` have appended."""
+        versions = {version.number: version for version in self.versions()}
+        number = max(versions, default=0)
+        while number > after and (version := versions.get(number)):
+            merged = version.table_path(f"merged/{table}")
+            if version.span > 1 and files.exists(self.spark, merged):
+                yield merged
+                number -= version.span
+                continue
+            if files.exists(self.spark, version.table_path(table)):
+                yield version.table_path(table)
+            number -= 1
 
 
 def publishing(spark: SparkSession, output_dir: str | None) -> AbstractContextManager[Version]:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,13 @@ from slopeledger.sources.files import locate
 Result = TypeVar("Result")
 
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="slopeledger-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts until Python exits."""
+    return tempfile.TemporaryDirectory(prefix="slopeledger-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if context.master.startswith("local"):
-        return _local_folder()
+        return _local_folder().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -65,7 +68,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     else:
         file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _written_to[written] = path
+    return written
+
+
+def release(rows: DataFrame) -> None:
+    """Remove a result of ``materialize`` that nothing will read again. Ignores other tables."""
+    if (path := _written_to.pop(rows, None)) is not None:
+        file_system, location = locate(rows.sparkSession, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize a loop's next state, and release the one that it was computed from."""
+    written = materialize(new)
+    release(old)
+    return written
 
 
 def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:

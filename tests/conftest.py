@@ -1,11 +1,13 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from slopeledger import OutputFolder, build_session
 from tests.support.messy import messy_tables
-from tests.support.tables import write_source
+from tests.support.tables import plan_of, write_source
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -33,8 +36,24 @@ def spread_out(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def written_plans():
+    """Per session, the plans of all the tables written in it: intermediate ones and outputs."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans[writer._df.sparkSession].append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -46,6 +46,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().sparkPlan().toString()
+
+
 def bag(rows) -> Counter:
     """Rows in no order, with floats cut to ten significant digits."""
 

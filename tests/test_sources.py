@@ -5,7 +5,13 @@ from urllib.parse import urlparse
 import pytest
 
 from slopeledger import open_database
-from slopeledger.sources.scratch import materialize, materialize_all, shared_folder, temporary_steps
+from slopeledger.sources.scratch import (
+    materialize,
+    materialize_all,
+    shared_folder,
+    supersede,
+    temporary_steps,
+)
 from tests.support.tables import rows_of
 
 
@@ -35,6 +41,30 @@ def test_versions_either_replace_a_table_or_add_to_it(spark, output):
     assert rows_of(output.accumulated("numbers", initial)) == [(0,), (1,), (2,)]
 
 
+def test_a_merged_table_is_read_from_few_folders_and_loses_no_row(spark, output):
+    folders = []
+    for number in range(21):
+        with output.new_version() as version:
+            version.write("numbers", spark.range(number, number + 1, numPartitions=1))
+            output.merge(version, "numbers", lambda rows: rows)
+        numbers = output.accumulated("numbers", spark.range(0))
+        folders.append(len({file.parent for file in files_of(numbers)}))
+
+    assert rows_of(numbers) == [(number,) for number in range(21)]
+    assert max(folders) == 6 and folders[15] == 1
+
+
+def test_a_superseded_step_is_removed_but_never_a_table_that_was_given(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+
+    first = supersede(given, given)
+    second = supersede(first, first)
+
+    kept = [all(file.exists() for file in files_of(rows)) for rows in (given, first, second)]
+    assert kept == [True, False, True]
+
+
 def test_missing_inputs_and_outputs_are_named(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError, match="no rental tables"):
         open_database(spark, tmp_path)
