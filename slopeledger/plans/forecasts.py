@@ -17,8 +17,8 @@ from slopeledger.sources.scratch import materialize
 FOUR_WEEKS = 28
 # Fifty-two weeks, so that a day and its counterpart a year earlier share their weekday.
 YEAR = 364
-# One season's change says little about the next, so growth is carried on only within these limits.
-GROWTH_LIMITS = (0.5, 1.5)
+# Growth seen in few lines is mostly chance. With this many in the quieter season, half is believed.
+CHANCE_LINES = 20
 # Stock turns over about weekly, so each busy week of a season is a new chance of running out.
 BUSY_WEEKS = 10
 # An item's own quantities are pooled with this many lines typical of its category, because a slow
@@ -89,11 +89,11 @@ def plan_next_season_stock(
     """Propose for each item the stock that covers the busiest day of the season after ``season_2``.
 
     Units count as out until they really came back, so late returns add to demand. A category's
-    next peak is its last one, grown as it grew since ``season_1``, and an item's ``expected_peak``
-    is its share of that by unit-days. Safety stock makes it last the season with the chance
-    ``service_level``, if lines arrive at random in their usual quantities. An item that has been
-    sold out gets at least its own highest demand. ``units_to_buy`` is negative for a surplus, and
-    null if stock is untracked.
+    next peak is its last one times its ``growth``: how it grew since ``season_1``, drawn towards 1
+    if few lines show that. An item's ``expected_peak`` is its share of that peak by unit-days.
+    Safety stock makes it last the season with the chance ``service_level``, if lines arrive at
+    random in their usual quantities. An item that has been sold out gets at least its own highest
+    demand. ``units_to_buy`` is negative for a surplus, and null if stock is untracked.
     """
     db = open_database(spark, source)
     spells = materialize(_spells_out(db))
@@ -115,6 +115,7 @@ def plan_next_season_stock(
         F.zeroifnull("peak_units").alias("peak_units"),
         F.zeroifnull("sold_out_days").alias("sold_out_days"),
         F.try_divide("late_unit_days", "unit_days").alias("late_share"),
+        F.coalesce("growth", F.lit(1.0)).alias("growth"),
         expected.alias("expected_peak"),
         proposed.alias("proposed_stock"),
         (proposed - F.col("stock")).alias("units_to_buy"),
@@ -185,18 +186,21 @@ def _category_outlook(spells: DataFrame, season_1: Season, season_2: Season) ->
         return F.greatest(F.datediff(end, F.greatest("day", F.lit(season.first_day))), F.lit(0))
 
     units = F.col("units")
-    growth = F.try_divide(F.sum(units * days_in(season_2)), F.sum(units * days_in(season_1)))
-    least, most = (F.lit(limit) for limit in GROWTH_LIMITS)
-    carried_on = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), least), most)
+    observed = F.try_divide(F.sum(units * days_in(season_2)), F.sum(units * days_in(season_1)))
+    lines = F.least(*(F.count_if(s.contains(F.col("start_date"))) for s in (season_1, season_2)))
     quantities = spells.groupBy("category").agg(
-        *(F.avg(F.pow("quantity", n)).alias(f"mean_of_power_{n}") for n in POWERS)
+        (lines / (lines + CHANCE_LINES)).alias("believed"),
+        *(F.avg(F.pow("quantity", n)).alias(f"mean_of_power_{n}") for n in POWERS),
     )
+    growth = F.coalesce(F.pow("observed", "believed"), F.lit(1.0))
     return (
         _units_out(spells, "category")
         .groupBy("category")
         .agg(
             F.sum(units * F.datediff("next_day", "day")).alias("category_unit_days"),
-            (F.max(F.when(days_in(season_2) > 0, units)) * carried_on).alias("next_peak"),
+            F.max(F.when(days_in(season_2) > 0, units)).alias("last_peak"),
+            observed.alias("observed"),
         )
         .join(quantities, "category")
+        .withColumns({"growth": growth, "next_peak": F.col("last_peak") * growth})
     )

@@ -6,8 +6,7 @@ Each result carries the true outcome where there is one, so that accuracy can be
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +17,13 @@ from slopeledger.operators.grouping import skew_join, union_all
 from slopeledger.operators.staffing import with_store
 from slopeledger.schema import SCORES
 from slopeledger.sources.database import Source, open_database
-from slopeledger.sources.scratch import materialize
+from slopeledger.sources.scratch import materialize, supersede
 
 # A store's or customer's record is diluted with this many average rentals, to damp small samples.
 PRIOR_RENTALS = {"store_id": 20, "customer_id": 8}
-# Beyond this many days, a longer rental is taken to be no more likely to be late.
-LONG_RENTAL_DAYS = 14
 
-# The number of most used words that get a weight, which keeps the model solvable in one pass.
-VOCABULARY_SIZE = 2_000
+# A word's record is diluted with this many one-word reviews that say nothing new.
+PRIOR_REVIEWS = 1.0
 
 # How many of a customer's own rentals the taste of all customers together is worth.
 CROWD_WEIGHT = 3.0
@@ -45,7 +42,7 @@ def predict_late_returns(
     was_late = F.col("days_late") > 0
     settled = (F.col("start_date") < cutoff) & (F.to_date("returned_at") < cutoff)
     traits = {
-        "days": F.least(F.greatest(agreed_days(), F.lit(0)), F.lit(LONG_RENTAL_DAYS)),
+        "days": F.log1p(F.greatest(agreed_days(), F.lit(0))),
         "reversed": agreed_days() < 0,
         "due_at_weekend": F.weekday("return_date") >= 5,
         "starts_at_weekend": F.weekday("start_date") >= 5,
@@ -102,12 +99,12 @@ def _fit_logistic(training: DataFrame, features: list[str]) -> Column:
 
 
 def predict_rating_from_review(
-    spark: SparkSession, source: Source, cutoff: date = SECOND_SEASON.first_day
+    spark: SparkSession, source: Source, cutoff: date = SECOND_SEASON.first_day, passes: int = 2
 ) -> DataFrame:
     """Estimate from its words the score of each review that is unscored or follows ``cutoff``.
 
-    A ridge regression learns a weight per word from the earlier scored reviews. Words that it has
-    not seen carry no weight.
+    Every word of the earlier scored reviews gets a weight, in so many ``passes`` of boosting. The
+    weights stay in a table, so the vocabulary may be of any size. Unseen words carry no weight.
     """
     db = open_database(spark, source)
     starts = db["rentals"].select("rental_id", "start_date")
@@ -119,24 +116,20 @@ def predict_rating_from_review(
             "rental_id",
             "employee_id",
             "rating",
-            distinct_terms(F.col("review")).alias("terms"),
+            F.sort_array(distinct_terms(F.col("review"))).alias("terms"),
             (F.col("rating").isNotNull() & (F.col("start_date") < cutoff)).alias("is_example"),
         )
     )
-    examples = reviews.where("is_example")
-    uses = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in uses.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
-
     lowest, highest = SCORES
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "used")
-        counted = counter.transform(reviews)
-        vectors = Normalizer(inputCol="used", outputCol="features").transform(counted)
-        model = LinearRegression(labelCol="rating", regParam=0.02).fit(vectors.where("is_example"))
-        scored = model.transform(vectors)
-    else:
-        mean = examples.agg(F.coalesce(F.avg("rating"), F.lit((lowest + highest) / 2))).first()[0]
-        scored = reviews.withColumn("prediction", F.lit(mean))
+    example = F.when(F.col("is_example"), F.col("rating"))
+    (mean,) = reviews.agg(F.coalesce(F.avg(example), F.lit((lowest + highest) / 2))).first()
+    reviews = reviews.withColumn("wording", F.unhex(F.md5(F.array_join("terms", " "))))
+    wordings = reviews.groupBy("wording", "terms").agg(
+        F.count(example).alias("examples"),
+        F.zeroifnull(F.sum(example)).alias("points"),
+        F.lit(mean).alias("prediction"),
+    )
+    scored = skew_join(reviews, _boosted(wordings, passes), "wording")
 
     # Three places are finer than the model and coarser than the noise of summation order.
     score = F.least(F.greatest(F.round("prediction", 3), F.lit(lowest)), F.lit(highest))
@@ -145,6 +138,30 @@ def predict_rating_from_review(
     )
 
 
+def _boosted(wordings: DataFrame, passes: int) -> DataFrame:
+    """Each ``wording`` with its ``prediction``, moved again and again by the errors of its words.
+
+    A pass fits each word alone to the remaining errors, and then how far to trust their sum.
+    """
+    state = current = materialize(wordings)
+    error = F.col("points") - F.col("examples") * F.col("prediction")
+    for _ in range(passes):
+        uses = current.select("*", F.size("terms").alias("words"), F.explode("terms").alias("term"))
+        evidence = F.sum(F.col("examples") / F.col("words")) + PRIOR_REVIEWS
+        weight = F.sum(error / F.sqrt("words")) / evidence
+        moves = (
+            skew_join(uses, uses.groupBy("term").agg(weight.alias("weight")), "term")
+            .groupBy("wording")
+            .agg(F.sum(F.col("weight") / F.sqrt("words")).alias("move"))
+        )
+        state = supersede(state, current.join(moves, "wording", "left"))
+        move = F.zeroifnull("move")
+        best_step = F.try_divide(F.sum(error * move), F.sum(F.col("examples") * move * move))
+        (step,) = state.agg(F.zeroifnull(best_step)).first()
+        current = state.withColumn("prediction", F.col("prediction") + step * move).drop("move")
+    return current.select("wording", "prediction")
+
+
 def recommend_equipment(
     spark: SparkSession, source: Source, cutoff: date = SECOND_SEASON.first_day, k: int = 5
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Accuracy on data that a model has not seen, and that such data does not reach it."""
 
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,20 @@ def test_late_returns_and_stock_outs_raise_the_proposal(spark, source_of):
     assert (idle.proposed_stock, idle.units_to_buy) == (0, None)
 
 
+def test_growth_is_carried_on_as_far_as_the_lines_prove_it(spark, source_of):
+    lines = [(1, t.START)] * 400 + [(1, LATER)] * 1200 + [(2, t.START)] + [(2, LATER)] * 3
+    source = source_of(
+        equipment=[t.item(1), t.item(2, category="HELMET")],
+        rentals=[t.rental(n, start, start) for n, (_, start) in enumerate(lines)],
+        rental_lines=[t.line(n, item) for n, (item, _) in enumerate(lines)],
+    )
+
+    busy, quiet = sorted(forecasts.plan_next_season_stock(spark, source).collect())
+
+    assert 1 < quiet.growth < 1.1 and 2.8 < busy.growth < 3
+    assert busy.expected_peak == pytest.approx(1200 * busy.growth)
+
+
 def test_late_returns_are_ranked_well_without_seeing_later_events(spark, db):
     scored = predictions.predict_late_returns(spark, db)
     early_log = db["rental_log"].where("time_stamp < '2023-12-01'").repartition(3)
@@ -116,6 +131,20 @@ def test_a_predicted_score_depends_only_on_the_words(spark, source_of):
     assert predicted[0] == predicted[1] > predicted[3] == predicted[4] > predicted[2]
 
 
+def test_rare_words_count_however_many_commoner_ones_there_are(spark, source_of):
+    common = ["".join(letters) for letters in product("abcdefg", repeat=4)]
+    reviews = [(2 + n % 2, word) for word in common for n in range(12)]
+    reviews += [(5, "superb"), (0, "awful")] * 10 + [(None, "superb"), (None, "awful")]
+    source = source_of(
+        rentals=[t.rental(1)],
+        ratings=[t.rating(1, score, n, review) for n, (score, review) in enumerate(reviews)],
+    )
+
+    good, bad = (row[-1] for row in rows_of(predictions.predict_rating_from_review(spark, source)))
+
+    assert len(common) > 2_000 and good > 4.5 and bad < 0.5
+
+
 def test_models_with_nothing_to_learn_from_still_predict(spark, source_of):
     source = source_of(rentals=[t.rental(1, LATER, LATER)], ratings=[t.rating(1, 4, review="ok")])
 
