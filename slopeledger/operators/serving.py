@@ -1,77 +1,142 @@
 """Serving lines first come, first served, without letting stock fall below zero.
 
-Whether a line is served depends on every earlier decision for its item, and one item may have a
-large share of all lines. So the movements are cut into even slices, which are all replayed at
-once. An item that lies within one slice is settled by that. For an item that spans several, each
-slice starts from a guess at its opening level and at which earlier lines were served; the guesses
-are then corrected from the slices before it, and the item is replayed until none changes.
-
-Guesses that agree with their outcome are the exact sequential answer. Every pass makes at least
-one more slice exact, and a few passes do unless the item is sold out for long.
-
-A movement either takes units (``is_taking``) or gives those of a line back. ``opening`` is the
-guessed level at the start of its slice, ``applied`` whether its line was served, and ``level`` the
-stock after it.
+Whether a line is served depends on every earlier decision for its item. But as long as nothing is
+refused, the levels are a running sum. So they are first worked out as if every line were served,
+which is exact up to an item's first shortfall. Only the rest is replayed one movement at a time.
+
+One item may have a large share of all movements, so its movements are cut into slices of bounded
+size. A pass sums some slices, keeps those up to the first with a shortfall and replays that one.
+The next pass goes on from there and tries twice as many slices as this one kept. So a movement is
+replayed at most once, and the sums cover the movements about twice at most.
+
+A movement either takes units (``is_taking``) or gives those of a line back. ``change`` is what it
+does to the stock if its line is served, and ``level`` the stock after it.
 """
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopeledger.operators.grouping import skew_join, union_all, with_group_size
-from slopeledger.operators.ordering import Previous, Total, with_running
+from slopeledger.operators.grouping import skew_join, union_all, with_group_size, with_known
+from slopeledger.operators.ordering import Previous, Total, with_running, with_slices
 from slopeledger.operators.stock import MANY_RETURNS
-from slopeledger.sources.scratch import materialize, materialize_all
+from slopeledger.sources.scratch import materialize, materialize_all, supersede
 
-IN_ORDER = ("equipment_id", "feed_id", "is_taking")
+SLICE_ROWS = 1_000_000
+
+_IN_ORDER = ("feed_id", "is_taking")
+_LINE = ("feed_id", "rental_id", "equipment_id", "quantity")
 
 
 def serve_in_order(
-    new_lines: DataFrame, returns: DataFrame, stored_lines: DataFrame, equipment: DataFrame
+    new_lines: DataFrame,
+    returns: DataFrame,
+    stored_lines: DataFrame,
+    equipment: DataFrame,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add ``served`` and ``stock_after`` to each new line of known equipment, by ``feed_id``.
 
     A line is served if its item is untracked or has enough units left. A refused line changes
     nothing. Each return brings back its rental's stored lines and the new ones served so far.
+    ``slice_rows`` affects only the cost.
     """
-    movements = _movements(new_lines, returns, stored_lines).join(
-        equipment.select("equipment_id", F.col("stock").alias("opening")), "equipment_id"
-    )
-    first_guess = movements.withColumns(
-        {
-            "tracked": F.col("opening").isNotNull(),
-            "opening": F.zeroifnull("opening"),
-            "is_stored": F.col("line_id").isNull(),
-            "line_id": F.coalesce("line_id", "feed_id"),
-            "applied": F.expr("opening IS NULL OR quantity <= opening"),
-            "level": F.lit(0).cast("long"),
-        }
+    stock = equipment.select("equipment_id", "stock")
+    change = F.when(F.col("is_taking"), -F.col("quantity")).otherwise(F.col("quantity"))
+    movements = skew_join(_movements(new_lines, returns, stored_lines), stock, "equipment_id")
+    movements = movements.withColumns({"change": change, "served": F.lit(True)})
+    movements, slices = with_slices(movements, "equipment_id", _IN_ORDER, slice_rows)
+
+    tracked = F.col("stock").isNotNull()
+    settled = [movements.where(~tracked), *_settle(movements.where(tracked), slices)]
+    lines = union_all(settled).where("is_taking")
+    return lines.select(*_LINE, "served", F.col("level").alias("stock_after"))
+
+
+def _settle(movements: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """The movements with their true ``served`` and ``level``, some slices at a time."""
+    if slices == 1:
+        yield _replay_shortfalls(_as_if_all_served(movements))
+        return
+
+    returned_until = movements.groupBy("line_id").agg(F.max("_slice").alias("returned_until"))
+    movements = materialize(skew_join(movements, returned_until, "line_id", "left").sort("_slice"))
+    moved = movements.select("equipment_id", "_slice", "change").limit(0)
+    refused = movements.select("line_id", "returned_until").limit(0)
+    first, width = 0, 1
+    while first < slices:
+        tried = movements.where(F.col("_slice").between(first, first + width - 1))
+        summed = _as_if_all_served(_opened(tried, moved, refused))
+        short = summed.where("contested").agg(F.min("_slice")).first()[0]
+        last = first + width - 1 if short is None else short
+        settled = _replay_shortfalls(summed.where(F.col("_slice") <= last))
+        yield settled
+
+        first, width = last + 1, 2 * (last + 1 - first)
+        if first < slices:
+            so_far = union_all([moved, settled.where("served AND _is_cut")]).groupBy("equipment_id")
+            moved = supersede(moved, so_far.agg(F.lit(last), F.sum("change")).toDF(*moved.columns))
+            unserved = settled.where("is_taking AND NOT served").select(*refused.columns)
+            refused = supersede(refused, refused.union(unserved).where(f"returned_until > {last}"))
+
+
+def _opened(tried: DataFrame, moved: DataFrame, refused: DataFrame) -> DataFrame:
+    """Void the returns of ``refused`` lines, and set ``stock`` to the level before each slice."""
+    marked = with_known(tried, refused, ["line_id"], "void")
+    tried = marked.withColumn("change", F.when(F.col("void"), 0).otherwise(F.col("change")))
+    piece = ["equipment_id", "_slice"]
+    before = Window.partitionBy("equipment_id").orderBy("_slice")
+    openings = union_all([moved, tried]).groupBy(*piece).agg(
+        (F.sum(F.sum("change")).over(before) - F.sum("change")).alias("moved_before")
     )
-    sliced = first_guess.repartitionByRange(*IN_ORDER)
-    replayed = _replay(sliced.withColumn("slice", F.spark_partition_id()))
-
-    settled = []
-    while True:
-        corrected = _corrected_guesses(replayed)
-        # Only items that straddle a slice boundary are corrected, so there are fewer than slices.
-        wrong = corrected.where("changed").select("equipment_id").distinct().collect()
-        is_unsettled = F.col("equipment_id").isin([row.equipment_id for row in wrong])
-        settled.append(replayed.where(~is_unsettled & F.col("is_taking")))
-        if not wrong:
-            break
-        again = corrected.where(is_unsettled).drop("changed")
-        replayed = _replay(again.repartition("equipment_id", "slice"))
-
-    return union_all(settled).select(
-        "feed_id",
-        "rental_id",
-        "equipment_id",
-        "quantity",
-        F.col("applied").alias("served"),
-        F.when(F.col("tracked"), F.col("level")).alias("stock_after"),
+    opened = skew_join(tried, openings, piece)
+    return opened.withColumn("stock", F.col("stock") + F.col("moved_before"))
+
+
+def _as_if_all_served(movements: DataFrame) -> DataFrame:
+    """Add ``level``, and mark the movements from a slice's first shortfall on as ``contested``."""
+    so_far = (
+        Window.partitionBy("equipment_id", "_slice")
+        .orderBy(*_IN_ORDER)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    summed = movements.withColumn("level", F.col("stock") + F.sum("change").over(so_far))
+    short = F.col("is_taking") & (F.col("level") < 0)
+    return materialize(summed.withColumn("contested", F.bool_or(short).over(so_far)))
+
+
+def _replay_shortfalls(summed: DataFrame) -> DataFrame:
+    contested = summed.where("contested")
+    if contested.isEmpty():
+        return summed
+    return summed.where("NOT contested").unionByName(_replay(contested))
+
+
+def _replay(contested: DataFrame) -> DataFrame:
+    """Correct ``served`` and ``level``, given at most one slice of each item."""
+    columns = ("equipment_id", "line_id", "is_taking", "change", "level")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item = None
+        for batch in batches:
+            served, levels = [], []
+            for move in zip(*(batch[name].to_pylist() for name in columns)):
+                equipment_id, line_id, is_taking, change, hoped_for = move
+                if equipment_id != item:
+                    item, level, refused = equipment_id, hoped_for - change, set()
+                if is_taking and level + change < 0:
+                    refused.add(line_id)
+                served.append(line_id not in refused)
+                level += change * served[-1]
+                levels.append(level)
+            corrected = {"served": served, "level": levels}
+            values = [corrected.get(name, batch[name]) for name in batch.schema.names]
+            yield pa.record_batch(values, schema=batch.schema)
+
+    ordered = contested.repartition("equipment_id").sortWithinPartitions("equipment_id", *_IN_ORDER)
+    return materialize(ordered.mapInArrow(walk, ordered.schema))
 
 
 def _movements(new_lines: DataFrame, returns: DataFrame, stored_lines: DataFrame) -> DataFrame:
@@ -119,66 +184,3 @@ def _returned_per_taking(lines: DataFrame, returns: DataFrame, takings: DataFram
     times = F.col("so_far") - F.zeroifnull("before")
     later = compared.where("line_id IS NULL OR line_id < feed_id")
     return later.withColumn("quantity", F.col("quantity") * times)
-
-
-def _replay(movements: DataFrame) -> DataFrame:
-    """Fill ``applied`` and ``level`` for each item and slice, which must not span partitions."""
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        piece, level, served = None, 0, {}
-        for batch in batches:
-            outcomes, levels = [], []
-            for move in batch.itertuples(index=False):
-                if (move.equipment_id, move.slice) != piece:
-                    piece, level, served = (move.equipment_id, move.slice), move.opening, {}
-                if move.is_taking:
-                    served[move.line_id] = not move.tracked or level >= move.quantity
-                applied = move.is_stored or served.get(move.line_id, move.applied)
-                if applied:
-                    level += -move.quantity if move.is_taking else move.quantity
-                outcomes.append(applied)
-                levels.append(level)
-            yield batch.assign(applied=outcomes, level=levels)
-
-    ordered = movements.sortWithinPartitions(*IN_ORDER)
-    return materialize(ordered.mapInPandas(walk, ordered.schema))
-
-
-def _corrected_guesses(replayed: DataFrame) -> DataFrame:
-    """The rows of the items that span slices, with new guesses and whether those ``changed``."""
-    signed = F.when(F.col("is_taking"), -F.col("quantity")).otherwise(F.col("quantity"))
-    pieces = replayed.where("tracked").groupBy("equipment_id", "slice").agg(
-        F.min("opening").alias("opening"),
-        F.sum(F.when(F.col("applied"), signed).otherwise(0)).alias("net"),
-        F.bool_or(F.col("level") == 0).alias("sold_out"),
-    )
-
-    # A slice that sells out tends to close on the same level wherever it opened. So the next
-    # opening is counted on from the last such slice, or else from the item's first.
-    in_order = Window.partitionBy("equipment_id").orderBy("slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    anchor = F.when(F.col("sold_out"), F.col("opening") - F.col("net_before"))
-    base = F.coalesce(
-        F.last(anchor, ignorenulls=True).over(earlier), F.first("opening").over(in_order)
-    )
-    openings = (
-        pieces.withColumn("net_before", F.sum("net").over(in_order) - F.col("net"))
-        .select(
-            "equipment_id",
-            "slice",
-            (base + F.col("net_before")).alias("new_opening"),
-            F.count("*").over(Window.partitionBy("equipment_id")).alias("slices"),
-        )
-        .where(F.col("slices") > 1)
-    )
-    # A slice shares at most its first and its last item with other slices.
-    spanning = replayed.join(F.broadcast(openings), ["equipment_id", "slice"])
-
-    decisions = spanning.where("is_taking").select("line_id", F.col("applied").alias("was_served"))
-    applied = F.col("is_stored") | F.col("was_served")
-    changed = (applied != F.col("applied")) | (F.col("new_opening") != F.col("opening"))
-    return (
-        spanning.join(decisions, "line_id", "left")
-        .withColumns({"changed": changed, "opening": F.col("new_opening"), "applied": applied})
-        .select(*replayed.columns, "changed")
-    )

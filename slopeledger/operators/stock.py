@@ -12,6 +12,7 @@ from slopeledger.operators.changes import update_from_join
 from slopeledger.operators.grouping import skew_join, union_all
 from slopeledger.operators.ordering import Total, with_running
 from slopeledger.sources.database import Database
+from slopeledger.sources.scratch import materialize
 
 # Up to this many returns of one rental are simply paired with its lines. It affects only the cost.
 MANY_RETURNS = 16
@@ -65,9 +66,19 @@ def match_returns(lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, Data
     returns = returns.select("feed_id", "rental_id").dropna()
     lines = lines.select("feed_id", "rental_id", "equipment_id", "quantity")
     counts = returns.groupBy("rental_id").agg(F.count("*").alias("returns_in_all"))
-    if not counts.where(F.col("returns_in_all") > MANY_RETURNS).isEmpty():
-        return _match_by_running_totals(skew_join(lines, counts, "rental_id"), returns)
+    busy = counts.where(F.col("returns_in_all") > MANY_RETURNS)
+    if busy.isEmpty():
+        return _match_by_pairing(lines, returns)
+
+    busy = materialize(busy)
+    paired = _match_by_pairing(lines, skew_join(returns, busy, "rental_id", "left_anti"))
+    counted = _match_by_running_totals(
+        skew_join(lines, busy, "rental_id"), skew_join(returns, busy, "rental_id", "left_semi")
+    )
+    return paired[0].unionByName(counted[0]), paired[1].unionByName(counted[1])
+
 
+def _match_by_pairing(lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = (
         lines.withColumnsRenamed({"feed_id": "line_id", "quantity": "units_back"})
         .join(returns, "rental_id")

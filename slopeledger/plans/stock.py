@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slopeledger.operators import admission, stock
 from slopeledger.operators.integrity import check_predicate
-from slopeledger.operators.serving import serve_in_order
+from slopeledger.operators.serving import SLICE_ROWS, serve_in_order
 from slopeledger.schema import EQUIPMENT
 from slopeledger.sources.database import Source, open_database
 from slopeledger.sources.incoming import well_formed
@@ -28,15 +28,19 @@ def current_stock(spark: SparkSession, source: Source, output_dir: str | None =
     return balance.select("equipment_id", "opening_stock", "units_out", "units_back", "stock")
 
 
-def refuse_oversold_lines(spark: SparkSession, source: Source) -> DataFrame:
+def refuse_oversold_lines(
+    spark: SparkSession, source: Source, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Take the tills' lines and returns as they arrived, refusing each line that stock can't cover.
 
-    A refusal is final, but a later and smaller line for the item may still be served.
+    A refusal is final, but a later and smaller line for the item may still be served. No task gets
+    much more than ``slice_rows`` movements of one item.
     """
     db = open_database(spark, source)
     feed, stored = db["desk_feed"], db["rental_lines"]
     returns = well_formed(feed, "RETURN").distinct()
-    return serve_in_order(admission.new_lines(feed, stored), returns, stored, db["equipment"])
+    lines = admission.new_lines(feed, stored)
+    return serve_in_order(lines, returns, stored, db["equipment"], slice_rows)
 
 
 def stock_timeline(spark: SparkSession, source: Source) -> DataFrame:

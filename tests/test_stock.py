@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 from slopeledger import open_database
+from slopeledger.operators import serving
 from slopeledger.operators.grouping import union_all
 from slopeledger.operators.stock import match_returns, stock_after_rentals, stock_after_returns
 from slopeledger.plans import stock
@@ -92,7 +93,38 @@ def test_each_return_of_a_busy_rental_brings_back_the_lines_before_it(spread_out
         assert rows_of(units) == rows_of(covered.where("quantity > 0").groupBy(key).sum("quantity"))
 
 
-@pytest.mark.parametrize("opening_stock", [12, 10_000, None])
+@pytest.fixture
+def replayed(monkeypatch) -> list[int]:
+    """The item of every movement that reaches the Python replay."""
+    items, replay = [], serving._replay
+
+    def recorded(contested):
+        items.extend(row.equipment_id for row in contested.collect())
+        return replay(contested)
+
+    monkeypatch.setattr(serving, "_replay", recorded)
+    return items
+
+
+@pytest.mark.parametrize("partitions", [4, 32])
+def test_an_often_sold_out_item_is_replayed_once_and_others_never(
+    spark, source_of, replayed, partitions
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = []
+    for n in range(1500):
+        rows += [*(till_line(n, item, 1 + n % 3) for item in (1, 2, 3)), till_return(n - 7)]
+    items = [t.item(1, stock=5), t.item(2, stock=30), t.item(3, stock=None)]
+    source = source_of(equipment=items, desk_feed=t.feed(rows))
+
+    decided = stock.refuse_oversold_lines(session, source, slice_rows=1000)
+
+    assert rows_of(decided) == by_hand.served_lines(source)
+    assert set(replayed) == {1} and len(replayed) <= 3000
+
+
+@pytest.mark.parametrize("opening_stock", [12, 10_000, 10**9, None])
 def test_an_item_that_spans_many_slices_is_served_as_if_in_one_queue(
     spread_out, source_of, opening_stock
 ):
@@ -107,4 +139,6 @@ def test_an_item_that_spans_many_slices_is_served_as_if_in_one_queue(
         desk_feed=t.feed(rows),
     )
 
-    assert rows_of(stock.refuse_oversold_lines(spread_out, source)) == by_hand.served_lines(source)
+    decided = stock.refuse_oversold_lines(spread_out, source, slice_rows=180)
+
+    assert rows_of(decided) == by_hand.served_lines(source)
