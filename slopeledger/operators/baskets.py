@@ -1,9 +1,11 @@
 """Counting the items that share baskets."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopeledger.operators.grouping import skew_join, union_all
+from slopeledger.operators.grouping import skew_join, union_all, with_known
 from slopeledger.sources.scratch import materialize
 
 _PAIR = ["a", "b", "baskets_a", "baskets_b"]
@@ -15,53 +17,105 @@ def frequent_pairs(members: DataFrame, min_together: int, large_basket: int = 64
     ``members`` has one row per ``basket`` and ``item``. ``baskets_a`` and ``baskets_b`` count all
     baskets with either item.
 
-    The counts are exact, but a huge basket is not expanded into its pairs. This is prefix filtering
-    (Chaudhuri, Ganti and Kaushik, 2006): each item sets aside up to ``min_together - 1`` of its
-    largest baskets. A frequent pair still meets in the smallest basket that it shares, and only the
-    pairs found that way are looked up in the baskets set aside.
+    The counts are exact, but large baskets are not expanded into their pairs where that can be
+    helped. Two filters find the frequent pairs that would be missed, and only the pairs found are
+    looked up in the baskets that were passed over:
+
+    - Each item sets ``aside`` up to ``min_together - 1`` of its largest baskets. A frequent pair
+      still meets in the smallest basket that it shares (Chaudhuri, Ganti and Kaushik, 2006).
+    - Two items that meet only in large baskets share a combination of ``min_together`` of them
+      (Deng, Tao and Li, 2018). Items for which that is cheaper are ``combined``: they find one
+      another by their combinations, and are not paired in any large basket.
 
     ``large_basket`` affects only the cost. Baskets up to that size are cheaper to expand than to
     look up, and larger ones that must be expanded are spread over tasks in tiles of that width.
     """
     support = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     frequent = skew_join(members, support.where(F.col("baskets") >= min_together), "item")
-    useful = materialize(skew_join(frequent, sizes.where(F.col("size") > 1), "basket"))
+    useful = materialize(_with_size(frequent, members).where(F.col("size") > 1))
+
+    is_large = F.col("size") > large_basket
+    in_small = _count_meetings(useful.where(~is_large), large_basket)
+    if useful.where(is_large).isEmpty():
+        return in_small.where(F.col("together") >= min_together)
+
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    large = materialize(useful.where(is_large).withColumn("aside", place < min_together))
+    combinations = _cheap_combinations(large, min_together)
+    combined = combinations.select("item").distinct()
+    large = materialize(with_known(large, combined, ["item"], "combined"))
+
+    plain, others = (large.where(f"NOT aside AND combined = {flag}") for flag in (False, True))
+    proposed = _count_meetings(combinations.where("size > 1"), large_basket)
+    found = [
+        in_small,
+        _count_meetings(plain, large_basket, plain.unionByName(others)),
+        _count_meetings(others.join(plain, "basket", "left_semi"), large_basket, plain),
+        proposed.withColumn("together", F.lit(0)),
+    ]
+    met = materialize(_totals(union_all(found)))
+
+    # Look up the shared baskets that were passed over: for ``a``'s sake, then for ``b``'s alone.
+    flags = large.select("basket", "item", "aside", "combined")
+    of_a, of_b = (flags.toDF("basket", n, f"aside_{n}", f"combined_{n}") for n in "ab")
+    uncounted = [
+        met.join(of_a.where("aside_a OR combined_a"), "a")
+        .join(of_b, ["basket", "b"])
+        .where("aside_a OR combined_b"),
+        met.join(of_b.where("aside_b"), "b")
+        .join(of_a.where("NOT aside_a"), ["basket", "a"])
+        .where("NOT (combined_a AND combined_b)"),
+    ]
+    totals = _totals(union_all([met, union_all(uncounted).withColumn("together", F.lit(1))]))
+    return totals.where(F.col("together") >= min_together)
+
+
+def _with_size(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return skew_join(rows, members.groupBy("basket").agg(F.count("*").alias("size")), "basket")
 
-    in_large = useful.where(F.col("size") > large_basket)
-    if in_large.isEmpty():
-        return _count_meetings(useful, large_basket).where(F.col("together") >= min_together)
 
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    set_aside = materialize(
-        in_large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_together)
-        .select("basket", "item")
+def _totals(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.sum("together").alias("together"))
+
+
+def _cheap_combinations(large: DataFrame, count: int) -> DataFrame:
+    """Each ``count`` of an item's large baskets as one ``basket``, if it meets fewer items so."""
+    held = F.count("*")
+    ways = math.prod(((held - taken) / (taken + 1) for taken in range(count)), start=F.lit(1.0))
+    costs = large.groupBy("item").agg(
+        F.sum(F.when(~F.col("aside"), F.col("size"))).alias("expanding"), ways.alias("ways")
     )
-    expanded = useful.join(set_aside, ["basket", "item"], "left_anti")
-    met = materialize(_count_meetings(expanded, large_basket))
-
-    # A shared basket that either item set aside is a meeting that has not been counted yet.
-    holds = in_large.select("basket", "item")
-    uncounted = union_all(
-        met.join(set_aside.toDF("basket", one), one)
-        .join(holds.toDF("basket", other), ["basket", other], "left_semi")
-        .select(*_PAIR, "basket", F.lit(1).alias("together"))
-        for one, other in (("a", "b"), ("b", "a"))
+    partial = (
+        skew_join(large, costs.where("ways < expanding"), "item")
+        .groupBy("item", "baskets", "expanding")
+        .agg(F.sort_array(F.collect_list("basket")).alias("rest"), F.lit(0).alias("basket"))
     )
-    meetings = met.unionByName(uncounted.distinct().drop("basket"))
-    totals = meetings.groupBy(*_PAIR).agg(F.sum("together").alias("together"))
-    return totals.where(F.col("together") >= min_together)
+    for still_needed in reversed(range(count)):
+        choices = F.posexplode(F.slice("rest", 1, F.size("rest") - still_needed))
+        partial = partial.select("*", choices.alias("at", "chosen")).select(
+            "item",
+            "baskets",
+            "expanding",
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+            F.xxhash64("basket", "chosen").alias("basket"),
+        )
+    listed = materialize(partial.drop("rest"))
+    meeting = F.sum("size").over(Window.partitionBy("item"))
+    costed = _with_size(listed, listed).withColumn("meeting", meeting)
+    return materialize(costed.where("meeting < expanding"))
 
 
-def _count_meetings(members: DataFrame, tile_width: int) -> DataFrame:
+def _count_meetings(
+    members: DataFrame, tile_width: int, partners: DataFrame | None = None
+) -> DataFrame:
+    """How often a member shares a basket with a higher item of ``partners``, or else of its own."""
     tiles = F.ceil(F.col("size") / tile_width)
 
-    def side(name: str, tile: Column) -> DataFrame:
-        tiled = members.select("basket", "item", "baskets", tile.alias("tile"))
+    def side(rows: DataFrame, name: str, tile: Column) -> DataFrame:
+        tiled = rows.select("basket", "item", "baskets", tile.alias("tile"))
         return tiled.withColumnsRenamed({"item": name, "baskets": f"baskets_{name}"})
 
-    lower = side("a", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    higher = side("b", F.pmod(F.xxhash64("item"), tiles))
+    lower = side(members, "a", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    higher = side(members if partners is None else partners, "b", F.pmod(F.xxhash64("item"), tiles))
     meetings = lower.join(higher, ["basket", "tile"]).where(F.col("a") < F.col("b"))
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("together"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from slopeledger.operators import baskets as pairing
 from slopeledger.operators.baskets import frequent_pairs
 from slopeledger.operators.grouping import skew_join, with_group_size
 from slopeledger.operators.ordering import Previous, Total, assign_ids, with_running
@@ -101,3 +102,29 @@ def test_two_baskets_with_the_whole_catalogue_are_not_expanded_into_pairs(spark)
     pairs = frequent_pairs(members, 3)
 
     assert rows_of(pairs.groupBy(F.col("b") - F.col("a"), "together").count()) == [(1, 3, 50_000)]
+
+
+@pytest.mark.parametrize("min_together", [2, 3])
+def test_pair_counts_are_exact_when_only_some_items_are_found_by_combinations(spark, min_together):
+    draw = Random(min_together)
+    held = [draw.sample(range(14), draw.choice([3, 4, 4, 5, 12])) for _ in range(150)]
+    held = [{*baskets, 100 + item // 3} for item, baskets in enumerate(held)]
+    members = [(basket, item) for item, baskets in enumerate(held) for basket in baskets]
+
+    pairs = frequent_pairs(spark.createDataFrame(members, ["basket", "item"]), min_together, 8)
+
+    every_pair = [(a, b, len(held[a] & held[b])) for a, b in combinations(range(150), 2)]
+    assert rows_of(pairs, "a", "b", "together") == [p for p in every_pair if p[2] >= min_together]
+
+
+def test_items_in_three_large_baskets_each_are_not_paired(spark, monkeypatch):
+    # Each item is a point of a cube, and its baskets are the three planes through it.
+    planes = "explode(array(id % 24, 24 + id div 24 % 24, 48 + id div 576)) AS basket"
+    members = spark.range(24**3).selectExpr(planes, "id AS item")
+    count_meetings, made = pairing._count_meetings, []
+    monkeypatch.setattr(
+        pairing, "_count_meetings", lambda *given: made.append(count_meetings(*given)) or made[-1]
+    )
+
+    assert frequent_pairs(members, 3).isEmpty()
+    assert all(meetings.isEmpty() for meetings in made)
