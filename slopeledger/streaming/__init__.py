@@ -5,5 +5,5 @@ Each module has three functions: ``start`` runs the job on any stream with the l
 both. A job keeps its checkpoint and its results in its output folder, and resumes from there.
 
 No job sets a watermark, because a repeated delivery or a return may be months late and must still
-be handled correctly. State therefore grows with the feed; on a cluster, keep it in RocksDB.
+be handled correctly. State therefore grows with the feed, and is kept on disk, in RocksDB.
 """

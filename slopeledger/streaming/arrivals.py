@@ -1,7 +1,8 @@
 """Relating an increment to the rentals and lines that exist: stored, or admitted before it.
 
 Both are cut down to the rentals that the increment names before anything else is joined to them.
-With a small increment, the large tables are then only scanned, never shuffled.
+The ranges of their ids are pushed into the scans, which skip the row groups outside them. With a
+small increment, the large tables are never shuffled.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from slopeledger.operators import admission
 from slopeledger.operators.changes import append_rows
-from slopeledger.operators.grouping import only_keys
+from slopeledger.operators.grouping import only_keys, within_key_ranges
 from slopeledger.sources.database import Database
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize
@@ -28,25 +29,33 @@ class Arrivals(NamedTuple):
     waiting: DataFrame
 
 
-def known_rentals(db: Database, output: OutputFolder, rows: DataFrame) -> DataFrame:
-    """The existing rentals that ``rows`` name. Versions add theirs as ``admitted_rentals``."""
-    return only_keys(output.accumulated("admitted_rentals", db["rentals"]), rows, "rental_id")
+class Known:
+    """What exists already of the rentals that an increment's ``rows`` name."""
 
+    def __init__(self, db: Database, output: OutputFolder, rows: DataFrame):
+        self._db, self._output, self._rows = db, output, rows
+        self._nearby = within_key_ranges(rows, "rental_id")
 
-def known_lines(db: Database, output: OutputFolder, rows: DataFrame) -> DataFrame:
-    """The existing lines of the rentals that ``rows`` name. Versions add ``admitted_lines``."""
-    stored = db["rental_lines"].drop("entered_at")
-    return only_keys(output.accumulated("admitted_lines", stored), rows, "rental_id")
+    def stored_rentals(self) -> DataFrame:
+        return self._named(self._db["rentals"])
 
+    def rentals(self) -> DataFrame:
+        """The stored rentals, and those that versions have added as ``admitted_rentals``."""
+        return self._named(self._output.accumulated("admitted_rentals", self._db["rentals"]))
 
-def match_to_rentals(
-    db: Database, output: OutputFolder, version: Version, rows: DataFrame, dependants: DataFrame
-) -> Arrivals:
-    """Admit the new rentals among ``rows``, and match ``dependants`` and earlier waiting rows."""
-    earlier = materialize(known_rentals(db, output, rows))
-    rentals = version.write("admitted_rentals", admission.new_rentals(rows, earlier))
-    existing = append_rows(earlier, rentals)
-    queue = dependants.unionByName(output.current("waiting", dependants.limit(0)))
-    return Arrivals(
-        rentals, queue.join(existing, "rental_id"), queue.join(existing, "rental_id", "left_anti")
-    )
+    def lines(self) -> DataFrame:
+        """The stored lines, and those that versions have added as ``admitted_lines``."""
+        stored = self._db["rental_lines"].drop("entered_at")
+        return self._named(self._output.accumulated("admitted_lines", stored))
+
+    def admit_and_match(self, version: Version, dependants: DataFrame) -> Arrivals:
+        """Admit the increment's new rentals, and match ``dependants`` and earlier waiting rows."""
+        earlier = materialize(self.rentals())
+        rentals = version.write("admitted_rentals", admission.new_rentals(self._rows, earlier))
+        existing = append_rows(earlier, rentals)
+        queue = dependants.unionByName(self._output.current("waiting", dependants.limit(0)))
+        matched, waiting = (queue.join(existing, "rental_id", how) for how in ("inner", "anti"))
+        return Arrivals(rentals, matched, waiting)
+
+    def _named(self, table: DataFrame) -> DataFrame:
+        return only_keys(table.where(self._nearby), self._rows, "rental_id")

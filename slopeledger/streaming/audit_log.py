@@ -12,8 +12,8 @@ from slopeledger.operators.grouping import union_all
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.incoming import well_formed
 from slopeledger.sources.outputs import OutputFolder, Version
-from slopeledger.streaming.arrivals import known_lines, match_to_rentals
-from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
+from slopeledger.streaming.arrivals import Known
+from slopeledger.streaming.feed import publish_increments, replay, with_returns_once
 
 EVENTS = "feed_id bigint, rental_id bigint, event_type string, time_stamp timestamp_ntz"
 
@@ -23,12 +23,13 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
     output = OutputFolder(feed.sparkSession, output_dir)
 
     def log(rows: DataFrame, version: Version) -> None:
-        new_lines = admission.new_lines(rows, known_lines(db, output, rows))
+        known = Known(db, output, rows)
+        new_lines = admission.new_lines(rows, known.lines())
         lines = version.write("admitted_lines", new_lines).select("feed_id", "rental_id")
         returns = well_formed(rows, "RETURN")
         names_rental = F.col("rental_id").isNotNull()
         dependants = union_all([lines, returns.where(names_rental)])
-        arrivals = match_to_rentals(db, output, version, rows, dependants)
+        arrivals = known.admit_and_match(version, dependants)
 
         is_return = F.col("time_stamp").isNotNull()
         billed = arrivals.matched.where(~is_return).withColumn("payment_date", start_of_rental())
@@ -40,7 +41,8 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
         ]
         version.write_all(events=union_all(events), waiting=arrivals.waiting)
 
-    return publish_increments(first_deliveries(feed), output, log)
+    appended = ["admitted_rentals", "admitted_lines", "events"]
+    return publish_increments(with_returns_once(feed, "RENTAL", "LINE"), output, log, appended)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,39 +1,59 @@
 """The tills' feed as a stream, and exactly-once publishing of what is derived from it."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slopeledger.operators.grouping import last_per_key
 from slopeledger.schema import DESK_FEED
+from slopeledger.session import preferring
 from slopeledger.sources import files
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize, temporary_steps
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The stream of till rows in the Parquet files that appear under ``path``."""
     return spark.readStream.schema(DESK_FEED.schema).parquet(path)
 
 
-def first_deliveries(feed: DataFrame, *row_types: str) -> DataFrame:
-    """Each till row once, however late it is repeated; only those of ``row_types`` if given."""
-    wanted = feed.where(F.col("row_type").isin(*row_types)) if row_types else feed
-    return wanted.dropDuplicates(["feed_id"])
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each till row once, however late it is repeated."""
+    return feed.dropDuplicates(["feed_id"])
+
+
+def with_returns_once(feed: DataFrame, *row_types: str) -> DataFrame:
+    """Each RETURN row once, and the rows of ``row_types`` as they come.
+
+    Rentals and lines need no state: a repeat has the key of one that is admitted already.
+    """
+    returns = first_deliveries(feed.where(F.col("row_type") == "RETURN"))
+    return returns.unionByName(feed.where(F.col("row_type").isin(*row_types)))
 
 
 def publish_increments(
     stream: DataFrame,
     output: OutputFolder,
     handle: Callable[[DataFrame, Version], None],
+    appended: Sequence[str] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query in which ``handle`` turns each increment into one version of ``output``.
 
     Spark hands an increment over again if it stopped before recording it as done. One that was
     published by then is skipped, and one that was not has left nothing that readers can see.
+
+    The tables that every version has ``appended`` to are merged from time to time.
     """
 
     def publish_once(increment: DataFrame, batch_id: int) -> None:
@@ -47,13 +67,23 @@ def publish_increments(
             if published == batch_id:
                 with output.new_version() as version:
                     handle(rows, version)
-
-    return (
-        stream.writeStream.foreachBatch(publish_once)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{output.path}/_checkpoint")
-        .start()
-    )
+                    for table in appended:
+                        output.merge(version, table, _by_rental)
+
+    with preferring(stream.sparkSession, STATE_ON_DISK):
+        return (
+            stream.writeStream.foreachBatch(publish_once)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{output.path}/_checkpoint")
+            .start()
+        )
+
+
+def _by_rental(rows: DataFrame) -> DataFrame:
+    """Each rental's latest row if rows have a ``version``; else all, sorted for range scans."""
+    if "version" in rows.columns:
+        return last_per_key(rows, ["rental_id"], "version")
+    return rows.orderBy("rental_id")
 
 
 def replay(

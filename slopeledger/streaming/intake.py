@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopeledger.functions.rules import first_match
 from slopeledger.schema import DESK_FEED, TEXT
+from slopeledger.session import preferring
 from slopeledger.sources import files
 from slopeledger.sources.database import Source, no_rows, open_database
 from slopeledger.sources.incoming import TILL_TARGETS, is_well_formed
 from slopeledger.sources.outputs import OutputFolder
-from slopeledger.streaming.feed import first_deliveries, replay
+from slopeledger.streaming.feed import STATE_ON_DISK, first_deliveries, replay
 
 
 def start(feed: DataFrame, output_dir: str) -> StreamingQuery:
@@ -20,12 +21,13 @@ def start(feed: DataFrame, output_dir: str) -> StreamingQuery:
     """
     routes = {table: is_well_formed(row_type) for row_type, table in TILL_TARGETS.items()}
     routed = first_deliveries(feed).withColumn("destination", first_match(routes, "quarantine"))
-    return (
-        routed.writeStream.format("parquet")
-        .partitionBy("destination")
-        .option("checkpointLocation", f"{output_dir}/_checkpoint")
-        .start(f"{output_dir}/routed")
-    )
+    with preferring(feed.sparkSession, STATE_ON_DISK):
+        return (
+            routed.writeStream.format("parquet")
+            .partitionBy("destination")
+            .option("checkpointLocation", f"{output_dir}/_checkpoint")
+            .start(f"{output_dir}/routed")
+        )
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from slopeledger.schema import MONEY
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize_all
-from slopeledger.streaming.arrivals import known_lines, known_rentals
-from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
+from slopeledger.streaming.arrivals import Known
+from slopeledger.streaming.feed import publish_increments, replay
 
 # A null amount withdraws the rental's payment, because its bill has grown too large for one.
 PAYMENT_UPDATES = (
@@ -33,9 +33,8 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
     db = db.with_tables(rental_lines=db["rental_lines"].withColumn("streamed", F.lit(False)))
 
     def bill(rows: DataFrame, version: Version) -> None:
-        earlier = materialize_all(
-            rentals=known_rentals(db, output, rows), lines=known_lines(db, output, rows)
-        )
+        known = Known(db, output, rows)
+        earlier = materialize_all(rentals=known.rentals(), lines=known.lines())
         new_lines = admission.new_lines(rows, earlier["lines"])
         admitted = version.write_all(
             admitted_rentals=admission.new_rentals(rows, earlier["rentals"]),
@@ -55,7 +54,10 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
         )
         version.write("payment_updates", updates)
 
-    return publish_increments(first_deliveries(feed, "RENTAL", "LINE"), output, bill)
+    # No state is needed: a repeated delivery has a key that is admitted already.
+    billable = feed.where(F.col("row_type").isin("RENTAL", "LINE"))
+    appended = ["admitted_rentals", "admitted_lines", "payment_updates"]
+    return publish_increments(billable, output, bill, appended)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

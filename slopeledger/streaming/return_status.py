@@ -12,6 +12,7 @@ from slopeledger.operators.grouping import last_per_key
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.incoming import is_well_formed
 from slopeledger.sources.outputs import OutputFolder, Version
+from slopeledger.streaming.arrivals import Known
 from slopeledger.streaming.feed import publish_increments, replay
 
 STATUSES = (
@@ -29,7 +30,9 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
     spark = feed.sparkSession
     output = OutputFolder(spark, output_dir)
     as_rental = F.when(is_well_formed("RENTAL"), F.col("feed_id"))
-    tracked = feed.groupBy("rental_id").agg(
+    # Other rows only move the clock, and share one row of state.
+    subject = F.when(is_well_formed("RENTAL", "RETURN"), F.col("rental_id"))
+    tracked = feed.groupBy(subject.alias("rental_id")).agg(
         F.min_by("customer_id", as_rental).alias("customer_id"),
         F.min_by("return_date", as_rental).alias("return_date"),
         F.min(F.when(is_well_formed("RETURN"), F.col("time_stamp"))).alias("returned_at"),
@@ -42,7 +45,7 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
         clock = version.write("clock", days.agg(F.max("today").alias("today")))
 
         announced = changed.where(F.col("return_date").isNotNull())
-        stored = db["rentals"].join(announced, "rental_id", "left_semi")
+        stored = Known(db, output, announced).stored_rentals()
         before = output.current("statuses", no_rows(spark, STATUSES))
         rentals = replace_by_key(
             before.where(F.col("returned_at").isNull()),
@@ -52,7 +55,7 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
         statuses = _with_status(rentals, clock).withColumn("version", F.lit(version.number))
         version.write("statuses", statuses)
 
-    return publish_increments(tracked, output, update, "update")
+    return publish_increments(tracked, output, update, ["statuses"], "update")
 
 
 def _with_status(rentals: DataFrame, clock: DataFrame) -> DataFrame:

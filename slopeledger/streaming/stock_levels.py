@@ -12,8 +12,8 @@ from slopeledger.sources.database import Database, Source, open_database
 from slopeledger.sources.incoming import well_formed
 from slopeledger.sources.outputs import OutputFolder, Version
 from slopeledger.sources.scratch import materialize
-from slopeledger.streaming.arrivals import known_lines
-from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
+from slopeledger.streaming.arrivals import Known
+from slopeledger.streaming.feed import publish_increments, replay, with_returns_once
 
 
 def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
@@ -21,7 +21,7 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
     output = OutputFolder(feed.sparkSession, output_dir)
 
     def move_stock(rows: DataFrame, version: Version) -> None:
-        earlier = materialize(known_lines(db, output, rows))
+        earlier = materialize(Known(db, output, rows).lines())
         lines = version.write("admitted_lines", admission.new_lines(rows, earlier))
         _, returned = stock.match_returns(union_all([earlier, lines]), well_formed(rows, "RETURN"))
         taken = lines.select("equipment_id", F.col("quantity").alias("units_out"))
@@ -33,7 +33,8 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
         levels = stock.stock_balance(db["equipment"], moved)
         version.write("stock_levels", levels.select(*moved.columns, "stock"))
 
-    return publish_increments(first_deliveries(feed, "LINE", "RETURN"), output, move_stock)
+    movements = with_returns_once(feed, "LINE")
+    return publish_increments(movements, output, move_stock, ["admitted_lines"])
 
 
 def read(db: Database, output_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from slopeledger.operators.staffing import with_store
 from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.incoming import well_formed
 from slopeledger.sources.outputs import OutputFolder, Version
-from slopeledger.streaming.arrivals import match_to_rentals
-from slopeledger.streaming.feed import first_deliveries, publish_increments, replay
+from slopeledger.streaming.arrivals import Known
+from slopeledger.streaming.feed import publish_increments, replay, with_returns_once
 
 ACTIVITY = "store_id bigint, day date, checkouts bigint, return_count bigint"
 
@@ -22,7 +22,7 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
     output = OutputFolder(feed.sparkSession, output_dir)
 
     def count(rows: DataFrame, version: Version) -> None:
-        arrivals = match_to_rentals(db, output, version, rows, well_formed(rows, "RETURN"))
+        arrivals = Known(db, output, rows).admit_and_match(version, well_formed(rows, "RETURN"))
         checkouts = _tally(arrivals.rentals, "start_date", "checkouts")
         returns = _tally(arrivals.matched, "time_stamp", "return_count")
         new = with_store(union_all([checkouts, returns]), db)
@@ -33,7 +33,8 @@ def start(db: Database, feed: DataFrame, output_dir: str) -> StreamingQuery:
         )
         version.write_all(activity=activity, waiting=arrivals.waiting)
 
-    return publish_increments(first_deliveries(feed, "RENTAL", "RETURN"), output, count)
+    visits = with_returns_once(feed, "RENTAL")
+    return publish_increments(visits, output, count, ["admitted_rentals"])
 
 
 def _tally(rows: DataFrame, happened_at: str, name: str) -> DataFrame:

@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from slopeledger.streaming import (
     stock_levels,
     store_activity,
 )
+from slopeledger.streaming.arrivals import Known
 from slopeledger.streaming.feed import read_feed
 from tests.support import tables as t
 from tests.support.tables import END, NOON, START, rows_of, till_line, till_rental, till_return
@@ -86,6 +88,26 @@ def test_a_job_survives_stops_just_before_and_just_after_it_publishes(
 
     assert rows_of(job(spark, source, output.path, increments=1)) == FINAL_RESULTS[job]
     assert [version.number for version in output.versions()] == [1, 2, 3]
+    state = {file.suffix for file in Path(output.path, "_checkpoint", "state").rglob("*")}
+    assert not state if job is payments.stream_payments else ".changelog" in state
+
+
+@pytest.mark.parametrize("job", [payments.stream_payments, return_status.stream_return_status])
+def test_merging_earlier_increments_keeps_the_result(spark, source, output, job):
+    result = job(spark, source, output.path, increments=5)
+
+    assert rows_of(result) == FINAL_RESULTS[job]
+    assert len({Path(name).parent for name in result.inputFiles()}) == 2
+
+
+def test_an_increment_s_id_ranges_reach_the_scan_of_the_stored_lines(spark, source, output):
+    rows = spark.sql("SELECT explode(array(1L, 70000, 70001, NULL)) AS rental_id")
+
+    lines = Known(open_database(spark, source), output, rows).lines()
+
+    plan = t.plan_of(lines)
+    assert "GreaterThanOrEqual(rental_id,70000),LessThanOrEqual(rental_id,70001)" in plan
+    assert rows_of(lines) == [(1, 1, 2)]
 
 
 def test_levels_are_current_after_each_increment_and_late_repeats_change_nothing(
