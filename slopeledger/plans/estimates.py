@@ -1,22 +1,24 @@
 """Estimates from mergeable summaries whose size does not grow with the data."""
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopeledger.operators.billing import bills
+from slopeledger.operators.ordering import Total, with_running
 from slopeledger.operators.staffing import with_store
 from slopeledger.schema import TOTAL
 from slopeledger.sources.database import Source, open_database
 from slopeledger.sources.outputs import publishing
+from slopeledger.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers take at most 16 KB and have a standard error under one percent.
 SKETCH_BITS = 14
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Below this many euros, a double tells every cent apart.
+BLURRED_FROM = 1e13
 
 
 def approx_distinct_customers(
@@ -53,17 +55,35 @@ def approx_bill_percentiles(
     """Estimate each store's median, 90th and 99th percentile bill.
 
     Each estimate is one of the store's bills, at most ``1 / accuracy`` of them away from the truth.
+    The summary holds doubles, which blur the cents of enormous sums. A store with such an estimate
+    gets its exact percentiles instead, or null where one has more than eighteen digits.
     """
     db = open_database(spark, source)
-    estimates = F.percentile_approx(F.col("amount").cast(TOTAL), [*PERCENTILES.values()], accuracy)
-    return (
-        with_store(bills(db), db)
-        .groupBy("store_id")
-        .agg(
+    amounts = with_store(bills(db), db).select("store_id", "amount")
+    summary = F.percentile_approx(F.col("amount").cast("double"), [*PERCENTILES.values()], accuracy)
+    estimates = materialize(
+        amounts.groupBy("store_id").agg(
             F.count("*").alias("bills"),
-            *(estimates[position].alias(name) for position, name in enumerate(PERCENTILES)),
+            *(summary[place].try_cast(TOTAL).alias(name) for place, name in enumerate(PERCENTILES)),
+            F.exists(summary, lambda value: F.abs(value) >= BLURRED_FROM).alias("blurred"),
         )
     )
+    sharp, blurred = estimates.where("NOT blurred").drop("blurred"), estimates.where("blurred")
+    if blurred.isEmpty():
+        return sharp
+    return sharp.unionByName(_exact_percentiles(amounts.join(blurred, "store_id")))
+
+
+def _exact_percentiles(amounts: DataFrame) -> DataFrame:
+    counted = amounts.groupBy("store_id", "bills", "amount").count()
+    ranked = with_running(counted, "store_id", ["amount"], at_most=Total("count"))
+
+    def percentile(share: float) -> Column:
+        return F.min(F.when(F.col("at_most") >= share * F.col("bills"), F.col("amount")))
+
+    return ranked.groupBy("store_id", "bills").agg(
+        *(percentile(share).try_cast(TOTAL).alias(name) for name, share in PERCENTILES.items())
+    )
 
 
 def approx_heavy_equipment(
@@ -71,23 +91,16 @@ def approx_heavy_equipment(
 ) -> DataFrame:
     """Find every item that is on at least ``share`` of all lines, and estimate on how many.
 
-    Each task keeps a Misra-Gries summary of ``1 / error`` counters. Their sums fall short of the
-    true counts by less than ``error`` of all lines, however those are ordered or split, and no
+    Each task keeps a Misra-Gries summary of a few counters per ``1 / error``. The estimates exceed
+    the true counts by less than ``error`` of all lines, however those are ordered or split, and no
     item below ``share - error`` is returned.
     """
-    items = open_database(spark, source)["rental_lines"].select("equipment_id")
-    counters = math.ceil(1 / error)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            kept = pd.concat([kept, batch["equipment_id"].value_counts()]).groupby(level=0).sum()
-            if len(kept) > counters:
-                kept -= kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > 0]
-        if kept is not None:
-            yield pd.DataFrame({"equipment_id": kept.index, "lines": kept.to_numpy()})
-
-    summaries = items.mapInPandas(summarise, "equipment_id long, lines long")
-    merged = summaries.groupBy("equipment_id").agg(F.sum("lines").alias("line_estimate"))
-    return merged.where(F.col("line_estimate") >= (share - error) * items.count())
+    if not 0 < error <= share / 2:
+        raise ValueError("error must be positive and at most half of share")
+    most, counters = math.ceil(1 / (share - error)), math.ceil(3 / error)
+    summary = open_database(spark, source)["rental_lines"].agg(
+        F.expr(f"approx_top_k(equipment_id, {most}, {counters})").alias("top"),
+        F.count("*").alias("lines"),
+    )
+    items = summary.select("lines", F.inline("top").alias("equipment_id", "line_estimate"))
+    return items.where(F.col("line_estimate") / F.col("lines") >= share).drop("lines")

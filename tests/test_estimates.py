@@ -1,5 +1,6 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -7,6 +8,7 @@ from slopeledger import open_database
 from slopeledger.operators.billing import bills
 from slopeledger.operators.staffing import with_store
 from slopeledger.plans import estimates
+from tests.support import tables as t
 from tests.support.tables import query, rows_of
 
 
@@ -51,6 +53,21 @@ def test_percentiles_are_real_bills_close_to_their_rank(spark, source):
             assert bisect_right(amounts, row[name]) >= (quantile - 0.002) * row.bills
 
 
+def test_enormous_bills_keep_their_cents(spark, source_of):
+    source = source_of(
+        employees=[t.employee(1), t.employee(2, store_id=2)],
+        equipment=[t.item(1, "99999.99"), t.item(2, "0.01")],
+        rentals=[t.rental(1), t.rental(2), t.rental(3, employee_id=2)],
+        rental_lines=[*(t.line(n, 1, 2**32 - 3) for n in (1, 2)), t.line(2, 2), t.line(3, 2)],
+    )
+    lower, cents = Decimal("2147483431751635.35"), Decimal("0.05")
+
+    assert rows_of(estimates.approx_bill_percentiles(spark, source)) == [
+        (1, 2, lower, lower + cents, lower + cents),
+        (2, 1, cents, cents, cents),
+    ]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_heavy_items_are_found_though_rare_ones_overflow_the_summary(spark, partitions):
     # Item -2 is on exactly a thousandth of the lines and comes first, so it suffers every cut.
@@ -63,4 +80,4 @@ def test_heavy_items_are_found_though_rare_ones_overflow_the_summary(spark, part
     found = dict(estimates.approx_heavy_equipment(spark, {"rental_lines": lines}).collect())
 
     assert found.keys() == {-1, -2}
-    assert all(0 <= exact[item] - estimate <= 75 for item, estimate in found.items())
+    assert all(0 <= estimate - exact[item] <= 75 for item, estimate in found.items())
