@@ -13,6 +13,8 @@ from slopeledger.schema import MONEY, TIME, Field
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+_NESTED_VALUE = r'"\s*:\s*[\[{]'
+_BRACKET_OR_OTHER = r'[\[\]{}]|[^"\[\]{}]++'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
@@ -24,19 +26,51 @@ def parse_object(payload: Column) -> Column:
     """Map each field of a JSON object to its value as written; null unless it is one whole object.
 
     Two habits of ``from_json`` are worked around. It rewrites bare numbers (``5.50`` as ``5.5``,
-    large ones with an exponent), so they are quoted beforehand. And it ignores whatever follows
-    the first value, so the object is parsed in an array whose last element must be reached.
+    large ones with an exponent), arrays and objects, so they are quoted beforehand. And it ignores
+    whatever follows the first value, so the object is parsed in an array whose last element must
+    be reached.
     """
-    quoted = F.regexp_replace(payload, f"{_JSON_STRING}|{_JSON_NUMBER}", '"$1$2"')
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
 
     def unseal(objects: Column) -> Column:
         return F.when(F.get(objects, 1)["seal"] == seal, F.get(objects, 0))
 
-    # Passing the parsed value through a lambda evaluates it once, however often it is used.
-    return F.transform(F.array(parsed), unseal)[0]
+    def parse(text: Column) -> Column:
+        quoted = F.regexp_replace(text, f"{_JSON_STRING}|{_JSON_NUMBER}", '"$1$2"')
+        sealed = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+        parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
+        # Passing the parsed value through a lambda evaluates it once, however often it is used.
+        return F.transform(F.array(parsed), unseal)[0]
+
+    # Quoting a nested value would hide its faults, so those are looked for first.
+    nests = payload.rlike(_NESTED_VALUE) & parse(payload).isNotNull()
+    return parse(F.when(nests, _quote_nested(payload)).otherwise(payload))
+
+
+def _quote_nested(payload: Column) -> Column:
+    """A valid JSON object in which each array or object is replaced by a string of its text."""
+
+    def progress(depth: Column, offset: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), offset.alias("offset"), cuts.alias("cuts"))
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        # A value begins where the depth goes from 1 to 2, and ends just after it has gone back.
+        more = F.array_append(state["cuts"], state["offset"] + 2 - depth)
+        cuts = F.when(depth + state["depth"] == 3, more).otherwise(state["cuts"])
+        return progress(depth, state["offset"] + F.length(token), cuts)
+
+    def rejoin(state: Column) -> Column:
+        def piece(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(state["cuts"], number + 1), state["offset"])
+            text = F.substring(payload, start + 1, end - start)
+            quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+            return F.when(number % 2 == 1, quoted).otherwise(text)
+
+        return F.array_join(F.transform(state["cuts"], piece), "")
+
+    tokens = F.regexp_extract_all(payload, F.lit(f"{_JSON_STRING}|{_BRACKET_OR_OTHER}"), 0)
+    return F.aggregate(tokens, progress(F.lit(0), F.lit(0), F.lit([0])), advance, rejoin)
 
 
 def is_whole_number(text: Column) -> Column:

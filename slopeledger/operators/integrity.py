@@ -26,9 +26,20 @@ def check_predicate(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~condition)
 
 
-def check_enum(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """The rows whose ``column`` is none of ``values``, ignoring case and trailing spaces."""
-    return rows.where(not_listed(F.col(column), values))
+def check_enum(rows: DataFrame, table: Table) -> DataFrame:
+    """Each row once for each ``bad_value`` that the list of its ``column_name`` does not allow.
+
+    Case and trailing spaces make no difference, and null passes.
+    """
+    unlisted = {
+        field.name: F.when(not_listed(F.col(field.name), field.values), F.col(field.name))
+        for field in table.fields
+        if field.values
+    }
+    findings = F.map_from_arrays(F.lit(list(unlisted)), F.array(*unlisted.values()))
+    return rows.select("*", F.explode(findings).alias("column_name", "bad_value")).dropna(
+        subset="bad_value"
+    )
 
 
 def check_type_bounds(rows: DataFrame, table: Table) -> DataFrame:
@@ -128,17 +139,12 @@ def _table_findings(rows: DataFrame, table: Table) -> DataFrame:
     def labelled(faulty: DataFrame, **labels: str) -> DataFrame:
         return faulty.withColumns({name: F.lit(label) for name, label in labels.items()})
 
-    keys = ",".join(table.key)
+    repeated = repeated_keys(rows, table.key)
     found = [
-        labelled(check_not_null(rows, table.required), problem="missing"),
-        labelled(repeated_keys(rows, table.key), problem="duplicate", column_name=keys),
+        _broken_row_rules(rows, table),
+        labelled(repeated, problem="duplicate", column_name=",".join(table.key)),
     ]
-    if any(field.is_bounded for field in table.fields):
-        found.append(check_type_bounds(rows, table))
     for field in table.fields:
-        if field.values:
-            unlisted = check_enum(rows, field.name, field.values)
-            found.append(labelled(unlisted, problem="bad_enum", column_name=field.name))
         if field.unique:
             texts = rows.select(*table.key, comparison_key(F.col(field.name)).alias("text"))
             shared = with_group_size(texts, ["text"], *table.key).where("group_size > 1")
@@ -146,3 +152,23 @@ def _table_findings(rows: DataFrame, table: Table) -> DataFrame:
     return labelled(union_all(found), table_name=table.name).select(
         "table_name", "problem", "column_name", F.concat_ws(",", *table.key).alias("subject")
     )
+
+
+def _broken_row_rules(rows: DataFrame, table: Table) -> DataFrame:
+    """The key, ``column_name`` and ``problem`` of every faulty value, in one pass."""
+    problems = []
+    for field in table.fields:
+        value = F.col(field.name)
+        if field.required:
+            problems.append((field.name, F.when(value.isNull(), "missing")))
+        if field.is_bounded:
+            problems.append((field.name, bounds_problem(value, field)))
+        if field.values:
+            problems.append((field.name, F.when(not_listed(value, field.values), "bad_enum")))
+    names, tests = zip(*problems)
+    findings = F.inline(F.arrays_zip(F.lit(list(names)), F.array(*tests)))
+    return (
+        rows.where(F.isnotnull(F.coalesce(*tests)))
+        .select(*table.key, findings.alias("column_name", "problem"))
+        .dropna(subset="problem")
+    )

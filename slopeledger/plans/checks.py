@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopeledger.functions.payload import parse_value
-from slopeledger.functions.rules import all_matches, not_listed
+from slopeledger.functions.rules import all_matches
 from slopeledger.operators import audit, cascades, integrity
 from slopeledger.operators.changes import append_rows
 from slopeledger.operators.grouping import union_all, with_known
@@ -97,19 +97,16 @@ def check_unique_emails(spark: SparkSession, source: Source) -> DataFrame:
 def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Each uploaded category or brand that is not listed, and each score that is not 0 to 5."""
     db = open_database(spark, source)
-    items = _payload_texts(db, "EQUIPMENT").select(
-        "import_id",
-        *(
-            F.when(not_listed(F.col(field.name), field.values), F.col(field.name)).alias(field.name)
-            for field in EQUIPMENT.fields
-            if field.values
-        ),
-    )
+    items = integrity.check_enum(_payload_texts(db, "EQUIPMENT"), EQUIPMENT)
     score = parse_value(F.col("rating"), RATINGS.field("rating"))
     is_score = score.between(*SCORES).eqNullSafe(True)
-    scores = integrity.check_predicate(_payload_texts(db, "RATING").drop("review"), is_score)
-    bad_values = union_all([items, scores]).unpivot("import_id", None, "field_name", "bad_value")
-    return bad_values.dropna().distinct()
+    rated = _payload_texts(db, "RATING").dropna(subset="rating")
+    scores = integrity.check_predicate(rated, is_score)
+    return (
+        items.select("import_id", F.col("column_name").alias("field_name"), "bad_value")
+        .union(scores.select("import_id", F.lit("rating"), "rating"))
+        .distinct()
+    )
 
 
 def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
@@ -170,18 +167,20 @@ def check_stored_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Audit the stored tables against every declared rule, counting violations per table and kind.
 
     Parquet enforces none of the rules, so this is the test to run after an export or a change.
-    Orphans count once per missing id, and a table without rows is not listed.
+    Orphans count once per missing id, and every table that is there is listed, even if empty.
     """
     db = open_database(spark, source)
     stored = [table.name for table in STORED_TABLES if table.name in db]
-    rows = (db[name].select(F.lit(name).alias("table_name")) for name in stored)
-    problem = F.col("problem")
+    sizes = (
+        db[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in stored
+    )
     return (
-        union_all([*rows, integrity.check_database(db)])
+        union_all([*sizes, integrity.check_database(db)])
         .groupBy("table_name")
         .agg(
-            F.count_if(problem.isNull()).alias("row_count"),
-            *(F.count_if(problem == name).alias(name) for name in integrity.PROBLEMS),
+            F.sum("row_count").alias("row_count"),
+            *(F.count_if(F.col("problem") == name).alias(name) for name in integrity.PROBLEMS),
         )
     )
 

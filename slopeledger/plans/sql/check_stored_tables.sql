@@ -58,6 +58,9 @@ missing_ids(table_name, id) AS (
 findings AS (
     SELECT table_name, unnest(list_append(problems, 'row')) AS finding FROM judged
     UNION ALL SELECT table_name, 'orphan' FROM missing_ids WHERE id IS NOT NULL
+    UNION ALL
+    SELECT unnest(['shops', 'employees', 'renters', 'equipment', 'rentals', 'rental_lines',
+                   'ratings', 'rental_log']), 'present'
 )
 PIVOT findings
 ON finding IN (

@@ -26,7 +26,7 @@ def test_only_one_complete_object_is_a_payload(spark):
         *(None, "", " ", "null", "7", '"a"', "[]", '[{"a": 1}]', "see attachment"),
         *('{"a": 1', '{"a": 1,}', "{'a': 1}", "{1: 2}", '{"a": 007}', '{"a": NaN}', '{"a": 1.}'),
         *('{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', '{},{"seal": "1"}]'),
-        '{"a": "\n"}',
+        *('{"a": "\n"}', '{"a": [1,]}', '{"a": [1}}'),
     ]
 
     assert applied(spark, payload.parse_object, broken) == dict.fromkeys(broken)
@@ -38,6 +38,7 @@ def test_values_are_kept_as_written(spark):
         " {}\n": {},
         '{"a": 5.50, "b": 1e3 , "c": 100000000.0}': {"a": "5.50", "b": "1e3", "c": "100000000.0"},
         '{"a": null, "A": true, "b": "1, 2}\\\\"}': {"a": None, "A": "true", "b": "1, 2}\\"},
+        '{"a":[1.50, {"é": "]\\""}],"b": {} }': {"a": '[1.50, {"é": "]\\""}]', "b": "{}"},
         f'{{"a": "{long_text}"}}': {"a": "\n" * 50_000},
     }
 
