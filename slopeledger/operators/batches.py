@@ -3,12 +3,13 @@
 Till rows have the layout of ``desk_feed``. Their effect is a set of *changes*, in which
 
 * ``new_<table>`` holds rows to append to a stored table,
-* ``billed_payments`` holds payments that replace those of their rentals, and
+* ``billed_payments`` holds bills that replace those of their rentals, and
 * a stored table's own name holds its whole next version.
 """
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +18,9 @@ from slopeledger.functions.money import fits_money
 from slopeledger.functions.rules import first_match
 from slopeledger.functions.seasons import agreed_days, start_of_rental
 from slopeledger.operators import audit, billing
-from slopeledger.operators.changes import (
-    append_rows,
-    apply_defaults,
-    replace_by_key,
-    update_from_join,
-)
+from slopeledger.operators.changes import append_rows, apply_defaults, update_from_join
 from slopeledger.operators.grouping import last_per_key, union_all
-from slopeledger.operators.ordering import assign_ids
+from slopeledger.operators.ordering import assign_ids, next_id
 from slopeledger.schema import DESK_FEED, PAYMENTS, RENTAL_LINES, RENTAL_LOG, RENTALS, STORED_TABLES
 from slopeledger.sources.database import Database
 from slopeledger.sources.incoming import TILL_COLUMNS, is_well_formed, of_type
@@ -55,6 +51,12 @@ class FirstIds:
         return cls(audit.next_log_id(db), billing.next_payment_id(db))
 
 
+def next_rental_id(db: Database) -> int:
+    """An id above those of all rentals, and above any that a stray line or log row refers to."""
+    holders = (name for name in ("rentals", "rental_lines", "rental_log") if name in db)
+    return next_id(union_all(db[name].select("rental_id") for name in holders), "rental_id")
+
+
 def number_entries(rows: DataFrame, *leading: str) -> DataFrame:
     """Add ``entry_no`` from 0: by ``leading`` columns, then rentals, lines, returns, then arrival.
 
@@ -225,17 +227,26 @@ def _items_by_batch(history: DataFrame, rentals: DataFrame, equipment: DataFrame
 
 
 def with_changes(db: Database, changes: Mapping[str, DataFrame]) -> Database:
-    """The stored tables after a set of changes. Entries with any other name are ignored."""
+    """The stored tables after a set of changes. Entries with any other name are ignored.
+
+    Only a new line changes a bill. So where ``db`` has no payments and prices or lines change, its
+    rentals are billed as they stood before.
+    """
     changed = {}
     for name in (table.name for table in STORED_TABLES):
         if name in changes:
             changed[name] = changes[name]
         elif f"new_{name}" in changes:
-            stored = billing.payments(db) if name == "payments" else db[name]
-            changed[name] = append_rows(stored, changes[f"new_{name}"])
+            added = changes[f"new_{name}"]
+            stored = billing.payments(db) if name == "payments" else db.get(name, added.limit(0))
+            changed[name] = append_rows(stored, added)
     if "billed_payments" in changes:
         billed = last_per_key(changes["billed_payments"], ["rental_id"], "payment_id")
-        changed["payments"] = replace_by_key(billing.payments(db), billed, ["rental_id"])
+        changed["payments"] = billing.replace_bills(billing.payments(db), billed)
+    # A job that rewrites the rentals either publishes payments or leaves every amount as it is.
+    if changed.keys() & {"equipment", "rental_lines"} and "rentals" not in changes:
+        if {"rentals", "rental_lines", "equipment"} <= db.keys():
+            db = db.with_deferred(payments=partial(billing.payments, db))
     return db.with_tables(**changed)
 
 
@@ -247,9 +258,13 @@ def apply_batch(
 ) -> Database:
     """Validate, append, bill, log and move stock for new rows as one batch, all or nothing.
 
-    Each input has the columns of its type of till row. Lines are entered at the current time.
+    Each input has the columns of its type of till row. Rentals that come without a ``rental_id``
+    column get the next free ids, in order of their start. Lines are entered at the current time.
     Returns the next tables, or raises ``BatchRefused``.
     """
+    if rentals is not None and "rental_id" not in rentals.columns:
+        order = ["start_date", "return_date", "customer_id", "employee_id"]
+        rentals = assign_ids(rentals, order, "rental_id", next_rental_id(db))
     given = [
         rows.select(*columns, F.lit(row_type).alias("row_type"))
         for (row_type, columns), rows in zip(TILL_COLUMNS.items(), (rentals, lines, returns))

@@ -4,15 +4,31 @@ A rental's bill is the daily price of all its lines times the agreed days. There
 charge, late fee or refund, and a rental without a line of known equipment has no bill.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slopeledger.functions.money import fits_money
 from slopeledger.functions.seasons import agreed_days, start_of_rental
-from slopeledger.operators.changes import apply_defaults, replace_by_key
+from slopeledger.operators.changes import append_rows, apply_defaults, replace_by_key
 from slopeledger.operators.grouping import only_keys
 from slopeledger.operators.ordering import assign_ids, next_id
-from slopeledger.schema import PAYMENTS, TOTAL
+from slopeledger.schema import BILL, EXTRA, PAYMENTS, TOTAL
 from slopeledger.sources.database import Database
+from slopeledger.sources.scratch import materialize
+
+
+class Billing(NamedTuple):
+    """Rows of the payments table, and the bills that were ``refused`` as too large for one."""
+
+    payments: DataFrame
+    refused: DataFrame
+
+
+def is_bill() -> Column:
+    """Whether a payment is its rental's bill, and not an extra sum."""
+    return ~F.col("kind").eqNullSafe(EXTRA)
 
 
 def line_rate() -> Column:
@@ -65,9 +81,16 @@ def as_payments(billed: DataFrame, first_id: int = 1) -> DataFrame:
     return apply_defaults(assign_ids(rows, ["rental_id"], "payment_id", first_id), PAYMENTS)
 
 
+def charge(db: Database, first_id: int = 1) -> Billing:
+    """Bill all rentals of ``db`` as new business. Only the accepted bills are numbered."""
+    billed = materialize(bills(db).select("rental_id", "payment_date", "amount"))
+    fits = fits_money(F.col("amount"))
+    return Billing(as_payments(billed.where(fits), first_id), billed.where(~fits))
+
+
 def payments(db: Database) -> DataFrame:
     """The payments table. A source without one is billed at its current prices."""
-    return db["payments"] if "payments" in db else as_payments(bills(db))
+    return apply_defaults(db["payments"], PAYMENTS) if "payments" in db else as_payments(bills(db))
 
 
 def next_payment_id(db: Database) -> int:
@@ -75,17 +98,37 @@ def next_payment_id(db: Database) -> int:
     return next_id(db["payments"], "payment_id") if "payments" in db else db["rentals"].count() + 1
 
 
+def billed_rentals(db: Database) -> DataFrame:
+    """Each rental that has a bill in ``payments(db)``, with its ``payment_date`` and ``amount``."""
+    if "payments" not in db:
+        return bills(db).select(*db["rentals"].columns, "payment_date", "amount")
+    per_rental = payments(db).where(is_bill()).groupBy("rental_id")
+    billed = per_rental.agg(
+        F.min("payment_date").alias("payment_date"), F.sum("amount").alias("amount")
+    )
+    return db["rentals"].join(billed, "rental_id")
+
+
 def paid_rentals(db: Database) -> DataFrame:
-    """One row per row of ``payments(db)``: the rental, ``payment_date`` and ``amount``."""
-    paid = db["rentals"].join(db["payments"], "rental_id") if "payments" in db else bills(db)
-    return paid.select(*db["rentals"].columns, "payment_date", "amount")
+    """One row per row of ``payments(db)``: the rental, ``payment_date``, ``amount``, ``kind``."""
+    if "payments" not in db:
+        return billed_rentals(db).withColumn("kind", F.lit(BILL))
+    return db["rentals"].join(payments(db).drop("payment_id"), "rental_id")
+
+
+def replace_bills(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The payments with ``fresh`` in place of their rentals' bills. Extra payments stay."""
+    return append_rows(
+        replace_by_key(stored.where(is_bill()), fresh, ["rental_id"]), stored.where(~is_bill())
+    )
 
 
-def derive_payments(db: Database, new_lines: DataFrame) -> DataFrame:
+def derive_payments(db: Database, new_lines: DataFrame) -> Billing:
     """The payments table after ``new_lines``, which ``db`` holds already, have been billed.
 
-    Each rental that gained a line is billed again over all its lines at the current prices, and
-    the bill replaces its payments. Other rentals keep theirs, even if prices have changed since.
+    Each rental that gained a line is billed again over all its lines at the current prices. Other
+    rentals keep their bill, even if prices have changed since. So does one whose new bill is
+    refused.
     """
-    fresh = as_payments(bills(only_rentals(db, new_lines)), next_payment_id(db))
-    return replace_by_key(payments(db), fresh, ["rental_id"])
+    fresh, refused = charge(only_rentals(db, new_lines), next_payment_id(db))
+    return Billing(replace_bills(payments(db), fresh), refused)

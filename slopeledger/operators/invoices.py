@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slopeledger.functions.money import in_euros
 from slopeledger.functions.seasons import agreed_days
-from slopeledger.operators.billing import item_lines, line_rate, paid_rentals
+from slopeledger.operators.billing import billed_rentals, item_lines, line_rate
 from slopeledger.schema import TOTAL
 from slopeledger.sources.database import Database
 
@@ -30,8 +30,8 @@ def _total_price(daily_rate: Column) -> Column:
 
 
 def invoice_header(db: Database) -> DataFrame:
-    """The customer, dates and printed total of every payment."""
-    return _as_headers(paid_rentals(db).join(db["renters"], "customer_id"))
+    """The customer, dates and printed bill of every billed rental. Extra payments do not count."""
+    return _as_headers(billed_rentals(db).join(db["renters"], "customer_id"))
 
 
 def invoice_details(db: Database) -> DataFrame:
@@ -41,7 +41,7 @@ def invoice_details(db: Database) -> DataFrame:
 
 
 def invoice_documents(db: Database) -> DataFrame:
-    """One row per billed rental: its header, and the ``invoice_lines`` that add up to its total."""
+    """Each row of ``invoice_header``, with its rows of ``invoice_details`` as ``invoice_lines``."""
     # Lists do not shrink when they are built before the shuffle, so the lines are moved first.
     per_rental = item_lines(db).repartition("rental_id").groupBy("rental_id")
     contents = per_rental.agg(
@@ -52,9 +52,15 @@ def invoice_documents(db: Database) -> DataFrame:
     def priced(line: Column) -> Column:
         return line.withField("total_price", _total_price(line.quantity * line.price_per_day))
 
-    rentals = db["rentals"].join(db["renters"], "customer_id").join(contents, "rental_id")
-    billed = rentals.withColumn("amount", _total_price(F.col("daily_rate")))
-    return _as_headers(billed, F.transform("lines", priced).alias("invoice_lines"))
+    if "payments" in db:
+        rentals = billed_rentals(db).join(db["renters"], "customer_id")
+        billed = rentals.join(contents, "rental_id", "left")
+    else:
+        # The lines are gathered anyway, so they are not read a second time for the bill.
+        rentals = db["rentals"].join(db["renters"], "customer_id").join(contents, "rental_id")
+        billed = rentals.withColumn("amount", F.col("daily_rate") * agreed_days())
+    lines = F.coalesce(F.transform("lines", priced), F.array())
+    return _as_headers(billed, lines.alias("invoice_lines"))
 
 
 def register_views(db: Database) -> None:

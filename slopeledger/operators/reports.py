@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from slopeledger.functions.money import percent_change, rounded_ratio
 from slopeledger.functions.seasons import FIRST_SEASON, SECOND_SEASON, Season, agreed_days
+from slopeledger.operators.billing import is_bill
 from slopeledger.schema import TOTAL
 from slopeledger.sources.database import Database
 
@@ -50,8 +51,8 @@ def most_rented_category(db: Database, k: int | None = 1) -> DataFrame:
 
 
 def rental_averages(paid: DataFrame) -> DataFrame:
-    """One row with the mean agreed days and the mean amount of paid rentals."""
-    return paid.agg(
+    """One row with the mean agreed days and the mean bill of billed rentals."""
+    return paid.where(is_bill()).agg(
         rounded_ratio(F.sum(agreed_days()), F.count("*"), MEAN_OF_COUNTS),
         rounded_ratio(F.sum("amount"), F.count("*"), MEAN_OF_MONEY),
     ).toDF("avg_rental_duration", "avg_payment_amount")

@@ -21,9 +21,21 @@ from slopeledger.functions.rules import (
 from slopeledger.functions.text import comparison_key
 from slopeledger.operators import audit, billing
 from slopeledger.operators.changes import append_rows, apply_defaults, default_value, delete_by_key
-from slopeledger.operators.grouping import with_known
+from slopeledger.operators.grouping import union_all, with_known
 from slopeledger.operators.ordering import assign_ids, next_id
-from slopeledger.schema import FOREIGN_KEYS, MONEY, PAYMENTS, RENTAL_LOG, RENTERS, TABLES, Field
+from slopeledger.schema import (
+    EMPLOYEES,
+    EXTRA,
+    FOREIGN_KEYS,
+    MONEY,
+    PAYMENTS,
+    RENTAL_LOG,
+    RENTERS,
+    SHOPS,
+    TABLES,
+    Field,
+    Table,
+)
 from slopeledger.sources import incoming
 from slopeledger.sources.database import Database, Source, open_database
 from slopeledger.sources.outputs import publishing
@@ -83,6 +95,7 @@ def load_manual_payments(
             {
                 "payment_id": F.col("entry_no") + billing.next_payment_id(db),
                 "log_id": F.col("entry_no") + audit.next_log_id(db),
+                "kind": F.lit(EXTRA),
             }
         )
         out.write_all(
@@ -93,6 +106,41 @@ def load_manual_payments(
     return _loaded_values(verdicts, "PAYMENT").withColumn("amount", F.col("amount").cast(MONEY))
 
 
+def load_stores_and_staff(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Load stores and then employees into empty tables, and give each row's status and store.
+
+    Stores get ids from 1 in the order of the ids they came with. Employees keep their ids and
+    follow their store, or are refused if it was. Managers are neither checked nor changed.
+    """
+    db = open_database(spark, source)
+
+    def judged(table: Table, rows: DataFrame, **faults: Column) -> DataFrame:
+        too_long = _out_of_bounds([field for field in table.fields if field.max_length])
+        status = first_match({"too_long": too_long, **faults})
+        return rows.withColumns(
+            {"table_name": F.lit(table.name), "given_id": F.col(*table.key), "status": status}
+        )
+
+    shops = judged(SHOPS, db["shops"], range=_out_of_bounds(SHOPS.fields))
+    ids = assign_ids(shops.where(is_accepted()).select("store_id"), ["store_id"], "new_id")
+    orphan = F.isnotnull("store_id") & F.isnull("new_id")
+    tables = {
+        SHOPS: shops.join(ids, "store_id", "left"),
+        EMPLOYEES: judged(EMPLOYEES, db["employees"].join(ids, "store_id", "left"), orphan=orphan),
+    }
+    store_id = F.when(is_accepted(), F.col("new_id"))
+    loaded = {
+        table.name: rows.where(is_accepted()).withColumn("store_id", store_id).select(table.columns)
+        for table, rows in tables.items()
+    }
+    verdicts = union_all(tables.values())
+    with publishing(spark, output_dir) as out:
+        out.write_all(**loaded, quarantine=verdicts.where(~is_accepted()).drop("new_id"))
+    return verdicts.select("table_name", "given_id", "status", store_id.alias("store_id"))
+
+
 def _out_of_bounds(fields: Sequence[Field]) -> Column:
     problems = [bounds_problem(F.col(field.name), field) for field in fields if field.is_bounded]
     return F.isnotnull(F.coalesce(*problems))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopeledger.functions.money import fits_money
 from slopeledger.functions.seasons import agreed_days
 from slopeledger.operators import admission, billing, pricing
 from slopeledger.operators.changes import append_rows, apply_defaults
-from slopeledger.operators.grouping import skew_join
+from slopeledger.operators.grouping import skew_join, union_all
 from slopeledger.schema import MONEY, RENTAL_LINES, TOTAL
 from slopeledger.sources.database import Source, open_database
 from slopeledger.sources.outputs import publishing
@@ -18,12 +17,9 @@ def derive_payments(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one payment per billed rental. Bills too large for a payment go to ``quarantine``."""
-    billed = billing.as_payments(billing.bills(open_database(spark, source)))
-    fits = fits_money(F.col("amount"))
+    payments, refused = billing.charge(open_database(spark, source))
     with publishing(spark, output_dir) as out:
-        written = out.write_all(
-            payments=billed.where(fits), quarantine=billed.where(~fits).drop("payment_id")
-        )
+        written = out.write_all(payments=payments, quarantine=refused)
     return written["payments"].select(
         "rental_id", "payment_id", "payment_date", F.col("amount").cast(MONEY)
     )
@@ -35,7 +31,8 @@ def rebill_touched_rentals(
     """Bill again, at the newly requested prices, the stored rentals that the tills add lines to.
 
     Publishes the new prices and lines, ``payments_before`` and ``payments``, and gives each
-    rental's amount in both. All other rentals keep their payment, id included.
+    rental's bill in both. All other rentals keep their payment, id included. A bill that is too
+    large for a payment changes none, and goes to ``quarantine`` with the new lines behind it.
     """
     db = open_database(spark, source)
     gained = materialize(
@@ -43,30 +40,38 @@ def rebill_touched_rentals(
         .join(db["equipment"], "equipment_id", "left_semi")
         .join(db["rentals"], "rental_id", "left_semi")
     )
+    first, *unpaid = [billing.payments(db)] if "payments" in db else billing.charge(db)
     with publishing(spark, output_dir) as out:
         written = out.write_all(
-            payments_before=billing.payments(db),
+            payments_before=first,
             equipment=pricing.repriced(db["equipment"], pricing.price_changes(db)),
-            new_rental_lines=apply_defaults(gained, RENTAL_LINES, now=F.col("received_at")),
         )
-        before = written["payments_before"]
         changed = db.with_tables(
-            payments=before,
+            payments=written["payments_before"],
             equipment=written["equipment"],
             rental_lines=append_rows(db["rental_lines"], gained),
         )
-        after = out.write("payments", billing.derive_payments(changed, gained))
-
-    def per_rental(payments: DataFrame, amount: str, last_id: str) -> DataFrame:
-        return payments.groupBy("rental_id").agg(
-            F.sum("amount").cast(TOTAL).alias(amount), F.max("payment_id").alias(last_id)
+        second, refused = billing.derive_payments(changed, gained)
+        billed_lines = gained.join(refused, "rental_id", "left_anti")
+        written |= out.write_all(
+            payments=second,
+            new_rental_lines=apply_defaults(billed_lines, RENTAL_LINES, now=F.col("received_at")),
+            quarantine=union_all([refused.join(gained, "rental_id"), *unpaid]),
         )
 
-    rebilled = ~F.col("new_id").eqNullSafe(F.col("old_id"))
-    return (
-        per_rental(after, "amount", "new_id")
-        .join(per_rental(before, "old_amount", "old_id"), "rental_id", "left")
-        .select("rental_id", "old_amount", "amount", rebilled.alias("rebilled"))
+    def bills_in(table: str, amount: str, payment_id: str) -> DataFrame:
+        bills = written[table].where(billing.is_bill()).select("rental_id", "amount", "payment_id")
+        return bills.toDF("rental_id", amount, payment_id)
+
+    history = [
+        bills_in("payments_before", "old_amount", "old_id"),
+        bills_in("payments", "amount", "new_id"),
+        written["quarantine"].select("rental_id", F.lit(True).alias("refused")),
+    ]
+    return union_all(history).groupBy("rental_id").agg(
+        *(F.sum(name).try_cast(MONEY).alias(name) for name in ("old_amount", "amount")),
+        (~F.max("new_id").eqNullSafe(F.max("old_id"))).alias("rebilled"),
+        (F.count("refused") > 0).alias("refused"),
     )
 
 

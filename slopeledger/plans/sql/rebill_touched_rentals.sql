@@ -28,6 +28,8 @@ new_bills AS (
     JOIN prices USING (equipment_id) JOIN rentals USING (rental_id)
     GROUP BY rental_id HAVING count(feed_id) > 0
 )
-SELECT rental_id, b.amount::DECIMAL(20, 2) AS old_amount,
-       coalesce(n.amount, b.amount)::DECIMAL(20, 2) AS amount, n.amount IS NOT NULL AS rebilled
+SELECT rental_id, if(abs(b.amount) < 100000000, b.amount, NULL)::DECIMAL(10, 2) AS old_amount,
+       if(abs(n.amount) < 100000000, n.amount, old_amount)::DECIMAL(10, 2) AS amount,
+       coalesce(abs(n.amount) < 100000000, false) AS rebilled,
+       greatest(abs(b.amount), abs(n.amount)) >= 100000000 AS refused
 FROM bills b FULL JOIN new_bills n USING (rental_id)

@@ -6,18 +6,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopeledger.functions.money import fits_money
-from slopeledger.functions.rules import ACCEPTED, any_null, first_match, is_accepted
-from slopeledger.functions.seasons import agreed_days, start_of_rental
-from slopeledger.operators import admission, audit, batches, billing, stock
+from slopeledger.functions.rules import ACCEPTED, first_match, is_accepted
+from slopeledger.functions.seasons import start_of_rental
+from slopeledger.operators import admission, audit, batches, stock
 from slopeledger.operators.changes import apply_defaults
+from slopeledger.operators.checkouts import first_announcements, judge_checkouts
 from slopeledger.operators.grouping import skew_join, union_all, with_known
-from slopeledger.operators.ordering import assign_ids
-from slopeledger.schema import MONEY, PAYMENTS, RENTAL_LOG, UNSIGNED
+from slopeledger.operators.ordering import assign_ids, next_id
+from slopeledger.schema import PAYMENTS, RENTAL_LOG
 from slopeledger.sources.database import Database, Source, no_rows, open_database
-from slopeledger.sources.incoming import TILL_REQUIRED, of_type, till_rows
+from slopeledger.sources.incoming import of_type, till_rows
 from slopeledger.sources.outputs import OutputFolder, publishing
-from slopeledger.sources.scratch import materialize, temporary_steps
+from slopeledger.sources.scratch import concurrently, materialize, temporary_steps
 
 RECEIPTS = "batch_no int, status string, billed decimal(20,2), stock_after bigint"
 
@@ -28,7 +28,8 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
     An accepted batch appends its rentals, lines and log events, replaces the payments of the
     rentals that gained lines, and moves stock. A refused one leaves only its ``violations``. A
     batch's changes and its receipt are published together, and a later run skips the batches that
-    have a receipt. ``database.tables_after`` reads the resulting tables.
+    have a receipt and goes on with fresh ids, whether or not its feed still holds them.
+    ``database.tables_after`` reads the resulting tables.
 
     All pending batches are tried in one pass, and only those after a refusal are tried again.
     """
@@ -36,12 +37,16 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     no_receipts = no_rows(spark, RECEIPTS)
 
-    entries = batches.number_entries(db["desk_feed"].distinct(), "batch_no")
-    first_ids = batches.FirstIds.after(db)
-    uploaded = {row.batch_no for row in entries.select("batch_no").distinct().collect()}
-    done = {row.batch_no for row in output.accumulated("receipts", no_receipts).collect()}
+    done = [row.batch_no for row in output.accumulated("receipts", no_receipts).collect()]
+    feed = db["desk_feed"].where(~F.col("batch_no").isin(done))
+    pending = ahead = sorted(row.batch_no for row in feed.select("batch_no").distinct().collect())
+    if pending:
+        entries, first_ids = concurrently(
+            spark,
+            entries=lambda: batches.number_entries(feed.distinct(), "batch_no"),
+            first_ids=lambda: _free_ids(db, output),
+        ).values()
 
-    pending = ahead = sorted(uploaded - done)
     while pending:
         state = db.with_tables(
             rentals=output.accumulated("new_rentals", db["rentals"]),
@@ -64,6 +69,19 @@ def apply_batches(spark: SparkSession, source: Source, output_dir: str | None =
     return output.accumulated("receipts", no_receipts).orderBy("batch_no")
 
 
+def _free_ids(db: Database, output: OutputFolder) -> batches.FirstIds:
+    """The first ids that neither the source nor an earlier run has used."""
+    stored = batches.FirstIds.after(db)
+    if not output.last_number():
+        return stored
+    log = output.accumulated("new_rental_log", no_rows(output.spark, RENTAL_LOG.schema))
+    payments = output.accumulated("billed_payments", no_rows(output.spark, PAYMENTS.schema))
+    return batches.FirstIds(
+        max(stored.log_id, next_id(log, "log_id")),
+        max(stored.payment_id, next_id(payments, "payment_id")),
+    )
+
+
 def _settled(tried: list[int], refusals: dict[int, str]) -> dict[int, str]:
     """The statuses that a trial has proved. Later batches were tried on top of a refused one."""
     statuses = {}
@@ -106,7 +124,7 @@ def checkout_rentals(
         return union_all([heads, skew_join(lines, first, "rental_id")])
 
     with publishing(spark, output_dir) as out:
-        verdicts = out.write("verdicts", _judge_checkouts(db, feed))
+        verdicts = out.write("verdicts", judge_checkouts(db, feed))
         accepted = batches.number_entries(rows_of(verdicts.where(is_accepted())))
         rentals = accepted.where(F.col("row_type") == "RENTAL")
         first_ids = batches.FirstIds.after(db)
@@ -124,60 +142,6 @@ def checkout_rentals(
     return verdicts
 
 
-def _first_announcements(feed: DataFrame) -> DataFrame:
-    """Per ``rental_id``, the ``feed_id`` of its first RENTAL row, as ``announced``."""
-    return of_type(feed, "RENTAL").groupBy("rental_id").agg(F.min("feed_id").alias("announced"))
-
-
-def _judge_checkouts(db: Database, feed: DataFrame) -> DataFrame:
-    per_item = (
-        of_type(feed, "LINE")
-        .groupBy("rental_id", "equipment_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.bool_or(any_null(TILL_REQUIRED["LINE"])).alias("incomplete"),
-            F.max("quantity").alias("quantity"),
-        )
-    )
-    per_rental = (
-        per_item.join(db["equipment"], "equipment_id", "left")
-        .groupBy("rental_id")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum(billing.line_rate()).alias("daily_rate"),
-            F.bool_or("incomplete").alias("incomplete_line"),
-            F.bool_or(F.col("line_count") > 1).alias("repeated_item"),
-            F.bool_or(F.col("price_per_day").isNull()).alias("unknown_item"),
-            F.bool_or(~F.col("quantity").between(*UNSIGNED)).alias("out_of_range"),
-            F.bool_or(F.col("quantity") > F.col("stock")).alias("oversold"),
-        )
-    )
-    summaries = _first_announcements(feed).join(per_rental, "rental_id", "left")
-
-    checkouts = of_type(feed, "RENTAL")
-    checkouts = with_known(checkouts, db["renters"], ["customer_id"], "known_customer")
-    checkouts = with_known(checkouts, db["employees"], ["employee_id"], "known_employee")
-    summaries = with_known(summaries, db["rentals"], ["rental_id"], "stored")
-    amount = F.col("daily_rate") * agreed_days()
-    announced_before = F.col("announced") < F.col("feed_id")
-    status = first_match(
-        {
-            "missing": any_null(TILL_REQUIRED["RENTAL"]) | F.col("incomplete_line"),
-            "duplicate": F.col("stored") | announced_before | F.col("repeated_item"),
-            "orphan": ~F.col("known_customer") | ~F.col("known_employee") | F.col("unknown_item"),
-            "range": F.col("out_of_range") | ~fits_money(amount),
-            "oversold": F.col("oversold"),
-        }
-    )
-    return skew_join(checkouts, summaries, "rental_id", "left").select(
-        "feed_id",
-        "rental_id",
-        status.alias("status"),
-        F.zeroifnull("line_count").alias("line_count"),
-        F.when(status == ACCEPTED, amount).cast(MONEY).alias("amount"),
-    )
-
-
 def record_returns(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Log the tills' returns and restock their lines; give each return's status and units.
 
@@ -194,7 +158,7 @@ def record_returns(spark: SparkSession, source: Source, output_dir: str | None =
         {"missing": F.col("time_stamp").isNull(), "orphan": F.col("rental_id").isNotNull() & ~known}
     )
     judged = materialize(
-        skew_join(marked, _first_announcements(feed), "rental_id", "left").select(
+        skew_join(marked, first_announcements(feed), "rental_id", "left").select(
             *returns.columns, status.alias("status")
         )
     )

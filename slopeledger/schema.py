@@ -21,11 +21,13 @@ DATE = DateType()
 TIME = TimestampNTZType()
 MONEY = DecimalType(10, 2)
 TOTAL = DecimalType(20, 2)
+ANY_AMOUNT = DecimalType(38, 2)
 
 # The values that the listed columns allow.
 CATEGORIES = ("HELMET", "GOGGLES", "SKIS", "SKI BOOTS", "SNOWBOARD", "SNOWBOARD BOOTS")
 BRANDS = ("SALOMON", "ATOMIC", "HEAD", "ROSSIGNOL")
 EVENT_TYPES = ("RENTAL", "RETURN", "PAYMENT")
+BILL, EXTRA = PAYMENT_KINDS = ("BILL", "EXTRA")
 
 # Inclusive ranges of an unsigned 32-bit count and of a customer's score.
 UNSIGNED = (0, 4_294_967_295)
@@ -43,7 +45,7 @@ class Field:
     max_length: int | None = None
     bounds: tuple[int, int] | None = None
     values: tuple[str, ...] = ()
-    default: int | None = None
+    default: int | str | None = None
     defaults_to_now: bool = False
 
     @property
@@ -183,8 +185,9 @@ RENTAL_LOG = Table(
     ),
 )
 
-# New business is refused once its amount exceeds MONEY. The column is wider all the same, so that
-# an outsize bill for lines that are stored already is kept and reported instead of lost.
+# A rental has at most one bill, and any number of extra payments that were taken by hand. A row
+# without a kind is a bill. New business is refused once its amount exceeds MONEY. The column holds
+# any bill all the same, so that one for lines that are stored already is kept and reported.
 PAYMENTS = Table(
     "payments",
     key=("payment_id",),
@@ -192,7 +195,8 @@ PAYMENTS = Table(
         Field("payment_id", LONG, required=True),
         Field("rental_id", LONG, required=True),
         Field("payment_date", TIME, required=True, defaults_to_now=True),
-        Field("amount", TOTAL, required=True),
+        Field("amount", ANY_AMOUNT, required=True),
+        Field("kind", TEXT, values=PAYMENT_KINDS, default=BILL),
     ),
 )
 
@@ -260,9 +264,25 @@ CHANGE_REQUESTS = Table(
     ),
 )
 
+REKEY_REQUESTS = Table(
+    "rekey_requests",
+    key=("request_id",),
+    fields=(
+        Field("request_id", LONG, required=True),
+        Field("requested_at", TIME, required=True),
+        Field("change_type", TEXT, required=True),
+        Field("customer_id", LONG),
+        Field("equipment_id", LONG),
+        Field("store_id", LONG),
+        Field("new_customer_id", LONG),
+        Field("new_equipment_id", LONG),
+        Field("new_store_id", LONG),
+    ),
+)
+
 ENTERED_TABLES = (SHOPS, EMPLOYEES, RENTERS, EQUIPMENT, RENTALS, RENTAL_LINES, RATINGS, RENTAL_LOG)
 STORED_TABLES = (*ENTERED_TABLES, PAYMENTS)
-INCOMING_TABLES = (DESK_FEED, SIGNUPS, IMPORT_ROWS, CHANGE_REQUESTS)
+INCOMING_TABLES = (DESK_FEED, SIGNUPS, IMPORT_ROWS, CHANGE_REQUESTS, REKEY_REQUESTS)
 TABLES = {table.name: table for table in (*STORED_TABLES, *INCOMING_TABLES)}
 
 # manager_id is deliberately absent: a manager need not exist, and does not follow a new key.

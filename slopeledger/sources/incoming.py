@@ -72,8 +72,8 @@ def signups(db: Database) -> DataFrame:
 def payload_fields(row_type: str) -> list[Field]:
     """The columns of its table that an upload gives in its payload."""
     table = TABLES[UPLOAD_TARGETS[row_type]]
-    ids = {*table.key, *UPLOAD_IDS[row_type]}
-    return [field for field in table.fields if field.name not in ids]
+    not_given = {*table.key, *UPLOAD_IDS[row_type], "kind"}
+    return [field for field in table.fields if field.name not in not_given]
 
 
 def uploads(db: Database, row_type: str, *also: str) -> DataFrame:

@@ -183,9 +183,17 @@ def _incoming(draw: _Draws) -> dict[str, list[dict]]:
         envelope = dict(requested_at=draw.moment(), change_type=draw.choice(CHANGE_TYPES))
         return envelope | with_nulls(values, rate=0.1)
 
+    def rekey_request() -> dict:
+        counts = dict(customer_id=40, equipment_id=20, store_id=7)
+        values = {name: draw.key(count) for name, count in counts.items()}
+        values |= {f"new_{name}": draw.randint(n - 3, 2 * n) for name, n in counts.items()}
+        kinds = ["REKEY_CUSTOMER", "REKEY_EQUIPMENT", "REKEY_STORE", "rekey_store"]
+        return dict(requested_at=draw.moment(), change_type=draw.choice(kinds)) | with_nulls(values)
+
     return dict(
         desk_feed=draw.delivered("feed_id", [till_row(number) for number in range(500)]),
         signups=draw.delivered("signup_id", [signup() for _ in range(90)]),
         import_rows=draw.delivered("import_id", [upload() for _ in range(600)]),
         change_requests=draw.delivered("change_id", [request() for _ in range(500)]),
+        rekey_requests=draw.delivered("request_id", [rekey_request() for _ in range(120)]),
     )

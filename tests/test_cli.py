@@ -31,5 +31,5 @@ def test_a_job_can_follow_another_and_publish_its_result(source_of, output, tmp_
     cli.main(["apply_price_changes", source, repriced])
     cli.main(["rental_averages", source, output.path, "--after", repriced])
 
-    assert rows_of(output.latest().read("result")) == [(5, 15)]
-    assert "15.000000" in capsys.readouterr().out
+    assert rows_of(output.latest().read("result")) == [(5, 50)]
+    assert "50.000000" in capsys.readouterr().out

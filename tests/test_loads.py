@@ -98,8 +98,29 @@ def test_manual_payments_are_numbered_after_the_stored_ones_and_logged(spark, so
 
     after, leap_day = tables_after(spark, source, output.path), datetime(2024, 2, 29)
     assert rows_of(after["payments"])[1:] == [
-        (41, 1, NOON, Decimal("-40.01")),
-        (42, 1, leap_day, Decimal("12345678.90")),
+        (41, 1, NOON, Decimal("-40.01"), "EXTRA"),
+        (42, 1, leap_day, Decimal("12345678.90"), "EXTRA"),
     ]
     logged = rows_of(after["rental_log"])[1:]
     assert logged == [(71, NOON, 1, "PAYMENT"), (72, leap_day, 1, "PAYMENT")]
+
+
+def test_stores_get_automatic_ids_and_their_staff_follow_or_are_refused(spark, source_of, output):
+    source = source_of(
+        shops=[t.shop(30, None), t.shop(20, manager_id=99)]
+        + [t.shop(10, "é" * 51), t.shop(5, costs=-1)],
+        employees=[t.employee(1, 30), t.employee(2, 10), t.employee(3, None)]
+        + [t.employee(4, 77) | dict(last_name="x" * 26)],
+    )
+
+    loads.load_stores_and_staff(spark, source, output.path)
+
+    written = output.latest()
+    assert rows_of(written.read("shops")) == [(1, "Shop", 99, 0), (2, None, None, 0)]
+    assert rows_of(written.read("employees"), "employee_id", "store_id") == [(1, 2), (3, None)]
+    assert rows_of(written.read("quarantine"), "given_id", "status") == [
+        (2, "orphan"),
+        (4, "too_long"),
+        (5, "range"),
+        (10, "too_long"),
+    ]

@@ -1,5 +1,4 @@
 from datetime import datetime
-from decimal import Decimal
 from random import Random
 
 import pytest
@@ -153,7 +152,7 @@ def test_checkouts_are_either_written_or_quarantined(spark, source_of, shop, out
 
     assert rows_of(after["rentals"], "rental_id") == [(1,), (2,), (5,)]
     assert rows_of(after["rental_lines"])[1:] == [(2, 11, 2, NOON), (2, 43, 1, NOON)]
-    assert rows_of(after["payments"].drop("payment_id"))[1:] == [(2, MIDNIGHT, Decimal(340))]
+    assert rows_of(after["payments"].drop("payment_id"))[1:] == [(2, MIDNIGHT, 340, "BILL")]
     events = [row[2:] for row in rows_of(after["rental_log"])[1:]]
     assert events == [(2, "RENTAL"), (5, "RENTAL"), (2, "PAYMENT"), (2, "PAYMENT")]
     assert stock_of(after) == [18, 15, 30, None]
@@ -176,3 +175,38 @@ def test_returns_are_logged_and_restocked_once_however_often_the_job_runs(
     assert rows_of(after["rental_log"], "log_id", "rental_id") == [(100, None), (101, 1), (102, 1)]
     quarantine = output.latest().read("quarantine")
     assert rows_of(quarantine, "feed_id", "status") == [(4, "orphan"), (5, "missing")]
+
+
+def test_feeding_one_week_at_a_time_gives_the_tables_of_one_run(spark, source_of, shop, tmp_path):
+    feed = t.feed(
+        [till_rental(2), till_line(2, 22), till_line(2, 11)], [till_line(2, 31), till_return(1)]
+    )
+    at_once, weekly = str(tmp_path / "at once"), str(tmp_path / "weekly")
+    source = source_of(desk_feed=feed, **shop)
+
+    tills.apply_batches(spark, source, at_once)
+    for rows in (feed[:3], feed[3:]):
+        tills.apply_batches(spark, source_of(desk_feed=rows, **shop), weekly)
+
+    expected, after = (tables_after(spark, source, folder) for folder in (at_once, weekly))
+    assert rows_of(after["payments"], "rental_id", "amount") == [(1, 200), (2, 390)]
+    for table in ("rental_lines", "rental_log", "payments", "equipment"):
+        assert rows_of(after[table]) == rows_of(expected[table])
+
+
+def test_finished_batches_are_not_sorted_again(spark, source_of, shop, output, written_plans):
+    source, session = source_of(desk_feed=t.feed([till_return(1)]), **shop), spark.newSession()
+
+    receipts = [tills.apply_batches(each, source, output.path) for each in (spark, session)]
+
+    assert rows_of(receipts[0]) == rows_of(receipts[1]) and not written_plans[session]
+
+
+def test_rentals_without_ids_get_the_next_free_ones(spark, source_of, shop):
+    db = open_database(spark, source_of(**shop))
+    unnumbered = spark.createDataFrame([t.rental(0)] * 2).drop("rental_id")
+
+    after = apply_batch(db, unnumbered, spark.createDataFrame([t.line(3, 22)]))
+
+    assert rows_of(after["rentals"], "rental_id") == [(1,), (2,), (3,)]
+    assert rows_of(after["payments"], "rental_id", "amount") == [(1, 200), (3, 90)]
