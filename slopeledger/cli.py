@@ -22,6 +22,7 @@ OPTION_STYLES = {
     int | None: {"type": int},
     float: {"type": float},
     str: {"type": str},
+    str | None: {"type": str},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Season: {"type": _season, "metavar": "YEAR"},
     tuple[Season, ...]: {"type": _season, "metavar": "YEAR", "nargs": "+"},

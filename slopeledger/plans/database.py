@@ -31,8 +31,9 @@ def build_database(
     """Build the nine tables from the eight entered ones, and give a row count and total for each.
 
     Payments, automatic log events and stock levels are derived from the entered rows. The tables
-    are registered in the catalog namespace ``database``, with the two invoice views over them.
-    Rows that break a declared rule are loaded all the same, and listed in ``violations``.
+    are registered in the catalog namespace ``database``, and so are the two invoice views. Rows
+    that break a declared rule are written all the same and listed in ``violations``, derived ones
+    too: stock below zero, or a bill too large for a payment.
 
     With ``buckets``, every table that has a ``rental_id`` is bucketed by it. That costs a shuffle
     now, and saves later jobs on the catalog tables those that billing needs.
@@ -51,14 +52,12 @@ def build_database(
         catalog.write_files(apply_defaults(rows, table), out.table_path(table.name), buckets)
 
     with temporary_steps(spark), publishing(spark, output_dir) as out:
-        concurrently(
-            spark,
-            violations=lambda: out.write("violations", check_database(db)),
-            **{table.name: partial(build, table, out) for table in STORED_TABLES},
-        )
+        concurrently(spark, **{table.name: partial(build, table, out) for table in STORED_TABLES})
+        out.write("violations", check_database(open_database(spark, out.path)))
 
     locations = {table.name: out.table_path(table.name) for table in STORED_TABLES}
     catalog.create_tables(spark, database, locations, buckets)
+    catalog.create_views(spark, database)
     written = catalog.open_catalog(spark, database)
     register_views(written)
     return union_all(_control_row(name, rows) for name, rows in written.items())

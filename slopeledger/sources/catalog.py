@@ -12,6 +12,30 @@ from slopeledger.sources.database import Database
 
 BUCKET_KEY = "rental_id"
 
+# What ``operators.invoices`` computes, in the only form that a catalog can keep.
+INVOICE_VIEWS = {
+    "invoice_header": """
+        SELECT rental_id, concat(first_name, ' ', last_name) AS customer_name,
+               email AS customer_email, phone_number AS customer_phone, start_date, return_date,
+               concat(CAST(amount AS STRING), '\\u20ac') AS total_amount
+        FROM {database}.rentals
+        JOIN (SELECT rental_id, sum(amount) AS amount FROM {database}.payments
+              WHERE kind IS DISTINCT FROM 'EXTRA' GROUP BY rental_id) USING (rental_id)
+        JOIN {database}.renters USING (customer_id)""",
+    "invoice_details": """
+        SELECT rental_id, equipment_id, category, brand, size, quantity, price_per_day,
+               CAST(quantity * price_per_day * datediff(return_date, start_date) AS DECIMAL(20, 2))
+                   AS total_price
+        FROM {database}.rental_lines
+        JOIN {database}.equipment USING (equipment_id)
+        JOIN {database}.rentals USING (rental_id)""",
+}
+
+
+def quoted(database: str) -> str:
+    """A namespace's name as it can stand in SQL text."""
+    return ".".join("`{}`".format(part.replace("`", "``")) for part in database.split("."))
+
 
 def create_tables(
     spark: SparkSession,
@@ -21,34 +45,51 @@ def create_tables(
 ) -> None:
     """Create the namespace and its nine typed tables where they are absent.
 
-    With ``locations``, each table is external and is pointed at the folder given for it, which
+    A table in ``locations`` is external and is pointed at the folder given for it, which
     ``write_files`` has filled with the same ``buckets``. That swaps in new contents without
     touching the files of the old ones. The tables of a namespace keep their number of buckets.
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    rentals = f"{database}.rentals"
-    if locations and spark.catalog.tableExists(rentals) and _buckets_of(spark, rentals) != buckets:
-        raise ValueError(f"the tables in {database} have another number of buckets")
+    locations, rentals = locations or {}, f"{database}.rentals"
+    if "rentals" in locations and spark.catalog.tableExists(rentals):
+        if int(_described(spark, rentals, "Num Buckets") or 0) != (buckets or 0):
+            raise ValueError(f"the tables in {database} have another number of buckets")
 
     for table in STORED_TABLES:
         arguments = {"name": f"{database}.{table.name}"}
         create = f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet"
         if buckets and BUCKET_KEY in table.columns:
             create += f" CLUSTERED BY ({BUCKET_KEY}) INTO {buckets:d} BUCKETS"
-        if locations:
+        if table.name in locations:
             create += " LOCATION :path"
             arguments["path"] = files.qualified(spark, locations[table.name])
 
         if not spark.catalog.tableExists(arguments["name"]):
             spark.sql(create, arguments)
-        elif locations:
-            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
+        elif table.name in locations:
+            point_table(spark, **arguments)
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the files in ``path`` a table's contents. Its old files stay where they are."""
+    arguments = {"name": name, "path": files.qualified(spark, path)}
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
+
+
+def create_views(spark: SparkSession, database: str) -> None:
+    """Store the two invoice views in the namespace, where every session finds them."""
+    for name, query in INVOICE_VIEWS.items():
+        view = f"CREATE OR REPLACE VIEW {{database}}.{name} AS {query}"
+        spark.sql(view.format(database=quoted(database)))
+
+
+def location_of(spark: SparkSession, name: str) -> str:
+    return _described(spark, name, "Location")
 
 
-def _buckets_of(spark: SparkSession, name: str) -> int | None:
+def _described(spark: SparkSession, name: str, detail: str) -> str | None:
     description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name})
-    entry = description.where("col_name = 'Num Buckets'").first()
-    return None if entry is None else int(entry.data_type)
+    return {row.col_name: row.data_type for row in description.collect()}.get(detail)
 
 
 def write_files(rows: DataFrame, path: str, buckets: int | None = None) -> None:

@@ -72,3 +72,20 @@ def test_a_rebuild_replaces_the_tables_and_violations_are_reported(spark, source
         ("renters", "missing", "last_name", "2"),
         ("shops", "duplicate", "store_id", "1"),
     ]
+
+
+def test_derived_stock_and_bills_that_do_not_fit_are_reported(spark, source_of, output):
+    source = source_of(
+        equipment=[t.item(1, "1000000.00", stock=1)],
+        rentals=[t.rental(1)],
+        rental_lines=[t.line(1, 1, 30)],
+    )
+
+    build_database(spark, source, output.path, "overdrawn")
+
+    assert rows_of(output.latest().read("violations").where("problem != 'orphan'")) == [
+        ("equipment", "out_of_range", "stock", "1"),
+        ("payments", "overflow", "amount", "1"),
+    ]
+    lines = spark.newSession().sql("SELECT total_price FROM overdrawn.invoice_details")
+    assert rows_of(lines) == [(150_000_000,)]
