@@ -16,7 +16,7 @@ from slopeledger.operators.cascades import (
     update_key_cascade,
 )
 from slopeledger.operators.changes import delete_by_key, update_by_key
-from slopeledger.operators.grouping import last_per_key, union_all, with_known
+from slopeledger.operators.grouping import last_per_key, only_keys, union_all, with_known
 from slopeledger.schema import RENTAL_LINES, TABLES
 from slopeledger.sources.database import Database, Source, open_database
 from slopeledger.sources.incoming import DELETE_TARGETS, requests
@@ -34,6 +34,14 @@ OTHER_IDS = {
     "payments": "payment_id",
 }
 
+# For each type of row in ``rekey_requests``: the table whose key changes, the table that refers to
+# it, and the column that identifies a row of the latter in the report.
+REKEY_TARGETS = {
+    "REKEY_EQUIPMENT": ("equipment", "rental_lines", "rental_id"),
+    "REKEY_CUSTOMER": ("renters", "rentals", "rental_id"),
+    "REKEY_STORE": ("shops", "employees", "employee_id"),
+}
+
 
 def assign_store_managers(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -145,9 +153,9 @@ def erase_customers(
     per_rental = _with_row_counts(
         rentals.withColumn("rentals_deleted", F.lit(1)),
         "rental_id",
-        lines_deleted=db["rental_lines"],
-        ratings_deleted=db["ratings"],
-        log_rows_deleted=db["rental_log"],
+        lines_deleted=only_keys(db["rental_lines"], rentals, "rental_id"),
+        ratings_deleted=only_keys(db["ratings"], rentals, "rental_id"),
+        log_rows_deleted=only_keys(db["rental_log"], rentals, "rental_id"),
     )
     counts = per_rental.drop(*rentals.columns).columns
     per_customer = union_all([erased, per_rental]).groupBy("customer_id")
@@ -217,3 +225,36 @@ def rekey_employees_cascade(
         "rentals_moved",
         "ratings_moved",
     )
+
+
+def rekey_equipment_cascade(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Give items, customers and stores their requested new ids, and list each row that changed.
+
+    Lines, rentals and employees follow. Only the last request for an id counts, and it goes to
+    ``quarantine`` if its new id is missing, in use, or wanted twice.
+    """
+    db = open_database(spark, source)
+
+    def judged(change_type: str, table: str) -> DataFrame:
+        (key,) = TABLES[table].key
+        asked = db["rekey_requests"].where(F.col("change_type") == change_type)
+        wishes = asked.selectExpr("change_type", "request_id", f"{key} old_id", f"new_{key} new_id")
+        return judge_new_keys(db, table, last_per_key(wishes, ["old_id"], "request_id"))
+
+    tables, changed_rows = {}, []
+    with publishing(spark, output_dir) as out:
+        verdicts = union_all(judged(kind, table) for kind, (table, *_) in REKEY_TARGETS.items())
+        verdicts = out.write("verdicts", verdicts)
+        for change_type, (table, child, child_id) in REKEY_TARGETS.items():
+            (key,) = TABLES[table].key
+            moves = verdicts.where(is_accepted() & (F.col("change_type") == change_type))
+            after = update_key_cascade(db, table, moves)
+            for name, row_id in ((table, key), (child, child_id)):
+                tables[name] = after[name]
+                rows = db[name].select(F.lit(name), row_id, key)
+                rows = rows.toDF("table_name", "row_id", "old_id")
+                changed_rows.append(rows.join(moves, "old_id").select(*rows.columns, "new_id"))
+        out.write_all(quarantine=verdicts.where(~is_accepted()), **tables)
+    return union_all(changed_rows)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from slopeledger.functions.seasons import SECOND_SEASON
 from slopeledger.operators import audit
+from slopeledger.operators.grouping import only_keys
 from slopeledger.sources.database import Source, open_database
 from slopeledger.sources.outputs import publishing
+from slopeledger.sources.scratch import materialize
 
 
 def audit_log(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -34,10 +36,10 @@ def overdue_rentals(
     """The rentals due before ``as_of`` and not back by its end, with units and whom to contact."""
     db = open_database(spark, source)
     still_out = F.col("returned_at").isNull() | (F.to_date("returned_at") > as_of)
-    overdue = audit.rentals_with_returns(db).where(
-        (F.col("start_date") < as_of) & (F.col("return_date") < as_of) & still_out
-    )
-    units = db["rental_lines"].groupBy("rental_id").agg(F.sum("quantity").alias("units_out"))
+    due = (F.col("start_date") < as_of) & (F.col("return_date") < as_of)
+    overdue = materialize(audit.rentals_with_returns(db).where(due & still_out))
+    lines = only_keys(db["rental_lines"], overdue, "rental_id")
+    units = lines.groupBy("rental_id").agg(F.sum("quantity").alias("units_out"))
     return (
         overdue.join(units, "rental_id")
         .join(db["renters"], "customer_id", "left")

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from decimal import Decimal
 
+from slopeledger.schema import ENTERED_TABLES, FOREIGN_KEYS, TABLES
 from tests.support.tables import read_table
 
 OWN_COLUMNS = {
@@ -10,6 +11,18 @@ OWN_COLUMNS = {
     "LINE": ["rental_id", "equipment_id", "quantity"],
     "RETURN": ["time_stamp"],
 }
+REQUEST_TARGETS = {
+    "SET_PRICE": "equipment",
+    "SET_MANAGER": "shops",
+    "DELETE_CUSTOMER": "renters",
+    "DELETE_EQUIPMENT": "equipment",
+    "DELETE_STORE": "shops",
+    "DELETE_EMPLOYEE": "employees",
+    "DELETE_RENTAL": "rentals",
+    "DELETE_LINE": "rental_lines",
+    "REKEY_RENTAL": "rentals",
+    "REKEY_EMPLOYEE": "employees",
+}
 
 
 def _feed(source: str) -> list[dict]:
@@ -105,3 +118,45 @@ def batch_receipts(source: str) -> list[tuple]:
         status, billed, state = attempt([row for row in feed if row["batch_no"] == batch_no])
         receipts.append((batch_no, status, billed, sum(filter(None, state[2].values()))))
     return receipts
+
+
+def changes_in_turn(source: str) -> tuple[list[tuple], dict[str, list[dict]]]:
+    """The rows of ``apply_change_requests``, and the entered tables as it leaves them."""
+    tables = {table.name: read_table(source, table.name) for table in ENTERED_TABLES}
+
+    def referring(table: str, key: int) -> list[tuple]:
+        links = [link for link in FOREIGN_KEYS if link.parent == table and link.child in tables]
+        rows = ((link, row) for link in links for row in tables[link.child])
+        return [(link, row) for link, row in rows if row[link.column] == key]
+
+    def carry_out(request: dict) -> tuple[str, int]:
+        kind, table = request["change_type"], REQUEST_TARGETS.get(request["change_type"])
+        if table is None:
+            return "invalid", 0
+        key, *_ = keys = TABLES[table].key
+        found = (row for row in tables[table] if all(row[name] == request[name] for name in keys))
+        if (target := next(found, None)) is None:
+            return "not_found", 0
+        followers = referring(table, target[key])
+        if kind.startswith("DELETE"):
+            if any(not link.deleted_with_parent for link, _ in followers):
+                return "blocked", 0
+            for name, row in [(table, target), *((link.child, row) for link, row in followers)]:
+                tables[name].remove(row)
+            return "applied", len(followers)
+        if kind == "SET_MANAGER":
+            target["manager_id"] = request["employee_id"]
+        elif (value := request["new_price" if kind == "SET_PRICE" else f"new_{key}"]) is None:
+            return "missing", 0
+        elif kind == "SET_PRICE":
+            target["price_per_day"] = value
+        elif value != target[key]:
+            if referring(table, value) or any(row[key] == value for row in tables[table]):
+                return "taken", 0
+            for row in [target, *(row for _, row in followers)]:
+                row[key] = value
+            return "applied", len(followers)
+        return "applied", 0
+
+    queue = sorted({row["change_id"]: row for row in read_table(source, "change_requests")}.items())
+    return [(number, row["change_type"], *carry_out(row)) for number, row in queue], tables

@@ -168,3 +168,22 @@ def test_a_key_change_that_would_merge_two_rows_is_an_error(spark, source_of, st
 
     with pytest.raises(DuplicateKeyError, match="rental_id 2"):
         update_key_cascade(db, "rentals", spark.sql("SELECT 1L AS old_id, 2L AS new_id"))
+
+
+def test_items_customers_and_stores_take_new_ids_independently(spark, source_of, stored, output):
+    wishes = [
+        dict(change_type="REKEY_EQUIPMENT", equipment_id=1, new_equipment_id=7),
+        dict(change_type="REKEY_CUSTOMER", customer_id=1, new_customer_id=7),
+        dict(change_type="REKEY_CUSTOMER", customer_id=2, new_customer_id=1),
+        *(dict(change_type="REKEY_STORE", store_id=n, new_store_id=9) for n in (1, 2)),
+    ]
+    numbered = [dict(request_id=n, requested_at=NOON, **wish) for n, wish in enumerate(wishes)]
+    source = source_of(rekey_requests=numbered, **stored)
+
+    changes.rekey_equipment_cascade(spark, source, output.path)
+
+    after = tables_after(spark, source, output.path)
+    assert column(after["rental_lines"], "equipment_id") == [7, 7, 7]
+    assert column(after["rentals"], "customer_id") == [2, 7, 7]
+    assert column(output.latest().read("quarantine"), "status") == [*["contested"] * 2, "taken"]
+    assert check_foreign_keys(after).isEmpty()

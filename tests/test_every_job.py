@@ -9,10 +9,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from slopeledger.jobs import all_jobs
 from tests.support import by_hand
-from tests.support.tables import bag, query
+from tests.support.tables import bag, plan_of, query
 
 JOBS = all_jobs()
-BY_HAND = {"apply_batches": by_hand.batch_receipts, "refuse_oversold_lines": by_hand.served_lines}
+BY_HAND = {
+    "apply_batches": by_hand.batch_receipts,
+    "apply_change_requests": lambda source: by_hand.changes_in_turn(source)[0],
+    "refuse_oversold_lines": by_hand.served_lines,
+}
 
 # Estimates and models have no single right answer. Here they must give one row per key; their
 # accuracy is tested in test_estimates.py and test_models.py.
@@ -32,12 +36,13 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark):
-    """The result and rows of each selected case. Jobs this small mostly wait, so they overlap."""
+def runs(request, spark, written_plans):
+    """Each selected case's result, rows and plans. Jobs this small mostly wait, so they overlap."""
 
     def run(name: str, source: str):
-        result = JOBS[name](spark.newSession(), source, **options(name, source))
-        return result, result.collect()
+        session = spark.newSession()
+        result = JOBS[name](session, source, **options(name, source))
+        return result, result.collect(), [*written_plans[session], plan_of(result)]
 
     def options(name: str, source: str) -> dict:
         namespace = f"built_from_{Path(source).name.replace('.', '_')}"
@@ -63,10 +68,9 @@ def statement_of(name: str) -> str:
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 def test_job_gives_the_expected_rows(request, runs, name, tables):
     source = request.getfixturevalue(tables)
-    result, rows = runs[name, tables].result()
+    result, rows, plans = runs[name, tables].result()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
     if name in KEYS_OF_OPEN_RESULTS:
         keys = {tuple(row[column] for column in KEYS_OF_OPEN_RESULTS[name]) for row in rows}
         assert len(keys) == len(rows)
