@@ -24,6 +24,7 @@ KEYS_PER_BLOCK = 1 << 20
 _PACKED = ("keys", "holders", "marks")
 _MESSAGE = "block long, bucket long, keys binary, holders binary, marks binary"
 _MOST_HOLDERS = np.iinfo(np.uint32).max
+_BYTES_AT_ONCE = 1 << 16
 
 
 class Tally:
@@ -39,26 +40,33 @@ class Tally:
         self._marks = np.append(marks, np.uint32(0))
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each key, the number of texts that hold it, and a hash of the set of those texts."""
+        """For each key, the number of texts that hold it, and their combined marks."""
         short = _shorten(keys, self._buckets)
         at = self._keys.searchsorted(short)
         at[self._keys[at] != short] = -1
         return self._holders[at], self._marks[at]
 
 
+def small_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Enough rows at a time for array operations to pay off, yet few enough for the CPU's cache."""
+    return tasks.batched(rows, tasks.row_bytes, _BYTES_AT_ONCE)
+
+
 def visit_with_tally(
     rows: DataFrame,
-    keys_of: Callable[[bytes], np.ndarray],
+    keys_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
     bytes_per_key: float,
-    visit: Callable[..., Iterable[Sequence]],
+    visit: Callable[[Tally, Iterator[tuple]], Iterable[Sequence]],
     schema: str,
-    marked: bool = False,
+    combine: np.ufunc | None = None,
 ) -> DataFrame:
-    """Count the keys of all rows, then gather what ``visit(tally, *row)`` gives for each row.
+    """Count the keys of all rows, then gather what ``visit`` gives for the rows of each block.
 
-    ``rows`` has a binary ``text``, and its other columns tell the rows apart. ``keys_of`` gives a
-    text's distinct keys as well-mixed 64-bit hashes, about one per ``bytes_per_key``. The hashes
-    of sets of holders are zero unless they are asked for with ``marked``.
+    ``rows`` has a binary ``text``, and its other columns tell the rows apart. For some texts,
+    ``keys_of`` gives well-mixed 64-bit hashes, about one per ``bytes_per_key``, and the place of
+    each one's text. A key that a text repeats may be counted as often, if another text holds it.
+
+    With ``combine``, every row gets a random 32-bit mark, and a key that of its holders combined.
     """
     spark = rows.sparkSession
     tasks.expose_library(spark)
@@ -67,18 +75,23 @@ def visit_with_tally(
         math.ceil(total / bytes_per_key / KEYS_PER_BLOCK), spark.sparkContext.defaultParallelism
     )
     name = F.xxhash64(*(column for column in rows.columns if column != "text"))
-    blocks = rows.withColumns(
-        {"block": F.pmod(name, F.lit(count)), "mark": F.shiftrightunsigned(name, 32) * int(marked)}
-    ).repartition(count, "block")
+    mark, combine = (F.shiftrightunsigned(name, 32), combine) if combine else (F.lit(0), np.add)
+    blocks = rows.withColumns({"block": F.pmod(name, F.lit(count)), "mark": mark})
+    blocks = blocks.repartition(count, "block")
     columns, messages, results = rows.columns, *map(tasks.arrow_schema, (_MESSAGE, schema))
 
     def report(block: pa.Table) -> pa.Table:
-        keys = [keys_of(text) for (text,) in tasks.tuples(block.select(["text"]))]
-        marks = np.repeat(block["mark"].to_numpy().astype(np.uint32), list(map(len, keys)))
-        keys = _shorten(np.concatenate(keys), count)
-        order = np.argsort(keys)
-        starts = tasks.run_starts(keys := keys[order])
-        holders, marks = np.diff(starts, append=len(keys)), np.add.reduceat(marks[order], starts)
+        keys, places, seen = [], [], 0
+        for batch in small_batches(tasks.tuples(block.select(["text"]))):
+            hashes, place = keys_of([text for (text,) in batch])
+            keys.append(_shorten(hashes, count))
+            places.append(place.astype(np.uint32) + seen)
+            seen += len(batch)
+        order = np.argsort(keys := np.concatenate(keys))
+        starts, places = tasks.run_starts(keys := keys[order]), np.concatenate(places)[order]
+        alone = np.minimum.reduceat(places, starts) == np.maximum.reduceat(places, starts)
+        holders = np.where(alone, 1, np.diff(starts, append=len(keys)))
+        marks = combine.reduceat(block["mark"].to_numpy().astype(np.uint32)[places], starts)
         keys, sender = keys[starts], block["block"][0].as_py()
         sent = ((sender, *message) for message in _pack(keys >> 32, keys, holders, marks))
         return _table(sent, messages)
@@ -90,15 +103,13 @@ def visit_with_tally(
         sizes = np.diff(starts, append=len(keys))
         totals = np.minimum(np.add.reduceat(holders[order], starts), _MOST_HOLDERS)
         holders[order] = np.repeat(totals, sizes)
-        marks[order] = np.repeat(np.add.reduceat(marks[order], starts), sizes)
+        marks[order] = np.repeat(combine.reduceat(marks[order], starts), sizes)
         shared, bucket = holders > 1, reports["bucket"][0].as_py()
         packed = _pack(senders[shared], keys[shared], holders[shared], marks[shared])
         return _table(((block, bucket, *values) for block, *values in packed), messages)
 
     def revisit(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tally = Tally(answers, count)
-        own = tasks.tuples(block.select(columns))
-        return _table((found for row in own for found in visit(tally, *row)), results)
+        return _table(visit(Tally(answers, count), tasks.tuples(block.select(columns))), results)
 
     reports = blocks.groupBy("block").applyInArrow(report, _MESSAGE)
     answers = reports.groupBy("bucket").applyInArrow(answer, _MESSAGE).repartition(count, "block")

@@ -6,11 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopeledger.sources.scratch import materialize
+from slopeledger.session import preferring
+from slopeledger.sources.scratch import materialize, release
 
 WHITESPACE = " \t\n\v\f\r"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def documents(rows: DataFrame) -> DataFrame:
@@ -43,15 +44,13 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents(rows).join(settle(unwanted.select("doc_id")), "doc_id", "left_anti")
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and free the shuffle files behind them at once."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+def settle(rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+    """Write rows to the shared folder, and free their shuffle files and the tables they replace."""
+    with preferring(rows.sparkSession, _SHUFFLE_CLEANUP):
+        written = materialize(rows)
+    for table in superseded:
+        release(table)
+    return written
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -69,9 +69,9 @@ def similar_documents(
     least = Fraction(threshold).limit_denominator(10**6)
     profiles = census.visit_with_tally(
         corpus.text_bytes(documents),
-        partial(shingles, n=n),
+        partial(_tokens_of, n=n),
         _BYTES_PER_WORD,
-        partial(_profile, n=n, least=least),
+        lambda tally, rows: (_profile(tally, *row, n, least) for row in rows),
         _PROFILE,
     )
     candidates = profiles.where(F.col("digest").isNotNull())
@@ -105,9 +105,12 @@ def drop_near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.75)
     return corpus.without(documents, similar.where(F.col("component_id") != F.col("doc_id")))
 
 
-def _profile(
-    tally: census.Tally, doc_id: int, text: bytes, n: int, least: Fraction
-) -> Iterator[tuple]:
+def _tokens_of(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
+    sets = [shingles(text, n) for text in texts]
+    return np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+
+
+def _profile(tally: census.Tally, doc_id: int, text: bytes, n: int, least: Fraction) -> tuple:
     """A document's size and, if it can link, its shared tokens from the rarest on.
 
     Two linked sets have a token in common among their first ``n_rare``. The signature is a
@@ -118,11 +121,10 @@ def _profile(
     shared = holders > 1
     n_rare = np.count_nonzero(shared) - math.ceil(least * len(tokens)) + 1
     if n_rare < 1 or not len(tokens):
-        yield doc_id, len(tokens), None, None, None, None
-        return
+        return doc_id, len(tokens), None, None, None, None
     ordered = tokens[shared][np.argsort(holders[shared], kind="stable")].view(np.int64)
     signature = int(ordered[len(ordered) // 2 :].min())
-    yield doc_id, len(tokens), xxh3_128_digest(tokens), signature, n_rare, ordered.tobytes()
+    return doc_id, len(tokens), xxh3_128_digest(tokens), signature, n_rare, ordered.tobytes()
 
 
 def _group_sets(sets: DataFrame, group_size: int) -> DataFrame:

@@ -5,18 +5,19 @@ of passages such that equal windows always land in the same group:
 
 1. Each window's *anchor* is the stretch of it with the smallest hash. Anchors are counted over the
    corpus. A window whose anchor no other text holds cannot be a repeat.
-2. The other windows are grouped by the set of texts that hold their anchor. Neighbours mostly have
-   the same set, so they travel as whole passages.
-3. Where very many texts hold an anchor, its windows are counted again, whole. That sheds the
-   differing surroundings of a common passage, whose copies then collapse before any shuffle.
+2. The other windows are grouped by their anchor's *home*, one of the texts that hold it. Neighbours
+   mostly have the same home, so they travel as whole passages.
+3. Where very many texts hold an anchor, that would overload its home. Each block first settles the
+   repeats among its own texts. The windows left are counted again, whole, which sheds the differing
+   surroundings of a common passage, and are grouped by the very set of texts that hold them.
 
 Hashes only choose and route the passages. Whether two windows are equal, and which document has
 them first, is decided by suffix arrays over the distinct passages of whole groups.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,12 +27,23 @@ from slopeledger.llm import census, corpus, tasks
 from slopeledger.llm.suffix_array import first_owners, gram_hashes, minimizers
 from slopeledger.operators.grouping import skew_join
 
-_PASSAGE = "doc_id long, start long, text binary, group long, holders long"
+# A passage without a text is already known to be a repeat.
+_PASSAGE = "doc_id long, start long, end long, text binary, group long, crowded boolean"
 _ARRAY_BYTES = 1 << 17
+_LOCAL_ARRAY_BYTES = 1 << 20
+
+
+class _Passage(NamedTuple):
+    doc_id: int
+    start: int
+    end: int
+    text: bytes | None
+    group: int
+    crowded: bool
 
 
 def repeated_spans(
-    documents: DataFrame, length: int = 50, crowd: int = 32, stretch: int = 1 << 15
+    documents: DataFrame, length: int = 50, crowd: int = 256, stretch: int = 1 << 13
 ) -> DataFrame:
     """The ``doc_id`` and byte ``spans`` of documents that repeat passages of smaller ids.
 
@@ -49,31 +61,14 @@ def repeated_spans(
         .withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(stretch))))
         .withColumn("text", F.substring("text", F.col("start") + 1, stretch + length - 1))
     )
-    passages = _shared_passages(stretches, length, anchor=max(1, length * 12 // 25))
-    crowded = F.col("holders") > crowd
-    passages = (
-        passages.where(~crowded)
-        .unionByName(_shared_passages(passages.where(crowded), length, anchor=length))
-        .withColumn("digest", corpus.short_digest(F.col("text")))
-    )
+    by_home = _shared_passages(stretches, length, max(1, length * 12 // 25), np.minimum, crowd)
+    by_holders = _shared_passages(by_home.where("crowded"), length, length, np.add)
+    passages = by_home.where("NOT crowded").unionByName(by_holders)
 
-    distinct = passages.groupBy("group", "digest", "text").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    )
-    runs = tasks.map_rows(
-        distinct.repartition("group").sortWithinPartitions("group"),
-        partial(_owned_runs, length=length),
-        "group long, digest binary, runs array<struct<low: int, high: int, owner: long>>",
-    )
-    places = passages.select("doc_id", "start", "group", "digest")
-    found = skew_join(places, runs, ["group", "digest"]).select("doc_id", "start", F.inline("runs"))
-    span = F.struct(
-        (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end")
-    )
-    repeats = found.where(F.col("owner") < F.col("doc_id"))
-    return corpus.settle(
-        repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    )
+    settled = passages.where(F.isnull("text")).select("doc_id", "start", "end")
+    repeats = settled.union(_later_occurrences(passages.dropna(subset="text"), length))
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return corpus.settle(repeats.groupBy("doc_id").agg(spans.alias("spans")), by_home, by_holders)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, **tuning: int) -> DataFrame:
@@ -115,56 +110,97 @@ def strip_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _shared_passages(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """The maximal runs of windows whose anchors are held by the same two or more texts."""
-
-    def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The first window of each run with the same anchor, and the key of that anchor."""
-        hashes = gram_hashes(text, anchor)
-        chosen = minimizers(hashes, length - anchor + 1)
-        firsts = tasks.run_starts(chosen)
-        # A minimum has a small high half, so the halves are mixed again.
-        keys = hashes[chosen[firsts]]
-        return firsts, keys ^ keys << 32
-
-    def visit(tally: census.Tally, doc_id: int, start: int, text: bytes) -> Iterator[tuple]:
-        firsts, keys = anchors(text)
-        holders, marks = tally.look_up(keys)
-        if holders.max() == 1:
-            return
-        groups = holders.astype(np.int64) << 32 | marks
-        runs = tasks.run_starts(groups)
-        lows = firsts[runs].tolist()
-        highs = [*lows[1:], len(text)]
-        for low, high, group, count in zip(lows, highs, groups[runs].tolist(), holders[runs].tolist()):
-            if count > 1:
-                yield doc_id, start + low, text[low : high + length - 1], group, count
+def _shared_passages(
+    texts: DataFrame, length: int, anchor: int, combine: np.ufunc, crowd: float = np.inf
+) -> DataFrame:
+    """The maximal runs of windows whose anchors are shared, and by holders that combine alike."""
+
+    def visit(tally: census.Tally, rows: Iterator[tuple]) -> Iterator[_Passage]:
+        common = []
+        for batch in census.small_batches(rows):
+            keys, places, lows, highs = _anchors([text for *_, text in batch], length, anchor)
+            holders, marks = tally.look_up(keys)
+            shared, many = holders > 1, holders > crowd
+            firsts = tasks.run_starts(places << 34 | many << 33 | shared << 32 | marks)
+            lasts = np.append(firsts[1:], len(keys)) - 1
+            firsts, lasts = firsts[shared[firsts]], lasts[shared[firsts]]
+            runs = places[firsts], lows[firsts], highs[lasts], marks[firsts], many[firsts]
+            for place, low, high, group, crowded in zip(*(column.tolist() for column in runs)):
+                doc_id, start, text = batch[place]
+                found = _Passage(doc_id, start + low, start + high, text[low:high], group, crowded)
+                if crowded:
+                    common.append(found)
+                else:
+                    yield found
+        yield from _settle_locally(common, length)
 
     return census.visit_with_tally(
         texts.select("doc_id", "start", "text"),
-        lambda text: tasks.distinct(anchors(text)[1]),
+        lambda batch: _anchors(batch, length, anchor)[:2],
         (length - anchor + 2) / 2,
         visit,
         _PASSAGE,
-        marked=True,
+        combine,
     )
 
 
-def _owned_runs(rows: Iterator[tuple], length: int) -> Iterator[tuple]:
-    """For each passage, the byte ranges that some holder repeats, and who has each one first."""
-    groups = (list(members) for _, members in groupby(rows, lambda row: row[0]))
-    for batch in tasks.batched(groups, lambda members: sum(map(tasks.row_bytes, members)), _ARRAY_BYTES):
-        names, digests, texts, firsts, lasts = zip(*chain.from_iterable(batch))
-        for group, digest, last, owners in zip(names, digests, lasts, first_owners(texts, firsts, length)):
-            lows = tasks.run_starts(owners).tolist()
-            highs = [*lows[1:], len(owners)]
-            runs = [
-                (low, high + length - 1, owner)
-                for low, high, owner in zip(lows, highs, owners[lows].tolist())
-                if owner < last
-            ]
-            if runs:
-                yield group, digest, runs
+def _anchors(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """For each run of windows with one anchor: its key, its text's place, and its byte range."""
+    hashes = gram_hashes(b"".join(texts), anchor)
+    chosen = minimizers(hashes, length - anchor + 1)
+    borders = np.cumsum([0, *map(len, texts)])
+    beyond = borders[1:] - length + 1
+    # Runs also part where the windows begin, and cease, to straddle two texts.
+    edges = tasks.distinct(np.concatenate([tasks.run_starts(chosen), borders[:-1], beyond]))
+    places = borders.searchsorted(edges[:-1], "right") - 1
+    inside = np.flatnonzero(edges[:-1] < beyond[places])
+    keys, places = hashes[chosen[edges[inside]]], places[inside]
+    lows, highs = edges[inside] - borders[places], edges[inside + 1] - borders[places] + length - 1
+    # A minimum has a small high half, so the halves are mixed again.
+    return keys ^ keys << 32, places, lows, highs
+
+
+def _settle_locally(passages: list[_Passage], length: int) -> Iterator[_Passage]:
+    """Split passages into what an earlier document among them has too, and what is still open."""
+    passages.sort(key=lambda passage: passage.group)
+    for batch in tasks.batched(passages, tasks.row_bytes, _LOCAL_ARRAY_BYTES):
+        owners = first_owners([one.text for one in batch], [one.doc_id for one in batch], length)
+        for (doc_id, start, _, text, group, _), firsts in zip(batch, owners):
+            for low, high, owner in _owned_ranges(firsts, length):
+                open_text = text[low:high] if owner == doc_id else None
+                yield _Passage(doc_id, start + low, start + high, open_text, group, owner == doc_id)
+
+
+def _later_occurrences(passages: DataFrame, length: int) -> DataFrame:
+    """The ``doc_id``, ``start`` and ``end`` of what an earlier document of the group has too."""
+
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+        groups = (list(members) for _, members in groupby(rows, lambda row: row[0]))
+        for batch in tasks.batched(groups, lambda rows: tasks.row_bytes(tuple(rows)), _ARRAY_BYTES):
+            names, digests, texts, firsts, lasts = zip(*chain.from_iterable(batch))
+            owners = first_owners(texts, firsts, length)
+            for group, digest, last, own in zip(names, digests, lasts, owners):
+                if runs := [run for run in _owned_ranges(own, length) if run[2] < last]:
+                    yield group, digest, runs
+
+    passages = passages.withColumn("digest", corpus.short_digest(F.col("text")))
+    distinct = passages.groupBy("group", "digest", "text").agg(F.min("doc_id"), F.max("doc_id"))
+    runs = tasks.map_rows(
+        distinct.repartition("group").sortWithinPartitions("group"),
+        compare,
+        "group long, digest binary, runs array<struct<low: int, high: int, owner: long>>",
+    )
+    places = passages.select("doc_id", "start", "group", "digest")
+    found = skew_join(places, runs, ["group", "digest"]).select("doc_id", "start", F.inline("runs"))
+    repeats = found.where(F.col("owner") < F.col("doc_id"))
+    return repeats.selectExpr("doc_id", "start + low AS start", "start + high AS end")
+
+
+def _owned_ranges(owners: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+    """The bytes that each run of windows with one owner covers, and that owner."""
+    lows = tasks.run_starts(owners).tolist()
+    highs = (beyond + length - 1 for beyond in [*lows[1:], len(owners)])
+    return zip(lows, highs, owners[lows].tolist())
 
 
 def _cut_all(rows: Iterator[tuple]) -> Iterator[tuple]:
