@@ -16,7 +16,6 @@ from slopeledger.operators.grouping import only_keys
 from slopeledger.operators.ordering import assign_ids, next_id
 from slopeledger.schema import BILL, EXTRA, PAYMENTS, TOTAL
 from slopeledger.sources.database import Database
-from slopeledger.sources.scratch import materialize
 
 
 class Billing(NamedTuple):
@@ -82,10 +81,12 @@ def as_payments(billed: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def charge(db: Database, first_id: int = 1) -> Billing:
-    """Bill all rentals of ``db`` as new business. Only the accepted bills are numbered."""
-    billed = materialize(bills(db).select("rental_id", "payment_date", "amount"))
-    fits = fits_money(F.col("amount"))
-    return Billing(as_payments(billed.where(fits), first_id), billed.where(~fits))
+    """Bill all rentals of ``db`` as new business. Refused bills leave no gap in the ids."""
+    billed = bills(db).select("rental_id", "payment_date", "amount")
+    judged = billed.withColumn("refused", ~fits_money(F.col("amount")))
+    numbered = assign_ids(judged, ["refused", "rental_id"], "payment_id", first_id)
+    accepted, refused = numbered.where("NOT refused"), numbered.where("refused")
+    return Billing(apply_defaults(accepted, PAYMENTS), refused.select(billed.columns))
 
 
 def payments(db: Database) -> DataFrame:
