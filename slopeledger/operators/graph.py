@@ -109,21 +109,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): in every pass each node merges
     into whichever of itself and its neighbours hashes lowest, which shrinks the graph by a
     constant factor however the ids are arranged. Nodes linked only to themselves are left out.
+
+    Links often form stars around their lowest id, which the order of ids collapses at once. So that
+    order stands in for the hashes for as long as it halves the links.
     """
     links = materialize(links.where(F.col("a") != F.col("b")))
-    merges = []
+    merges, remaining, by_id = [], links.count(), True
     for seed in count():
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        first_end = F.least(
-            *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
-        )
+        ranks = {end: F.lit(0) if by_id else F.xxhash64(F.lit(seed), end) for end in "ab"}
+        first_end = F.least(*(F.struct(ranks[end], F.col(end).alias("id")) for end in "ab"))
         merge = materialize(ends.groupBy("node").agg(F.min(first_end)["id"].alias("component")))
         merges.append(merge)
         relabelled = links.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b")
         between = relabelled.where(F.col("x") != F.col("y"))
         shrunk = between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         links = supersede(links, shrunk.distinct())
-        if links.isEmpty():
+        before, remaining = remaining, links.count()
+        by_id = by_id and 2 * remaining <= before
+        if not remaining:
             break
 
     labels = merges[-1]
