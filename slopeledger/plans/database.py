@@ -10,7 +10,6 @@ from slopeledger.operators.batches import with_changes
 from slopeledger.operators.changes import apply_defaults
 from slopeledger.operators.grouping import union_all
 from slopeledger.operators.integrity import check_database
-from slopeledger.operators.invoices import register_views
 from slopeledger.schema import STORED_TABLES, TABLES, Table
 from slopeledger.sources import catalog
 from slopeledger.sources.database import Database, Source, open_database
@@ -58,8 +57,8 @@ def build_database(
     locations = {table.name: out.table_path(table.name) for table in STORED_TABLES}
     catalog.create_tables(spark, database, locations, buckets)
     catalog.create_views(spark, database)
+    catalog.alias_views(spark, database)
     written = catalog.open_catalog(spark, database)
-    register_views(written)
     return union_all(_control_row(name, rows) for name, rows in written.items())
 
 

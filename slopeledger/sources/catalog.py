@@ -83,6 +83,12 @@ def create_views(spark: SparkSession, database: str) -> None:
         spark.sql(view.format(database=quoted(database)))
 
 
+def alias_views(spark: SparkSession, database: str) -> None:
+    """Let this session use the namespace's invoice views by their bare names."""
+    for name in INVOICE_VIEWS:
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS TABLE {quoted(database)}.{name}")
+
+
 def location_of(spark: SparkSession, name: str) -> str:
     return _described(spark, name, "Location")
 
