@@ -1,4 +1,4 @@
-"""Histories and store, customer and catalogue reports, against figures worked out by hand."""
+"""What happened to rentals and stock, against figures worked out by hand."""
 
 from datetime import date, datetime
 
