@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopeledger.operators import billing
-from slopeledger.plans import changes, invoices, loads, payments, prices
+from slopeledger.operators.changes import append_rows, delete_by_key
+from slopeledger.operators.ordering import next_id
+from slopeledger.plans import changes, invoices, loads, prices
 from slopeledger.plans.database import tables_after
-from slopeledger.schema import MONEY, TOTAL
-from slopeledger.sources.database import Source, open_database
+from slopeledger.schema import MONEY, PAYMENTS, TOTAL
+from slopeledger.sources.database import Database, Source, no_rows, open_database
 from slopeledger.sources.outputs import OutputFolder
 
+LATER_STEPS = (prices.apply_price_changes, changes.delete_rental_lines, loads.load_manual_payments)
+
 
 def rental_accounts(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store the bills, then reprice, delete lines and add extra payments, and give each account.
 
-    Every step publishes into the subfolder of its name, quarantine included, and the next reads
-    what it wrote. A source that has payments is not billed again. ``billed`` and the invoice's
-    ``total_amount`` stay as first charged, ``paid`` adds the extra payments, and ``current_value``
-    is what the remaining lines would cost today.
+    Every step publishes into a subfolder, quarantine included, and the next reads what it wrote.
+    A rental that has a bill, in the source or from an earlier run, is not billed again. ``billed``
+    and the invoice's ``total_amount`` stay as first charged, ``paid`` adds the extra payments, and
+    ``current_value`` is what the remaining lines would cost today.
     """
     db = open_database(spark, source)
     output = OutputFolder(spark, output_dir)
-    steps = [prices.apply_price_changes, changes.delete_rental_lines, loads.load_manual_payments]
-    for step in steps if "payments" in db else [payments.derive_payments, *steps]:
+    db = db.with_tables(payments=_store_bills(db, OutputFolder(spark, f"{output.path}/bills")))
+    for step in LATER_STEPS:
         folder = f"{output.path}/{step.__name__}"
         step(spark, db, folder)
         db = tables_after(spark, db, folder)
@@ -51,3 +55,15 @@ def rental_accounts(
             "total_amount",
         )
     )
+
+
+def _store_bills(db: Database, folder: OutputFolder) -> DataFrame:
+    """Publish the payments so far, with a bill for each rental that has none yet."""
+    if "payments" in db:
+        stored = billing.payments(db)
+    else:
+        stored = folder.current("payments", no_rows(folder.spark, PAYMENTS.schema))
+    unbilled = delete_by_key(db["rentals"], stored.where(billing.is_bill()), ["rental_id"])
+    fresh, refused = billing.charge(db.with_tables(rentals=unbilled), next_id(stored, "payment_id"))
+    with folder.new_version() as out:
+        return out.write_all(payments=append_rows(stored, fresh), quarantine=refused)["payments"]

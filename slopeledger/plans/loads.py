@@ -85,12 +85,16 @@ def load_manual_payments(
 ) -> DataFrame:
     """Add and log the payments that were taken by hand, on top of the rentals' bills.
 
-    A payment without a date is dated at its arrival, but an explicit null date is refused.
+    A payment without a date is dated at its arrival, but an explicit null date is refused. An
+    upload that the payments table has already is accepted, but not added or logged again.
     """
     db = open_database(spark, source)
     with publishing(spark, output_dir) as out:
         verdicts = out.write("verdicts", _check_uploads(db, "PAYMENT"))
-        entries = assign_ids(verdicts.where(is_accepted()), ["import_id"], "entry_no", start=0)
+        new = verdicts.where(is_accepted())
+        if "payments" in db:
+            new = delete_by_key(new, billing.payments(db), ["import_id"])
+        entries = assign_ids(new, ["import_id"], "entry_no", start=0)
         accepted = entries.withColumns(
             {
                 "payment_id": F.col("entry_no") + billing.next_payment_id(db),

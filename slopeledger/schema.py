@@ -197,6 +197,8 @@ PAYMENTS = Table(
         Field("payment_date", TIME, required=True, defaults_to_now=True),
         Field("amount", ANY_AMOUNT, required=True),
         Field("kind", TEXT, values=PAYMENT_KINDS, default=BILL),
+        # The upload behind an extra payment, so that none is ever loaded twice.
+        Field("import_id", LONG),
     ),
 )
 

@@ -72,7 +72,7 @@ def signups(db: Database) -> DataFrame:
 def payload_fields(row_type: str) -> list[Field]:
     """The columns of its table that an upload gives in its payload."""
     table = TABLES[UPLOAD_TARGETS[row_type]]
-    not_given = {*table.key, *UPLOAD_IDS[row_type], "kind"}
+    not_given = {*table.key, *UPLOAD_IDS[row_type], "kind", "import_id"}
     return [field for field in table.fields if field.name not in not_given]
 
 

@@ -49,12 +49,14 @@ def test_new_prices_deleted_lines_and_extra_payments_leave_invoices_single_and_u
     assert rows_of(reports.most_profitable_store(spark, db), "total_revenue") == [(157,)]
 
 
-def test_accounts_tell_bills_from_extras_and_a_rerun_adds_nothing(spark, source_of, tables, output):
+def test_accounts_tell_bills_from_extras_and_reruns_change_none(spark, source_of, tables, output):
     tables["rental_lines"].append(t.line(3, 2, 2**32 - 1))
     source = source_of(**tables)
+    dearer = source_of(**tables | dict(equipment=[t.item(1, "11.00"), tables["equipment"][1]]))
 
-    for _ in range(2):
-        listed = accounts.rental_accounts(spark, source, output.path)
+    for each in (source, dearer):
+        accounts.rental_accounts(spark, each, output.path)
+    listed = accounts.rental_accounts(spark, tables_after(spark, source, output.path), output.path)
 
     assert rows_of(listed) == [
         (1, 50, 1, 57, 15, "50.00€"),

@@ -54,7 +54,7 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
 
     assert rows_of(apply_defaults(named, EMPLOYEES)) == [(0, "Sam", None, None, None)]
     dated = rows_of(apply_defaults(undated, PAYMENTS, now))
-    assert dated == [(None, 1, NOON, Decimal("2.50"), "BILL")]
+    assert dated == [(None, 1, NOON, Decimal("2.50"), "BILL", None)]
     assert column(apply_defaults(null_dated, PAYMENTS, now), "payment_date") == [None]
     assert column(apply_defaults(undated, PAYMENTS), "payment_date") != [None]
 

@@ -98,8 +98,8 @@ def test_manual_payments_are_numbered_after_the_stored_ones_and_logged(spark, so
 
     after, leap_day = tables_after(spark, source, output.path), datetime(2024, 2, 29)
     assert rows_of(after["payments"])[1:] == [
-        (41, 1, NOON, Decimal("-40.01"), "EXTRA"),
-        (42, 1, leap_day, Decimal("12345678.90"), "EXTRA"),
+        (41, 1, NOON, Decimal("-40.01"), "EXTRA", 1),
+        (42, 1, leap_day, Decimal("12345678.90"), "EXTRA", 3),
     ]
     logged = rows_of(after["rental_log"])[1:]
     assert logged == [(71, NOON, 1, "PAYMENT"), (72, leap_day, 1, "PAYMENT")]

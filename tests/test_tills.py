@@ -152,7 +152,7 @@ def test_checkouts_are_either_written_or_quarantined(spark, source_of, shop, out
 
     assert rows_of(after["rentals"], "rental_id") == [(1,), (2,), (5,)]
     assert rows_of(after["rental_lines"])[1:] == [(2, 11, 2, NOON), (2, 43, 1, NOON)]
-    assert rows_of(after["payments"].drop("payment_id"))[1:] == [(2, MIDNIGHT, 340, "BILL")]
+    assert rows_of(after["payments"].drop("payment_id"))[1:] == [(2, MIDNIGHT, 340, "BILL", None)]
     events = [row[2:] for row in rows_of(after["rental_log"])[1:]]
     assert events == [(2, "RENTAL"), (5, "RENTAL"), (2, "PAYMENT"), (2, "PAYMENT")]
     assert stock_of(after) == [18, 15, 30, None]
