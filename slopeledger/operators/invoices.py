@@ -26,7 +26,8 @@ def _as_headers(rentals: DataFrame, *also: Column) -> DataFrame:
 
 
 def _total_price(daily_rate: Column) -> Column:
-    return (daily_rate * agreed_days()).cast(TOTAL)
+    """Null if it has more than eighteen digits, so that one absurd line stops no other invoice."""
+    return (daily_rate * agreed_days()).try_cast(TOTAL)
 
 
 def invoice_header(db: Database) -> DataFrame:

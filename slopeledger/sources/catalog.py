@@ -24,8 +24,8 @@ INVOICE_VIEWS = {
         JOIN {database}.renters USING (customer_id)""",
     "invoice_details": """
         SELECT rental_id, equipment_id, category, brand, size, quantity, price_per_day,
-               CAST(quantity * price_per_day * datediff(return_date, start_date) AS DECIMAL(20, 2))
-                   AS total_price
+               try_cast(quantity * price_per_day * datediff(return_date, start_date)
+                        AS DECIMAL(20, 2)) AS total_price
         FROM {database}.rental_lines
         JOIN {database}.equipment USING (equipment_id)
         JOIN {database}.rentals USING (rental_id)""",
