@@ -16,6 +16,10 @@ from pyspark.sql.types import ArrayType
 from slopeledger.sources.scratch import materialize
 
 _SAMPLED_PER_SLICE = 24
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -76,13 +80,13 @@ def with_slices(
         .where(F.col("rank") % _SAMPLED_PER_SLICE == 0)
         .select("place", (F.col("rank") / _SAMPLED_PER_SLICE).cast("int").alias("number"))
     )
-    listed = F.to_json(F.collect_list(F.struct("*")))
+    listed = F.to_json(F.collect_list(F.struct("*")), _EXACT_TIMES)
     text, count, most = cuts.agg(listed, F.count("*"), F.max("number")).first()
     if not count:
         return uncut
 
     # A binary search in the constant array of all cuts counts those below each row.
-    ordered = F.sort_array(F.from_json(F.lit(text), ArrayType(cuts.schema)))
+    ordered = F.sort_array(F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES))
     below, searched = F.col("_below"), rows.withColumn("_below", F.lit(0))
     for step in (1 << bit for bit in reversed(range(count.bit_length()))):
         passed = F.get(ordered, below + step - 1)["place"] < place

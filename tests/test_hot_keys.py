@@ -12,7 +12,7 @@ from slopeledger.operators import baskets as pairing
 from slopeledger.operators.baskets import frequent_pairs
 from slopeledger.operators.grouping import skew_join, with_group_size
 from slopeledger.operators.ordering import Previous, Total, assign_ids, with_running
-from tests.support.tables import rows_of
+from tests.support.tables import plan_of, rows_of
 
 ROWS = 2_000
 
@@ -47,6 +47,21 @@ def test_running_values_equal_those_of_a_window(lopsided, key):
     assert largest_share(running) < 0.5
 
 
+@pytest.mark.parametrize("keys, windows", [(1, 2), (500, 1)])
+def test_running_values_shuffle_rows_once_and_carry_only_hot_keys(
+    spread_out, written_plans, keys, windows
+):
+    moment = "CAST(timestamp_micros(id) AS TIMESTAMP_NTZ) AS moment"
+    rows = spread_out.range(ROWS).selectExpr(f"id % {keys} AS key", moment, "-id AS id", "1 AS one")
+
+    running = with_running(rows, "key", ["moment", "id"], place=Total("one"))
+
+    assert rows_of(running, "moment", "place")[-1][1] == ROWS // keys
+    assert running.where(f"place != 1 - id div {keys}").isEmpty()
+    assert "Exchange" not in written_plans[spread_out][-1]
+    assert plan_of(running).count("Window [") == windows and "from_json" not in plan_of(running)
+
+
 def test_ids_are_consecutive_however_the_input_is_split(lopsided):
     expected = [(*row, 100 + n) for n, row in enumerate(rows_of(lopsided))]
 
