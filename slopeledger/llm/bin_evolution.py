@@ -108,6 +108,6 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     volume = np.concatenate([[0], np.cumsum(ordered)])
     small = np.unique(np.append(ordered[2 * ordered <= capacity], 0))
     # For each small length: items that leave less room than it need a bin to themselves.
-    first, alone = np.searchsorted(ordered, small), np.searchsorted(ordered, capacity - small, "right")
+    first, alone = ordered.searchsorted(small), ordered.searchsorted(capacity - small, "right")
     bins = len(ordered) - alone + (volume[alone] - volume[first] + capacity - 1) // capacity
     return int(max(bins.max(), np.count_nonzero(2 * ordered > capacity)))

@@ -14,6 +14,11 @@ WHITESPACE = " \t\n\v\f\r"
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def whole_text() -> Column:
+    """A document's text, which is empty if the column is null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def documents(rows: DataFrame) -> DataFrame:
     """One row per ``doc_id`` that is not null, with all columns: the one with the greatest text.
 
@@ -23,15 +28,13 @@ def documents(rows: DataFrame) -> DataFrame:
     most = named.groupBy("doc_id").count().agg(F.max("count")).first()[0]
     if most in (None, 1):
         return named
-    chosen = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))
+    chosen = F.max_by(F.struct("*"), whole_text())
     return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
 def texts(rows: DataFrame) -> DataFrame:
     """The ``doc_id`` and the ``text``, never null, of each of the ``documents``."""
-    return documents(rows).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    return documents(rows).select(F.col("doc_id").cast("long"), whole_text()).toDF("doc_id", "text")
 
 
 def text_bytes(rows: DataFrame) -> DataFrame:

@@ -72,13 +72,15 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     """
     expose_library(pieces.sparkSession)
     pieces = corpus.settle(pieces.drop("sequence_id", "offset"))
-    count, fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
 
     pool = F.pmod(F.xxhash64(*_PIECE), F.lit(math.ceil(count / search.pool_size) or 1))
     item = F.struct(*_PIECE, F.col("length").cast("int").alias("length"))
-    pools = pieces.groupBy(pool.alias("pool")).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    items = F.sort_array(F.collect_list(item))
+    pools = pieces.groupBy(pool.alias("pool")).agg(items.alias("items"))
     packed = pools.join(_best_packings(pools, capacity, search), "pool")
     placed = packed.select("pool", F.inline(F.arrays_zip("items", "packing"))).select(
         "items.*", (F.shiftleft("pool", 32) + F.col("packing")).alias("sequence_id")
@@ -89,17 +91,12 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
+    return packed.groupBy("sequence_id").agg(
+        F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
     )
 
 
@@ -112,10 +109,10 @@ def _best_packings(pools: DataFrame, capacity: int, search: Search) -> DataFrame
         F.col("items.length").alias("lengths"),
     )
     for epoch in range(search.epochs):
-        islands = (_migrate(individuals, search) if epoch else individuals).groupBy("pool", "island")
-        individuals = corpus.settle(
-            islands.applyInArrow(_epoch(epoch, capacity, search), _INDIVIDUAL)
-        )
+        residents = _migrate(individuals, search) if epoch else individuals
+        evolve = _epoch(epoch, capacity, search)
+        evolved = residents.groupBy("pool", "island").applyInArrow(evolve, _INDIVIDUAL)
+        individuals = corpus.settle(evolved, individuals)
         solved = individuals.groupBy("pool").agg(F.bool_or("optimal").alias("solved"))
         if solved.where(~F.col("solved")).isEmpty():
             break
@@ -141,7 +138,8 @@ def _epoch(epoch: int, capacity: int, search: Search):
         residents = residents.sort_by("rank")
         pool, number = residents["pool"][0].as_py(), residents["island"][0].as_py()
         lengths = residents["lengths"][0].values.to_numpy()
-        island = Island(lengths, capacity, np.random.default_rng([search.seed, pool, number, epoch]))
+        random = np.random.default_rng([search.seed, pool, number, epoch])
+        island = Island(lengths, capacity, random)
         if epoch:
             population = [packing.values.to_numpy() for packing in residents["packing"]]
         else:

@@ -79,14 +79,15 @@ def packed_sequences(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of ``SEQUENCE_LENGTH`` tokens."""
-    return sequence_layout(read_documents(spark, folder), tokenizer_dir)
+    pieces = training_pieces(read_documents(spark, folder), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
-def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their tokens."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces that fit a sequence, with their ``ids`` and a checksum of those."""
     tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
     pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_LENGTH)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def document_token_counts(

@@ -43,17 +43,25 @@ class _Passage(NamedTuple):
 
 
 def repeated_spans(
-    documents: DataFrame, length: int = 50, crowd: int = 256, stretch: int = 1 << 13
+    documents: DataFrame,
+    length: int = 50,
+    anchor: int | None = None,
+    crowd: int = 256,
+    stretch: int = 1 << 13,
 ) -> DataFrame:
     """The ``doc_id`` and byte ``spans`` of documents that repeat passages of smaller ids.
 
     The spans, each a ``start`` (from 0) and an ``end``, ascend and may overlap. They cover every
     window of ``length`` bytes that also lies in a document with a smaller id. Repeats within one
-    document do not count. ``crowd`` and ``stretch`` affect only the cost: texts are handled in
-    stretches of so many windows, and anchors with more than ``crowd`` holders are counted again.
+    document do not count.
+
+    The other parameters affect only the cost. An ``anchor`` of more bytes, by default about half a
+    window, is shared less often by chance but gives more to count. One with more holders than
+    ``crowd`` is counted again. Texts are handled in stretches of ``stretch`` windows.
     """
-    if min(length, crowd, stretch) < 1:
-        raise ValueError("length, crowd and stretch must be positive")
+    anchor = max(1, length // 2 - 1) if anchor is None else anchor
+    if min(anchor, crowd, stretch) < 1 or anchor > length:
+        raise ValueError("all sizes must be positive, and anchor at most length")
     stretches = (
         corpus.text_bytes(documents)
         .withColumn("last", F.length("text").cast("long") - length)
@@ -61,7 +69,7 @@ def repeated_spans(
         .withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(stretch))))
         .withColumn("text", F.substring("text", F.col("start") + 1, stretch + length - 1))
     )
-    by_home = _shared_passages(stretches, length, max(1, length * 12 // 25), np.minimum, crowd)
+    by_home = _shared_passages(stretches, length, anchor, np.minimum, crowd)
     by_holders = _shared_passages(by_home.where("crowded"), length, length, np.add)
     passages = by_home.where("NOT crowded").unionByName(by_holders)
 

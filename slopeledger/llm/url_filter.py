@@ -23,7 +23,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     """A short list of ``(verdict, host, path)`` as a table of rules."""
     listed = F.lit([list(rule) for rule in rules]).cast("array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("rule"))
-    return rows.select(*(F.col("rule")[place] for place in range(3))).toDF("verdict", "host", "path")
+    return rows.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
 
 
 def judge_urls(

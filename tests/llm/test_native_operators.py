@@ -1,5 +1,6 @@
 """Line dedup, exact dedup and URL filters. All texts and addresses are made up."""
 
+import re
 from importlib.resources import files
 from random import Random
 
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from slopeledger.llm import corpus as helpers
 from slopeledger.llm import exact_dedup, line_dedup, queries, url_filter
 from tests.llm import corpora
-from tests.support.tables import bag, query, rows_of
+from tests.support.tables import bag, plan_of, query, rows_of
 
 
 def assert_equals_statement(job, spark, folder: str, plain_folder: str) -> None:
@@ -31,6 +32,17 @@ def test_documents_are_deduplicated_as_sql_states_it(spark, corpus, tmp_path, jo
     assert_equals_statement(job, spark, corpus.folder, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "job", [queries.deduplicated_lines, queries.exact_copies, queries.url_verdicts]
+)
+def test_no_step_runs_python_or_tries_all_pairs(spark, sample, written_plans, job):
+    session = spark.newSession()
+
+    plans = "".join([plan_of(job(session, sample)), *written_plans[session]])
+
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plans)
+
+
 def test_a_line_stays_only_in_the_first_document_and_there_every_time(spark):
     documents = corpora.table(
         spark,
@@ -89,6 +101,7 @@ def test_pages_are_judged_as_sql_states_it(spark, larger_sample):
 
 
 def test_odd_urls_get_a_defined_verdict(spark):
+    long_host, long_path = "." * 9999 + "net", "/es" * 9999
     expected = {
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
@@ -100,7 +113,7 @@ def test_odd_urls_get_a_defined_verdict(spark):
         "://x.www.example.com/en/": ("x.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "a://É.net/fr/\nb://c": ("É.net", "/fr/\nb://c", "net/fr/", "block"),
         "a://net:80/fr/": ("net:80", "/fr/", None, "allow"),
-        f"a://{'.' * 9999}net{'/es' * 9999}": ("." * 9999 + "net", "/es" * 9999, "net/es/", "block"),
+        f"a://{long_host}{long_path}": (long_host, long_path, "net/es/", "block"),
     }
     rows = [(number or None, url, "clash") for number, url in enumerate(expected)]
     pages = spark.createDataFrame(rows * 2, "page_id long, url string, host string")
@@ -121,6 +134,7 @@ def test_colliding_prefixes_and_tied_rules_are_resolved_without_a_broadcast(spre
 
     rules = [(draw.choice(url_filter.VERDICTS), *address(4)) for _ in range(300)]
     pages = [address(5) for _ in range(300)]
+    urls = [f"https://{host}{path}" for host, path in pages]
 
     def judged(host: str, path: str) -> tuple:
         fitting = [
@@ -132,7 +146,7 @@ def test_colliding_prefixes_and_tied_rules_are_resolved_without_a_broadcast(spre
         return host, path, rule, verdict
 
     result = url_filter.judge_urls(
-        spread_out.createDataFrame(enumerate("s://%s%s" % page for page in pages), ["page_id", "url"]),
+        spread_out.createDataFrame(enumerate(urls), ["page_id", "url"]),
         spread_out.createDataFrame([*rules, (None, None, None)], ["verdict", "host", "path"]),
         prefix_bytes=1,
         broadcast_bytes=0,

@@ -50,9 +50,9 @@ def test_every_token_is_placed_once_in_nearly_the_fewest_sequences(spark, corpus
 
 
 def test_the_lower_bound_sees_items_that_cannot_share_a_bin():
-    bounds = [lower_bound(np.array(items), 10) for items in ([], [5, 5], [6, 6, 6], [7, 7, 4, 4, 4])]
+    cases = ([], [5, 5], [6, 6, 6], [7, 7, 4, 4, 4])
 
-    assert bounds == [0, 1, 3, 4]
+    assert [lower_bound(np.array(items), 10) for items in cases] == [0, 1, 3, 4]
 
 
 def test_children_are_valid_packings_and_evolution_beats_best_fit():

@@ -15,7 +15,8 @@ from tests.support.tables import rows_of
 def variants(draw: Random, count: int, least: int) -> list[str]:
     """Overlapping, slightly changed excerpts of one made-up text with very few letters."""
     whole = "".join(draw.choices("aab\0", k=least + 200))
-    excerpts = [list(whole[draw.randrange(100) :][: least + draw.randrange(90)]) for _ in range(count)]
+    starts = draw.choices(range(100), k=count)
+    excerpts = [list(whole[start : start + least + draw.randrange(90)]) for start in starts]
     for letters in excerpts:
         letters[draw.randrange(len(letters))] = "b"
     return ["".join(letters) for letters in excerpts]
