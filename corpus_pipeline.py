@@ -5,9 +5,12 @@ columns they came with. In every stage a null text is empty, a row without an id
 that share an id count once, other columns are carried along, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from slopeledger.llm import corpus, exact_dedup, jaccard, quality, queries, substring_dedup
+from slopeledger import build_session
+from slopeledger.llm import corpus, exact_dedup, jaccard, packing, quality, queries, substring_dedup
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return queries.sequence_layout(docs)
+    """Give each piece of each document, with its token ids, a place in a training sequence."""
+    return packing.pack(queries.training_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -48,5 +51,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = corpus.settle(stage(spark, docs, sf_dir))
+        docs = corpus.settle(stage(spark, docs, sf_dir), docs)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("input_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble(run(build_session(), options.input_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
