@@ -8,7 +8,9 @@ and the last symbol of each word is marked.
 
 import json
 import re
+import string
 import struct
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -30,11 +32,13 @@ _TO_BYTE = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE)), 0x100))
 _WORD_END = {chr(byte): chr(byte + 256) for byte in range(256)}
 
 # The commonest kind of chunk: Latin letters, then punctuation other than an apostrophe.
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&()*+,./:;?-'
+_PLAIN = f"^ ?[{_LETTERS}]+[{_MARKS}]*$"
 # A space before a character that is certainly not white space.
 _SPACE_BEFORE_WORD = rb" (?=[!-~\xc3-\xe0\xe4-\xf4])"
 _SPACES_TO_CUTS = bytes.maketrans(corpus.WHITESPACE.encode(), chunks.CUT * len(corpus.WHITESPACE))
-_PROBE = " It's  2024,\n\n \tÉté était… Don't STOP!? 漢字 (x_1)  "
+_PROBE = " It's  2024,\n\n \tÉté e\u0301tait… Don't\u00a0STOP!? 漢字 (x_1)  "
 
 
 class Codec:
@@ -50,6 +54,7 @@ class Codec:
         special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)"
         self._around_special = re.compile(f"({special})")
         self._chunk_start = re.compile(_SPACE_BEFORE_WORD + f"(?!{special})".encode())
+        self._plain_is_safe = all(token.strip(f" {_LETTERS}{_MARKS}") for token in self._special)
 
         vocabulary = {self._symbols(text): token for text, token in model["vocab"].items()}
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -59,7 +64,9 @@ class Codec:
         self._splitter = Tokenizer.from_str(json.dumps(bare))
 
         ends = {ord(marked): f"{plain} " for plain, marked in _WORD_END.items()}
-        spelled = {token: text.translate(ends).encode("latin-1") for text, token in vocabulary.items()}
+        spelled = {
+            token: text.translate(ends).encode("latin-1") for text, token in vocabulary.items()
+        }
         spelled |= {token: text.encode() for text, token in self._special.items()}
         self._spellings = pa.array([spelled.get(token, b"") for token in range(max(spelled) + 2)])
 
@@ -77,48 +84,61 @@ class Codec:
         data = spelled.buffers()[2][: spelled.total_values_length].to_pybytes()
         return data.decode(errors="replace").encode()
 
-    def _encode_chunks(self, distinct: list[str]) -> pa.Array:
-        words, ends = [], [0]
-        for chunk in distinct:
-            words += self._words(chunk)
-            ends.append(len(words))
-        encodings = {token: struct.pack("<I", token) for token in self._special.values()}
-        encodings |= self._trie.encode(set(words).difference(encodings))
-        encoded = pa.array(list(map(encodings.get, words)), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(ends, encoded), b"")
-
-    def _words(self, chunk: str) -> list[str | int]:
-        """A chunk's words as strings of symbols, and its special tokens as ids."""
-        plain = _PLAIN.fullmatch(chunk)
-        if plain and not self._around_special.search(chunk):
-            letters, marks = plain.groups()
-            if self._suffix:
-                letters = letters.lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1")
-            return self._with_ends([letters, marks] if marks else [letters])
-
+    def _encode_chunks(self, distinct: pa.StringArray) -> pa.Array:
+        """Plain chunks are split into their two words all at once, and the others one by one."""
+        is_plain = pc.match_substring_regex(distinct, _PLAIN).to_numpy(False) & self._plain_is_safe
+        plain = distinct.filter(is_plain)
+        letters, marks = pc.ascii_rtrim(plain, _MARKS), pc.utf8_ltrim(plain, f" {_LETTERS}")
+        if self._suffix:
+            letters = pc.utf8_lower(letters)
+        others = map(self._words, distinct.filter(~is_plain).to_pylist())
+        others = pa.array(others, pa.list_(pa.binary()))
+
+        words = [part.cast(pa.binary()) for part in (letters, marks, others.values)]
+        ids, count = self._encode_words(pa.concat_arrays(words)), len(plain)
+        joined = [
+            pc.binary_join_element_wise(ids[:count], ids[count : 2 * count], b""),
+            pc.binary_join(pa.ListArray.from_arrays(others.offsets, ids[2 * count :]), b""),
+        ]
+        places = np.where(is_plain, np.cumsum(is_plain), count + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(joined).take(places)
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.Array:
+        numbered = words.dictionary_encode()
+        order = pc.sort_indices(numbered.dictionary)
+        ordered = numbered.dictionary.take(order).to_numpy(False).tolist()
+        first_special = bisect_left(ordered, chunks.CUT)
+        ordinary = (word.decode("latin-1") for word in ordered[:first_special])
+        encodings = [
+            *self._trie.encode(map(_with_end, ordinary) if self._suffix else ordinary),
+            *(word.removeprefix(chunks.CUT) for word in ordered[first_special:]),
+        ]
+        return pa.array(encodings, pa.binary()).take(np.argsort(order)[numbered.indices])
+
+    def _words(self, chunk: str) -> list[bytes]:
+        """A chunk's words. A special token is given as its id, after a byte that no word has."""
         words = []
         for part in self._around_special.split(chunk):
             if part in self._special:
-                words.append(self._special[part])
+                words.append(chunks.CUT + struct.pack("<I", self._special[part]))
                 continue
             if self._splitter.normalizer is not None:
                 part = self._splitter.normalizer.normalize_str(part)
             split = self._splitter.pre_tokenizer.pre_tokenize_str(part)
-            words += self._with_ends([word.translate(_TO_BYTE) for word, _ in split])
+            words += [word.translate(_TO_BYTE).encode("latin-1") for word, _ in split]
         return words
 
-    def _with_ends(self, words: list[str]) -> list[str]:
-        return [word[:-1] + _WORD_END[word[-1]] for word in words] if self._suffix else words
-
     def _symbols(self, token: str) -> str:
         symbols = token.translate(_TO_BYTE)
         if self._suffix and symbols.endswith(self._suffix):
-            return self._with_ends([symbols.removesuffix(self._suffix)])[0]
+            return _with_end(symbols.removesuffix(self._suffix))
         return symbols
 
 
+def _with_end(word: str) -> str:
+    return word and word[:-1] + _WORD_END[word[-1]]
+
+
 @lru_cache(maxsize=1)
 def codec_for(definition: str) -> Codec:
     """The codec of a tokenizer, kept between the tasks of a worker."""

@@ -14,13 +14,13 @@ _REMEMBERED = 1_000_000
 
 
 def trie_branches(words: Iterable[str]) -> Iterator[tuple[int, str]]:
-    """Insert the distinct words into a trie that is laid out in depth-first order.
+    """Insert sorted words into a trie, which that lays out in depth-first order.
 
     Each word adds one branch, which forks from the path of the word before it. This gives the
     depth of that fork and the word; the word's symbols from there on are the branch's nodes.
     """
     path = ""
-    for word in sorted(words):
+    for word in words:
         fork = 0
         for ours, theirs in zip(word, path):
             if ours != theirs:
@@ -52,11 +52,10 @@ class TrieEncoder:
         self._prefixes = {text[:end] for text in self._tokens for end in range(len(text) + 1)}
         self._forget()
 
-    def encode(self, words: set[str]) -> dict[str, bytes]:
-        """The token ids of each word, as unsigned 32-bit integers."""
+    def encode(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The token ids of each of the sorted words, as unsigned 32-bit integers."""
         if self._remembered > _REMEMBERED:
             self._forget()
-        encodings = {}
         # For each node on the current path: its matcher state, last token and that token's length.
         path = [(self._state(""), _START, 0)]
         for depth, word in trie_branches(words):
@@ -81,8 +80,7 @@ class TrieEncoder:
                 ids.append(token)
                 depth -= length
             ids.reverse()
-            encodings[word] = ids.tobytes()
-        return encodings
+            yield ids.tobytes()
 
     def _apart(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge earlier than ``before`` crosses the border between two tokens.

@@ -26,10 +26,10 @@ def text_batches(rows: Iterator[tuple]) -> Iterator[tuple[tuple, tuple]]:
 
 
 def map_chunks(
-    cut_texts: Iterator[bytes], compute: Callable[[list[str]], pa.Array]
+    cut_texts: Iterator[bytes], compute: Callable[[pa.StringArray], pa.Array]
 ) -> pa.ListArray:
     """For each text, the values of its chunks. ``compute`` sees every distinct chunk once."""
     chunks = pc.split_pattern(pa.array(cut_texts, pa.binary()), CUT)
     numbered = chunks.values.dictionary_encode()
-    values = compute(numbered.dictionary.cast(pa.string()).to_numpy(False).tolist())
+    values = compute(numbered.dictionary.cast(pa.string()))
     return pa.ListArray.from_arrays(chunks.offsets, values.take(numbered.indices))

@@ -29,7 +29,7 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # A space inside a text that follows neither a space nor sentencepiece's sign for one.
 _SPACE_AFTER_WORD = re.compile(rb" (?<=[^ ] )(?<!\xe2\x96\x81 )(?=.)", re.DOTALL)
 # Text that every built-in normaliser but the identity would change.
-_PROBE = " A   ​ﬁ\tÉé "
+_PROBE = " A  \u00a0\u200bﬁ\tÉe\u0301 "
 _CHUNKS_AT_ONCE = 20_000
 
 
@@ -38,9 +38,9 @@ def count_tokens(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, with no special token added.
 
-    ``tokenizer`` is a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece. New counts
-    are appended to ``cache_dir`` as one version, which is visible only once it is complete. Without
-    that folder, the cache starts empty and serves this call alone.
+    ``tokenizer`` is a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece. New
+    counts are appended to ``cache_dir`` as one version, which is visible only once it is complete.
+    Without that folder, the cache starts empty and serves this call alone.
 
     Content is normalised only in ways that cannot change a count: null is the empty text, which has
     no tokens, and malformed bytes are U+FFFD. Null and repeated ids, other columns and empty tables
@@ -106,10 +106,10 @@ def _piece_counter(processor: SentencePieceProcessor) -> TokenCounter:
     if spans_words or processor.normalize(_PROBE) != f" {_PROBE}".replace(" ", "▁"):
         return lambda texts: [len(processor.encode(text.decode())) for text in texts]
 
-    def count_chunks(distinct: list[str]) -> pa.Array:
+    def count_chunks(distinct: pa.StringArray) -> pa.Array:
         counts = []
         for start in range(0, len(distinct), _CHUNKS_AT_ONCE):
-            some = distinct[start : start + _CHUNKS_AT_ONCE]
+            some = distinct[start : start + _CHUNKS_AT_ONCE].to_numpy(False).tolist()
             counts += map(len, processor.encode(some, num_threads=1))
         return pa.array(counts, pa.int32())
 

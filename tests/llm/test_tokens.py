@@ -20,7 +20,7 @@ from tests.support.tables import rows_of
 
 BYTE_LEVEL, WORD_ENDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-fragments = st.sampled_from([*" \t\n\xa0　▁'.?<", "  ", "'s", "Été", "ß", "<|endoftext|>"])
+fragments = st.sampled_from([*" \t\n\xa0\u3000▁'.?<", "  ", "'s", "Été", "ß", "<|endoftext|>"])
 batches = st.lists(st.lists(fragments | st.text(max_size=4)).map("".join), min_size=1)
 repeatable = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
@@ -38,7 +38,7 @@ def sha256(data: bytes) -> str:
 
 
 def test_words_share_the_nodes_of_their_common_prefixes():
-    branches = trie_branches({"tea", "team", "ten", "a"})
+    branches = trie_branches(["a", "tea", "team", "ten"])
 
     assert list(branches) == [(0, "a"), (0, "tea"), (3, "team"), (2, "ten")]
 
@@ -55,13 +55,13 @@ def test_the_trie_walk_equals_merging_pair_by_pair(seed):
 
     def merged(word: str) -> bytes:
         parts = list(word)
-        while found := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
-            _, at = min(found)
+        while found := set(pairwise(parts)).intersection(merges):
+            at = list(pairwise(parts)).index(min(found, key=merges.index))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return packed([vocabulary[part] for part in parts])
 
-    words = {"".join(letters) for size in range(10) for letters in product("ab", repeat=size)}
-    assert TrieEncoder(vocabulary, merges).encode(words) == {word: merged(word) for word in words}
+    words = sorted("".join(letters) for size in range(10) for letters in product("ab", repeat=size))
+    assert list(TrieEncoder(vocabulary, merges).encode(words)) == [merged(word) for word in words]
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_ENDS])
