@@ -5,8 +5,8 @@ are dealt into blocks, and a block sends each of its distinct keys once, packed
 the same bucket. A bucket adds up what it got and answers only about the keys that are shared. A
 key that every text holds thus costs one entry per block.
 
-Two keys are taken for one if they fall into the same bucket and agree in 32 bits, which happens to
-about one key in 4,000. That only ever overstates a count, and does so alike for all the holders.
+Two keys are taken for one if they fall into the same bucket and agree in 32 bits: one key in 4,000
+if a bucket has a million. That only ever overstates a count, and alike for all the holders.
 """
 
 import math
@@ -14,15 +14,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from slopeledger.llm import corpus, tasks
 
-KEYS_PER_BLOCK = 1 << 20
-
+_KEYS_PER_BLOCK = 1 << 20
+_KEYS_PER_MESSAGE = 16
+_LEAST_TASK_BYTES = 1 << 20
 _PACKED = ("keys", "holders", "marks")
-_MESSAGE = "block long, bucket long, keys binary, holders binary, marks binary"
+_MESSAGE = "block int, bucket int, keys binary, holders binary, marks binary"
 _MOST_HOLDERS = np.iinfo(np.uint32).max
 _BYTES_AT_ONCE = 1 << 16
 
@@ -47,6 +48,15 @@ class Tally:
         return self._holders[at], self._marks[at]
 
 
+def block_count(keys: float) -> int:
+    """How many blocks, and buckets, a corpus with so many keys gets.
+
+    A block has a million keys, until that would leave too few for each message. From there on it
+    grows with the square root of the corpus, to the words of about 100 MB at 100 TB.
+    """
+    return math.ceil(min(keys / _KEYS_PER_BLOCK, math.sqrt(keys / _KEYS_PER_MESSAGE)))
+
+
 def small_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     """Enough rows at a time for array operations to pay off, yet few enough for the CPU's cache."""
     return tasks.batched(rows, tasks.row_bytes, _BYTES_AT_ONCE)
@@ -71,13 +81,17 @@ def visit_with_tally(
     spark = rows.sparkSession
     tasks.expose_library(spark)
     total = rows.agg(F.sum(F.length("text") + 50)).first()[0] or 0
-    count = max(
-        math.ceil(total / bytes_per_key / KEYS_PER_BLOCK), spark.sparkContext.defaultParallelism
-    )
+    worthwhile = max(total // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    partitions = min(worthwhile, corpus.shuffle_partitions(rows))
+    count = partitions * math.ceil(block_count(total / bytes_per_key + 1) / partitions)
+
+    def dealt(table: DataFrame, by: str) -> GroupedData:
+        """In turn, not by hash, so that every task gets as many blocks or buckets."""
+        return table.repartitionById(partitions, by).groupBy(by)
+
     name = F.xxhash64(*(column for column in rows.columns if column != "text"))
     mark, combine = (F.shiftrightunsigned(name, 32), combine) if combine else (F.lit(0), np.add)
-    blocks = rows.withColumns({"block": F.pmod(name, F.lit(count)), "mark": mark})
-    blocks = blocks.repartition(count, "block")
+    blocks = rows.withColumns({"block": F.pmod(name, F.lit(count)).cast("int"), "mark": mark})
     columns, messages, results = rows.columns, *map(tasks.arrow_schema, (_MESSAGE, schema))
 
     def report(block: pa.Table) -> pa.Table:
@@ -111,9 +125,9 @@ def visit_with_tally(
     def revisit(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _table(visit(Tally(answers, count), tasks.tuples(block.select(columns))), results)
 
-    reports = blocks.groupBy("block").applyInArrow(report, _MESSAGE)
-    answers = reports.groupBy("bucket").applyInArrow(answer, _MESSAGE).repartition(count, "block")
-    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    reports = dealt(blocks, "block").applyInArrow(report, _MESSAGE)
+    answers = dealt(reports, "bucket").applyInArrow(answer, _MESSAGE)
+    together = dealt(blocks, "block").cogroup(dealt(answers, "block"))
     return corpus.settle(together.applyInArrow(revisit, schema))
 
 

@@ -80,7 +80,8 @@ def similar_documents(
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("signature", "size", "n_rare", "tokens")),
     )
-    found = corpus.settle(_search(_group_sets(sets, group_size), least))
+    groups = _group_sets(sets, group_size)
+    found = corpus.settle(_search(groups, least), groups)
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = (
@@ -96,7 +97,8 @@ def similar_documents(
     alone = profiles.where(F.col("digest").isNull()).select(
         "doc_id", "size", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links")
     )
-    return alone.unionByName(linkable.drop("digest")).withColumnRenamed("size", "n_shingles")
+    result = alone.unionByName(linkable.drop("digest")).withColumnRenamed("size", "n_shingles")
+    return corpus.settle(result, profiles, found)
 
 
 def drop_near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:
