@@ -41,7 +41,7 @@ class Tally:
         self._marks = np.append(marks, np.uint32(0))
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each key, the number of texts that hold it, and their combined marks."""
+        """For each key, the number of texts that hold it, and the least of their marks."""
         short = _shorten(keys, self._buckets)
         at = self._keys.searchsorted(short)
         at[self._keys[at] != short] = -1
@@ -68,7 +68,7 @@ def visit_with_tally(
     bytes_per_key: float,
     visit: Callable[[Tally, Iterator[tuple]], Iterable[Sequence]],
     schema: str,
-    combine: np.ufunc | None = None,
+    marked: bool = False,
 ) -> DataFrame:
     """Count the keys of all rows, then gather what ``visit`` gives for the rows of each block.
 
@@ -76,7 +76,7 @@ def visit_with_tally(
     ``keys_of`` gives well-mixed 64-bit hashes, about one per ``bytes_per_key``, and the place of
     each one's text. A key that a text repeats may be counted as often, if another text holds it.
 
-    With ``combine``, every row gets a random 32-bit mark, and a key that of its holders combined.
+    If ``marked``, every row gets a random 32-bit mark, which lets a key name one of its holders.
     """
     spark = rows.sparkSession
     tasks.expose_library(spark)
@@ -90,7 +90,7 @@ def visit_with_tally(
         return table.repartitionById(partitions, by).groupBy(by)
 
     name = F.xxhash64(*(column for column in rows.columns if column != "text"))
-    mark, combine = (F.shiftrightunsigned(name, 32), combine) if combine else (F.lit(0), np.add)
+    mark = F.shiftrightunsigned(name, 32) if marked else F.lit(0)
     blocks = rows.withColumns({"block": F.pmod(name, F.lit(count)).cast("int"), "mark": mark})
     columns, messages, results = rows.columns, *map(tasks.arrow_schema, (_MESSAGE, schema))
 
@@ -105,7 +105,7 @@ def visit_with_tally(
         starts, places = tasks.run_starts(keys := keys[order]), np.concatenate(places)[order]
         alone = np.minimum.reduceat(places, starts) == np.maximum.reduceat(places, starts)
         holders = np.where(alone, 1, np.diff(starts, append=len(keys)))
-        marks = combine.reduceat(block["mark"].to_numpy().astype(np.uint32)[places], starts)
+        marks = np.minimum.reduceat(block["mark"].to_numpy().astype(np.uint32)[places], starts)
         keys, sender = keys[starts], block["block"][0].as_py()
         sent = ((sender, *message) for message in _pack(keys >> 32, keys, holders, marks))
         return _table(sent, messages)
@@ -117,7 +117,7 @@ def visit_with_tally(
         sizes = np.diff(starts, append=len(keys))
         totals = np.minimum(np.add.reduceat(holders[order], starts), _MOST_HOLDERS)
         holders[order] = np.repeat(totals, sizes)
-        marks[order] = np.repeat(combine.reduceat(marks[order], starts), sizes)
+        marks[order] = np.repeat(np.minimum.reduceat(marks[order], starts), sizes)
         shared, bucket = holders > 1, reports["bucket"][0].as_py()
         packed = _pack(senders[shared], keys[shared], holders[shared], marks[shared])
         return _table(((block, bucket, *values) for block, *values in packed), messages)

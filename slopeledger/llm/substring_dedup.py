@@ -9,7 +9,8 @@ of passages such that equal windows always land in the same group:
    mostly have the same home, so they travel as whole passages.
 3. Where very many texts hold an anchor, that would overload its home. Each block first settles the
    repeats among its own texts. The windows left are counted again, whole, which sheds the differing
-   surroundings of a common passage, and are grouped by the very set of texts that hold them.
+   surroundings of a common passage. If they are still common, they are cut wherever their count
+   changes, so that all holders send the same pieces, which collapse before they are shuffled.
 
 Hashes only choose and route the passages. Whether two windows are equal, and which document has
 them first, is decided by suffix arrays over the distinct passages of whole groups.
@@ -69,14 +70,14 @@ def repeated_spans(
         .withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(stretch))))
         .withColumn("text", F.substring("text", F.col("start") + 1, stretch + length - 1))
     )
-    by_home = _shared_passages(stretches, length, anchor, np.minimum, crowd)
-    by_holders = _shared_passages(by_home.where("crowded"), length, length, np.add)
-    passages = by_home.where("NOT crowded").unionByName(by_holders)
+    by_anchor = _shared_passages(stretches, length, anchor, crowd)
+    by_window = _shared_passages(by_anchor.where("crowded"), length, length, crowd)
+    passages = by_anchor.where("NOT crowded").unionByName(by_window)
 
     settled = passages.where(F.isnull("text")).select("doc_id", "start", "end")
     repeats = settled.union(_later_occurrences(passages.dropna(subset="text"), length))
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return corpus.settle(repeats.groupBy("doc_id").agg(spans.alias("spans")), by_home, by_holders)
+    return corpus.settle(repeats.groupBy("doc_id").agg(spans.alias("spans")), by_anchor, by_window)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, **tuning: int) -> DataFrame:
@@ -118,10 +119,8 @@ def strip_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _shared_passages(
-    texts: DataFrame, length: int, anchor: int, combine: np.ufunc, crowd: float = np.inf
-) -> DataFrame:
-    """The maximal runs of windows whose anchors are shared, and by holders that combine alike."""
+def _shared_passages(texts: DataFrame, length: int, anchor: int, crowd: int) -> DataFrame:
+    """The maximal runs of windows whose anchors are shared and that belong to one group."""
 
     def visit(tally: census.Tally, rows: Iterator[tuple]) -> Iterator[_Passage]:
         common = []
@@ -129,7 +128,11 @@ def _shared_passages(
             keys, places, lows, highs = _anchors([text for *_, text in batch], length, anchor)
             holders, marks = tally.look_up(keys)
             shared, many = holders > 1, holders > crowd
-            firsts = tasks.run_starts(places << 34 | many << 33 | shared << 32 | marks)
+            if anchor == length:
+                marks = (holders * many).astype(np.int64) << 32 | marks
+                many[:] = False
+            changes = [tasks.run_starts(trait) for trait in (places, shared, many, marks)]
+            firsts = tasks.distinct(np.concatenate(changes))
             lasts = np.append(firsts[1:], len(keys)) - 1
             firsts, lasts = firsts[shared[firsts]], lasts[shared[firsts]]
             runs = places[firsts], lows[firsts], highs[lasts], marks[firsts], many[firsts]
@@ -148,7 +151,7 @@ def _shared_passages(
         (length - anchor + 2) / 2,
         visit,
         _PASSAGE,
-        combine,
+        marked=True,
     )
 
 
