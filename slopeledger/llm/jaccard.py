@@ -130,26 +130,30 @@ def _profile(tally: census.Tally, doc_id: int, text: bytes, n: int, least: Fract
 
 
 def _group_sets(sets: DataFrame, group_size: int) -> DataFrame:
-    """Cut the sets of each signature into groups. A large set takes the place of several."""
+    """Cut the sets of each signature into groups. A large set takes the place of several.
+
+    A signature with more sets than fit one group is first dealt into parts, for as many tasks.
+    """
+    sets = sets.withColumn("places", 1 + F.floor(F.col("size") / _TOKENS_PER_MEMBER))
+    parts = sets.groupBy("signature").agg(F.ceil(F.sum("places") / group_size).alias("parts"))
+    dealt = skew_join(sets, corpus.settle(parts.where("parts > 1")), "signature", "left")
     ordered = (
-        sets.select("signature", "node", "size", "copies", "n_rare", "tokens")
-        .repartitionByRange("signature", "size", "node")
-        .sortWithinPartitions("signature", "size", "node")
+        dealt.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .select("signature", "part", "places", "node", "size", "copies", "n_rare", "tokens")
+        .repartition("signature", "part")
+        .sortWithinPartitions("signature", "part", "node")
     )
 
-    def places(row: tuple) -> int:
-        return 1 + row[2] // _TOKENS_PER_MEMBER
-
     def step(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, similar in groupby(rows, lambda row: row[0]):
-            yield from map(_stored_group, tasks.batched(similar, places, group_size))
+        for _, similar in groupby(rows, lambda row: row[:2]):
+            yield from map(_stored_group, tasks.batched(similar, lambda row: row[2], group_size))
 
     return corpus.settle(tasks.map_rows(ordered, step, _GROUP))
 
 
 def _stored_group(members: list[tuple]) -> tuple:
     """A group with its union, a row of member bits for each token of that, and its rare tokens."""
-    _, ids, sizes, copies, n_rare, packed = zip(*members)
+    *_, ids, sizes, copies, n_rare, packed = zip(*members)
     sets = [np.frombuffer(tokens, np.int64) for tokens in packed]
     union = tasks.distinct(np.concatenate(sets))
     holders = np.zeros((len(union), (len(sets) + 7) // 8), np.uint8)
