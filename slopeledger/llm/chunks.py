@@ -30,6 +30,8 @@ def map_chunks(
 ) -> pa.ListArray:
     """For each text, the values of its chunks. ``compute`` sees every distinct chunk once."""
     chunks = pc.split_pattern(pa.array(cut_texts, pa.binary()), CUT)
-    numbered = chunks.values.dictionary_encode()
+    offsets, numbered = chunks.offsets, chunks.values.dictionary_encode()
+    del chunks
+    pa.default_memory_pool().release_unused()
     values = compute(numbered.dictionary.cast(pa.string()))
-    return pa.ListArray.from_arrays(chunks.offsets, values.take(numbered.indices))
+    return pa.ListArray.from_arrays(offsets, values.take(numbered.indices))

@@ -11,7 +11,11 @@ from slopeledger.sources.scratch import materialize, release
 
 WHITESPACE = " \t\n\v\f\r"
 
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text() -> Column:
@@ -49,7 +53,7 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame, *superseded: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free their shuffle files and the tables they replace."""
-    with preferring(rows.sparkSession, _SHUFFLE_CLEANUP):
+    with preferring(rows.sparkSession, _STEP_SETTINGS):
         written = materialize(rows)
     for table in superseded:
         release(table)

@@ -70,6 +70,8 @@ def record_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.R
     for batch in batched(rows, row_bytes, _OUTPUT_BYTES):
         columns = [pa.array(values, field.type) for values, field in zip(zip(*batch), schema)]
         yield pa.record_batch(columns, schema=schema)
+    # Workers are reused, and Arrow would sit on its peak memory while the next step uses NumPy's.
+    pa.default_memory_pool().release_unused()
 
 
 def map_rows(
