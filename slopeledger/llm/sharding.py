@@ -1,7 +1,7 @@
 """Cut a corpus into shards of nearly equal bytes by histogram sort.
 
 Documents are ordered by a 64-bit key that mixes the corpus and puts equal texts side by side.
-Rounds of exact histograms, over the keys and sizes alone, narrow down the keys at which to cut.
+Exact histograms, over the keys and sizes alone, narrow down the keys at which to cut.
 Only then do the documents move, once, straight to their place.
 """
 
@@ -44,7 +44,7 @@ def assign_shards(
     if shards < 1 or row_overhead < 1 or not 0 <= tolerance < 0.5:
         raise ValueError("shards and row_overhead must be positive, and tolerance from 0 to 0.5")
     rows = corpus.documents(documents).drop(*_ADDED)
-    text = F.coalesce("text", F.lit(""))
+    text = corpus.whole_text()
     key = F.shiftleft(F.xxhash64(text), 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     keyed = rows.select(
         F.struct("*").alias("row"),
@@ -61,8 +61,12 @@ def assign_shards(
     ]
     place = F.row_number().over(Window.partitionBy("part").orderBy("key", "row.doc_id")) - 1
     placed = keyed.withColumn("part", _last_at_most([start.key for start in starts], F.col("key")))
-    placed = placed.withColumn("slot", _longs(first_slots)[F.col("part")] + place)
-    return placed.select("row.*", "size", (F.col("part") / parts).cast("int").alias("shard"), "slot")
+    return placed.repartitionById(len(starts), "part").select(
+        "row.*",
+        "size",
+        (F.col("part") / parts).cast("int").alias("shard"),
+        (_longs(first_slots)[F.col("part")] + place).alias("slot"),
+    )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -73,8 +77,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def find_splitters(sizes: DataFrame, shards: int, parts: int, tolerance: float) -> list[Boundary]:
     """The start of each of the ``parts`` of each shard, given every row's ``key`` and ``size``.
 
-    A round splits each key range that still hides a splitter into 256, so there are at most eight
-    rounds, and each returns at most 256 rows per splitter. Parts after the last row are left out.
+    A pass splits each key range that still hides a splitter into 256, so there are at most eight
+    passes, and each returns at most 256 rows per splitter. Parts after the last row are left out.
     """
     shift = 64 - _PROBE_BITS
     ranges = _probe(sizes, shift, None)
