@@ -4,8 +4,9 @@ It searches a token-group matrix (Li, Yu and Koudas, 2021), in which a token is
 
 1. Tokens are counted over the corpus. One that a single document holds adds to no overlap, so only
    the shared ones go on, and only for documents that have enough of them to link at all.
-2. Equal sets are merged. Similar sets are put into groups of bounded size, and each group is
-   stored with the union of its tokens: its column of the matrix.
+2. Documents equal in size and shared tokens, such as copies or the fillings of one form, overlap
+   all others alike and become one set. Similar sets are put into groups of bounded size, and each
+   group is stored with the union of its tokens: its column of the matrix.
 3. The members of a group are the queries against the groups with which it shares a rare token. A
    query's overlap with a union bounds its overlap with every member, so a group is opened only
    for the queries whose bound reaches the threshold.
@@ -20,20 +21,24 @@ from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from slopeledger.llm import census, corpus, tasks
 from slopeledger.operators.graph import connected_components
-from slopeledger.operators.grouping import skew_join
+from slopeledger.operators.grouping import skew_join, union_all
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_PER_WORD = 6
 _TOKENS_PER_MEMBER = 512
 _COLUMNS_AT_ONCE = 8192
 
-_PROFILE = "doc_id long, size long, digest binary, signature long, n_rare int, tokens binary"
+_PROFILE = (
+    "doc_id long, size long, digest binary, copies_link boolean, "
+    "signature long, n_rare int, tokens binary"
+)
 _GROUP = (
     "group struct<ids: array<long>, sizes: array<long>, copies: array<long>, "
     "tokens: binary, holders: binary>, rare array<long>"
@@ -78,26 +83,31 @@ def similar_documents(
     sets = candidates.groupBy("digest").agg(
         F.min("doc_id").alias("node"),
         F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("signature", "size", "n_rare", "tokens")),
+        *(F.first(name).alias(name) for name in candidates.drop("doc_id", "digest").columns),
     )
     groups = _group_sets(sets, group_size)
     found = corpus.settle(_search(groups, least), groups)
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    own_links = F.when(F.col("copies_link"), F.col("copies") - 1).otherwise(0)
     outcomes = (
         sets.join(counts, "node", "left")
         .join(_smallest_reachable(found), "node", "left")
         .select(
             "digest",
             F.coalesce("smallest", "node").alias("component_id"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+            (F.zeroifnull("links") + own_links).alias("n_links"),
         )
     )
     linkable = skew_join(candidates.select("doc_id", "size", "digest"), outcomes, "digest")
-    alone = profiles.where(F.col("digest").isNull()).select(
-        "doc_id", "size", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links")
+    alone = profiles.where(F.col("digest").isNull()).select("doc_id", "size")
+    component = F.when(F.col("n_links") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    result = union_all([alone, linkable]).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        component.alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
-    result = alone.unionByName(linkable.drop("digest")).withColumnRenamed("size", "n_shingles")
     return corpus.settle(result, profiles, found)
 
 
@@ -116,17 +126,25 @@ def _profile(tally: census.Tally, doc_id: int, text: bytes, n: int, least: Fract
     """A document's size and, if it can link, its shared tokens from the rarest on.
 
     Two linked sets have a token in common among their first ``n_rare``. The signature is a
-    min-hash of the commoner half of the tokens, which small edits rarely change.
+    min-hash of the commoner half of the tokens, which small edits rarely change. Documents with
+    one digest overlap in just their shared tokens, and ``copies_link`` if those are enough.
     """
     tokens = shingles(text, n)
     holders, _ = tally.look_up(tokens)
     shared = holders > 1
     n_rare = np.count_nonzero(shared) - math.ceil(least * len(tokens)) + 1
     if n_rare < 1 or not len(tokens):
-        return doc_id, len(tokens), None, None, None, None
+        return doc_id, len(tokens), None, None, None, None, None
     ordered = tokens[shared][np.argsort(holders[shared], kind="stable")].view(np.int64)
     signature = int(ordered[len(ordered) // 2 :].min())
-    return doc_id, len(tokens), xxh3_128_digest(tokens), signature, n_rare, ordered.tobytes()
+    digest = xxh3_128_digest(np.append(ordered, len(tokens)))
+    copies_link = _similar(len(ordered), len(tokens), len(tokens), least)
+    return doc_id, len(tokens), digest, copies_link, signature, n_rare, ordered.tobytes()
+
+
+def _similar(overlap: ArrayLike, one: ArrayLike, other: ArrayLike, least: Fraction) -> ArrayLike:
+    """Whether sets of the sizes ``one`` and ``other`` link if they have this overlap."""
+    return overlap * least.denominator >= (one + other - overlap) * least.numerator
 
 
 def _group_sets(sets: DataFrame, group_size: int) -> DataFrame:
@@ -218,19 +236,16 @@ class _Group(NamedTuple):
 
 
 def _links(queries: _Group, group: _Group, least: Fraction) -> Iterator[tuple]:
-    def similar(overlap: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return overlap * least.denominator >= (one + other - overlap) * least.numerator
-
     _, ours, theirs = np.intersect1d(queries.union, group.union, True, return_indices=True)
     bound = sum(part.sum(axis=0).astype(np.int64) for part in queries.incidence(ours))
-    qualifies = similar(bound, queries.sizes, np.maximum(bound, group.sizes.min()))
+    qualifies = _similar(bound, queries.sizes, np.maximum(bound, group.sizes.min()), least)
     if not qualifies.any():
         return
 
     parts = zip(queries.incidence(ours), group.incidence(theirs))
     overlap = sum((left[:, qualifies].T @ right).astype(np.int64) for left, right in parts)
     ids = queries.ids[qualifies]
-    linked = similar(overlap, queries.sizes[qualifies, None], group.sizes)
+    linked = _similar(overlap, queries.sizes[qualifies, None], group.sizes, least)
     query_roots, member_roots = _smallest_linked(linked, ids, group.ids)
     linked &= ids[:, None] != group.ids
     sides = [(ids, linked @ group.copies, query_roots)]

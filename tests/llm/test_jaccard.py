@@ -37,3 +37,19 @@ def test_no_link_is_lost_when_a_family_spans_many_groups(spread_out, least, grou
     found = jaccard.similar_documents(documents, 2, float(least), group_size)
 
     assert rows_of(found) == by_hand.similar_documents(texts, 2, least)
+
+
+@pytest.mark.parametrize("with_blank_form", [False, True])
+def test_fillings_of_one_form_link_only_where_they_are_similar_enough(spark, with_blank_form):
+    # Long fillings are too far from one another, but some are near enough to the blank form.
+    form = corpora.prose(Random(2), 100)
+    lengths = [2, 2, 2, 30, 30, 30, 32, 32, 40, 40] + [0] * with_blank_form
+    texts = {
+        doc_id: " ".join([form, *(f"entry{doc_id}.{place}" for place in range(length))])
+        for doc_id, length in enumerate(lengths)
+    }
+
+    found = jaccard.similar_documents(corpora.table(spark, texts))
+
+    assert rows_of(found) == by_hand.similar_documents(texts)
+    assert rows_of(found)[7][2:] == ((0, 1) if with_blank_form else (7, 0))
