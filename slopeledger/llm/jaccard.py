@@ -11,6 +11,9 @@ It searches a token-group matrix (Li, Yu and Koudas, 2021), in which a token is
    query's overlap with a union bounds its overlap with every member, so a group is opened only
    for the queries whose bound reaches the threshold.
 4. Linked pairs are never listed. Two groups give a count and a representative per document.
+
+A very large family of near copies fills many groups, which would all meet. So those of its members
+that certainly link with one another (``cliques``) get groups that meet only the groups outside.
 """
 
 import math
@@ -22,11 +25,11 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from slopeledger.llm import census, corpus, tasks
+from slopeledger.llm import census, cliques, corpus, tasks
 from slopeledger.operators.graph import connected_components
 from slopeledger.operators.grouping import skew_join, union_all
 
@@ -40,7 +43,7 @@ _PROFILE = (
     "signature long, n_rare int, tokens binary"
 )
 _GROUP = (
-    "group struct<ids: array<long>, sizes: array<long>, copies: array<long>, "
+    "clique long, group struct<ids: array<long>, sizes: array<long>, copies: array<long>, "
     "tokens: binary, holders: binary>, rare array<long>"
 )
 
@@ -85,8 +88,11 @@ def similar_documents(
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in candidates.drop("doc_id", "digest").columns),
     )
-    groups = _group_sets(sets, group_size)
-    found = corpus.settle(_search(groups, least), groups)
+    sets = corpus.settle(sets)
+    members = cliques.find_cliques(sets, least, group_size)
+    groups = _group_sets(sets.join(members.drop("links"), "node", "left"), group_size)
+    found = _search(groups, least).unionByName(members.withColumnRenamed("clique", "root"))
+    found = corpus.settle(found, groups, members)
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     own_links = F.when(F.col("copies_link"), F.col("copies") - 1).otherwise(0)
@@ -108,7 +114,7 @@ def similar_documents(
         component.alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
-    return corpus.settle(result, profiles, found)
+    return corpus.settle(result, profiles, sets, found)
 
 
 def drop_near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -151,20 +157,24 @@ def _group_sets(sets: DataFrame, group_size: int) -> DataFrame:
     """Cut the sets of each signature into groups. A large set takes the place of several.
 
     A signature with more sets than fit one group is first dealt into parts, for as many tasks.
+    The members of a ``clique`` count as one signature, and share no group with other sets.
     """
+    sets = sets.withColumn("signature", F.coalesce("clique", "signature"))
     sets = sets.withColumn("places", 1 + F.floor(F.col("size") / _TOKENS_PER_MEMBER))
     parts = sets.groupBy("signature").agg(F.ceil(F.sum("places") / group_size).alias("parts"))
     dealt = skew_join(sets, corpus.settle(parts.where("parts > 1")), "signature", "left")
+    together = ("clique", "signature", "part")
     ordered = (
         dealt.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .select("signature", "part", "places", "node", "size", "copies", "n_rare", "tokens")
-        .repartition("signature", "part")
-        .sortWithinPartitions("signature", "part", "node")
+        .select(*together, "places", "node", "size", "copies", "n_rare", "tokens")
+        .repartition(*together)
+        .sortWithinPartitions(*together, "node")
     )
 
     def step(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, similar in groupby(rows, lambda row: row[:2]):
-            yield from map(_stored_group, tasks.batched(similar, lambda row: row[2], group_size))
+        for (clique, *_), similar in groupby(rows, lambda row: row[:3]):
+            for members in tasks.batched(similar, lambda row: row[3], group_size):
+                yield clique, *_stored_group(members)
 
     return corpus.settle(tasks.map_rows(ordered, step, _GROUP))
 
@@ -181,31 +191,43 @@ def _stored_group(members: list[tuple]) -> tuple:
     return (ids, sizes, copies, union.tobytes(), holders.tobytes()), rare
 
 
-def _search(groups: DataFrame, least: Fraction) -> DataFrame:
-    """For each pair of groups, the linked sets (``node``), their ``links`` and their ``root``."""
-    groups = groups.withColumn("id", F.col("group.ids")[0])
+def _meetings(groups: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs of groups that share a rare token, can match in size and are not of one clique."""
     cells = groups.select(
         "id",
+        "clique",
         F.array_min("group.sizes").alias("smallest"),
         F.array_max("group.sizes").alias("largest"),
         "rare",
     ).withColumn("rare", F.explode("rare"))
 
-    def large_enough(one: str, other: str):
+    def large_enough(one: str, other: str) -> Column:
         smallest, largest = F.col(f"{other}.smallest"), F.col(f"{one}.largest")
         return largest * least.denominator >= smallest * least.numerator
 
-    meetings = (
-        cells.alias("a")
-        .join(cells.alias("b"), "rare")
-        .where((F.col("a.id") < F.col("b.id")) & large_enough("a", "b") & large_enough("b", "a"))
+    # Every group asks for the groups without a clique, and a clique's also for the later cliques.
+    # As that is part of the join key, the pairs within a clique never arise.
+    cliques_at = cells.select("rare", "clique").toDF("rare", "wanted").dropna().distinct()
+    asking = union_all([cells, cells.join(cliques_at, "rare").where("clique < wanted")])
+    once = F.col("a.clique").isNotNull() | (F.col("a.id") < F.col("b.id"))
+    return (
+        asking.alias("a")
+        .join(cells.alias("b"), F.expr("a.rare = b.rare AND a.wanted <=> b.clique"))
+        .where(once & large_enough("a", "b") & large_enough("b", "a"))
         .select(F.col("a.id").alias("query_id"), F.col("b.id").alias("target_id"))
         .distinct()
     )
+
+
+def _search(groups: DataFrame, least: Fraction) -> DataFrame:
+    """For each pair of groups, the linked sets (``node``), their ``links`` and their ``root``."""
+    groups = groups.withColumn("id", F.col("group.ids")[0])
+    meetings = _meetings(groups, least)
     for side in ("query", "target"):
         stored = groups.select("id", "group").toDF(f"{side}_id", side)
         meetings = skew_join(meetings, stored, f"{side}_id")
-    inner = groups.where(F.size("group.ids") > 1).select("group", "group").toDF("query", "target")
+    undecided = groups.where(F.isnull("clique") & (F.size("group.ids") > 1))
+    inner = undecided.select("group", "group").toDF("query", "target")
 
     def step(rows: Iterator[tuple]) -> Iterator[tuple]:
         for query, target in rows:

@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from slopeledger.llm import jaccard, queries
+from slopeledger.llm import cliques, jaccard, queries
 from tests.llm import by_hand, corpora
 from tests.support.tables import rows_of
 
@@ -53,3 +53,23 @@ def test_fillings_of_one_form_link_only_where_they_are_similar_enough(spark, wit
 
     assert rows_of(found) == by_hand.similar_documents(texts)
     assert rows_of(found)[7][2:] == ((0, 1) if with_blank_form else (7, 0))
+
+
+def test_links_within_between_and_around_cliques_equal_brute_force(spark, monkeypatch):
+    draw, find_cliques, members = Random(3), cliques.find_cliques, []
+    words = [f"word{number}" for number in range(400)]
+    # Five overlapping originals, each with mostly slight and some heavy edits.
+    originals = [" ".join(words[start : start + 100]) for start in range(0, 125, 25)]
+    edits = [0, 0, *[1, 2, 3] * 8, 10, 14, 18]
+    texts = dict(enumerate(corpora.edited(draw, text, n) for text in originals for n in edits))
+
+    def find_and_record(*arguments):
+        found = find_cliques(*arguments)
+        members.extend(found.collect())
+        return found
+
+    monkeypatch.setattr(cliques, "find_cliques", find_and_record)
+    found = jaccard.similar_documents(corpora.table(spark, texts), 2, 0.5, group_size=6)
+
+    assert rows_of(found) == by_hand.similar_documents(texts, 2, Fraction(1, 2))
+    assert len({member.clique for member in members}) > 1
