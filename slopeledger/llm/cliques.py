@@ -32,12 +32,18 @@ def find_cliques(sets: DataFrame, least: Fraction, family_size: int) -> DataFram
     """
 
     def near_their_core(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for family, node, copies, size, tokens, core in rows:
-            held = np.intersect1d(_unpack(tokens), core := _unpack(core), assume_unique=True)
+        for family, node, copies, size, *packed in rows:
+            tokens, core = map(_unpack, packed)
+            held = np.intersect1d(tokens, core, assume_unique=True)
             if is_near_core(size, len(held), len(core), least):
                 yield family, node, copies
 
-    cores = _cores(sets, family_size)
+    sizes = sets.groupBy("signature").agg(F.count("*").alias("members"))
+    families = corpus.settle(sizes.where(F.col("members") > family_size))
+    if families.isEmpty():
+        return sets.limit(0).select("node", "node", "copies").toDF("node", "clique", "links")
+
+    cores = corpus.settle(_cores(sets, families), families)
     # An edit that takes a set's signature leaves it another token of the core in that role. So a
     # set is tried on the largest family whose core has its signature, whether or not it is its own.
     largest = F.max_by("family", F.struct("members", "family")).alias("family")
@@ -61,7 +67,7 @@ def is_near_core(size: int, held: int, core: int, least: Fraction) -> bool:
     return 2 * (core - held + least * (size - held)) <= (1 - least) * core
 
 
-def _cores(sets: DataFrame, family_size: int) -> DataFrame:
+def _cores(sets: DataFrame, families: DataFrame) -> DataFrame:
     """Each ``family``, its number of ``members`` and its ``core``, both packed and ``listed``."""
 
     def majorities(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -71,8 +77,6 @@ def _cores(sets: DataFrame, family_size: int) -> DataFrame:
             core = tokens[2 * holders > len(votes)]
             yield family, members, len(core), core.tobytes(), core
 
-    sizes = sets.groupBy("signature").agg(F.count("*").alias("members"))
-    families = corpus.settle(sizes.where(F.col("members") > family_size))
     voters = (
         skew_join(sets, families, "signature")
         .where(F.pmod(F.xxhash64("node"), "members") < _VOTERS)
@@ -81,7 +85,7 @@ def _cores(sets: DataFrame, family_size: int) -> DataFrame:
         .sortWithinPartitions("signature")
     )
     schema = "family long, members long, core_size long, core binary, listed array<long>"
-    return corpus.settle(tasks.map_rows(voters, majorities, schema), families)
+    return tasks.map_rows(voters, majorities, schema)
 
 
 def _unpack(tokens: bytes) -> np.ndarray:
