@@ -7,7 +7,8 @@ which is exact up to an item's first shortfall. Only the rest is replayed one mo
 One item may have a large share of all movements, so its movements are cut into slices of bounded
 size. A pass sums some slices, keeps those up to the first with a shortfall and replays that one.
 The next pass goes on from there and tries twice as many slices as this one kept. So a movement is
-replayed at most once, and the sums cover the movements about twice at most.
+replayed at most once, and the sums cover the movements about twice at most. Items that fit in one
+slice carry nothing from pass to pass, and are settled beforehand.
 
 A movement either takes units (``is_taking``) or gives those of a line back. ``change`` is what it
 does to the stock if its line is served, and ``level`` the stock after it.
@@ -57,12 +58,16 @@ def serve_in_order(
 
 def _settle(movements: DataFrame, slices: int) -> Iterator[DataFrame]:
     """The movements with their true ``served`` and ``level``, some slices at a time."""
+    yield _replay_shortfalls(_as_if_all_served(movements.where("NOT _is_cut")))
     if slices == 1:
-        yield _replay_shortfalls(_as_if_all_served(movements))
         return
 
-    returned_until = movements.groupBy("line_id").agg(F.max("_slice").alias("returned_until"))
-    movements = materialize(skew_join(movements, returned_until, "line_id", "left").sort("_slice"))
+    cut = movements.where("_is_cut")
+    returned_until = cut.groupBy("line_id").agg(F.max("_slice").alias("returned_until"))
+    cut = skew_join(cut, returned_until, "line_id", "left")
+    # In slice order, a pass can skip the files of other slices. Rows that tie in a sort share a
+    # task, so the further keys keep one task from getting the same slice of every item.
+    movements = materialize(cut.sort("_slice", "equipment_id", *_IN_ORDER))
     moved = movements.select("equipment_id", "_slice", "change").limit(0)
     refused = movements.select("line_id", "returned_until").limit(0)
     first, width = 0, 1
@@ -76,7 +81,7 @@ def _settle(movements: DataFrame, slices: int) -> Iterator[DataFrame]:
 
         first, width = last + 1, 2 * (last + 1 - first)
         if first < slices:
-            so_far = union_all([moved, settled.where("served AND _is_cut")]).groupBy("equipment_id")
+            so_far = union_all([moved, settled.where("served")]).groupBy("equipment_id")
             moved = supersede(moved, so_far.agg(F.lit(last), F.sum("change")).toDF(*moved.columns))
             unserved = settled.where("is_taking AND NOT served").select(*refused.columns)
             refused = supersede(refused, refused.union(unserved).where(f"returned_until > {last}"))

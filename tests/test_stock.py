@@ -142,3 +142,35 @@ def test_an_item_that_spans_many_slices_is_served_as_if_in_one_queue(
     decided = stock.refuse_oversold_lines(spread_out, source, slice_rows=180)
 
     assert rows_of(decided) == by_hand.served_lines(source)
+
+
+@pytest.fixture
+def rows_per_task(monkeypatch) -> list[int]:
+    """How many rows each task wrote while movements were being settled."""
+    sizes, materialize = [], serving.materialize
+
+    def recorded(rows):
+        written = materialize(rows)
+        files = written.groupBy("_metadata.file_name").count()
+        sizes.extend(size for _, size in files.collect())
+        return written
+
+    monkeypatch.setattr(serving, "materialize", recorded)
+    return sizes
+
+
+@pytest.mark.parametrize("busy_items, quiet_items", [(1, 1100), (12, 0)])
+def test_no_task_gathers_the_first_slices_of_all_items(
+    spread_out, source_of, rows_per_task, busy_items, quiet_items
+):
+    items = range(busy_items + quiet_items)
+    wanted = [*items[:busy_items]] * 100 + [*items[busy_items:]]
+    rows = []
+    for n, item in enumerate(wanted):
+        rows += [till_line(n, item, 1 + n % 5), till_return(n - 30)]
+    source = source_of(equipment=[t.item(n, stock=4) for n in items], desk_feed=t.feed(rows))
+
+    decided = stock.refuse_oversold_lines(spread_out, source, slice_rows=130)
+
+    assert rows_of(decided) == by_hand.served_lines(source)
+    assert max(rows_per_task) < len(rows) / 3
