@@ -63,3 +63,46 @@ def test_an_id_that_most_requests_name_or_want_does_not_chain_them(spark, source
 
     assert rows_of(apply_change_requests(spark, source)) == by_hand.changes_in_turn(source)[0]
     assert largest[0] <= 4
+
+
+def test_the_referring_tables_are_not_read_anew_for_every_step(spark, source_of, written_plans):
+    requests = t.requests(("REKEY_RENTAL", dict(rental_id=0, new_rental_id=5)))
+    source, session = source_of(change_requests=requests, **small_shops(3)), spark.newSession()
+
+    apply_change_requests(session, source)
+
+    plans = "".join(written_plans[session])
+    # Once per foreign key and once for the next version. The lines are also billed.
+    expected = {"rental_log": 2, "ratings": 3, "rental_lines": 4}
+    assert {name: plans.count(f"{source}/{name}.parquet") for name in expected} == expected
+
+
+def test_repeated_rows_and_null_keys_block_and_follow_like_any_others(spark, source_of):
+    outcomes = [
+        ("REKEY_RENTAL", dict(rental_id=1, new_rental_id=7), "taken", 0),
+        ("REKEY_RENTAL", dict(rental_id=1, new_rental_id=5), "applied", 8),
+        ("DELETE_LINE", dict(rental_id=5, equipment_id=1), "applied", 0),
+        ("DELETE_LINE", dict(rental_id=5), "not_found", 0),
+        ("REKEY_RENTAL", dict(rental_id=5, new_rental_id=6), "applied", 6),
+        ("DELETE_RENTAL", dict(rental_id=3), "blocked", 0),
+        ("DELETE_RENTAL", {}, "not_found", 0),
+        ("REKEY_EMPLOYEE", dict(employee_id=1, new_employee_id=2), "applied", 7),
+        ("DELETE_RENTAL", dict(rental_id=2), "applied", 2),
+        ("REKEY_EMPLOYEE", dict(employee_id=2, new_employee_id=3), "applied", 5),
+        (None, dict(rental_id=3), "invalid", 0),
+    ]
+    lines = [(1, 1), (1, 1), (1, 2), (1, None), (3, None), (None, 1)]
+    source = source_of(
+        change_requests=t.requests(*(outcome[:2] for outcome in outcomes)) * 2,
+        employees=[t.employee(1), t.employee(None)],
+        equipment=[t.item(1)],
+        rentals=[t.rental(rental_id) for rental_id in (1, 2, 2, 3, None)],
+        rental_lines=[t.line(*key) for key in lines],
+        ratings=[t.rating(1, 3), t.rating(1, 3), t.rating(None, 3, None)],
+        rental_log=[t.event(1, rental_id) for rental_id in (1, 1, 2, 2, 7, None)],
+    )
+
+    assert rows_of(apply_change_requests(spark, source)) == [
+        (number, change_type, status, cascaded)
+        for number, (change_type, _, status, cascaded) in enumerate(outcomes, 1)
+    ]
