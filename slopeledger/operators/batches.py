@@ -53,8 +53,13 @@ class FirstIds:
 
 def next_rental_id(db: Database) -> int:
     """An id above those of all rentals, and above any that a stray line or log row refers to."""
-    holders = (name for name in ("rentals", "rental_lines", "rental_log") if name in db)
-    return next_id(union_all(db[name].select("rental_id") for name in holders), "rental_id")
+    holders = [name for name in ("rentals", "rental_lines", "rental_log") if name in db]
+    ids = union_all(db[name].select("rental_id") for name in holders)
+    # With this bound, the files' statistics let the scans skip nearly all lines and log rows.
+    (at_least,) = db[holders[0]].agg(F.max("rental_id")).first()
+    if at_least is not None:
+        ids = ids.where(F.col("rental_id") >= at_least)
+    return next_id(ids, "rental_id")
 
 
 def number_entries(rows: DataFrame, *leading: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from slopeledger import open_database
-from slopeledger.operators import invoices
+from slopeledger.operators import batches, invoices
 from slopeledger.plans.bookings import book_rentals
 from slopeledger.sources import catalog
 from tests.support import tables as t
@@ -72,3 +72,50 @@ def test_a_run_that_stops_between_two_inserts_is_finished_by_the_next(
 
     assert rows_of(resumed) == [(31, 32, 0, None, 1), (900, 31, 4, "530.00€", 5)]
     assert rows_of(spark.table("stopped.equipment"), "stock") == [(None,), (14,), (19,), (29,)]
+
+
+def test_new_bookings_move_stock_without_reading_stored_lines(
+    spark, source_of, shop, written_plans
+):
+    session = spark.newSession()
+    source = source_of(desk_feed=t.feed(CHECKOUTS, [till_return(900)]), **shop)
+
+    book_rentals(session, source, database="fresh")
+
+    plans = "".join(written_plans[session])
+    assert "fresh.equipment" in plans
+    assert "fresh.rental_lines" not in plans
+    assert rows_of(session.table("fresh.equipment"), "stock") == [(None,), (15,), (20,), (30,)]
+
+
+def test_repeated_and_incomplete_till_rows(spark, source_of, shop, output):
+    sound = [till_rental(900), till_line(900, 11, 2), till_return(900), till_return(900)]
+    odd = [till_return(900, None), till_return(None), till_line(None, 11), dict(rental_id=900)]
+    source = source_of(desk_feed=t.feed(sound, odd, [till_return(1)]) * 2, **shop)
+
+    booked = book_rentals(spark, source, output.path, "untidy")
+
+    assert rows_of(booked) == [(900, 31, 1, "200.00€", 4)]
+    assert rows_of(spark.table("untidy.equipment").where("equipment_id = 11"), "stock") == [(22,)]
+    quarantine = rows_of(output.latest().read("quarantine"), "feed_id")
+    assert quarantine == [(5,), (6,), (7,), (8,), (9,)]
+
+
+@pytest.mark.parametrize(
+    ("rentals", "lines", "log", "expected"),
+    [
+        ([5, 5, None], [2], [None], 6),
+        ([5], [9, None], [7], 10),
+        ([-5], [-9], [], -4),
+        ([None], [], [-3], -2),
+        ([], [], [], 1),
+    ],
+)
+def test_the_next_rental_id_is_above_all_in_use(spark, source_of, rentals, lines, log, expected):
+    source = source_of(
+        rentals=[t.rental(rental_id) for rental_id in rentals],
+        rental_lines=[t.line(rental_id, 1) for rental_id in lines],
+        rental_log=[t.event(1, rental_id) for rental_id in log],
+    )
+
+    assert batches.next_rental_id(open_database(spark, source)) == expected
