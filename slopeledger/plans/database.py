build_database: hold fewer rows in each task

Symptom: build_database spilled in its key checks and joins, because Spark sizes tasks by compressed bytes and rows of ids take far more in memory.
Evidence: in a local run over 0.67 GB with Spark's default sizes, the event log showed 1,072 MB of spill and a largest task of 587 MB; on the 0.06 GB input the plan had 10 sorts and the billing join held 75 MB.
Fix: while it builds, the job prefers smaller tasks, an earlier split of hot keys, and hashing a small join side to sorting the lines; sizes that the session has set itself are kept.
Effect: at 1 GB of input CPU 821 -> 864 s, shuffle 2.59 -> 2.67 GB, spill 0.34 -> 0.00 GB, read 3.59 -> 3.62 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 3356 -> 3394 s, shuffle 15.74 -> 16.40 GB, spill 6.24 -> 0.00 GB, read 21.52 -> 21.77 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 1107 -> 291 MB; with hot keys, at 1 GB of input CPU 867 -> 886 s, shuffle 2.58 -> 2.67 GB, spill 0.34 -> 0.00 GB, read 3.58 -> 3.61 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -11,6 +11,7 @@ from slopeledger.operators.changes import apply_defaults
 from slopeledger.operators.grouping import union_all
 from slopeledger.operators.integrity import check_database
 from slopeledger.schema import STORED_TABLES, TABLES, Table
+from slopeledger.session import preferring
 from slopeledger.sources import catalog
 from slopeledger.sources.database import Database, Source, open_database
 from slopeledger.sources.outputs import OutputFolder, Version, publishing
@@ -19,6 +20,17 @@ from slopeledger.sources.scratch import concurrently, temporary_steps
 # The column whose sum lets a load be reconciled with its source.
 CONTROL_COLUMNS = {"rental_lines": "quantity", "payments": "amount", "equipment": "stock"}
 
+# Spark sizes tasks by compressed bytes. The joins and key checks here work on little more than ids,
+# which take ten to twenty times those bytes once they are sorted or hashed.
+NARROW_ROW_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # A join side whose partitions all prove this small is hashed, and the other streams past it.
+    # So no task has to sort the lines of a popular item.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "8m",
+}
+
 
 def build_database(
     spark: SparkSession,
@@ -50,7 +62,11 @@ def build_database(
         rows = derived[table.name]() if table.name in derived else db[table.name]
         catalog.write_files(apply_defaults(rows, table), out.table_path(table.name), buckets)
 
-    with temporary_steps(spark), publishing(spark, output_dir) as out:
+    with (
+        preferring(spark, NARROW_ROW_SETTINGS),
+        temporary_steps(spark),
+        publishing(spark, output_dir) as out,
+    ):
         concurrently(spark, **{table.name: partial(build, table, out) for table in STORED_TABLES})
         out.write("violations", check_database(open_database(spark, out.path)))
 

@@ -1,12 +1,13 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from slopeledger.operators.billing import bills
 from slopeledger.plans import reports
-from slopeledger.plans.database import build_database
+from slopeledger.plans.database import NARROW_ROW_SETTINGS, build_database
 from slopeledger.schema import STORED_TABLES
 from slopeledger.sources.catalog import create_tables, insert_select, open_catalog, scan_table
 from tests.support import tables as t
-from tests.support.tables import rows_of
+from tests.support.tables import plan_of, rows_of
 
 
 def test_tables_are_created_once_and_take_rows_by_column_name(spark):
@@ -89,3 +90,41 @@ def test_derived_stock_and_bills_that_do_not_fit_are_reported(spark, source_of,
     ]
     lines = spark.newSession().sql("SELECT total_price FROM overdrawn.invoice_details")
     assert rows_of(lines) == [(150_000_000,)]
+
+
+def test_lines_are_joined_unsorted_even_if_repeated_or_without_keys(
+    spark, source_of, output, monkeypatch
+):
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    chosen = {name: session.conf.get(name) for name in NARROW_ROW_SETTINGS}
+    lines = [(1, 1), (1, 1), (2, 1), (1, None), (None, 1), (1, 9)]
+    source = source_of(
+        equipment=[t.item(1), t.item(1), t.item(None)],
+        rentals=[t.rental(1), t.rental(2), t.rental(2), t.rental(None)],
+        rental_lines=[t.line(*key) for key in lines],
+        rental_log=[t.event(1, 1), t.event(1, None)],
+    )
+
+    def run_and_write(writer, path):
+        if "Join [equipment_id" in plan_of(writer._df):
+            writer._df.collect()
+            plans.append(writer._df._jdf.queryExecution().executedPlan().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", run_and_write)
+    written = {name: row for name, *row in rows_of(build_database(session, source, output.path))}
+
+    assert written["payments"] == [3, 400]
+    assert written["equipment"] == [3, 26]
+    assert written["rental_log"] == [10, None]
+    repeated = output.latest().read("violations").where("problem = 'duplicate'")
+    assert rows_of(repeated, "table_name", "subject") == [
+        ("equipment", "1"),
+        ("rental_lines", "1,1"),
+        ("rental_log", "1"),
+        ("rentals", "2"),
+    ]
+    assert {name: session.conf.get(name) for name in chosen} == chosen
+    assert ["SortMergeJoin" in plan for plan in plans] == [False] * 3
